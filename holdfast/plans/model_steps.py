@@ -1,0 +1,161 @@
+"""Training and evaluation steps that several jobs share. Each stores its outputs in a workspace."""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from holdfast.columns import KEY, LABEL, MODEL
+from holdfast.errors import TrainingDataError
+from holdfast.execution import materialize, run_together
+from holdfast.operators import (
+    classification,
+    classifiers,
+    features,
+    model_insight,
+    profit,
+    sampling,
+    trees,
+    uplift,
+)
+from holdfast.operators.classifiers import Classifier
+from holdfast.operators.sampling import SPLIT
+from holdfast.settings import Boosting, Campaign
+from holdfast.sources.tables import read_table, require_columns
+from holdfast.sources.workspace import Workspace
+
+log = logging.getLogger(__name__)
+
+CHURN_MODEL = "models/churn"
+TREATED_MODEL = "models/treated"
+CONTROL_MODEL = "models/control"
+METRICS = "validation/metrics"
+VALIDATION_ROC = "validation/roc_curve"
+VALIDATION_PROFIT = "validation/profit_curve"
+IMPORTANCES = "feature_importance"
+UPLIFT_EVALUATION = "uplift/evaluation"
+UPLIFT_QINI = "uplift/qini_curve"
+PROFIT_CURVES = "profit_curves"
+QINI_CURVES = "qini_curves"
+
+TWO_MODEL = "two_model"
+LEADING_FEATURES = 25
+
+
+def deployed_churn_model(spark: SparkSession, data_dir: str) -> trees.TreeModel:
+    """The churn model that answers requests; fails if none is stored."""
+    stored = read_table(spark, data_dir, "model_trees")
+    return trees.load_models(stored, required=[trees.CHURN])[trees.CHURN]
+
+
+def as_scores(scored: DataFrame, model_name: str) -> DataFrame:
+    """Freshly scored customers in the layout of logged scores, which the metrics expect."""
+    score, outcome = F.col("churn_probability").alias("score"), F.col(LABEL).alias("y")
+    return scored.select(F.lit(model_name).alias(MODEL), KEY, score, outcome)
+
+
+def metrics_documents(scores: DataFrame, campaign: Campaign) -> DataFrame:
+    """Rows (model_name, metrics), in which the metrics carry their published names."""
+    names = classification.metric_names(campaign.budget)
+    document = F.struct(*(F.col(name).alias(published) for name, published in names.items()))
+    return classification.metrics(scores, campaign.budget).select(MODEL, document.alias("metrics"))
+
+
+def fit_churn(table: DataFrame, boosting: Boosting) -> tuple[Classifier, DataFrame]:
+    """Split a feature table three ways and fit boosted trees on the train part; return both."""
+    require_columns(table, [KEY, LABEL], "The feature table")
+    split = sampling.stratified_split(table, sampling.THREE_WAY)
+    train = sampling.part(split, sampling.TRAIN)
+    return classifiers.fit_boosted(train, features.feature_names(table), boosting), split
+
+
+def train_churn(
+    table: DataFrame, boosting: Boosting, campaign: Campaign, workspace: Workspace
+) -> DataFrame:
+    """Fit and store the churn model with its validation reports, and score every customer."""
+    spark = workspace.spark
+    model, split = fit_churn(table, boosting)
+    model.save(spark, workspace.path(CHURN_MODEL))
+    scored = model.score(split, "churn_probability").select(KEY, SPLIT, LABEL, "churn_probability")
+    scored = workspace.write("churn_scores", scored)
+
+    validation = as_scores(sampling.part(scored, sampling.VALIDATION), trees.CHURN)
+    test = as_scores(sampling.part(scored, sampling.TEST), trees.CHURN)
+
+    def write_metrics() -> None:
+        workspace.write_json(METRICS, metrics_documents(validation, campaign).select("metrics.*"))
+
+    def write_profit_curve() -> None:
+        ranking = profit.candidates(validation, campaign.budget)
+        workspace.write(VALIDATION_PROFIT, profit.curve(ranking, campaign))
+
+    def report_test_auc() -> None:
+        for quality in classification.ranking_quality(test).collect():
+            log.info("Test AUC of the churn model: %s", quality.auc)
+
+    run_together(
+        spark,
+        write_metrics,
+        write_profit_curve,
+        report_test_auc,
+        lambda: workspace.write(VALIDATION_ROC, classification.roc_curve(validation)),
+    )
+    workspace.write(IMPORTANCES, model_insight.importances(spark, model, LEADING_FEATURES))
+    return scored
+
+
+def uplift_split(table: DataFrame) -> DataFrame:
+    """A feature table with a 0/1 ``treatment`` and the one split that both uplift models share."""
+    require_columns(table, [KEY, LABEL], "The feature table")
+    is_incomplete = F.greatest(*(F.col(name).isNull() for name in table.columns))
+    n_incomplete = table.where(is_incomplete).count()
+    if n_incomplete:
+        raise TrainingDataError(f"{n_incomplete} rows lack a feature, the label or the treatment")
+    return sampling.stratified_split(sampling.with_treatment(table), sampling.TWO_WAY)
+
+
+def with_uplift(rows: DataFrame, treated: Classifier, control: Classifier) -> DataFrame:
+    """Add both models' churn probabilities, and their difference as ``uplift``."""
+    both = control.score(treated.score(rows, "p_treated"), "p_control")
+    return both.withColumn("uplift", F.col("p_treated") - F.col("p_control"))
+
+
+def train_uplift(table: DataFrame, boosting: Boosting, workspace: Workspace) -> DataFrame:
+    """Fit and store a model each on treated and control customers, and score everyone with both."""
+    split = uplift_split(table)
+    names = [name for name in features.feature_names(table) if name != "treatment"]
+
+    def fit(treatment: int, output: str) -> Classifier:
+        group = sampling.part(split, sampling.TRAIN).where(F.col("treatment") == treatment)
+        model = classifiers.fit_boosted(group, names, boosting)
+        model.save(workspace.spark, workspace.path(output))
+        return model
+
+    treated, control = run_together(
+        workspace.spark, lambda: fit(1, TREATED_MODEL), lambda: fit(0, CONTROL_MODEL)
+    )
+    estimates = with_uplift(split, treated, control).select(
+        KEY, SPLIT, "treatment", F.col(LABEL).alias("y"), "p_treated", "p_control", "uplift"
+    )
+    stored = workspace.write(UPLIFT_EVALUATION, estimates)
+    ranking = uplift.qini_ranking(stored.withColumn(MODEL, F.lit(TWO_MODEL)))
+    workspace.write(UPLIFT_QINI, uplift.qini_curve(ranking))
+    return stored
+
+
+def write_profit_reports(ranking: DataFrame, campaign: Campaign, workspace: Workspace) -> DataFrame:
+    """Store the curves of ``profit.candidates`` and their summary as CSV; return the summary."""
+    workspace.write(PROFIT_CURVES, profit.curve(ranking, campaign))
+    summary = materialize(profit.summary(ranking, campaign))
+    workspace.write_csv("profit_summary", summary)
+    return summary
+
+
+def write_qini_reports(ranking: DataFrame, workspace: Workspace) -> DataFrame:
+    """Store the curves of ``uplift.qini_ranking`` and their summary as CSV; return the summary."""
+    workspace.write(QINI_CURVES, uplift.qini_curve(ranking))
+    summary = materialize(uplift.qini_area(ranking))
+    workspace.write_csv("uplift_summary", summary)
+    return summary

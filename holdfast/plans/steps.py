@@ -1,0 +1,116 @@
+"""Steps that several jobs and streams share. Each stores its outputs in a workspace."""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+
+from holdfast.columns import BILLING_COLUMNS, KEY, LABEL, NUMERIC_COLUMNS
+from holdfast.execution import run_together
+from holdfast.operators import cleaning, correlation, features, profiling, requests, uploads
+from holdfast.operators.cleaning import CleaningRules
+from holdfast.sources.tables import read_table
+from holdfast.sources.workspace import Workspace
+
+log = logging.getLogger(__name__)
+
+UPLOAD_FILES = "upload_files"
+UPLOAD_RECORDS = "upload_records"
+FILL_VALUES = "fill_values"
+VOCABULARY = "vocabulary"
+CLEAN_TABLE = "clean_customers"
+FEATURE_TABLE = "features"
+
+
+def read_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw customer extract, checked for the columns without which no feature can be built."""
+    return read_table(spark, data_dir, "subscribers", required=(KEY, *BILLING_COLUMNS))
+
+
+def numeric_columns(extract: DataFrame) -> list[str]:
+    """The numeric columns that this extract has."""
+    return [name for name in NUMERIC_COLUMNS if name in extract.columns]
+
+
+def land_uploads(
+    uploaded: DataFrame, workspace: Workspace, strict: bool, partition: str = ""
+) -> tuple[DataFrame, DataFrame]:
+    """Store the verdict on each file and the records of accepted files; return both tables.
+
+    Refused files and quarantined records get folders of their own, with the reason.
+    """
+    opened = uploads.open_files(uploaded)
+    verdicts, records = uploads.file_verdicts(opened, strict), uploads.records(opened, strict)
+    stored_verdicts, stored_records = run_together(
+        workspace.spark,
+        lambda: workspace.write(f"{UPLOAD_FILES}/{partition}", verdicts, ["accepted"]),
+        lambda: workspace.write(f"{UPLOAD_RECORDS}/{partition}", records, ["status"]),
+    )
+    return stored_verdicts, stored_records
+
+
+def triage_requests(received: DataFrame, workspace: Workspace) -> DataFrame:
+    """Validate each request once, and store the accepted and the rejected ones apart."""
+    return workspace.write("requests", requests.validate_once(received), ["accepted"])
+
+
+def inspect_extract(extract: DataFrame, workspace: Workspace) -> None:
+    """Store the shape, types, gaps, numeric summary and correlations of an uncleaned extract."""
+    numeric = numeric_columns(extract)
+    run_together(
+        workspace.spark,
+        lambda: workspace.write_json("inspection/columns", profiling.missing_counts(extract)),
+        lambda: workspace.write_json("inspection/summary", profiling.describe(extract, numeric)),
+        lambda: workspace.write_json(
+            "inspection/correlations", correlation.pairwise_correlations(extract, numeric)
+        ),
+    )
+    log.info("Inspection of the raw extract is in %s", workspace.path("inspection"))
+
+
+def save_rules(rules: CleaningRules, workspace: Workspace) -> None:
+    """Store fill values and vocabulary, so that later data can be cleaned the same way."""
+    run_together(
+        workspace.spark,
+        lambda: workspace.write(FILL_VALUES, rules.fill_values),
+        lambda: workspace.write(VOCABULARY, rules.vocabulary),
+    )
+
+
+def load_rules(workspace: Workspace) -> CleaningRules:
+    """Load what ``save_rules`` stored."""
+    return CleaningRules.from_tables(workspace.read(FILL_VALUES), workspace.read(VOCABULARY))
+
+
+def write_clean_table(extract: DataFrame, workspace: Workspace) -> DataFrame:
+    """Clean an extract and store it with a 0/1 column per indicator beside the list of them."""
+    clean, rules = cleaning.clean(extract)
+    if rules.indicator_names is None:
+        log.warning("Too many categories for a column each; storing only the indicator lists")
+    wide = cleaning.with_indicator_columns(clean, rules.indicator_names or [])
+    stored = workspace.write(CLEAN_TABLE, wide)
+    log.info("The clean table has %d rows and %d columns", stored.count(), len(stored.columns))
+    return stored.select(*clean.columns)
+
+
+def inspect_and_clean(extract: DataFrame, workspace: Workspace) -> DataFrame:
+    """Run ``inspect_extract`` and ``write_clean_table``, and return the clean table."""
+    _, clean = run_together(
+        workspace.spark,
+        lambda: inspect_extract(extract, workspace),
+        lambda: write_clean_table(extract, workspace),
+    )
+    return clean
+
+
+def write_feature_table(clean: DataFrame, workspace: Workspace) -> DataFrame:
+    """Build and store the feature table, and report its label balance and width."""
+    stored = workspace.write(FEATURE_TABLE, features.feature_table(clean))
+    balance, names = run_together(
+        workspace.spark,
+        lambda: dict(stored.groupBy(LABEL).count().collect()),
+        lambda: features.feature_names(stored),
+    )
+    log.info("The feature table has %d features; customers by label: %s", len(names), balance)
+    return stored
