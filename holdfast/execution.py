@@ -3,20 +3,38 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.errors import ConfigurationError
+from holdfast.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
+# Less compressed input than the first is not worth a task; at the second Spark splits files itself.
+MIN_BYTES_PER_TASK = 128 * 1024
+FILE_SPLIT_BYTES = 128 * 1024 * 1024
+
+# The JVM never compiles a method of more than 8000 bytes. Fused code for the wide projections
+# here is longer, and runs five times slower than the unfused code that Spark falls back to.
+SESSION_DEFAULTS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
+
+def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Make those of the settings that the session has not made itself, and return their keys."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, with checkpointing set up to use it.
@@ -56,10 +74,14 @@ def spread(rows: DataFrame) -> DataFrame:
 
     Large tables have many files and are left alone, so they never pay for this shuffle.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if not rows.isStreaming and 0 < len(rows.inputFiles()) < cores // 2:
-        return rows.repartition(cores)
-    return rows
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    paths = [] if rows.isStreaming else rows.inputFiles()
+    if not 0 < len(paths) < cores // 2:
+        return rows
+    size = sum(files.size_in_bytes(spark, unquote(path)) for path in paths)
+    tasks = min(cores, size // MIN_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > max(len(paths), size / FILE_SPLIT_BYTES) else rows
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

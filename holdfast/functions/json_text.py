@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.execution import apply_defaults
 from holdfast.functions.numbers import decimal_value
 
 _STRICT = {
@@ -20,7 +21,7 @@ def with_json_object(rows: DataFrame, text: str, output: str, data_type: str) ->
     ``data_type`` is a struct or map of variants, which keep each value's JSON type. Repeated keys
     are legal JSON, so the session is told to let variants keep the last one instead of failing.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    apply_defaults(rows.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"})
 
     # Spark stops reading after the first value. Text that is valid both inside braces and as the
     # only element inside brackets can have nothing after that value.

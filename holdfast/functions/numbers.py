@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.text import WHITE_SPACE, column, trimmed
+from holdfast.functions.text import column
 
-DECIMAL_PATTERN = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-INTEGER_PATTERN = "^[+-]?[0-9]+$"
+# A sign, ASCII digits with a point and an exponent, between Unicode white space.
+DECIMAL_PATTERN = r"(?U)^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
+INTEGER_PATTERN = r"(?U)^\s*[+-]?[0-9]+\s*$"
 
 
 def is_finite(number: Column) -> Column:
-    """False for infinities and for NaN, which Spark orders above infinity."""
-    return F.abs(number) < math.inf
+    """False for NaN and the infinities, the only numbers that don't cancel against themselves."""
+    return number - number == 0
 
 
 def finite(number: Column) -> Column:
@@ -25,25 +25,28 @@ def finite(number: Column) -> Column:
     return F.when(is_finite(number), number)
 
 
+def whole(number: Column) -> Column:
+    """The number, or null if it has a fraction."""
+    return F.when(number % 1 == 0, number)
+
+
 def decimal_value(text: Column) -> Column:
     """The finite number that plain decimal text spells, padding aside; otherwise null.
 
     A bare cast would also take ``NaN``, ``Infinity``, ``1d`` and hexadecimal floats.
     """
-    digits = trimmed(text)
-    return F.when(digits.rlike(DECIMAL_PATTERN), finite(digits.try_cast("double")))
+    digits = F.nullif(F.regexp_extract(text, DECIMAL_PATTERN, 1), F.lit(""))
+    return finite(digits.try_cast("double"))
 
 
 def decimal_text_sql(name: str) -> str:
     """SQL, for use in views, that gives a column's trimmed text if it is decimal, else null."""
-    white_space = "".join(f"\\u{ord(character):04x}" for character in WHITE_SPACE)
-    digits = f"btrim({name}, '{white_space}')"
-    return f"CASE WHEN {digits} RLIKE '{DECIMAL_PATTERN}' THEN {digits} END"
+    return f"nullif(regexp_extract({name}, r'{DECIMAL_PATTERN}', 1), '')"
 
 
 def finite_sql(expression: str) -> str:
     """SQL, for use in views, that does what ``finite`` does."""
-    return f"CASE WHEN abs({expression}) < double('Infinity') THEN {expression} END"
+    return f"CASE WHEN {expression} - {expression} = 0 THEN {expression} END"
 
 
 def as_numbers(rows: DataFrame, names: Iterable[str]) -> dict[str, Column]:

@@ -33,7 +33,8 @@ def folded(text: Column) -> Column:
 
 def blank_to_null(text: Column) -> Column:
     """Null for empty or all-white-space text; any other text exactly as written."""
-    return F.when(trimmed(text) != "", text)
+    # Nearly all text starts with a visible ASCII character and is spared the costly trim.
+    return F.when(text.between("!", "~") | (trimmed(text) != ""), text)
 
 
 def snake_case(text: Column) -> Column:

@@ -120,7 +120,7 @@ def metrics(scores: DataFrame, top_share: float, groups: Sequence[str] = (MODEL,
 
 
 def roc_curve(scores: DataFrame) -> DataFrame:
-    """Each model's exact ROC curve from the origin, without points that continue a straight step."""
+    """Each model's exact ROC curve from the origin, without points between two equal steps."""
     steps = ["positives", "negatives"]
     levels = scores.groupBy(MODEL, "score").agg(*_label_counts())
     points = ranked(levels, [MODEL], [F.desc("score")], sums=steps, look_ahead=steps)

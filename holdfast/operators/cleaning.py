@@ -40,9 +40,9 @@ class _Encoding(NamedTuple):
     is_unseen: Column
 
 
-def drop_repeats(extract: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame:
-    """One row per key, for tables in which rows with the same key are copies of each other."""
-    return extract.dropDuplicates(list(keys))
+def drop_repeats(rows: DataFrame, *columns: str) -> DataFrame:
+    """Each row once. If ``columns`` are named, only they and the key are shuffled and kept."""
+    return (rows.select(KEY, *columns) if columns else rows).distinct()
 
 
 class CleaningRules:
@@ -53,12 +53,10 @@ class CleaningRules:
         self._categories = categories.select("column_name", "category", "n_customers")
 
     @classmethod
-    def learn(cls, customers: DataFrame) -> CleaningRules:
-        """Find exact medians, modes and categories in rows that are already free of repeats."""
+    def learn(cls, extract: DataFrame) -> CleaningRules:
+        """Find an extract's exact medians, modes and categories, counting repeated rows once."""
         numeric_gaps, (text_gaps, categories) = run_together(
-            customers.sparkSession,
-            lambda: _learn_numbers(customers),
-            lambda: _learn_text(customers),
+            extract.sparkSession, lambda: _learn_numbers(extract), lambda: _learn_text(extract)
         )
         return cls([*numeric_gaps, *text_gaps], categories)
 
@@ -156,9 +154,8 @@ class CleaningRules:
 
 def clean(extract: DataFrame) -> tuple[DataFrame, CleaningRules]:
     """The clean table of an extract, one row per customer, and the rules that made it."""
-    customers = drop_repeats(extract)
-    rules = CleaningRules.learn(customers)
-    return rules.apply(customers).drop("n_unseen"), rules
+    rules = CleaningRules.learn(extract)
+    return rules.apply(drop_repeats(extract)).drop("n_unseen"), rules
 
 
 def with_indicator_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -182,16 +179,18 @@ def _n_missing() -> Column:
     return F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("n_missing")
 
 
-def _learn_numbers(customers: DataFrame) -> list[Gap]:
-    counts = value_counts(customers, as_numbers(customers, _present(NUMERIC_COLUMNS, customers)))
+def _learn_numbers(extract: DataFrame) -> list[Gap]:
+    numbers = as_numbers(extract, _present(NUMERIC_COLUMNS, extract))
+    counts = value_counts(drop_repeats(extract, *numbers), numbers)
     by_column = in_value_order(counts).groupBy("column_name")
     summaries = by_column.agg(_n_missing(), quantile(0.5).alias("median_value"))
     return [Gap(**row.asDict()) for row in summaries.collect()]
 
 
-def _learn_text(customers: DataFrame) -> tuple[list[Gap], DataFrame]:
-    names = _present((*CATEGORY_COLUMNS, "churn"), customers)
-    counts = materialize(value_counts(customers, {n: blank_to_null(F.col(n)) for n in names}))
+def _learn_text(extract: DataFrame) -> tuple[list[Gap], DataFrame]:
+    names = _present((*CATEGORY_COLUMNS, "churn"), extract)
+    texts = {name: blank_to_null(F.col(name)) for name in names}
+    counts = materialize(value_counts(drop_repeats(extract, *names), texts))
 
     value, n = F.col("value"), F.col("n")
     most_frequent = F.min(F.when(value.isNotNull(), F.struct(-n, value)))["value"]
@@ -199,7 +198,7 @@ def _learn_text(customers: DataFrame) -> tuple[list[Gap], DataFrame]:
     gaps = [Gap(**row.asDict()) for row in summaries.collect()]
 
     modes = local_frame(
-        customers.sparkSession,
+        extract.sparkSession,
         [(gap.column_name, gap.mode_value, gap.n_missing) for gap in gaps],
         "column_name string, value string, n_filled bigint",
     )

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from itertools import combinations, combinations_with_replacement
+from itertools import combinations, combinations_with_replacement, starmap
 
 from pyspark.ml.stat import Correlation
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.columns import INDICATORS
@@ -20,23 +20,27 @@ from holdfast.operators.reshape import local_frame
 
 def pairwise_correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Correlate every ordered pair of columns over the rows in which both hold a number."""
-    pairs = [
-        F.struct(
+    pairs = list(combinations_with_replacement(names, 2))
+
+    def point(a: str, b: str) -> Column:
+        return F.struct(
             F.lit(a).alias("col_a"),
             F.lit(b).alias("col_b"),
             column(a).alias("x"),
             column(b).alias("y"),
         )
-        for a, b in combinations_with_replacement(names, 2)
-    ]
-    points = rows.withColumns(as_numbers(rows, names)).select(F.inline(F.array(*pairs))).dropna()
+
+    numbers = rows.withColumns(as_numbers(rows, names))
+    complete = numbers.select(F.inline(F.array(*starmap(point, pairs)))).dropna()
+    every_pair = local_frame(rows.sparkSession, pairs, "col_a string, col_b string")
+    points = complete.unionByName(every_pair, allowMissingColumns=True)
 
     # Spark's corr raises on a constant column in ANSI mode, so the quotient is guarded here.
     both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
     pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
     on_diagonal = F.col("col_a") == F.col("col_b")
     upper = points.groupBy("col_a", "col_b").agg(
-        F.count("*").alias("n_pairs"),
+        F.count("x").alias("n_pairs"),
         F.when(both_vary, F.when(on_diagonal, 1.0).otherwise(pearson)).alias("correlation"),
     )
     mirrored = F.struct(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"))
@@ -70,7 +74,8 @@ def wide_correlations(clean: DataFrame, numeric: Sequence[str]) -> DataFrame:
 
 def variances(clean: DataFrame, numeric: Sequence[str]) -> DataFrame:
     """The sample variance of the ``numeric`` columns and all indicators that have one."""
-    n_rows, *of_numbers = clean.agg(F.count("*"), *map(F.var_samp, numeric)).first()
+    rows = materialize(clean.select(*numeric, INDICATORS))
+    n_rows, *of_numbers = rows.agg(F.count("*"), *map(F.var_samp, numeric)).first()
     numbers = local_frame(
         clean.sparkSession,
         zip(numeric, of_numbers, strict=True),
@@ -80,7 +85,7 @@ def variances(clean: DataFrame, numeric: Sequence[str]) -> DataFrame:
     ones = F.count("*").cast("double")
     variance = F.try_divide(ones * (n_rows - ones), F.lit(float(n_rows * (n_rows - 1))))
     indicators = (
-        clean.select(F.explode(INDICATORS).alias("column_name"))
+        rows.select(F.explode(INDICATORS).alias("column_name"))
         .groupBy("column_name")
         .agg(variance.alias("sample_variance"))
     )

@@ -50,7 +50,8 @@ class Periods(NamedTuple):
 
 def shared_features(reference: DataFrame, current: DataFrame) -> Features:
     """The columns of both tables, identifiers aside. Billing and fractional ones are numeric."""
-    shared = [f for f in reference.schema if f.name in current.columns and f.name not in IDENTIFIERS]
+    candidates = set(current.columns) - set(IDENTIFIERS)
+    shared = [field for field in reference.schema if field.name in candidates]
     if not shared:
         raise SchemaError("The reference data and the current data have no feature in common")
     numeric = [

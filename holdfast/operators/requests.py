@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from holdfast.execution import spread
 from holdfast.functions.json_text import is_absent, json_string, readable_number, with_json_object
+from holdfast.functions.numbers import whole
 from holdfast.functions.text import snake_case
 from holdfast.operators.reshape import local_frame
 from holdfast.operators.trees import TreeModel
@@ -40,7 +41,7 @@ def _typed_value(field: str) -> Column:
     if field not in NUMBER_FIELDS:
         return json_string(sent)
     number = readable_number(sent)
-    return F.when(number % 1 == 0, number) if field == "SeniorCitizen" else number
+    return whole(number) if field == "SeniorCitizen" else number
 
 
 def _name_if_bad(field: str) -> Column:
@@ -71,7 +72,7 @@ def validate(requests: DataFrame) -> DataFrame:
 
 def validate_once(requests: DataFrame) -> DataFrame:
     """``validate``, with one row for a request that was delivered several times."""
-    return validate(requests).dropDuplicates(["request_id"])
+    return validate(requests).distinct()
 
 
 def accepted(validated: DataFrame) -> DataFrame:
@@ -106,7 +107,7 @@ def _with_indicator_names(requests: DataFrame) -> tuple[DataFrame, list[str]]:
 
 
 def encode(requests: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Turn accepted requests into one value per feature, 0 for a feature that they don't produce."""
+    """Turn accepted requests into one value per feature, 0 for one that they don't produce."""
     named, category_columns = _with_indicator_names(requests)
     numbers = _numbers()
 

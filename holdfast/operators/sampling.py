@@ -37,11 +37,12 @@ def stratified_split(
 ) -> DataFrame:
     """Add ``split_name``: each held-out part gets its exact share of every label, train the rest.
 
-    ``customers`` has one row per key. Only keys are sorted, to find the last lot of each part;
-    the full rows are then placed by comparison with these lots and are not shuffled.
+    Repeats of a customer count once and stay together. Only keys are sorted, to find the last lot
+    of each part; the full rows are then placed by comparison with these lots, without a shuffle.
     """
     lot = F.struct(_lot("split", seed).alias("draw"), KEY)
-    lots = customers.select(F.col(label).alias("_stratum"), _lot("split", seed).alias("draw"), KEY)
+    keys = customers.select(F.col(label).alias("_stratum"), KEY).distinct()
+    lots = keys.withColumn("draw", _lot("split", seed))
     ordered = ranked(lots, ["_stratum"], [F.asc("draw"), F.asc(KEY)])
 
     end = F.lit(0)

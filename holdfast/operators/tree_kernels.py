@@ -5,16 +5,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-# Paths with up to this many features get a table of all their 2^n possible outcomes.
-MAX_TABULATED_FEATURES = 6
-
 
 class Split(NamedTuple):
     """The question that an inner node asks."""
@@ -98,70 +95,70 @@ def expected_margin(trees: Sequence[Tree]) -> float:
     )
 
 
-class _LeafGame:
-    """One leaf's part of the Shapley game, played among the features on its path.
+def _quadrature(n_points: int) -> tuple[np.ndarray, np.ndarray]:
+    """Gauss-Legendre points and weights on [0, 1], exact below degree ``2 * n_points``."""
+    points, weights = np.polynomial.legendre.leggauss(n_points)
+    return (points + 1) / 2, weights / 2
 
-    The leaf's expected value is a product with one factor per feature: 1 or 0 if the feature is
-    known, as the record follows the path or not, and the share of cover if it is unknown. For such
-    a game a feature's Shapley value is the integral, from 0 to 1, of its marginal effect when all
-    others are known with probability t (Owen 1972). The integrand is a polynomial in t, so
-    Gauss-Legendre quadrature gives it exactly.
-    """
 
-    def __init__(self, value: float, steps: Sequence[_Step], quadrature) -> None:
-        self._value = value
-        self._steps = steps
-        self.features = sorted({step.split.feature for step in steps})
-        self._slots = [self.features.index(step.split.feature) for step in steps]
-        self._shares = np.ones((len(self.features), 1))
-        for slot, step in zip(self._slots, steps, strict=True):
-            self._shares[slot] *= step.cover_share
-
-        size = len(self.features)
-        self._points, self._weights = quadrature((size + 1) // 2)
-        self._table = None
-        if size <= MAX_TABULATED_FEATURES:
-            self._bits = (1 << np.arange(size, dtype=np.uint8))[:, None]
-            self._table = self._solve((np.arange(2**size) & self._bits) > 0)
-
-    def contributions(self, answers: dict[Split, np.ndarray], n_records: int) -> np.ndarray:
-        """One row of Shapley values per path feature, given who goes left at each split."""
-        follows = np.ones((len(self.features), n_records), dtype=bool)
-        for slot, step in zip(self._slots, self._steps, strict=True):
-            follows[slot] &= answers[step.split] if step.to_left else ~answers[step.split]
-        if self._table is None:
-            return self._solve(follows)
-        return self._table.take((follows * self._bits).sum(axis=0, dtype=np.uint8), axis=1)
-
-    def _solve(self, follows: np.ndarray) -> np.ndarray:
-        effect = follows - self._shares
-        others = np.zeros_like(effect)
-        for point, weight in zip(self._points, self._weights, strict=True):
-            factors = self._shares + (point + 1) / 2 * effect
-            others += weight / 2 * factors.prod(axis=0) / factors
-        return self._value * effect * others
-
-
-class Explainer:
-    """Exact path-dependent Shapley values of a model's margin (Lundberg et al. 2018)."""
-
-    def __init__(self, trees: Sequence[Tree]) -> None:
-        quadrature = cache(np.polynomial.legendre.leggauss)
-        self._trees = [
-            (
-                {node.split for node in tree if node.split},
-                [_LeafGame(value, steps, quadrature) for value, steps in _paths(tree) if steps],
-            )
-            for tree in trees
-        ]
-
-    def contributions(self, values: np.ndarray) -> np.ndarray:
-        """Every feature's contribution for every record, shaped like ``values``."""
-        total = np.zeros_like(values)
-        for splits, games in self._trees:
-            answers = {split: _goes_left(split, values) for split in splits}
-            for game in games:
-                parts = game.contributions(answers, values.shape[1])
-                for feature, part in zip(game.features, parts, strict=True):
-                    total[feature] += part
-        return total
+def _leaf_shares(
+    steps: Sequence[_Step], answers: dict[Split, np.ndarray], quadrature: Callable
+) -> tuple[list[int], np.ndarray]:
+    """The features on a leaf's path, and their Shapley values per unit of the leaf's value.
+
+    The chance of reaching the leaf is a product with one factor per feature: 1 or 0 if the feature
+    is known, as the record follows the path or not, and the share of cover if it is unknown. A
+    feature's Shapley value is the integral, from 0 to 1, of its marginal effect when every other
+    feature is known with probability t (Owen 1972). That is a polynomial in t.
+    """
+    follows: dict[int, np.ndarray] = {}
+    cover: dict[int, float] = {}
+    for split, to_left, cover_share in steps:
+        follows[split.feature] = follows.get(split.feature, True) & (answers[split] == to_left)
+        cover[split.feature] = cover.get(split.feature, 1.0) * cover_share
+
+    unknown = np.array(list(cover.values()))[:, None]
+    effect = np.array(list(follows.values())) - unknown
+    others = np.zeros_like(effect)
+    for point, weight in zip(*quadrature((len(cover) + 1) // 2), strict=True):
+        factors = unknown + point * effect
+        others += weight * factors.prod(axis=0) / factors
+    return list(cover), effect * others
+
+
+def _group_alike(answers: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Group the records by their answers; return one record per group and each record's group."""
+    code = np.int64(0)
+    for number, answer in enumerate(answers, start=1):
+        code = 2 * code + answer
+        if number % 32 == 0:
+            code = np.unique(code, return_inverse=True)[1]
+    distinct, group = np.unique(code, return_inverse=True)
+    examples = np.empty(len(distinct), dtype=np.int64)
+    examples[group] = np.arange(len(group))
+    return examples, group
+
+
+def contributions(trees: Sequence[Tree], values: np.ndarray) -> np.ndarray:
+    """Exact path-dependent Shapley values of the margin (Lundberg et al. 2018), like ``values``.
+
+    Records that answer all of a tree's splits alike get the same values from it, so each tree is
+    solved for one record of each such group.
+    """
+    quadrature = cache(_quadrature)
+    total = np.zeros_like(values)
+    for tree in trees:
+        answers = {node.split: _goes_left(node.split, values) for node in tree if node.split}
+        if not answers:
+            continue
+        examples, group = _group_alike(answers.values())
+        answers = {split: answer[examples] for split, answer in answers.items()}
+
+        by_feature: dict[int, np.ndarray] = {}
+        for leaf_value, steps in _paths(tree):
+            features, shares = _leaf_shares(steps, answers, quadrature)
+            for feature, part in zip(features, leaf_value * shares, strict=True):
+                by_feature[feature] = by_feature.get(feature, 0.0) + part
+        for feature, part in by_feature.items():
+            total[feature] += part[group]
+    return total

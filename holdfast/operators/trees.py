@@ -6,7 +6,7 @@ few thousand nodes is beyond the method size that Spark's code generator and the
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -22,7 +22,7 @@ from holdfast.errors import MissingInputError, TooLargeError
 from holdfast.functions.numbers import sigmoid
 from holdfast.operators import tree_kernels
 from holdfast.operators.features import feature_values
-from holdfast.operators.tree_kernels import Explainer, Node, Split, Tree, margins, to_lists, to_matrix
+from holdfast.operators.tree_kernels import Node, Split, Tree
 
 # The kernels travel with each task, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(tree_kernels)
@@ -58,7 +58,7 @@ class TreeModel:
 
         @F.arrow_udf("double")
         def tree_margin(batch: pa.Array) -> pa.Array:
-            return pa.array(margins(trees, to_matrix(batch, n_features)))
+            return pa.array(tree_kernels.margins(trees, tree_kernels.to_matrix(batch, n_features)))
 
         return tree_margin(inputs)
 
@@ -71,10 +71,9 @@ class TreeModel:
         trees, n_features = self.trees, len(self.features)
 
         @F.arrow_udf("array<double>")
-        def tree_shapley(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            explainer = Explainer(trees)
-            for batch in batches:
-                yield to_lists(explainer.contributions(to_matrix(batch, n_features)))
+        def tree_shapley(batch: pa.Array) -> pa.Array:
+            values = tree_kernels.to_matrix(batch, n_features)
+            return tree_kernels.to_lists(tree_kernels.contributions(trees, values))
 
         return tree_shapley(inputs)
 

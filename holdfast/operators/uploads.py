@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.columns import LABEL
+from holdfast.columns import BILLING_COLUMNS, CATEGORY_COLUMNS, KEY, LABEL
 from holdfast.execution import spread
 from holdfast.functions.csv_text import csv_fields, csv_lines, field_at
-from holdfast.functions.numbers import INTEGER_PATTERN, decimal_value
-from holdfast.functions.text import churn_flag, normal_name, trimmed
+from holdfast.functions.numbers import INTEGER_PATTERN, decimal_value, whole
+from holdfast.functions.text import churn_flag, normal_name
+from holdfast.operators.ordering import ranked
 
 # The headers that a customer file must have, spelled exactly like this.
 REQUIRED_HEADERS = ("customerID", "tenure", "MonthlyCharges", "TotalCharges", "Churn")
@@ -21,6 +22,12 @@ STANDARD_COLUMNS = tuple(header.lower() for header in STANDARD_HEADERS)
 LANDED = "landed"
 QUARANTINED = "quarantined"
 
+RECORD_SCHEMA = (
+    f"file_id bigint, record_no int, {', '.join(f'{name} string' for name in STANDARD_COLUMNS)}, "
+    "header_complete boolean, header array<string>, fields array<string>, reason string, "
+    "status string"
+)
+
 # From the narrowest to the widest; a column takes the widest type among its fields.
 FIELD_TYPES = ("empty", "integer", "number", "text")
 
@@ -113,6 +120,31 @@ def landed(all_records: DataFrame, *extra: str) -> DataFrame:
     return kept.select("file_id", "record_no", *STANDARD_COLUMNS, *extra)
 
 
+def as_extract(all_records: DataFrame) -> DataFrame:
+    """The ``records`` that landed as a raw customer extract, ready to be cleaned.
+
+    Headers count by their normal names. Uploads carry no account number, so each distinct record
+    becomes one customer, numbered from 1 in order of first appearance.
+    """
+    names = ("customerid", *BILLING_COLUMNS, "seniorcitizen", *CATEGORY_COLUMNS, "churn")
+    fields = {name: field_at(F.col("fields"), _index_in("header", name)) for name in names}
+    numbers = {
+        "tenure": whole(decimal_value(F.col("tenure"))).try_cast("int"),
+        "monthlycharges": decimal_value(F.col("monthlycharges")),
+        "seniorcitizen": whole(decimal_value(F.col("seniorcitizen"))).try_cast("int"),
+    }
+    customers = (
+        all_records.where(F.col("status") == LANDED)
+        .withColumn("header", F.transform("header", normal_name))
+        .withColumns(fields)
+        .withColumns(numbers)
+        .groupBy(*names)
+        .agg(F.min(F.struct("file_id", "record_no")).alias("first_seen"))
+    )
+    numbered = ranked(customers, [], [F.asc("first_seen")])
+    return numbered.select(F.col("rank").alias(KEY), *names)
+
+
 def _cells(opened: DataFrame) -> DataFrame:
     """One row per header field and line that is not overlong; the header line has no values."""
     lines = _parsed_lines(opened)
@@ -132,7 +164,7 @@ def column_profiles(opened: DataFrame) -> DataFrame:
     field_type = (
         F.when(value.isNull(), FIELD_TYPES.index("empty"))
         .when(decimal_value(value).isNull(), FIELD_TYPES.index("text"))
-        .when(trimmed(value).rlike(INTEGER_PATTERN), FIELD_TYPES.index("integer"))
+        .when(value.rlike(INTEGER_PATTERN), FIELD_TYPES.index("integer"))
         .otherwise(FIELD_TYPES.index("number"))
     )
     profiles = (

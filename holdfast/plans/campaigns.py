@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.columns import KEY, MODEL
-from holdfast.operators import classification, cleaning, decisions, profit, uplift
-from holdfast.plans import model_steps
+from holdfast.operators import classification, decisions, profit, uplift
 from holdfast.settings import (
     EXPECTED_VALUE_RULE,
     RISK_THRESHOLD_RULE,
@@ -20,6 +19,7 @@ from holdfast.settings import (
 )
 from holdfast.sources.tables import read_table
 from holdfast.sources.workspace import Workspace
+from holdfast.steps import modelling
 
 SCENARIOS = tuple(
     Campaign(margin, contact_cost, effect, budget)
@@ -41,7 +41,7 @@ def profit_curve(
 ) -> DataFrame:
     """Store each model's expected profit for every campaign size that the budget allows."""
     curve = profit.curve(profit.candidates(_scores(spark, data_dir), campaign.budget), campaign)
-    return Workspace(spark, output_dir).write(model_steps.PROFIT_CURVES, curve)
+    return Workspace(spark, output_dir).write(modelling.PROFIT_CURVES, curve)
 
 
 def profit_summary(
@@ -82,7 +82,7 @@ def contact_list(
     """Store the customers of each model's most profitable campaign, riskiest first."""
     extract = read_table(spark, data_dir, "subscribers", required=[KEY, "customerid"])
     chosen = profit.contacts(profit.candidates(_scores(spark, data_dir), campaign.budget), campaign)
-    named = chosen.join(cleaning.drop_repeats(extract.select(KEY, "customerid")), KEY, "left")
+    named = chosen.join(extract.select(KEY, "customerid").dropDuplicates([KEY]), KEY, "left")
     contacts = named.select(
         MODEL, KEY, F.col("rank").alias("contact_rank"), "customerid", "score", "expected_profit"
     )

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from holdfast.columns import KEY, MODEL
 from holdfast.execution import materialize, run_together
-from holdfast.operators import classification, cleaning, marts, profit, trees, uplift
+from holdfast.operators import classification, marts, profit, trees, uplift
 from holdfast.operators.reshape import local_frame, stack
-from holdfast.plans import model_steps
 from holdfast.settings import STANDARD_CAMPAIGN, Campaign
 from holdfast.sources.tables import has_table, read_table
 from holdfast.sources.workspace import Workspace
+from holdfast.steps import modelling
 
 log = logging.getLogger(__name__)
 
@@ -61,7 +61,7 @@ def segment_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     code = "contract_type_code"
     extract = read_table(spark, data_dir, "subscribers", required=[KEY, "contract"])
     codes = extract.select(KEY, F.expr(marts.CONTRACT_TYPE_CODE).alias(code))
-    scores = _judged_scores(spark, data_dir).join(cleaning.drop_repeats(codes), KEY, "left")
+    scores = _judged_scores(spark, data_dir).join(codes.dropDuplicates([KEY]), KEY, "left")
     return classification.ranking_quality(
         scores.fillna({code: UNKNOWN_CUSTOMER_CODE}), [MODEL, code]
     )
@@ -70,7 +70,12 @@ def segment_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def qini_curve(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every point of each uplift model's in-house Qini curve."""
     curve = uplift.qini_curve(uplift.qini_ranking(_judged_estimates(spark, data_dir)))
-    return Workspace(spark, output_dir).write(model_steps.QINI_CURVES, curve)
+    return Workspace(spark, output_dir).write(modelling.QINI_CURVES, curve)
+
+
+def uplift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the area under each uplift model's in-house Qini curve, without drawing the curve."""
+    return uplift.qini_area(uplift.qini_ranking(_judged_estimates(spark, data_dir)))
 
 
 def qini_uplift_vs_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,12 +101,12 @@ def evaluate_models(
 
     def profit_report() -> DataFrame:
         ranking = profit.candidates(_stored_model_scores(spark, data_dir), campaign.budget)
-        return model_steps.write_profit_reports(ranking, campaign, workspace).select(
+        return modelling.write_profit_reports(ranking, campaign, workspace).select(
             F.lit("profit").alias("report"), MODEL, "n_rows", "max_profit", "contact_rate_at_max"
         )
 
     def uplift_report() -> DataFrame:
-        summary = model_steps.write_qini_reports(uplift.qini_ranking(estimates), workspace)
+        summary = modelling.write_qini_reports(uplift.qini_ranking(estimates), workspace)
         return summary.withColumn("report", F.lit("uplift"))
 
     by_profit, by_qini = run_together(spark, profit_report, uplift_report)
@@ -110,7 +115,7 @@ def evaluate_models(
 
 def _stored_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature record's score from each of the stored churn models that exists."""
-    records = read_table(spark, data_dir, "feature_records", required=["record_id"])
+    records = modelling.feature_records(spark, data_dir)
     wanted = [trees.BASELINE, trees.CHURN]
     models = {}
     if has_table(spark, data_dir, "model_trees"):

@@ -8,20 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.operators import uploads
-from holdfast.plans.steps import land_uploads
-from holdfast.sources.tables import read_table
+from holdfast.sources.tables import read_table, read_uploads
 from holdfast.sources.workspace import Workspace
+from holdfast.steps.intake import land_uploads
 
 log = logging.getLogger(__name__)
 
 
 def _opened_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return uploads.open_files(read_table(spark, data_dir, "extract_files"))
+    return uploads.open_files(read_uploads(spark, data_dir))
 
 
 def ingest_strict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the uploads that have all required columns, and account for every file."""
-    uploaded = read_table(spark, data_dir, "extract_files")
+    uploaded = read_uploads(spark, data_dir)
     verdicts, records = land_uploads(uploaded, Workspace(spark, output_dir), strict=True)
     counts = records.groupBy("file_id").agg(
         F.count_if(F.col("status") == uploads.LANDED).alias("rows_landed"),
@@ -33,7 +33,7 @@ def ingest_strict(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def ingest_lenient(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the records of all uploads; missing required columns only cause a warning."""
-    uploaded = read_table(spark, data_dir, "extract_files")
+    uploaded = read_uploads(spark, data_dir)
     verdicts, records = land_uploads(uploaded, Workspace(spark, output_dir), strict=False)
     lacking = verdicts.select(F.explode("missing_columns").alias("header")).groupBy("header")
     for header, n_files in lacking.count().collect():
@@ -44,6 +44,17 @@ def ingest_lenient(spark: SparkSession, data_dir: str, output_dir: str | None =
     return landed
 
 
+def extract_from_uploads(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Turn the accepted uploads into a customer extract that can be cleaned and trained on.
+
+    The folder ``extract`` inside ``output_dir`` can then serve as the other jobs' ``data_dir``.
+    """
+    extract = uploads.as_extract(uploads.records(_opened_files(spark, data_dir), strict=True))
+    return Workspace(spark, output_dir).write("extract/subscribers.parquet", extract)
+
+
 def extract_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every column of every upload, to spot odd layouts before they are landed."""
     return uploads.column_profiles(_opened_files(spark, data_dir))

@@ -9,8 +9,8 @@ from holdfast.columns import CATEGORY_COLUMNS, LABEL
 from holdfast.functions.text import blank_to_null, churn_flag
 from holdfast.operators import cleaning, correlation, profiling, sessions
 from holdfast.operators.features import NUMERIC_FEATURES
-from holdfast.plans.steps import numeric_columns, read_extract
 from holdfast.sources.tables import read_table
+from holdfast.steps.prepare import numeric_columns, read_extract
 
 
 def structure_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,8 @@ def target_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the churn rate of each category value; customers without one share the empty text."""
     extract = read_table(spark, data_dir, "subscribers", required=[*CATEGORY_COLUMNS, "churn"])
-    customers = cleaning.drop_repeats(extract).withColumn(LABEL, churn_flag(F.col("churn")))
+    labelled = extract.withColumn(LABEL, churn_flag(F.col("churn")))
+    customers = cleaning.drop_repeats(labelled, LABEL, *CATEGORY_COLUMNS)
     values = {name: F.coalesce(blank_to_null(F.col(name)), F.lit("")) for name in CATEGORY_COLUMNS}
     return profiling.rate_by_category(customers, values, LABEL)
 

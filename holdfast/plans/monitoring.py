@@ -42,6 +42,11 @@ def drift_report(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return workspace.write_json("drift_summary", summary)
 
 
+def drift_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the distance and verdict of every feature that extract and exports share."""
+    return drift.feature_drift(*_extract_and_exports(spark, data_dir))
+
+
 def drift_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the gap between extract and exports in each numeric feature's distribution."""
     reference, current = _extract_and_exports(spark, data_dir)

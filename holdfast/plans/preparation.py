@@ -9,19 +9,19 @@ from holdfast.columns import BILLING_COLUMNS, INDICATORS, KEY, LABEL, NUMERIC_CO
 from holdfast.functions.text import churn_flag
 from holdfast.operators import cleaning, features, sampling
 from holdfast.operators.cleaning import CleaningRules
-from holdfast.plans import steps
 from holdfast.sources.tables import read_table
 from holdfast.sources.workspace import Workspace
+from holdfast.steps import prepare
 
 
 def _learn_rules(spark: SparkSession, data_dir: str) -> CleaningRules:
-    return CleaningRules.learn(cleaning.drop_repeats(steps.read_extract(spark, data_dir)))
+    return CleaningRules.learn(prepare.read_extract(spark, data_dir))
 
 
 def clean_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Inspect the raw extract, then store it without repeats or gaps and with categories encoded."""
-    extract = steps.read_extract(spark, data_dir)
-    clean = steps.inspect_and_clean(extract, Workspace(spark, output_dir))
+    """Inspect the raw extract, then store it without repeats or gaps, its categories encoded."""
+    extract = prepare.read_extract(spark, data_dir)
+    clean = prepare.inspect_and_clean(extract, Workspace(spark, output_dir))
     layout = (KEY, "customerid", *NUMERIC_COLUMNS, "churn", "churn_reason", INDICATORS)
     return clean.select(*(name for name in layout if name in clean.columns))
 
@@ -31,13 +31,13 @@ def imputation_values(
 ) -> DataFrame:
     """Store the median or mode that fills each column's gaps, and count the gaps."""
     rules = _learn_rules(spark, data_dir)
-    return Workspace(spark, output_dir).write(steps.FILL_VALUES, rules.fill_values)
+    return Workspace(spark, output_dir).write(prepare.FILL_VALUES, rules.fill_values)
 
 
 def category_codes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each category's code, indicator name and number of customers."""
     rules = _learn_rules(spark, data_dir)
-    return Workspace(spark, output_dir).write(steps.VOCABULARY, rules.vocabulary)
+    return Workspace(spark, output_dir).write(prepare.VOCABULARY, rules.vocabulary)
 
 
 def clean_new_extract(
@@ -47,16 +47,16 @@ def clean_new_extract(
     keys = [KEY, "exported_at"]
     exports = read_table(spark, data_dir, "subscriber_snapshots", required=keys)
     workspace = Workspace(spark, output_dir)
-    steps.save_rules(_learn_rules(spark, data_dir), workspace)
-    clean = steps.load_rules(workspace).apply(cleaning.drop_repeats(exports, keys))
+    prepare.save_rules(_learn_rules(spark, data_dir), workspace)
+    clean = prepare.load_rules(workspace).apply(cleaning.drop_repeats(exports))
     return clean.select(*keys, *BILLING_COLUMNS, "seniorcitizen", INDICATORS, "n_unseen")
 
 
 def feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the clean table, and from it the labelled table that models are trained on."""
     workspace = Workspace(spark, output_dir)
-    stored_clean = steps.write_clean_table(steps.read_extract(spark, data_dir), workspace)
-    return steps.write_feature_table(stored_clean, workspace)
+    stored_clean = prepare.write_clean_table(prepare.read_extract(spark, data_dir), workspace)
+    return prepare.write_feature_table(stored_clean, workspace)
 
 
 def raw_feature_table(
@@ -80,6 +80,22 @@ def assign_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.with_treatment(exports.select(KEY).distinct())
 
 
+def uplift_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give size and churn rate of the treated and control groups in each part of the uplift split.
+
+    This shows whether there is enough to learn from before hours are spent on training.
+    """
+    extract = read_table(spark, data_dir, "subscribers", required=[KEY, "churn"])
+    used = [name for name in (KEY, "tenure", "treatment", "churn") if name in extract.columns]
+    clean, _ = cleaning.clean(extract.select(*used))
+    customers = sampling.with_treatment(clean.withColumn(LABEL, churn_flag(F.col("churn"))))
+    return (
+        sampling.stratified_split(customers, sampling.TWO_WAY)
+        .groupBy(sampling.SPLIT, "treatment")
+        .agg(F.count("*").alias("n_customers"), F.avg(LABEL).alias("churn_rate"))
+    )
+
+
 def seed_sample(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, share: float = 0.2
 ) -> DataFrame:
@@ -87,6 +103,6 @@ def seed_sample(
     extract = read_table(spark, data_dir, "subscribers", required=[KEY, "customerid"])
     has_label = "churn" in extract.columns
     label = churn_flag(F.col("churn")) if has_label else F.lit(None).cast("int")
-    drawn = sampling.sample(cleaning.drop_repeats(extract.withColumn(LABEL, label)), share)
+    drawn = cleaning.drop_repeats(sampling.sample(extract.withColumn(LABEL, label), share))
     Workspace(spark, output_dir).write_csv("seed_sample", drawn.select(*extract.columns))
     return drawn.select(KEY, "customerid", LABEL)

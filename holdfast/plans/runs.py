@@ -17,10 +17,11 @@ from holdfast.execution import run_together
 from holdfast.operators import profit, run_metrics, sampling, trees, uplift
 from holdfast.operators.classifiers import Classifier
 from holdfast.operators.reshape import local_frame
-from holdfast.plans import model_steps, steps, warehouse
+from holdfast.plans import warehouse
 from holdfast.settings import CHURN_BOOSTING, STANDARD_CAMPAIGN, UPLIFT_BOOSTING, Boosting, Campaign
 from holdfast.sources.tables import has_table, read_table
 from holdfast.sources.workspace import Workspace
+from holdfast.steps import modelling, prepare
 
 log = logging.getLogger(__name__)
 
@@ -28,17 +29,17 @@ RUN_METRICS = "run_log/metrics"
 RUN_DETAILS = "run_log/runs"
 MODEL_TYPE = "gradient_boosted_trees"
 
-MODELS = (model_steps.CHURN_MODEL, model_steps.TREATED_MODEL, model_steps.CONTROL_MODEL)
+MODELS = (modelling.CHURN_MODEL, modelling.TREATED_MODEL, modelling.CONTROL_MODEL)
 ARTEFACTS = (
-    steps.CLEAN_TABLE,
-    steps.FEATURE_TABLE,
+    prepare.CLEAN_TABLE,
+    prepare.FEATURE_TABLE,
     *MODELS,
-    model_steps.METRICS,
-    model_steps.VALIDATION_ROC,
-    model_steps.VALIDATION_PROFIT,
-    model_steps.IMPORTANCES,
-    model_steps.UPLIFT_EVALUATION,
-    model_steps.UPLIFT_QINI,
+    modelling.METRICS,
+    modelling.VALIDATION_ROC,
+    modelling.VALIDATION_PROFIT,
+    modelling.IMPORTANCES,
+    modelling.UPLIFT_EVALUATION,
+    modelling.UPLIFT_QINI,
 )
 
 
@@ -64,8 +65,8 @@ def retrain_and_log(
     """Retrain all three models and record the run; without an extract, use the last clean table."""
     workspace = Workspace(spark, output_dir)
     if has_table(spark, data_dir, "subscribers"):
-        steps.inspect_and_clean(steps.read_extract(spark, data_dir), workspace)
-    elif not workspace.is_complete(steps.CLEAN_TABLE):
+        prepare.inspect_and_clean(prepare.read_extract(spark, data_dir), workspace)
+    elif not workspace.is_complete(prepare.CLEAN_TABLE):
         raise MissingInputError(
             f"Neither a raw extract in {data_dir} nor a clean table in {workspace.root}"
         )
@@ -83,12 +84,12 @@ def bootstrap_run(
     campaign: Campaign = STANDARD_CAMPAIGN,
 ) -> DataFrame:
     """Go from the raw extract to warehouse, models and evaluation, resuming after cleaning."""
-    extract = steps.read_extract(spark, data_dir)
+    extract = prepare.read_extract(spark, data_dir)
     workspace = Workspace(spark, output_dir)
-    if workspace.is_complete(steps.CLEAN_TABLE):
-        log.info("Reusing the clean table at %s", workspace.path(steps.CLEAN_TABLE))
+    if workspace.is_complete(prepare.CLEAN_TABLE):
+        log.info("Reusing the clean table at %s", workspace.path(prepare.CLEAN_TABLE))
     else:
-        steps.inspect_and_clean(extract, workspace)
+        prepare.inspect_and_clean(extract, workspace)
 
     try:
         warehouse.warehouse_build(spark, data_dir, workspace.root)
@@ -103,19 +104,19 @@ def _train_all(
     workspace: Workspace, churn_boosting: Boosting, uplift_boosting: Boosting, campaign: Campaign
 ) -> DataFrame:
     """Build the feature table from the stored clean table, and train the three models at once."""
-    table = steps.write_feature_table(workspace.read(steps.CLEAN_TABLE), workspace)
+    table = prepare.write_feature_table(workspace.read(prepare.CLEAN_TABLE), workspace)
     run_together(
         workspace.spark,
-        lambda: model_steps.train_churn(table, churn_boosting, campaign, workspace),
-        lambda: model_steps.train_uplift(table, uplift_boosting, workspace),
+        lambda: modelling.train_churn(table, churn_boosting, campaign, workspace),
+        lambda: modelling.train_uplift(table, uplift_boosting, workspace),
     )
     return table
 
 
 def _evaluate_saved_models(table: DataFrame, campaign: Campaign, workspace: Workspace) -> DataFrame:
-    """Score everyone with the stored models, write the reports, and place each one on the curves."""
+    """Score everyone with the stored models, write the reports, and place each on the curves."""
     churn, treated, control = (Classifier.load(workspace.spark, workspace.path(m)) for m in MODELS)
-    scored = model_steps.with_uplift(churn.score(table, "churn_probability"), treated, control)
+    scored = modelling.with_uplift(churn.score(table, "churn_probability"), treated, control)
     customers = workspace.write(
         "customer_scores",
         sampling.with_treatment(scored).select(
@@ -123,13 +124,13 @@ def _evaluate_saved_models(table: DataFrame, campaign: Campaign, workspace: Work
         ),
     )
 
-    by_risk = profit.candidates(model_steps.as_scores(customers, trees.CHURN), budget=1.0)
+    by_risk = profit.candidates(modelling.as_scores(customers, trees.CHURN), budget=1.0)
     affordable = profit.within_budget(campaign.budget)
-    model_steps.write_profit_reports(by_risk.where(affordable), campaign, workspace)
+    modelling.write_profit_reports(by_risk.where(affordable), campaign, workspace)
 
-    estimates = customers.withColumns({MODEL: F.lit(model_steps.TWO_MODEL), "y": F.col(LABEL)})
+    estimates = customers.withColumns({MODEL: F.lit(modelling.TWO_MODEL), "y": F.col(LABEL)})
     by_uplift = uplift.qini_ranking(estimates)
-    model_steps.write_qini_reports(by_uplift, workspace)
+    modelling.write_qini_reports(by_uplift, workspace)
 
     on_profit_curve = by_risk.select(
         KEY,
@@ -161,7 +162,7 @@ def _log_run(workspace: Workspace) -> DataFrame:
     )
     workspace.append(RUN_DETAILS, details)
 
-    document = workspace.spark.read.text(workspace.path(model_steps.METRICS)).select(
+    document = workspace.spark.read.text(workspace.path(modelling.METRICS)).select(
         F.lit(run_id).cast("long").alias("run_id"),
         F.lit(finished_at).alias("finished_at"),
         F.col("value").alias("metrics_json"),

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from holdfast.execution import materialize
 from holdfast.operators import decisions, explanations, requests, trees
 from holdfast.operators.trees import TreeModel
-from holdfast.plans.model_steps import LEADING_FEATURES, deployed_churn_model
-from holdfast.plans.steps import triage_requests
 from holdfast.settings import EXPECTED_VALUE_RULE, ContactRule
 from holdfast.sources.tables import read_table
 from holdfast.sources.workspace import Workspace
+from holdfast.steps.intake import triage_requests
+from holdfast.steps.modelling import LEADING_FEATURES, deployed_churn_model, feature_records
 
 
 def _accepted_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def _scored_requests(workspace: Workspace, data_dir: str) -> DataFrame:
 
 
 def _explained_records(spark: SparkSession, data_dir: str, model: TreeModel) -> DataFrame:
-    records = read_table(spark, data_dir, "feature_records", required=["record_id"])
+    records = feature_records(spark, data_dir)
     contributions = model.contributions(model.inputs(records))
     return records.select("record_id", contributions.alias("contributions"))
 
@@ -74,7 +74,7 @@ def predict_with_uplift(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store each encoded record's churn probability and, if both its models exist, its uplift."""
-    records = read_table(spark, data_dir, "feature_records", required=["record_id"])
+    records = feature_records(spark, data_dir)
     stored = read_table(spark, data_dir, "model_trees")
     models = trees.load_models(stored, [trees.CHURN], optional=[trees.TREATED, trees.CONTROL])
 

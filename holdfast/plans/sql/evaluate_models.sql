@@ -9,11 +9,6 @@ profits AS (
         sum(20 * probability - 5) OVER by_risk AS profit
     FROM probabilities
     WINDOW by_risk AS (PARTITION BY model_name ORDER BY probability DESC, id)
-),
-trapezoids AS (
-    SELECT model_name, (qini + lag(qini) OVER along) / 2 * (rate - lag(rate) OVER along) AS area
-    FROM (${qini_curve})
-    WINDOW along AS (PARTITION BY model_name ORDER BY k)
 )
 SELECT
     'profit' AS report,
@@ -26,6 +21,4 @@ FROM profits
 WHERE k * 10 <= n_rows * 3
 GROUP BY model_name, n_rows
 UNION ALL
-SELECT 'uplift', model_name, count(*), NULL, NULL, coalesce(sum(area), 0)
-FROM trapezoids
-GROUP BY model_name
+SELECT 'uplift', model_name, n_rows, NULL, NULL, auc_qini FROM (${uplift_summary})

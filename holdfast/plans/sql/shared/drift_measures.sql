@@ -6,7 +6,8 @@ comparisons AS (
     SELECT
         period,
         feature,
-        if(feature IN ('tenure', 'monthlycharges', 'totalcharges'), 'numeric', 'categorical') AS kind,
+        if(feature IN ('tenure', 'monthlycharges', 'totalcharges'), 'numeric', 'categorical')
+            AS kind,
         count(*) AS current_rows
     FROM current_cells
     GROUP BY period, feature
@@ -51,7 +52,10 @@ sums AS (
             * ln(if(q = 0, 0.0001, q) / if(p = 0, 0.0001, p))
         ) AS psi
     FROM (
-        SELECT *, abs(sum(p - q) OVER upwards) AS gap, coalesce(lead(x) OVER upwards - x, 0) AS width
+        SELECT
+            *,
+            abs(sum(p - q) OVER upwards) AS gap,
+            coalesce(lead(x) OVER upwards - x, 0) AS width
         FROM shares
         WINDOW upwards AS (PARTITION BY period, feature ORDER BY x)
     )

@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators.drift import shared_features
-from holdfast.plans.model_steps import deployed_churn_model
 from holdfast.settings import EXPECTED_VALUE_RULE, ContactRule
 from holdfast.sources.tables import read_table
 from holdfast.sources.workspace import Workspace
+from holdfast.steps.modelling import deployed_churn_model
 from holdfast.streaming.arrivals import stream_table
 from holdfast.streaming.drift import CategoryDrift
 from holdfast.streaming.requests import LatestRisk, Recommendations, RequestQuality

@@ -24,7 +24,6 @@ from holdfast.operators import (
 from holdfast.operators.classifiers import Classifier
 from holdfast.operators.marts import MART_FEATURES
 from holdfast.operators.reshape import local_frame
-from holdfast.plans import model_steps, steps
 from holdfast.settings import (
     CHURN_BOOSTING,
     COMPACT_BOOSTING,
@@ -35,17 +34,18 @@ from holdfast.settings import (
 )
 from holdfast.sources.tables import read_table
 from holdfast.sources.workspace import Workspace
+from holdfast.steps import intake, modelling, prepare
 
 log = logging.getLogger(__name__)
 
 
 def _feature_table(workspace: Workspace, data_dir: str) -> DataFrame:
-    clean, _ = cleaning.clean(steps.read_extract(workspace.spark, data_dir))
-    return steps.write_feature_table(clean, workspace)
+    clean, _ = cleaning.clean(prepare.read_extract(workspace.spark, data_dir))
+    return prepare.write_feature_table(clean, workspace)
 
 
 def _mart_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    mart = cleaning.drop_repeats(marts.mart_rows(read_table(spark, data_dir, "subscribers")))
+    mart = marts.mart_rows(read_table(spark, data_dir, "subscribers")).dropDuplicates([KEY])
     return mart.select(KEY, "churn", *MART_FEATURES).fillna(0, subset=MART_FEATURES)
 
 
@@ -68,7 +68,7 @@ def train_churn_model(
     """Fit the boosted churn model, store it with its validation reports, and score everyone."""
     workspace = Workspace(spark, output_dir)
     table = _feature_table(workspace, data_dir)
-    return model_steps.train_churn(table, boosting, campaign, workspace)
+    return modelling.train_churn(table, boosting, campaign, workspace)
 
 
 def train_uplift_models(
@@ -79,7 +79,7 @@ def train_uplift_models(
 ) -> DataFrame:
     """Fit churn with and without the offer, and take the difference as its effect on each one."""
     workspace = Workspace(spark, output_dir)
-    return model_steps.train_uplift(_feature_table(workspace, data_dir), boosting, workspace)
+    return modelling.train_uplift(_feature_table(workspace, data_dir), boosting, workspace)
 
 
 def boosting_loss_curve(
@@ -90,7 +90,7 @@ def boosting_loss_curve(
 ) -> DataFrame:
     """Follow the churn model's train and validation loss tree by tree, to find overfitting."""
     table = _feature_table(Workspace(spark, output_dir), data_dir)
-    model, split = model_steps.fit_churn(table, boosting)
+    model, split = modelling.fit_churn(table, boosting)
     train, validation = (
         model_insight.staged_log_loss(model, sampling.part(split, name))
         for name in (sampling.TRAIN, sampling.VALIDATION)
@@ -108,11 +108,11 @@ def feature_importance(
     data_dir: str,
     output_dir: str | None = None,
     boosting: Boosting = CHURN_BOOSTING,
-    limit: int = model_steps.LEADING_FEATURES,
+    limit: int = modelling.LEADING_FEATURES,
 ) -> DataFrame:
     """Fit the churn model and list the features whose splits improved it most."""
     table = _feature_table(Workspace(spark, output_dir), data_dir)
-    model, _ = model_steps.fit_churn(table, boosting)
+    model, _ = modelling.fit_churn(table, boosting)
     return model_insight.importances(spark, model, limit)
 
 
@@ -163,12 +163,12 @@ def select_best_model(
     # In order of preference: on a tie the simpler model stays.
     models = {"baseline": logistic, "boosted": boosted}
     by_logistic, by_boosted = (
-        model_steps.as_scores(model.score(held_out, "churn_probability"), name)
+        modelling.as_scores(model.score(held_out, "churn_probability"), name)
         for name, model in models.items()
     )
     scores = workspace.write("validation/scores", by_logistic.union(by_boosted))
 
-    documents = model_steps.metrics_documents(scores, campaign)
+    documents = modelling.metrics_documents(scores, campaign)
     side_by_side = documents.groupBy().pivot(MODEL, list(models)).agg(F.first("metrics"))
     metrics = workspace.write_json("validation/metrics_by_model", side_by_side).first()
     auc = {name: metrics[name].auc if metrics[name] else None for name in models}
@@ -198,27 +198,27 @@ def train_and_serve(
     """
     received = read_table(spark, data_dir, "score_requests")
     workspace = Workspace(spark, output_dir)
-    clean, rules = cleaning.clean(steps.read_extract(spark, data_dir))
+    clean, rules = cleaning.clean(prepare.read_extract(spark, data_dir))
 
     def train() -> Classifier:
-        table = steps.write_feature_table(clean, workspace)
+        table = prepare.write_feature_table(clean, workspace)
         model = classifiers.fit_boosted(table, features.feature_names(table), boosting)
-        model.save(spark, workspace.path(model_steps.CHURN_MODEL))
+        model.save(spark, workspace.path(modelling.CHURN_MODEL))
         return model
 
     original, validated, _ = run_together(
         spark,
         train,
-        lambda: steps.triage_requests(received, workspace),
-        lambda: steps.save_rules(rules, workspace),
+        lambda: intake.triage_requests(received, workspace),
+        lambda: prepare.save_rules(rules, workspace),
     )
 
-    loaded = Classifier.load(spark, workspace.path(model_steps.CHURN_MODEL))
+    loaded = Classifier.load(spark, workspace.path(modelling.CHURN_MODEL))
     untreated = requests.with_defaults(requests.accepted(validated)).withColumns(
         {"customer_id": F.col("customerid"), "treatment": F.lit(0)}
     )
     keys = ["request_id", "customer_id"]
-    inputs = features.model_inputs(steps.load_rules(workspace).apply(untreated), keys)
+    inputs = features.model_inputs(prepare.load_rules(workspace).apply(untreated), keys)
     scored = original.score(loaded.score(inputs, "churn_probability"), "probability_before_save")
     return scored.select(*keys, "churn_probability", "probability_before_save")
 
@@ -233,7 +233,7 @@ def explain_trained_model(
     workspace = Workspace(spark, output_dir)
     table = _feature_table(workspace, data_dir)
     model = classifiers.fit_boosted(table, features.feature_names(table), boosting)
-    saved_at = workspace.path(model_steps.CHURN_MODEL)
+    saved_at = workspace.path(modelling.CHURN_MODEL)
     model.save(spark, saved_at)
 
     tree_model = model_insight.as_tree_model(spark, model, saved_at)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from holdfast.columns import KEY
 from holdfast.execution import run_together
-from holdfast.operators import cleaning, marts, quality, sessions
+from holdfast.operators import marts, quality, sessions
 from holdfast.operators.reshape import latest_per_key
 from holdfast.sources.catalog import Warehouse
 from holdfast.sources.merged_table import MergedTable
@@ -90,7 +90,7 @@ def mart_with_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store one row per customer with both the mart's features and portal behaviour."""
-    mart = cleaning.drop_repeats(marts.mart_rows(read_table(spark, data_dir, "subscribers")))
+    mart = marts.mart_rows(read_table(spark, data_dir, "subscribers")).dropDuplicates([KEY])
     combined = sessions.attach_features(mart, read_table(spark, data_dir, "telemetry_sessions"))
     return Workspace(spark, output_dir).write("mart_with_sessions", combined)
 

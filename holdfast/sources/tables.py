@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.errors import MissingInputError, SchemaError
+from holdfast.execution import SESSION_DEFAULTS, apply_defaults
 from holdfast.sources import files
 
 # Logs that systems write have a fixed layout. Customer extracts and feature records are not
@@ -42,7 +44,11 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 def read_table(
     spark: SparkSession, data_dir: str, name: str, required: Iterable[str] = ()
 ) -> DataFrame:
-    """Read an input table, failing clearly if it is absent or lacks a ``required`` column."""
+    """Read an input table, failing clearly if it is absent or lacks a ``required`` column.
+
+    Every job begins here, so this is also where the session gets its ``SESSION_DEFAULTS``.
+    """
+    apply_defaults(spark, SESSION_DEFAULTS)
     path = table_path(data_dir, name)
     if not files.exists(spark, path):
         raise MissingInputError(f"Input table {name} not found at {path}")
@@ -50,6 +56,19 @@ def read_table(
     return require_columns(reader.parquet(path), required, name)
 
 
+def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``extract_files``; without it, the same rows made from ``uploads/*.csv``."""
+    folder = f"{data_dir}/uploads"
+    if has_table(spark, data_dir, "extract_files") or not files.exists(spark, folder):
+        return read_table(spark, data_dir, "extract_files")
+    return spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv").select(
+        F.xxhash64("_metadata.file_name").alias("file_id"),
+        "_metadata.file_name",
+        F.col("_metadata.file_modification_time").alias("uploaded_at"),
+        F.col("value").alias("csv_text"),
+    )
+
+
 def require_columns(rows: DataFrame, required: Iterable[str], table: str) -> DataFrame:
     """Return ``rows``, or fail with the list of required columns that they lack."""
     missing = [name for name in required if name not in rows.columns]

@@ -1,4 +1,4 @@
-"""Training and evaluation steps that several jobs share. Each stores its outputs in a workspace."""
+"""Loading, training and evaluating models."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from holdfast.columns import KEY, LABEL, MODEL
 from holdfast.errors import TrainingDataError
-from holdfast.execution import materialize, run_together
+from holdfast.execution import materialize, run_together, spread
 from holdfast.operators import (
     classification,
     classifiers,
@@ -50,6 +50,11 @@ def deployed_churn_model(spark: SparkSession, data_dir: str) -> trees.TreeModel:
     return trees.load_models(stored, required=[trees.CHURN])[trees.CHURN]
 
 
+def feature_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The encoded records that wait to be scored or explained."""
+    return spread(read_table(spark, data_dir, "feature_records", required=["record_id"]))
+
+
 def as_scores(scored: DataFrame, model_name: str) -> DataFrame:
     """Freshly scored customers in the layout of logged scores, which the metrics expect."""
     score, outcome = F.col("churn_probability").alias("score"), F.col(LABEL).alias("y")

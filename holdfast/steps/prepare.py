@@ -1,4 +1,4 @@
-"""Steps that several jobs and streams share. Each stores its outputs in a workspace."""
+"""Storing the clean table, the cleaning rules and the feature table."""
 
 from __future__ import annotations
 
@@ -8,15 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.columns import BILLING_COLUMNS, KEY, LABEL, NUMERIC_COLUMNS
 from holdfast.execution import run_together
-from holdfast.operators import cleaning, correlation, features, profiling, requests, uploads
+from holdfast.operators import cleaning, correlation, features, profiling
 from holdfast.operators.cleaning import CleaningRules
 from holdfast.sources.tables import read_table
 from holdfast.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
-UPLOAD_FILES = "upload_files"
-UPLOAD_RECORDS = "upload_records"
 FILL_VALUES = "fill_values"
 VOCABULARY = "vocabulary"
 CLEAN_TABLE = "clean_customers"
@@ -33,28 +31,6 @@ def numeric_columns(extract: DataFrame) -> list[str]:
     return [name for name in NUMERIC_COLUMNS if name in extract.columns]
 
 
-def land_uploads(
-    uploaded: DataFrame, workspace: Workspace, strict: bool, partition: str = ""
-) -> tuple[DataFrame, DataFrame]:
-    """Store the verdict on each file and the records of accepted files; return both tables.
-
-    Refused files and quarantined records get folders of their own, with the reason.
-    """
-    opened = uploads.open_files(uploaded)
-    verdicts, records = uploads.file_verdicts(opened, strict), uploads.records(opened, strict)
-    stored_verdicts, stored_records = run_together(
-        workspace.spark,
-        lambda: workspace.write(f"{UPLOAD_FILES}/{partition}", verdicts, ["accepted"]),
-        lambda: workspace.write(f"{UPLOAD_RECORDS}/{partition}", records, ["status"]),
-    )
-    return stored_verdicts, stored_records
-
-
-def triage_requests(received: DataFrame, workspace: Workspace) -> DataFrame:
-    """Validate each request once, and store the accepted and the rejected ones apart."""
-    return workspace.write("requests", requests.validate_once(received), ["accepted"])
-
-
 def inspect_extract(extract: DataFrame, workspace: Workspace) -> None:
     """Store the shape, types, gaps, numeric summary and correlations of an uncleaned extract."""
     numeric = numeric_columns(extract)

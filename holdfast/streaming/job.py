@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from holdfast.execution import apply_defaults
 from holdfast.sources.merged_table import MergedTable
 from holdfast.sources.workspace import Workspace
 
@@ -56,8 +56,13 @@ class StreamJob(ABC):
             .foreachBatch(self._on_batch)
             .trigger(**trigger)
         )
-        with _defaults(stream.sparkSession, STATE_STORE_DEFAULTS):
+        # A query copies the session's settings as it starts, so other queries need not see these.
+        applied = apply_defaults(stream.sparkSession, STATE_STORE_DEFAULTS)
+        try:
             return writer.start()
+        finally:
+            for key in applied:
+                stream.sparkSession.conf.unset(key)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived since the last run, then stop and return the result."""
@@ -95,16 +100,3 @@ def first_arrivals(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
 def forget_after(stream: DataFrame, event_time: str, horizon: str | None) -> DataFrame:
     """Bound state at the price of ignoring rows later than ``horizon``; None keeps every row."""
     return stream.withWatermark(event_time, horizon) if horizon else stream
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session has not made itself, for the time of the block."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from holdfast.execution import run_together
 from holdfast.functions.periods import hour_start
-from holdfast.operators import cleaning, decisions, requests
+from holdfast.operators import decisions, requests
 from holdfast.operators.reshape import latest_per_key
 from holdfast.operators.trees import TreeModel
 from holdfast.settings import EXPECTED_VALUE_RULE, ContactRule
@@ -17,6 +17,10 @@ from holdfast.sources.workspace import Workspace
 from holdfast.streaming.job import StreamJob, first_arrivals, forget_after
 
 
+def _once_per_request(rows: DataFrame) -> DataFrame:
+    return rows.dropDuplicates(["request_id"])
+
+
 class Recommendations(StreamJob):
     """A decision for every valid request; the others are kept aside with their bad fields.
 
@@ -31,9 +35,8 @@ class Recommendations(StreamJob):
         super().__init__(workspace)
         self._model = model
         self._rule = rule
-        once = partial(cleaning.drop_repeats, keys=["request_id"])
-        self._decisions = self.table("decisions", once)
-        self._rejected = self.table("rejected", once)
+        self._decisions = self.table("decisions", _once_per_request)
+        self._rejected = self.table("rejected", _once_per_request)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return requests.validate(stream)

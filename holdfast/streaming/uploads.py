@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from holdfast.operators import uploads
-from holdfast.plans.steps import UPLOAD_RECORDS, land_uploads
 from holdfast.sources.workspace import Workspace
+from holdfast.steps.intake import UPLOAD_RECORDS, land_uploads
 from holdfast.streaming.job import StreamJob
 
 
@@ -24,4 +24,5 @@ class UploadLanding(StreamJob):
         return True
 
     def result(self) -> DataFrame:
-        return uploads.landed(self.workspace.spark.read.parquet(self._landing.path(UPLOAD_RECORDS)))
+        reader = self.workspace.spark.read.schema(uploads.RECORD_SCHEMA)
+        return uploads.landed(reader.parquet(self._landing.path(UPLOAD_RECORDS)))
