@@ -66,7 +66,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
         return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema.toNullable()))
 
 
 def spread(rows: DataFrame) -> DataFrame:

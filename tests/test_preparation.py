@@ -64,7 +64,7 @@ def test_the_first_zero_one_churn_column_is_the_label(spark):
 
 
 def test_an_extract_without_a_target_warns_in_reports_and_stops_features(spark, tmp_path, caplog):
-    extract = [customer(1, churn_reason="moved")]
+    extract = [customer(key, churn_score=key, churn_reason=f"reason {key}") for key in range(3)]
     data = write_tables(tmp_path, without=("churn",), subscribers=extract)
     assert inspection.structure_report(spark, data).where("is_target").isEmpty()
     assert "No churn target" in caplog.text
