@@ -27,6 +27,7 @@ CATEGORY_COLUMNS = (
     "streamingtv",
     "streamingmovies",
 )
+TEXT_COLUMNS = ("customerid", *CATEGORY_COLUMNS, "churn", "churn_reason")
 
 
 def leaks_label(name: str) -> bool:

@@ -9,7 +9,7 @@ from typing import Any
 from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.errors import ConfigurationError
@@ -61,6 +61,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add new columns behind a generator, so that each is computed once per row.
+
+    The optimiser copies a plain projection into later filters, once for each mention of it.
+    """
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select("*", F.inline_outer(F.array(values)))
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark ``rows`` for broadcast if they prove small; otherwise leave them to a shuffle join."""
     head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()

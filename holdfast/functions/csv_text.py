@@ -8,13 +8,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LINE_BREAK_OR_LEADING_BYTE_ORDER_MARK = "\r?\n|^\ufeff"
+_BYTE_ORDER_MARK = "\ufeff"
 _FIELD_AFTER_COMMA = ',("(?:[^"]++|"")*+"(?=,|\\z)|[^,]*)'
 
 
 def csv_lines(text: Column) -> Column:
     """The non-empty lines of a file, without a leading byte order mark."""
-    return F.array_remove(F.split(text, _LINE_BREAK_OR_LEADING_BYTE_ORDER_MARK), "")
+    content = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    return F.array_remove(F.split(F.replace(content, F.lit("\r\n"), F.lit("\n")), "\n"), "")
 
 
 def _unquoted(field: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.execution import apply_defaults
+from holdfast.execution import apply_defaults, with_costly_columns
 from holdfast.functions.numbers import decimal_value
 
 _STRICT = {
@@ -27,16 +27,13 @@ def with_json_object(rows: DataFrame, text: str, output: str, data_type: str) ->
     # only element inside brackets can have nothing after that value.
     in_braces = F.concat(F.lit('{"body":'), text, F.lit("}"))
     in_brackets = F.concat(F.lit("["), text, F.lit("]"))
-    reading = F.struct(
-        F.from_json(in_braces, f"body {data_type}, corrupt string", _STRICT).alias("_parsed"),
-        F.json_array_length(in_brackets).alias("_n_values"),
-    )
+    readings = {
+        "_parsed": F.from_json(in_braces, f"body {data_type}, corrupt string", _STRICT),
+        "_n_values": F.json_array_length(in_brackets),
+    }
     well_formed = F.col("_parsed.corrupt").isNull() & (F.col("_n_values") == 1)
-
-    # Behind a generator the text is parsed once; a plain projection would be copied into every
-    # later filter, once for each field that the filter mentions.
-    parsed = rows.select("*", F.inline(F.array(reading)))
-    return parsed.select(*rows.columns, F.when(well_formed, F.col("_parsed.body")).alias(output))
+    document = F.when(well_formed, F.col("_parsed.body")).alias(output)
+    return with_costly_columns(rows, readings).select(*rows.columns, document)
 
 
 def json_string(value: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from decimal import Decimal
 
@@ -16,13 +17,13 @@ INTEGER_PATTERN = r"(?U)^\s*[+-]?[0-9]+\s*$"
 
 
 def is_finite(number: Column) -> Column:
-    """False for NaN and the infinities, the only numbers that don't cancel against themselves."""
-    return number - number == 0
+    """False for the infinities and for NaN, which Spark orders above infinity."""
+    return F.abs(number) < math.inf
 
 
 def finite(number: Column) -> Column:
-    """The number, or null if it is NaN or infinite."""
-    return F.when(is_finite(number), number)
+    """The number, or null if it is NaN or infinite. Infinity times 0 is NaN."""
+    return F.nanvl(number + number * 0, F.lit(None))
 
 
 def whole(number: Column) -> Column:
@@ -35,18 +36,18 @@ def decimal_value(text: Column) -> Column:
 
     A bare cast would also take ``NaN``, ``Infinity``, ``1d`` and hexadecimal floats.
     """
-    digits = F.nullif(F.regexp_extract(text, DECIMAL_PATTERN, 1), F.lit(""))
+    digits = F.get(F.regexp_extract_all(text, F.lit(DECIMAL_PATTERN)), 0)
     return finite(digits.try_cast("double"))
 
 
 def decimal_text_sql(name: str) -> str:
     """SQL, for use in views, that gives a column's trimmed text if it is decimal, else null."""
-    return f"nullif(regexp_extract({name}, r'{DECIMAL_PATTERN}', 1), '')"
+    return f"get(regexp_extract_all({name}, r'{DECIMAL_PATTERN}'), 0)"
 
 
 def finite_sql(expression: str) -> str:
     """SQL, for use in views, that does what ``finite`` does."""
-    return f"CASE WHEN {expression} - {expression} = 0 THEN {expression} END"
+    return f"nanvl({expression} + {expression} * 0, NULL)"
 
 
 def as_numbers(rows: DataFrame, names: Iterable[str]) -> dict[str, Column]:

@@ -7,14 +7,15 @@ keep apart as columns, stay distinct.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.columns import CATEGORY_COLUMNS, INDICATORS, KEY, NUMERIC_COLUMNS
+from holdfast.columns import CATEGORY_COLUMNS, INDICATORS, KEY, NUMERIC_COLUMNS, TEXT_COLUMNS
 from holdfast.execution import broadcast_if_small, materialize, run_together
 from holdfast.functions.numbers import as_numbers
 from holdfast.functions.text import blank_to_null, column
@@ -22,6 +23,8 @@ from holdfast.operators.ordering import ranked
 from holdfast.operators.quantiles import in_value_order, quantile
 from holdfast.operators.reshape import local_frame, value_counts
 
+log = logging.getLogger(__name__)
+
 # Up to this many categories are written into the plan; a larger vocabulary is joined instead.
 MAX_INLINE_CATEGORIES = 2_000
 
@@ -87,25 +90,22 @@ class CleaningRules:
             "n_customers",
         )
 
-    @property
-    def indicator_names(self) -> list[str] | None:
-        """All indicator names in order; None if there are too many to give each a column."""
-        if self._inline_categories is None:
-            return None
-        columns = self._inline_categories.items()
-        return sorted(f"{name}_{value}" for name, values in columns for value in values[1:])
-
-    def apply(self, rows: DataFrame) -> DataFrame:
+    def apply(self, rows: DataFrame, wide: bool = False) -> DataFrame:
         """Blank out, convert and fill the columns, and encode the categories as ``indicators``.
 
-        A category that was not learned sets no indicator and is counted in ``n_unseen``.
+        A category that was not learned sets no indicator and is counted in ``n_unseen``. With
+        ``wide``, every indicator also gets a 0/1 column, unless there are too many for that.
         """
         filled = self._fill(rows)
         names = [name for name in CATEGORY_COLUMNS if name in rows.columns]
         if self._inline_categories is None:
+            log.warning("Over %d categories: indicators get no columns", MAX_INLINE_CATEGORIES)
             filled, encodings = self._encode_by_join(filled, names)
+            flags = []
         else:
-            encodings = [_encode_inline(name, self._inline_categories[name]) for name in names]
+            categories = {name: self._inline_categories[name] for name in names}
+            encodings = [_encode_inline(name, values) for name, values in categories.items()]
+            flags = _indicator_columns(categories, rows.columns) if wide else []
 
         found = F.array(*(F.coalesce(encoding.indicator, F.lit("")) for encoding in encodings))
         unseen = (F.when(encoding.is_unseen, 1).otherwise(0) for encoding in encodings)
@@ -113,14 +113,11 @@ class CleaningRules:
             *(column(name) for name in rows.columns if name not in names),
             F.sort_array(F.array_remove(found.cast("array<string>"), "")).alias(INDICATORS),
             sum(unseen, F.lit(0)).alias("n_unseen"),
+            *flags,
         )
 
     def _fill(self, rows: DataFrame) -> DataFrame:
-        values = {
-            name: blank_to_null(column(name))
-            for name, data_type in rows.dtypes
-            if data_type == "string"
-        }
+        values = {name: blank_to_null(F.col(name)) for name in _present(TEXT_COLUMNS, rows)}
         values |= as_numbers(rows, _present(NUMERIC_COLUMNS, rows))
         for name, _, median, mode in self.gaps:
             if name in values:
@@ -152,23 +149,10 @@ class CleaningRules:
         return rows, encodings
 
 
-def clean(extract: DataFrame) -> tuple[DataFrame, CleaningRules]:
+def clean(extract: DataFrame, wide: bool = False) -> tuple[DataFrame, CleaningRules]:
     """The clean table of an extract, one row per customer, and the rules that made it."""
     rules = CleaningRules.learn(extract)
-    return rules.apply(drop_repeats(extract)).drop("n_unseen"), rules
-
-
-def with_indicator_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add a 0/1 column per indicator. A name that is taken, case aside, gets ``'`` appended."""
-    taken = {name.lower() for name in rows.columns}
-    flags = []
-    for name in names:
-        label = name
-        while label.lower() in taken:
-            label += "'"
-        taken.add(label.lower())
-        flags.append(F.array_contains(INDICATORS, name).cast("int").alias(label))
-    return rows.select("*", *flags)
+    return rules.apply(drop_repeats(extract), wide).drop("n_unseen"), rules
 
 
 def _present(names: Sequence[str], rows: DataFrame) -> list[str]:
@@ -218,3 +202,17 @@ def _encode_inline(name: str, categories: list[str]) -> _Encoding:
     value = F.col(name)
     indicator = F.when(value.isin(categories[1:]), F.concat(F.lit(f"{name}_"), value))
     return _Encoding(indicator, value.isNotNull() & ~value.isin(categories))
+
+
+def _indicator_columns(categories: Mapping[str, list[str]], others: Sequence[str]) -> list[Column]:
+    """A 0/1 column per indicator. A name that is taken, case aside, gets ``'`` appended."""
+    taken = {name.lower() for name in others}
+    flags = []
+    for name, values in categories.items():
+        for value in values[1:]:
+            label = f"{name}_{value}"
+            while label.lower() in taken:
+                label += "'"
+            taken.add(label.lower())
+            flags.append((F.col(name) == value).cast("int").alias(label))
+    return flags

@@ -14,7 +14,7 @@ from holdfast.columns import INDICATORS
 from holdfast.execution import materialize
 from holdfast.functions.numbers import as_numbers
 from holdfast.functions.text import column
-from holdfast.operators.features import feature_vector, indicator_names
+from holdfast.operators.features import indicator_names, with_feature_vector
 from holdfast.operators.reshape import local_frame
 
 
@@ -51,7 +51,7 @@ def pairwise_correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 def wide_correlations(clean: DataFrame, numeric: Sequence[str]) -> DataFrame:
     """Correlate the ``numeric`` columns and all indicators of a clean table, each pair once."""
     rows = materialize(clean.select(*numeric, INDICATORS).fillna(0.0))
-    names = sorted([*numeric, *indicator_names(rows)])
+    names = [*numeric, *indicator_names(rows)]
 
     matrix = None
     first_rows = rows.take(2)
@@ -59,15 +59,16 @@ def wide_correlations(clean: DataFrame, numeric: Sequence[str]) -> DataFrame:
         # Measuring from one of its own values makes a constant column exactly 0, and keeps the
         # sums of products small for a column that lies far from 0.
         shifted = rows.withColumns({name: F.col(name) - first_rows[0][name] for name in numeric})
-        vectors = shifted.select(feature_vector(shifted, names).alias("values"))
+        vectors = with_feature_vector(shifted, names, "values")
         matrix = Correlation.corr(vectors, "values").first()[0].toArray()
 
     def entry(i: int, j: int) -> float | None:
         return None if matrix is None or math.isnan(matrix[i, j]) else float(matrix[i, j])
 
+    by_name = sorted(range(len(names)), key=names.__getitem__)
     return local_frame(
         clean.sparkSession,
-        ((names[i], names[j], entry(i, j)) for i, j in combinations(range(len(names)), 2)),
+        ((names[i], names[j], entry(i, j)) for i, j in combinations(by_name, 2)),
         "col_a string, col_b string, correlation double",
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +32,8 @@ NUMERIC_FEATURES = tuple(name for name in NUMERIC_COLUMNS if not leaks_label(nam
 # Models and correlation matrices hold something for every feature in each task.
 MAX_INDICATORS = 2_000
 
+_FLAGS = "_indicator_flags"
+
 
 def normalise_columns(rows: DataFrame) -> DataFrame:
     """Rename all columns to their normal names, failing if two of them would then coincide."""
@@ -104,9 +106,9 @@ def indicator_names(rows: DataFrame) -> list[str]:
 
 
 def feature_names(features: DataFrame) -> list[str]:
-    """The model features of a feature table, in code point order."""
+    """The model features of a feature table: its numbers, then its indicators."""
     numbers = [name for name in (*NUMERIC_FEATURES, AVERAGE_VALUE) if name in features.columns]
-    return sorted([*numbers, *indicator_names(features)])
+    return [*numbers, *indicator_names(features)]
 
 
 def feature_values(rows: DataFrame, names: Sequence[str]) -> Column:
@@ -123,9 +125,17 @@ def feature_values(rows: DataFrame, names: Sequence[str]) -> Column:
     return F.array(*map(value, names)).cast("array<double>")
 
 
-def feature_vector(rows: DataFrame, names: Sequence[str]) -> Column:
-    """``feature_values`` as an MLlib vector; the values must not be null."""
-    return array_to_vector(feature_values(rows, names))
+def with_feature_vector(rows: DataFrame, names: Sequence[str], output: str) -> DataFrame:
+    """Add an MLlib vector of the named features, which list the columns before the indicators."""
+    parts = [name for name in names if name in rows.columns]
+    indicators = list(names[len(parts) :])
+    if parts != list(names[: len(parts)]):
+        absent = next(name for name in names if name not in parts)
+        raise SchemaError(f"The rows lack the feature column {absent}")
+    if indicators:
+        encoder = CountVectorizerModel.from_vocabulary(indicators, INDICATORS, _FLAGS, binary=True)
+        rows, parts = encoder.transform(rows), [*parts, _FLAGS]
+    return VectorAssembler(inputCols=parts, outputCol=output).transform(rows).drop(_FLAGS)
 
 
 def raw_feature_table(extract: DataFrame) -> DataFrame:

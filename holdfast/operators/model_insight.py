@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 import math
-from itertools import groupby
-from operator import attrgetter
+from collections.abc import Callable
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.columns import LABEL
-from holdfast.operators.classifiers import STANDARDISED, Classifier
+from holdfast.columns import LABEL, MODEL
+from holdfast.operators.classifiers import STANDARDISED, Classifier, saved_features
 from holdfast.operators.reshape import local_frame
-from holdfast.operators.tree_kernels import Node, Split
-from holdfast.operators.trees import TreeModel
+from holdfast.sources import files
 
 # MLlib boosts half the log odds, and its logistic loss is twice the usual log loss.
 _MLLIB_SCALE = 2
@@ -38,27 +36,45 @@ def staged_log_loss(boosted: Classifier, rows: DataFrame) -> list[float]:
     return [loss / _MLLIB_SCALE for loss in losses]
 
 
-def as_tree_model(spark: SparkSession, boosted: Classifier, saved_at: str) -> TreeModel:
-    """The same model in the form that Shapley values are computed on.
+def tree_table(
+    spark: SparkSession, saved_at: str, name: str, rename: Callable[[str], str] = str
+) -> DataFrame:
+    """A saved boosted model in the layout of ``model_trees``, its features passed by ``rename``.
 
     MLlib shows a model's nodes to Python only through its saved copy.
     """
-    stored = spark.read.parquet(f"{saved_at}/stages/0_{boosted.stages.stages[0].uid}/data")
-    nodes = sorted(stored.select("treeID", "nodeData.*").collect(), key=attrgetter("treeID", "id"))
-    weights = boosted.stages.stages[0].treeWeights
-    features = sorted({boosted.features[n.split.featureIndex] for n in nodes if n.leftChild >= 0})
-
-    def convert(node: Row) -> Node:
-        if node.leftChild < 0:
-            log_odds = _MLLIB_SCALE * weights[node.treeID] * node.prediction
-            return Node(None, None, None, log_odds, node.rawCount)
+    features = [rename(feature) for feature in saved_features(spark, saved_at)]
+    [stage] = files.children(spark, f"{saved_at}/stages")
+    folder = f"{saved_at}/stages/{stage}"
+    nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+    weights = spark.read.parquet(f"{folder}/treesMetadata").toDF("treeID", "settings", "weight")
+
+    is_split = F.col("leftChild") >= 0
+    split_fields = {
+        "feature": F.get(F.lit(features), F.col("split.featureIndex")),
         # MLlib sends a value that equals the threshold to the left, stored trees to the right.
-        threshold = math.nextafter(node.split.leftCategoriesOrThreshold[0], math.inf)
-        split = Split(features.index(boosted.features[node.split.featureIndex]), threshold, False)
-        return Node(split, node.leftChild, node.rightChild, None, node.rawCount)
+        "threshold": _next_double(F.get("split.leftCategoriesOrThreshold", 0)),
+        "missing_left": F.lit(False),
+        "left_child": F.col("leftChild"),
+        "right_child": F.col("rightChild"),
+    }
+    log_odds = _MLLIB_SCALE * F.col("weight") * F.col("prediction")
+    node = F.struct(
+        *(F.when(is_split, value).alias(field) for field, value in split_fields.items()),
+        F.when(~is_split, log_odds).alias("leaf_value"),
+        F.col("rawCount").alias("cover"),
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("id", node.alias("node"))))
+    return (
+        nodes.join(weights, "treeID")
+        .groupBy(F.xxhash64(F.lit(name), "treeID").alias("tree_id"))
+        .agg(F.lit(name).alias(MODEL), in_order["node"].alias("nodes"))
+    )
+
 
-    trees = [list(map(convert, tree)) for _, tree in groupby(nodes, attrgetter("treeID"))]
-    return TreeModel(features, trees)
+def _next_double(number: Column) -> Column:
+    """The least double above the number: adding just over half a unit in the last place."""
+    return number + (F.abs(number) * math.nextafter(2.0**-53, 1) + math.ulp(0.0))
 
 
 def linear_attribution(logistic: Classifier, rows: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from holdfast.execution import broadcast_if_small, materialize
 
 _SLICE = "_slice"
 _POSITION = "_position"
+_WHOLE_TABLE = "_whole_table"
 
 
 def ranked(
@@ -38,6 +39,10 @@ def ranked(
         look_ahead: Add a struct ``next`` with these columns of the group's next row.
         head: A condition on ``rank`` and ``n_rows`` that keeps a leading part of each group.
     """
+    if not groups:
+        as_one = rows.withColumn(_WHOLE_TABLE, F.lit(True))
+        return ranked(as_one, [_WHOLE_TABLE], order, sums, look_ahead, head).drop(_WHOLE_TABLE)
+
     keys = [*groups, *order]
     in_order = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
     # Range bounds come from a sample, so slices must be stored to be the same for both readers.

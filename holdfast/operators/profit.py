@@ -7,6 +7,7 @@ optimum is found by that comparison rather than by searching rounded running sum
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import asdict
 
@@ -92,19 +93,24 @@ def scenarios(scores: DataFrame, campaigns: Sequence[Campaign]) -> DataFrame:
         .agg(F.count("*").alias("size"), F.sum("score").alias("risk"))
     )
 
-    def case(campaign: Campaign) -> Column:
-        contacted = (
-            F.col("affordable")[budgets.index(campaign.budget)]
-            & F.col("worthwhile")[break_evens.index(campaign.break_even_risk)]
-        )
-        settings = (F.lit(float(value)).alias(name) for name, value in asdict(campaign).items())
-        return F.struct(*settings, contacted.alias("contacted"))
-
+    cases = [
+        {
+            **asdict(campaign),
+            "budget_no": budgets.index(campaign.budget),
+            "risk_no": break_evens.index(campaign.break_even_risk),
+        }
+        for campaign in dict.fromkeys(campaigns)
+    ]
+    every_case = F.from_json(
+        F.lit(json.dumps(cases)),
+        "array<struct<margin: double, contact_cost: double, effect: double, budget: double, "
+        "budget_no: int, risk_no: int>>",
+    )
     k = F.sum("size")
     profit = F.col("margin") * F.col("effect") * F.sum("risk") - F.col("contact_cost") * k
     return (
-        bands.select("*", F.inline(F.array(*map(case, dict.fromkeys(campaigns)))))
-        .where("contacted")
+        bands.select("*", F.inline(every_case))
+        .where("affordable[budget_no] AND worthwhile[risk_no]")
         .groupBy(MODEL, "margin", "contact_cost", "effect", "budget")
         .agg(
             k.alias("k_at_max"),

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.execution import spread
+from holdfast.execution import spread, with_costly_columns
 from holdfast.functions.json_text import is_absent, json_string, readable_number, with_json_object
 from holdfast.functions.numbers import whole
 from holdfast.functions.text import snake_case
@@ -58,13 +58,13 @@ def validate(requests: DataFrame) -> DataFrame:
     """
     schema = "struct<" + ", ".join(f"{field}: variant" for field in FIELDS) + ">"
     parsed = with_json_object(spread(requests), "payload", "sent", schema)
+    typed = parsed.withColumns({field.lower(): _typed_value(field) for field in FIELDS})
     bad_fields = F.when(F.col("sent").isNull(), F.array(F.lit(UNREADABLE))).otherwise(
         F.array_remove(F.array(*map(_name_if_bad, sorted(FIELDS))), "")
     )
     accepted = F.size("bad_fields") == 0
     return (
-        parsed.withColumns({field.lower(): _typed_value(field) for field in FIELDS})
-        .withColumn("bad_fields", bad_fields)
+        with_costly_columns(typed, {"bad_fields": bad_fields})
         .withColumns({"accepted": accepted, "payload": F.when(~accepted, F.col("payload"))})
         .drop("sent")
     )
@@ -91,6 +91,11 @@ def with_defaults(requests: DataFrame) -> DataFrame:
     return requests.fillna("No", subset=[field.lower() for field in OPTIONAL_FIELDS])
 
 
+def served_name(feature: str) -> str:
+    """The name under which requests produce a feature of the feature table."""
+    return {f"{field.lower()}_yes": field.lower() for field in YES_NO_FIELDS}.get(feature, feature)
+
+
 def _numbers() -> dict[str, Column]:
     """The values that every request produces, by feature name."""
     values = {field.lower(): F.col(field.lower()) for field in NUMBER_FIELDS}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.execution import spread, with_costly_columns
 from holdfast.functions.json_text import (
     is_json_object,
     json_number,
@@ -18,14 +19,14 @@ def _with_entries(runs: DataFrame) -> DataFrame:
 
     A repeated key keeps its first place and takes its last value.
     """
-    parsed = with_json_object(runs, "metrics_json", "document", "map<string, variant>")
+    parsed = with_json_object(spread(runs), "metrics_json", "document", "map<string, variant>")
     keys, values = F.map_keys("document"), F.map_values("document")
 
     def entry(key: Column) -> Column:
         from_end = F.array_position(F.reverse(keys), key).cast("int")
         return F.struct(key.alias("key"), F.element_at(values, -from_end).alias("value"))
 
-    return parsed.withColumn("entries", F.transform(F.array_distinct(keys), entry))
+    return with_costly_columns(parsed, {"entries": F.transform(F.array_distinct(keys), entry)})
 
 
 def numeric_metrics(runs: DataFrame) -> DataFrame:

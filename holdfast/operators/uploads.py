@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.columns import BILLING_COLUMNS, CATEGORY_COLUMNS, KEY, LABEL
-from holdfast.execution import spread
+from holdfast.execution import spread, with_costly_columns
 from holdfast.functions.csv_text import csv_fields, csv_lines, field_at
 from holdfast.functions.numbers import INTEGER_PATTERN, decimal_value, whole
 from holdfast.functions.text import churn_flag, normal_name
@@ -36,11 +36,12 @@ LINES_PER_BLOCK = 1_000
 
 def open_files(files: DataFrame) -> DataFrame:
     """Add each file's ``lines``, its ``header`` and the required headers that it lacks."""
+    split = with_costly_columns(files, {"lines": csv_lines(F.col("csv_text"))})
     header = F.coalesce(csv_fields(F.get("lines", 0)), F.array())
+    missing = F.array_except(F.lit(list(REQUIRED_HEADERS)), "header")
     return (
-        files.withColumn("lines", csv_lines(F.col("csv_text")))
-        .withColumn("header", header)
-        .withColumn("missing_columns", F.array_except(F.lit(list(REQUIRED_HEADERS)), "header"))
+        with_costly_columns(split, {"header": header})
+        .withColumn("missing_columns", missing)
         .withColumn("header_complete", F.size("missing_columns") == 0)
     )
 
@@ -50,10 +51,10 @@ def _parsed_lines(opened: DataFrame, *per_file: Column | str) -> DataFrame:
 
     Files are cut into blocks of lines first, so that several tasks can share one large file.
     """
-    starts = F.sequence(F.lit(0), F.greatest(F.size("lines") - 1, F.lit(0)), F.lit(LINES_PER_BLOCK))
-    blocks = (
-        opened.select("file_id", "header", *per_file, "lines", F.explode(starts).alias("start"))
-        .withColumn("lines", F.slice("lines", F.col("start") + 1, LINES_PER_BLOCK))
+    last_line = F.greatest(F.size("lines") - 1, F.lit(0))
+    start = F.explode_outer(F.sequence(F.lit(0), last_line, F.lit(LINES_PER_BLOCK))).alias("start")
+    blocks = opened.select("file_id", "header", *per_file, "lines", start).withColumn(
+        "lines", F.slice("lines", F.col("start") + 1, LINES_PER_BLOCK)
     )
     return (
         spread(blocks)
@@ -266,12 +267,11 @@ def labels(opened: DataFrame, targets: DataFrame) -> DataFrame:
     narrow = (
         _parsed_lines(named, candidates)
         .where(_is_record() & ~F.col("overlong"))
-        .select(
-            "file_id", "record_no", "candidates", F.transform("candidates", field_named).alias("of")
-        )
+        .withColumn("values", F.transform("candidates", field_named))
+        .select("file_id", "record_no", "candidates", "values")
     )
     target = F.col("target_column")
-    value = F.get("of", _index_in("candidates", target))
+    value = F.get("values", _index_in("candidates", target))
     flag = F.when(target == "churn", churn_flag(value)).otherwise(_zero_or_one(value))
     return narrow.join(targets, "file_id").select("file_id", "record_no", target, flag.alias(LABEL))
 

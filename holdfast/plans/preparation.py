@@ -103,6 +103,6 @@ def seed_sample(
     extract = read_table(spark, data_dir, "subscribers", required=[KEY, "customerid"])
     has_label = "churn" in extract.columns
     label = churn_flag(F.col("churn")) if has_label else F.lit(None).cast("int")
-    drawn = cleaning.drop_repeats(sampling.sample(extract.withColumn(LABEL, label), share))
-    Workspace(spark, output_dir).write_csv("seed_sample", drawn.select(*extract.columns))
-    return drawn.select(KEY, "customerid", LABEL)
+    drawn = sampling.sample(extract.withColumn(LABEL, label), share)
+    Workspace(spark, output_dir).write_csv("seed_sample", drawn.select(*extract.columns).distinct())
+    return cleaning.drop_repeats(drawn, "customerid", LABEL)

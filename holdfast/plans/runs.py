@@ -15,7 +15,6 @@ from holdfast.columns import KEY, LABEL, MODEL
 from holdfast.errors import HoldfastError, MissingInputError
 from holdfast.execution import run_together
 from holdfast.operators import profit, run_metrics, sampling, trees, uplift
-from holdfast.operators.classifiers import Classifier
 from holdfast.operators.reshape import local_frame
 from holdfast.plans import warehouse
 from holdfast.settings import CHURN_BOOSTING, STANDARD_CAMPAIGN, UPLIFT_BOOSTING, Boosting, Campaign
@@ -29,11 +28,12 @@ RUN_METRICS = "run_log/metrics"
 RUN_DETAILS = "run_log/runs"
 MODEL_TYPE = "gradient_boosted_trees"
 
-MODELS = (modelling.CHURN_MODEL, modelling.TREATED_MODEL, modelling.CONTROL_MODEL)
+MODELS = (trees.CHURN, trees.TREATED, trees.CONTROL)
 ARTEFACTS = (
     prepare.CLEAN_TABLE,
     prepare.FEATURE_TABLE,
-    *MODELS,
+    *map(modelling.model_folder, MODELS),
+    modelling.DEPLOYABLE_TREES,
     modelling.METRICS,
     modelling.VALIDATION_ROC,
     modelling.VALIDATION_PROFIT,
@@ -110,12 +110,13 @@ def _train_all(
         lambda: modelling.train_churn(table, churn_boosting, campaign, workspace),
         lambda: modelling.train_uplift(table, uplift_boosting, workspace),
     )
+    modelling.export_trees(MODELS, workspace)
     return table
 
 
 def _evaluate_saved_models(table: DataFrame, campaign: Campaign, workspace: Workspace) -> DataFrame:
     """Score everyone with the stored models, write the reports, and place each on the curves."""
-    churn, treated, control = (Classifier.load(workspace.spark, workspace.path(m)) for m in MODELS)
+    churn, treated, control = (modelling.load_model(name, workspace) for name in MODELS)
     scored = modelling.with_uplift(churn.score(table, "churn_probability"), treated, control)
     customers = workspace.write(
         "customer_scores",

@@ -20,6 +20,7 @@ from holdfast.operators import (
     requests,
     sampling,
     sessions,
+    trees,
 )
 from holdfast.operators.classifiers import Classifier
 from holdfast.operators.marts import MART_FEATURES
@@ -124,7 +125,7 @@ def train_baseline_logit(
     model = _fit_baseline(customers)
     if model is None:
         return customers.select(KEY, "churn", F.lit(None).cast("double").alias("churn_probability"))
-    model.save(spark, Workspace(spark, output_dir).path("models/baseline"))
+    modelling.save_model(model, trees.BASELINE, Workspace(spark, output_dir))
     return model.score(customers, "churn_probability").select(KEY, "churn", "churn_probability")
 
 
@@ -173,7 +174,7 @@ def select_best_model(
     metrics = workspace.write_json("validation/metrics_by_model", side_by_side).first()
     auc = {name: metrics[name].auc if metrics[name] else None for name in models}
     best = max(models, key=lambda name: auc[name] or 0.0)
-    models[best].save(spark, workspace.path("models/best"))
+    modelling.save_model(models[best], "best", workspace)
 
     own_auc = F.coalesce(*(F.when(F.col(MODEL) == name, value) for name, value in auc.items()))
     return scores.select(
@@ -203,7 +204,7 @@ def train_and_serve(
     def train() -> Classifier:
         table = prepare.write_feature_table(clean, workspace)
         model = classifiers.fit_boosted(table, features.feature_names(table), boosting)
-        model.save(spark, workspace.path(modelling.CHURN_MODEL))
+        modelling.save_model(model, trees.CHURN, workspace)
         return model
 
     original, validated, _ = run_together(
@@ -213,14 +214,11 @@ def train_and_serve(
         lambda: prepare.save_rules(rules, workspace),
     )
 
-    loaded = Classifier.load(spark, workspace.path(modelling.CHURN_MODEL))
-    untreated = requests.with_defaults(requests.accepted(validated)).withColumns(
-        {"customer_id": F.col("customerid"), "treatment": F.lit(0)}
-    )
-    keys = ["request_id", "customer_id"]
-    inputs = features.model_inputs(prepare.load_rules(workspace).apply(untreated), keys)
-    scored = original.score(loaded.score(inputs, "churn_probability"), "probability_before_save")
-    return scored.select(*keys, "churn_probability", "probability_before_save")
+    loaded = modelling.load_model(trees.CHURN, workspace)
+    inputs = prepare.request_features(requests.accepted(validated), workspace)
+    after, before = "churn_probability", "probability_before_save"
+    scored = original.score(loaded.score(inputs, after), before)
+    return scored.select("request_id", "customer_id", after, before)
 
 
 def explain_trained_model(
@@ -233,12 +231,13 @@ def explain_trained_model(
     workspace = Workspace(spark, output_dir)
     table = _feature_table(workspace, data_dir)
     model = classifiers.fit_boosted(table, features.feature_names(table), boosting)
-    saved_at = workspace.path(modelling.CHURN_MODEL)
-    model.save(spark, saved_at)
+    modelling.save_model(model, trees.CHURN, workspace)
 
-    tree_model = model_insight.as_tree_model(spark, model, saved_at)
+    saved_at = workspace.path(modelling.model_folder(trees.CHURN))
+    exported = model_insight.tree_table(spark, saved_at, trees.CHURN)
+    tree_model = trees.load_models(exported, [trees.CHURN])[trees.CHURN]
     scored = model.score(table, "churn_probability")
-    return explanations.with_reasons(scored, tree_model, model.features).select(
+    return explanations.with_reasons(scored, tree_model, sorted(model.features)).select(
         KEY, LABEL, "churn_probability", "margin", "base_value", "contributions", "top_feature"
     )
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from holdfast.operators import (
     features,
     model_insight,
     profit,
+    requests,
     sampling,
     trees,
     uplift,
@@ -28,9 +31,6 @@ from holdfast.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
-CHURN_MODEL = "models/churn"
-TREATED_MODEL = "models/treated"
-CONTROL_MODEL = "models/control"
 METRICS = "validation/metrics"
 VALIDATION_ROC = "validation/roc_curve"
 VALIDATION_PROFIT = "validation/profit_curve"
@@ -39,11 +39,38 @@ UPLIFT_EVALUATION = "uplift/evaluation"
 UPLIFT_QINI = "uplift/qini_curve"
 PROFIT_CURVES = "profit_curves"
 QINI_CURVES = "qini_curves"
+DEPLOYABLE_TREES = "deployable/model_trees.parquet"
 
 TWO_MODEL = "two_model"
 LEADING_FEATURES = 25
 
 
+def model_folder(name: str) -> str:
+    """Where the named model lies inside a workspace."""
+    return f"models/{name}"
+
+
+def save_model(model: Classifier, name: str, workspace: Workspace) -> None:
+    """Store a model under a name, in place of an earlier one."""
+    model.save(workspace.spark, workspace.path(model_folder(name)))
+
+
+def load_model(name: str, workspace: Workspace) -> Classifier:
+    """Load what ``save_model`` stored."""
+    return Classifier.load(workspace.spark, workspace.path(model_folder(name)))
+
+
+def export_trees(names: Sequence[str], workspace: Workspace) -> None:
+    """Store saved boosted models as a ``model_trees`` table, which the serving jobs can deploy."""
+    tables = (
+        model_insight.tree_table(
+            workspace.spark, workspace.path(model_folder(name)), name, requests.served_name
+        )
+        for name in names
+    )
+    workspace.write(DEPLOYABLE_TREES, reduce(DataFrame.union, tables))
+
+
 def deployed_churn_model(spark: SparkSession, data_dir: str) -> trees.TreeModel:
     """The churn model that answers requests; fails if none is stored."""
     stored = read_table(spark, data_dir, "model_trees")
@@ -82,7 +109,7 @@ def train_churn(
     """Fit and store the churn model with its validation reports, and score every customer."""
     spark = workspace.spark
     model, split = fit_churn(table, boosting)
-    model.save(spark, workspace.path(CHURN_MODEL))
+    save_model(model, trees.CHURN, workspace)
     scored = model.score(split, "churn_probability").select(KEY, SPLIT, LABEL, "churn_probability")
     scored = workspace.write("churn_scores", scored)
 
@@ -132,14 +159,14 @@ def train_uplift(table: DataFrame, boosting: Boosting, workspace: Workspace) ->
     split = uplift_split(table)
     names = [name for name in features.feature_names(table) if name != "treatment"]
 
-    def fit(treatment: int, output: str) -> Classifier:
+    def fit(treatment: int, name: str) -> Classifier:
         group = sampling.part(split, sampling.TRAIN).where(F.col("treatment") == treatment)
         model = classifiers.fit_boosted(group, names, boosting)
-        model.save(workspace.spark, workspace.path(output))
+        save_model(model, name, workspace)
         return model
 
     treated, control = run_together(
-        workspace.spark, lambda: fit(1, TREATED_MODEL), lambda: fit(0, CONTROL_MODEL)
+        workspace.spark, lambda: fit(1, trees.TREATED), lambda: fit(0, trees.CONTROL)
     )
     estimates = with_uplift(split, treated, control).select(
         KEY, SPLIT, "treatment", F.col(LABEL).alias("y"), "p_treated", "p_control", "uplift"

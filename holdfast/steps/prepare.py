@@ -5,10 +5,11 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.columns import BILLING_COLUMNS, KEY, LABEL, NUMERIC_COLUMNS
 from holdfast.execution import run_together
-from holdfast.operators import cleaning, correlation, features, profiling
+from holdfast.operators import cleaning, correlation, features, profiling, requests
 from holdfast.operators.cleaning import CleaningRules
 from holdfast.sources.tables import read_table
 from holdfast.sources.workspace import Workspace
@@ -59,15 +60,19 @@ def load_rules(workspace: Workspace) -> CleaningRules:
     return CleaningRules.from_tables(workspace.read(FILL_VALUES), workspace.read(VOCABULARY))
 
 
+def request_features(accepted: DataFrame, workspace: Workspace) -> DataFrame:
+    """Prepare accepted requests like training rows, by the stored rules and without an offer."""
+    customers = requests.with_defaults(accepted).withColumn("treatment", F.lit(0))
+    clean = load_rules(workspace).apply(customers.withColumnRenamed("customerid", "customer_id"))
+    return features.model_inputs(clean, keep=["request_id", "customer_id"])
+
+
 def write_clean_table(extract: DataFrame, workspace: Workspace) -> DataFrame:
     """Clean an extract and store it with a 0/1 column per indicator beside the list of them."""
-    clean, rules = cleaning.clean(extract)
-    if rules.indicator_names is None:
-        log.warning("Too many categories for a column each; storing only the indicator lists")
-    wide = cleaning.with_indicator_columns(clean, rules.indicator_names or [])
-    stored = workspace.write(CLEAN_TABLE, wide)
+    clean, _ = cleaning.clean(extract, wide=True)
+    stored = workspace.write(CLEAN_TABLE, clean)
     log.info("The clean table has %d rows and %d columns", stored.count(), len(stored.columns))
-    return stored.select(*clean.columns)
+    return stored
 
 
 def inspect_and_clean(extract: DataFrame, workspace: Workspace) -> DataFrame:

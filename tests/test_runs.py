@@ -7,10 +7,10 @@ import numpy as np
 import pytest
 
 from holdfast.errors import MissingInputError
-from holdfast.plans import preparation, runs
+from holdfast.plans import preparation, runs, serving
 from holdfast.settings import Boosting
 from holdfast.sources.workspace import Workspace
-from holdfast.steps import prepare
+from holdfast.steps import modelling, prepare
 from tests.comparison import assert_rows
 from tests.samples import NOON, customer, write_tables
 
@@ -33,7 +33,7 @@ def test_logging_a_run_again_adds_nothing_and_earlier_runs_stay(spark, tmp_path)
     assert_rows(logged.select("run_id", "metric"), [(1, "try 0"), (2, "try 0"), (3, "try 1")])
 
 
-def test_retraining_falls_back_on_the_clean_table_and_logs_each_run(spark, tmp_path):
+def test_retraining_logs_each_run_and_leaves_deployable_models(spark, tmp_path):
     output, nothing = Workspace(spark, tmp_path / "out"), str(tmp_path / "nothing")
     with pytest.raises(MissingInputError, match="Neither a raw extract"):
         runs.retrain_and_log(spark, nothing, output.root)
@@ -51,6 +51,15 @@ def test_retraining_falls_back_on_the_clean_table_and_logs_each_run(spark, tmp_p
     assert len({run.run_id for run in details}) == 2
     assert all(Path(path).exists() for run in details for path in run.artefacts)
 
+    deployment = Workspace(spark, output.path("deployable"))
+    records = output.read(prepare.FEATURE_TABLE).withColumnRenamed("cust_key", "record_id")
+    deployment.write("feature_records.parquet", records)
+    trained = output.read("churn_scores").join(output.read(modelling.UPLIFT_EVALUATION), "cust_key")
+    assert_rows(
+        serving.predict_with_uplift(spark, deployment.root),
+        trained.select("cust_key", "churn_probability", "uplift").collect(),
+    )
+
 
 @pytest.mark.parametrize("clean_table_is_complete", [True, False])
 def test_bootstrap_resumes_and_survives_a_failed_warehouse(

@@ -66,7 +66,7 @@ def test_the_churn_model_generalises_and_is_stored_with_reports(spark, tables, t
     assert output.read(modelling.IMPORTANCES).count() == 25
     assert output.is_complete(modelling.VALIDATION_ROC)
 
-    loaded = Classifier.load(spark, output.path(modelling.CHURN_MODEL))
+    loaded = modelling.load_model("churn", output)
     assert not [name for name in loaded.features if "churn" in name or name.startswith("cust")]
     again = loaded.score(output.read(prepare.FEATURE_TABLE), "p").select("cust_key", "p")
     assert_rows(again, scored.select("cust_key", "churn_probability").collect())
@@ -144,17 +144,17 @@ def test_a_request_scores_like_the_training_row_that_it_describes(spark, tmp_pat
     extract = [customer(key, contract="Month-to-month", churn="Yes") for key in range(4)]
     extract += [customer(key, contract="Two year") for key in range(4, 10)]
     contracts = ["Month-to-month", "TWO YEAR", "Two year", " "]
-    sent = [request(n, payload(Contract=contract)) for n, contract in enumerate(contracts)]
+    sent = [request(n, payload(Contract=c, customerID=" ")) for n, c in enumerate(contracts)]
     data = write_tables(tmp_path, subscribers=extract, score_requests=[*sent, request(9, "[]")])
     output = Workspace(spark, tmp_path / "out")
-    served = training.train_and_serve(spark, data, output.root, TINY).drop("customer_id")
+    served = training.train_and_serve(spark, data, output.root, TINY)
 
-    model = Classifier.load(spark, output.path(modelling.CHURN_MODEL))
+    model = modelling.load_model("churn", output)
     trained = dict(model.score(output.read(prepare.FEATURE_TABLE), "p")["cust_key", "p"].collect())
     monthly, two_year = trained[0], trained[9]
     assert monthly > two_year + 0.1
     expected = [monthly, monthly, two_year, two_year]
-    assert_rows(served, [(n, risk, risk) for n, risk in enumerate(expected)])
+    assert_rows(served, [(n, " ", risk, risk) for n, risk in enumerate(expected)])
     assert output.read(intake.REQUESTS).where("payload = '[]'").count() == 1
 
 
