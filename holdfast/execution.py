@@ -72,10 +72,13 @@ def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataF
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark ``rows`` for broadcast if they prove small; otherwise leave them to a shuffle join."""
-    head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    # Arrow refuses a null struct whose fields are declared never to be null.
+    schema = rows.schema.toNullable()
+    nullable = rows.select(*(rows[n].cast(field.dataType) for n, field in enumerate(schema)))
+    head = nullable.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
         return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema.toNullable()))
+    return F.broadcast(rows.sparkSession.createDataFrame(head, schema))
 
 
 def spread(rows: DataFrame) -> DataFrame:

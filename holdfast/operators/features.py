@@ -94,9 +94,13 @@ def feature_table(clean: DataFrame, target: str | None = None) -> DataFrame:
     return inputs.select(*(name for name in inputs.columns if name != LABEL), LABEL)
 
 
+def _distinct_indicators(rows: DataFrame) -> DataFrame:
+    return rows.select(F.explode(INDICATORS)).distinct()
+
+
 def indicator_names(rows: DataFrame) -> list[str]:
     """The indicators that occur in the rows, in order; fails if a model could not hold them."""
-    names = rows.select(F.explode(INDICATORS)).distinct().limit(MAX_INDICATORS + 1).collect()
+    names = _distinct_indicators(rows).limit(MAX_INDICATORS + 1).collect()
     if len(names) > MAX_INDICATORS:
         [(widest, _)] = Counter(name.partition("_")[0] for (name,) in names).most_common(1)
         raise TooLargeError(
@@ -105,10 +109,18 @@ def indicator_names(rows: DataFrame) -> list[str]:
     return sorted(name for (name,) in names)
 
 
+def _number_names(features: DataFrame) -> list[str]:
+    return [name for name in (*NUMERIC_FEATURES, AVERAGE_VALUE) if name in features.columns]
+
+
 def feature_names(features: DataFrame) -> list[str]:
     """The model features of a feature table: its numbers, then its indicators."""
-    numbers = [name for name in (*NUMERIC_FEATURES, AVERAGE_VALUE) if name in features.columns]
-    return [*numbers, *indicator_names(features)]
+    return [*_number_names(features), *indicator_names(features)]
+
+
+def count_features(features: DataFrame) -> int:
+    """The number of model features, even if there are too many to list."""
+    return len(_number_names(features)) + _distinct_indicators(features).count()
 
 
 def feature_values(rows: DataFrame, names: Sequence[str]) -> Column:

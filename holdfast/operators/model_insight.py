@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.columns import LABEL, MODEL
-from holdfast.operators.classifiers import STANDARDISED, Classifier, saved_features
+from holdfast.operators.classifiers import MLLIB_FOLDER, STANDARDISED, Classifier, saved_features
 from holdfast.operators.reshape import local_frame
 from holdfast.sources import files
 
@@ -44,8 +44,8 @@ def tree_table(
     MLlib shows a model's nodes to Python only through its saved copy.
     """
     features = [rename(feature) for feature in saved_features(spark, saved_at)]
-    [stage] = files.children(spark, f"{saved_at}/stages")
-    folder = f"{saved_at}/stages/{stage}"
+    stages = f"{saved_at}/{MLLIB_FOLDER}/stages"
+    folder = f"{stages}/{files.children(spark, stages)[-1]}"
     nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
     weights = spark.read.parquet(f"{folder}/treesMetadata").toDF("treeID", "settings", "weight")
 

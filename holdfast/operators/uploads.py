@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.columns import BILLING_COLUMNS, CATEGORY_COLUMNS, KEY, LABEL
-from holdfast.execution import spread, with_costly_columns
+from holdfast.execution import with_costly_columns
 from holdfast.functions.csv_text import csv_fields, csv_lines, field_at
 from holdfast.functions.numbers import INTEGER_PATTERN, decimal_value, whole
 from holdfast.functions.text import churn_flag, normal_name
@@ -22,10 +22,8 @@ STANDARD_COLUMNS = tuple(header.lower() for header in STANDARD_HEADERS)
 LANDED = "landed"
 QUARANTINED = "quarantined"
 
-RECORD_SCHEMA = (
-    f"file_id bigint, record_no int, {', '.join(f'{name} string' for name in STANDARD_COLUMNS)}, "
-    "header_complete boolean, header array<string>, fields array<string>, reason string, "
-    "status string"
+LANDED_SCHEMA = ", ".join(
+    ["file_id bigint", "record_no int", *(f"{name} string" for name in STANDARD_COLUMNS)]
 )
 
 # From the narrowest to the widest; a column takes the widest type among its fields.
@@ -49,20 +47,18 @@ def open_files(files: DataFrame) -> DataFrame:
 def _parsed_lines(opened: DataFrame, *per_file: Column | str) -> DataFrame:
     """Rows (file_id, header, *per_file, record_no, fields, overlong); the header is record 0.
 
-    Files are cut into blocks of lines first, so that several tasks can share one large file.
+    Files are cut into blocks of lines that are dealt out, so that many tasks share a large file.
     """
-    last_line = F.greatest(F.size("lines") - 1, F.lit(0))
-    start = F.explode_outer(F.sequence(F.lit(0), last_line, F.lit(LINES_PER_BLOCK))).alias("start")
-    blocks = opened.select("file_id", "header", *per_file, "lines", start).withColumn(
-        "lines", F.slice("lines", F.col("start") + 1, LINES_PER_BLOCK)
-    )
+    starts = F.sequence(F.lit(1), F.greatest(F.size("lines"), F.lit(1)), F.lit(LINES_PER_BLOCK))
+    blocks = F.transform(starts, lambda start: F.slice("lines", start, LINES_PER_BLOCK))
     return (
-        spread(blocks)
+        opened.select("file_id", "header", *per_file, F.posexplode(blocks).alias("block", "lines"))
+        .repartition("file_id", "block")
         .select("*", F.posexplode("lines").alias("offset", "line"))
-        .withColumn("record_no", F.col("start") + F.col("offset"))
+        .withColumn("record_no", F.col("block") * LINES_PER_BLOCK + F.col("offset"))
         .withColumn("fields", csv_fields(F.col("line")))
         .withColumn("overlong", F.size("fields") > F.size("header"))
-        .drop("lines", "start", "offset", "line")
+        .drop("lines", "block", "offset", "line")
     )
 
 

@@ -43,7 +43,7 @@ def session_features_upsert(
     def add(parts: DataFrame) -> DataFrame:
         return sessions.add_totals(parts, sessions.CUSTOMER, F.max(LAST_LOAD).alias(LAST_LOAD))
 
-    table = MergedTable(spark, Workspace(spark, output_dir).path("session_totals"), add)
+    table = MergedTable(spark, Workspace(spark, output_dir).folder("session_totals"), add)
     for (month,) in sorted(telemetry.select(F.trunc("load_date", "month")).distinct().collect()):
         load = telemetry.where(F.col("load_date").between(month, F.last_day(F.lit(month))))
         if table.merge(f"{month:%Y-%m}", totals_of(load), snapshot=True):

@@ -155,7 +155,7 @@ def _log_metrics(metrics: DataFrame, workspace: Workspace) -> DataFrame:
 def _log_run(workspace: Workspace) -> DataFrame:
     """Record the run that just ended under a new id, and return its metrics as logged."""
     run_id, finished_at = secrets.randbits(63), datetime.now(UTC)
-    artefacts = [workspace.path(name) for name in ARTEFACTS if workspace.exists(name)]
+    artefacts = [workspace.path(name) for name in ARTEFACTS if workspace.is_complete(name)]
     details = local_frame(
         workspace.spark,
         [(run_id, finished_at, MODEL_TYPE, artefacts)],

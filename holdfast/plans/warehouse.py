@@ -30,7 +30,8 @@ DEFAULT_PREFIX = "holdfast"
 
 def _publish_staging(warehouse: Warehouse, data_dir: str, name: str, model: str) -> str:
     schema = read_table(warehouse.spark, data_dir, "subscribers").schema
-    source = warehouse.register("raw", "subscribers", table_path(data_dir, "subscribers"), schema)
+    path = table_path(warehouse.spark, data_dir, "subscribers")
+    source = warehouse.register("raw", "subscribers", path, schema)
     return warehouse.publish_view("staging", name, marts.query(model, source))
 
 
@@ -102,7 +103,7 @@ def mart_upsert(
     extract = read_table(spark, data_dir, "subscribers")
     exports = read_table(spark, data_dir, "subscriber_snapshots")
     newest = partial(latest_per_key, keys=[KEY], order=["exported_at"])
-    table = MergedTable(spark, Workspace(spark, output_dir).path("current_mart"), newest)
+    table = MergedTable(spark, Workspace(spark, output_dir).folder("current_mart"), newest)
 
     never_exported = extract.withColumn("exported_at", F.lit(None).cast("timestamp"))
     table.merge("extract", marts.mart_rows(never_exported, "exported_at"))

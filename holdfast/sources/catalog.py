@@ -45,7 +45,7 @@ class Warehouse:
 
     def _qualified(self, layer: str, name: str) -> str:
         schema = f"{self._prefix}_{layer}"
-        folder = files.absolute(self.spark, self._workspace.path(layer))
+        folder = files.absolute(self.spark, self._workspace.folder(layer))
         location = folder.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{location}'")
         return f"{schema}.{name}"

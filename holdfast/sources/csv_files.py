@@ -20,9 +20,9 @@ MAX_RECORDS_PER_FILE = 500_000
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a folder of CSV files, each with a header, in place of an earlier one."""
+    """Write a new folder of CSV files, each with a header."""
     writer = rows.write.options(**_DIALECT, quoteAll=True, maxRecordsPerFile=MAX_RECORDS_PER_FILE)
-    writer.mode("overwrite").csv(path)
+    writer.csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -30,17 +30,20 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isDirectory()
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether Spark finished writing the folder; an interrupted write leaves no success marker."""
-    return exists(spark, f"{path}/_SUCCESS")
+def _matches(spark: SparkSession, pattern: str) -> list[Any]:
+    file_system, location = _resolve(spark, pattern)
+    return [status.getPath() for status in file_system.globStatus(location) or []]
 
 
-def children(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names inside a folder; none if it does not exist."""
-    file_system, location = _resolve(spark, path)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+def children(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names inside a folder that match a glob pattern; none if there is no folder."""
+    return sorted(path.getName() for path in _matches(spark, f"{folder}/{pattern}"))
+
+
+def complete_children(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """Those ``children`` that Spark finished writing; a broken write leaves no success marker."""
+    markers = _matches(spark, f"{folder}/{pattern}/_SUCCESS")
+    return sorted(marker.getParent().getName() for marker in markers)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

@@ -44,11 +44,10 @@ class MergedTable:
         self._next_number = int(names[-1].partition("-")[0]) + 1 if names else 0
         self.applied_loads: set[str] = set()
         live: list[str] = []
-        for name in names:
+        for name in files.complete_children(spark, path):
             _, kind, load_id = name.split("-", 2)
-            if files.is_complete(spark, f"{path}/{name}"):
-                self.applied_loads.add(load_id)
-                live = [name] if kind == SNAPSHOT else [*live, name]
+            self.applied_loads.add(load_id)
+            live = [name] if kind == SNAPSHOT else [*live, name]
         self._parts = [self._part(name) for name in live]
 
     def merge(self, load_id: str | int, rows: DataFrame, snapshot: bool = False) -> bool:

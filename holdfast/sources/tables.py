@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from holdfast.errors import MissingInputError, SchemaError
 from holdfast.execution import SESSION_DEFAULTS, apply_defaults
 from holdfast.sources import files
+from holdfast.sources.workspace import current_version
 
 # Logs that systems write have a fixed layout. Customer extracts and feature records are not
 # listed: their columns vary from delivery to delivery, and the jobs adapt to what is there.
@@ -31,14 +32,15 @@ DECLARED_SCHEMAS = {
 }
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where a table lies inside a data folder."""
-    return f"{data_dir}/{name}.parquet"
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a table lies in a data folder; for the output of another job, its current version."""
+    path = f"{data_dir}/{name}.parquet"
+    return current_version(spark, path) or path
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether the data folder holds the table."""
-    return files.exists(spark, table_path(data_dir, name))
+    return files.exists(spark, table_path(spark, data_dir, name))
 
 
 def read_table(
@@ -49,7 +51,7 @@ def read_table(
     Every job begins here, so this is also where the session gets its ``SESSION_DEFAULTS``.
     """
     apply_defaults(spark, SESSION_DEFAULTS)
-    path = table_path(data_dir, name)
+    path = table_path(spark, data_dir, name)
     if not files.exists(spark, path):
         raise MissingInputError(f"Input table {name} not found at {path}")
     reader = spark.read.schema(DECLARED_SCHEMAS[name]) if name in DECLARED_SCHEMAS else spark.read

@@ -14,9 +14,21 @@ from holdfast.sources import csv_files, files
 
 log = logging.getLogger(__name__)
 
+_VERSION_DIGITS = 6
+_ANY_VERSION = "v" + "[0-9]" * _VERSION_DIGITS
+
+
+def current_version(spark: SparkSession, folder: str) -> str | None:
+    """The path of an output's newest complete version, if it has one."""
+    versions = files.complete_children(spark, folder, _ANY_VERSION)
+    return f"{folder}/{versions[-1]}" if versions else None
+
 
 class Workspace:
-    """Named outputs under one root. Writing a name again replaces that output and nothing else.
+    """Named outputs under one root, each stored as ``<name>/v000001``, ``v000002`` and so on.
+
+    The newest complete version is the output. Writing a name again therefore replaces it all at
+    once, a write that fails leaves the earlier version in force, and no file is ever deleted.
 
     Without ``root`` the workspace is a new folder inside the cluster's shared folder. Give the
     same root to several runs for them to replace, resume or add to each other's outputs.
@@ -25,42 +37,54 @@ class Workspace:
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = str(root) if root else f"{shared_folder(spark)}/holdfast-{uuid.uuid4().hex}"
-        log.info("Outputs go to %s", self.root)
 
-    def path(self, name: str) -> str:
-        """Where the named output lies."""
+    def folder(self, name: str) -> str:
+        """The folder that holds everything stored under the name."""
         return f"{self.root}/{name}"
 
-    def exists(self, name: str) -> bool:
-        """Whether anything is stored under the name."""
-        return files.exists(self.spark, self.path(name))
-
     def is_complete(self, name: str) -> bool:
-        """Whether the named table was written to its end."""
-        return files.is_complete(self.spark, self.path(name))
+        """Whether some version of the output was written to its end."""
+        return current_version(self.spark, self.folder(name)) is not None
+
+    def path(self, name: str) -> str:
+        """Where the output lies; fails if it is absent or only half written."""
+        path = current_version(self.spark, self.folder(name))
+        if path is None:
+            raise MissingInputError(f"No complete {name} in {self.root}")
+        return path
+
+    def new_version(self, name: str) -> str:
+        """Where to write the output next. It counts once Spark's success marker is there."""
+        begun = files.children(self.spark, self.folder(name), _ANY_VERSION)
+        number = int(begun[-1].removeprefix("v")) + 1 if begun else 1
+        path = f"{self.folder(name)}/v{number:0{_VERSION_DIGITS}d}"
+        log.info("Writing %s", path)
+        return path
 
     def read(self, name: str) -> DataFrame:
-        """Read a stored table, refusing one that is absent or half written."""
-        if not self.is_complete(name):
-            raise MissingInputError(f"No complete table {name} at {self.path(name)}")
+        """Read a stored Parquet table."""
         return self.spark.read.parquet(self.path(name))
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a table as Parquet and return the stored copy, so that it is computed once."""
-        rows.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path(name))
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+        path = self.new_version(name)
+        rows.write.partitionBy(*partition_by).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a Parquet table and return the whole table."""
-        rows.write.mode("append").parquet(self.path(name))
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+        """Add rows to a Parquet table, starting it if need be, and return the whole table."""
+        path = current_version(self.spark, self.folder(name)) or self.new_version(name)
+        rows.write.mode("append").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def write_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a table as CSV files and return the stored copy, in which empty text is null."""
-        csv_files.write_csv(rows, self.path(name))
-        return csv_files.read_csv(self.spark, self.path(name), rows.schema)
+        path = self.new_version(name)
+        csv_files.write_csv(rows, path)
+        return csv_files.read_csv(self.spark, path, rows.schema)
 
     def write_json(self, name: str, rows: DataFrame) -> DataFrame:
         """Store each row as a JSON document, nulls spelled out, and return the stored copy."""
-        rows.write.mode("overwrite").json(self.path(name), ignoreNullFields=False)
-        return self.spark.read.schema(rows.schema).json(self.path(name))
+        path = self.new_version(name)
+        rows.write.json(path, ignoreNullFields=False)
+        return self.spark.read.schema(rows.schema).json(path)

@@ -14,7 +14,7 @@ REQUESTS = "requests"
 
 
 def land_uploads(
-    uploaded: DataFrame, workspace: Workspace, strict: bool, partition: str = ""
+    uploaded: DataFrame, workspace: Workspace, strict: bool
 ) -> tuple[DataFrame, DataFrame]:
     """Store the verdict on each file and the records of accepted files; return both tables.
 
@@ -24,8 +24,8 @@ def land_uploads(
     verdicts, records = uploads.file_verdicts(opened, strict), uploads.records(opened, strict)
     stored_verdicts, stored_records = run_together(
         workspace.spark,
-        lambda: workspace.write(f"{UPLOAD_FILES}/{partition}", verdicts, ["accepted"]),
-        lambda: workspace.write(f"{UPLOAD_RECORDS}/{partition}", records, ["status"]),
+        lambda: workspace.write(UPLOAD_FILES, verdicts, ["accepted"]),
+        lambda: workspace.write(UPLOAD_RECORDS, records, ["status"]),
     )
     return stored_verdicts, stored_records
 

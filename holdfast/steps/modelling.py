@@ -52,7 +52,7 @@ def model_folder(name: str) -> str:
 
 def save_model(model: Classifier, name: str, workspace: Workspace) -> None:
     """Store a model under a name, in place of an earlier one."""
-    model.save(workspace.spark, workspace.path(model_folder(name)))
+    model.save(workspace.spark, workspace.new_version(model_folder(name)))
 
 
 def load_model(name: str, workspace: Workspace) -> Classifier:

@@ -43,7 +43,6 @@ def inspect_extract(extract: DataFrame, workspace: Workspace) -> None:
             "inspection/correlations", correlation.pairwise_correlations(extract, numeric)
         ),
     )
-    log.info("Inspection of the raw extract is in %s", workspace.path("inspection"))
 
 
 def save_rules(rules: CleaningRules, workspace: Workspace) -> None:
@@ -88,10 +87,10 @@ def inspect_and_clean(extract: DataFrame, workspace: Workspace) -> DataFrame:
 def write_feature_table(clean: DataFrame, workspace: Workspace) -> DataFrame:
     """Build and store the feature table, and report its label balance and width."""
     stored = workspace.write(FEATURE_TABLE, features.feature_table(clean))
-    balance, names = run_together(
+    balance, n_features = run_together(
         workspace.spark,
         lambda: dict(stored.groupBy(LABEL).count().collect()),
-        lambda: features.feature_names(stored),
+        lambda: features.count_features(stored),
     )
-    log.info("The feature table has %d features; customers by label: %s", len(names), balance)
+    log.info("The feature table has %d features; customers by label: %s", n_features, balance)
     return stored

@@ -21,14 +21,14 @@ def stream_table(workspace: Workspace, data_dir: str, name: str) -> DataFrame:
     that is one single file is first dealt into several, once, inside the workspace.
     """
     table = read_table(workspace.spark, data_dir, name)
-    folder = table_path(data_dir, name)
+    folder = table_path(workspace.spark, data_dir, name)
     n_files = len(table.inputFiles())
 
     if not files.is_folder(workspace.spark, folder):
-        inbox = f"inbox/{name}"
-        folder, n_files = workspace.path(inbox), MIN_BATCHES * table.rdd.getNumPartitions()
+        inbox, n_files = f"inbox/{name}", MIN_BATCHES * table.rdd.getNumPartitions()
         if not workspace.is_complete(inbox):
             workspace.write(inbox, table.repartition(n_files))
+        folder = workspace.path(inbox)
 
     per_batch = min(max(n_files // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
     reader = workspace.spark.readStream.schema(table.schema)

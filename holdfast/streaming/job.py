@@ -52,7 +52,7 @@ class StreamJob(ABC):
         writer = (
             self.prepare(stream)
             .writeStream.outputMode("update")
-            .option("checkpointLocation", self.workspace.path(f"{self.name}/checkpoint"))
+            .option("checkpointLocation", self.workspace.folder(f"{self.name}/checkpoint"))
             .foreachBatch(self._on_batch)
             .trigger(**trigger)
         )
@@ -71,7 +71,7 @@ class StreamJob(ABC):
 
     def table(self, name: str, combine: Callable[[DataFrame], DataFrame]) -> MergedTable:
         """Open one of the job's tables."""
-        path = self.workspace.path(f"{self.name}/{name}")
+        path = self.workspace.folder(f"{self.name}/{name}")
         return MergedTable(self.workspace.spark, path, combine)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:

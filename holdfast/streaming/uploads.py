@@ -5,24 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from holdfast.operators import uploads
+from holdfast.sources import files
 from holdfast.sources.workspace import Workspace
 from holdfast.steps.intake import UPLOAD_RECORDS, land_uploads
 from holdfast.streaming.job import StreamJob
 
 
 class UploadLanding(StreamJob):
-    """Strict ingestion. Each batch has its own folders, which a redelivered batch replaces."""
+    """Strict ingestion. Each batch adds a landing of its own, which a redelivery replaces."""
 
     name = "upload_stream"
 
-    def __init__(self, workspace: Workspace) -> None:
-        super().__init__(workspace)
-        self._landing = Workspace(workspace.spark, workspace.path(self.name))
-
     def store(self, batch: DataFrame, batch_id: int) -> bool:
-        land_uploads(batch, self._landing, strict=True, partition=f"batch_id={batch_id}")
+        land_uploads(batch, self._landing(f"{batch_id:08d}"), strict=True)
         return True
 
     def result(self) -> DataFrame:
-        reader = self.workspace.spark.read.schema(uploads.RECORD_SCHEMA)
-        return uploads.landed(reader.parquet(self._landing.path(UPLOAD_RECORDS)))
+        spark = self.workspace.spark
+        landings = map(self._landing, files.children(spark, self._batches()))
+        folders = [
+            f"{landing.path(UPLOAD_RECORDS)}/status={uploads.LANDED}"
+            for landing in landings
+            if landing.is_complete(UPLOAD_RECORDS)
+        ]
+        with_records = [folder for folder in folders if files.exists(spark, folder)]
+        return spark.read.schema(uploads.LANDED_SCHEMA).parquet(*with_records)
+
+    def _batches(self) -> str:
+        return self.workspace.folder(f"{self.name}/batches")
+
+    def _landing(self, batch: str) -> Workspace:
+        return Workspace(self.workspace.spark, f"{self._batches()}/{batch}")

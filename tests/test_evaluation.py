@@ -5,6 +5,7 @@ import pytest
 from holdfast.errors import ConfigurationError
 from holdfast.plans import campaigns, evaluation, sql
 from holdfast.settings import Campaign
+from holdfast.sources.workspace import Workspace
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.samples import leaf, scores, write_tables
 
@@ -68,7 +69,7 @@ def test_evaluation_takes_settings_and_skips_absent_models(spark, tmp_path, stor
     campaign = Campaign(margin=40, contact_cost=2, effect=0.5, budget=0.5)
     assert_rows(evaluation.evaluate_models(spark, data, str(tmp_path / "out"), campaign), report)
     for name in ("profit_curves", "qini_curves", "profit_summary", "uplift_summary"):
-        assert (tmp_path / "out" / name / "_SUCCESS").exists()
+        assert Workspace(spark, tmp_path / "out").is_complete(name)
 
 
 def test_a_budget_is_a_share():

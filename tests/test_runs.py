@@ -51,7 +51,7 @@ def test_retraining_logs_each_run_and_leaves_deployable_models(spark, tmp_path):
     assert len({run.run_id for run in details}) == 2
     assert all(Path(path).exists() for run in details for path in run.artefacts)
 
-    deployment = Workspace(spark, output.path("deployable"))
+    deployment = Workspace(spark, output.folder("deployable"))
     records = output.read(prepare.FEATURE_TABLE).withColumnRenamed("cust_key", "record_id")
     deployment.write("feature_records.parquet", records)
     trained = output.read("churn_scores").join(output.read(modelling.UPLIFT_EVALUATION), "cust_key")
@@ -70,7 +70,7 @@ def test_bootstrap_resumes_and_survives_a_failed_warehouse(
     output = tmp_path / "out"
     preparation.clean_customers(spark, data, str(output))
     if not clean_table_is_complete:
-        (output / prepare.CLEAN_TABLE / "_SUCCESS").unlink()
+        Path(Workspace(spark, output).path(prepare.CLEAN_TABLE), "_SUCCESS").unlink()
 
     rows = runs.bootstrap_run(spark, data, str(output), TINY, TINY).toPandas()
     assert ("Reusing the clean table" in caplog.text) == clean_table_is_complete

@@ -10,6 +10,7 @@ from holdfast.operators import sampling
 from holdfast.plans import preparation
 from holdfast.sources.csv_files import read_csv
 from holdfast.sources.tables import read_table
+from holdfast.sources.workspace import Workspace
 from tests.comparison import assert_rows
 from tests.samples import customer, sample_dir, write_tables
 
@@ -55,7 +56,7 @@ def test_the_sample_is_stratified_and_exported_whole(spark, data_dir, tmp_path):
     assert_rows(drawn.groupBy("churn_flag").count(), [(y, round(0.2 * n)) for y, n in strata])
 
     schema = read_table(spark, data_dir, "subscribers").schema
-    exported = read_csv(spark, str(tmp_path / "seed_sample"), schema)
+    exported = read_csv(spark, Workspace(spark, tmp_path).path("seed_sample"), schema)
     assert_rows(exported.select("cust_key"), drawn.select("cust_key").collect())
 
 

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from holdfast import execution
@@ -54,13 +55,24 @@ def test_only_inputs_that_are_worth_it_are_spread(spark):
     assert cores < 4 or execution.spread(large).rdd.getNumPartitions() > 1
 
 
-def test_writing_again_replaces_that_output_only(spark, tmp_path):
+def test_writing_again_replaces_an_output_and_deletes_nothing(spark, tmp_path):
     workspace = Workspace(spark, tmp_path)
-    workspace.write("first", amounts(spark, ("a", 1)))
-    workspace.write("second", amounts(spark, ("b", 2)))
-    workspace.write("first", amounts(spark, ("c", 3)))
-    assert_rows(workspace.read("first"), [("c", 3)])
-    assert_rows(workspace.read("second"), [("b", 2)])
+    earlier = workspace.write("totals", amounts(spark, ("a", 1)))
+    (tmp_path / "totals" / "notes.txt").write_text("not written by a job")
+    workspace.write("totals", amounts(spark, ("b", 2)))
+
+    assert_rows(workspace.read("totals"), [("b", 2)])
+    assert_rows(earlier, [("a", 1)])
+    assert (tmp_path / "totals" / "notes.txt").exists()
+
+
+def test_a_failed_write_leaves_the_earlier_output_in_force(spark, tmp_path):
+    workspace, rows = Workspace(spark, tmp_path), amounts(spark, ("a", 1))
+    broken = workspace.write("totals", rows).withColumn("key", F.raise_error("full").cast("string"))
+    with pytest.raises(PySparkException, match="full"):
+        workspace.write("totals", broken)
+    assert_rows(workspace.read("totals"), [("a", 1)])
+    assert_rows(workspace.write("totals", amounts(spark, ("b", 2))), [("b", 2)])
 
 
 def test_csv_keeps_awkward_text(spark, tmp_path):

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from holdfast.errors import MissingInputError, SchemaError, TrainingDataError
-from holdfast.operators.classifiers import RIDGE_PENALTY, Classifier
+from holdfast.operators.classifiers import RIDGE_PENALTY
 from holdfast.operators.marts import MART_FEATURES
 from holdfast.operators.reshape import local_frame
 from holdfast.plans import sql, training
@@ -129,15 +129,16 @@ def test_the_baseline_is_unknown_with_only_one_label(spark, tmp_path):
 
 
 def test_the_model_that_validates_better_is_kept(spark, tables, tenure, tmp_path):
-    rows = training.select_best_model(spark, tables, str(tmp_path), SMALL).toPandas()
-    document = read_document(tmp_path / "validation" / "metrics_by_model")
+    output = Workspace(spark, tmp_path)
+    rows = training.select_best_model(spark, tables, output.root, SMALL).toPandas()
+    document = read_document(output.path("validation/metrics_by_model"))
     assert list(document) == ["baseline", "boosted"]
     for name, own in rows.groupby("model_name"):
         exact = brute_force.auc(own.churn_probability, own.churn_flag)
         assert np.allclose(own.auc, exact) and document[name]["auc"] == pytest.approx(exact)
         assert (own.is_best == (own.auc == rows.auc.max())).all()
         assert lead_over_tenure(own, "churn_probability", "churn_flag", tenure) > 0
-    assert (tmp_path / "models" / "best").exists()
+    assert output.is_complete("models/best")
 
 
 def test_a_request_scores_like_the_training_row_that_it_describes(spark, tmp_path):
@@ -180,5 +181,5 @@ def test_unusable_training_input_fails_clearly(spark, tmp_path):
         modelling.fit_churn(table.drop("churn_flag"), TINY)
     with pytest.raises(TrainingDataError, match="1 rows lack a feature"):
         modelling.uplift_split(table)
-    with pytest.raises(MissingInputError, match="train one first"):
-        Classifier.load(spark, str(tmp_path))
+    with pytest.raises(MissingInputError, match="No complete models/churn"):
+        modelling.load_model("churn", Workspace(spark, tmp_path))
