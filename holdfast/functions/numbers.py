@@ -40,16 +40,6 @@ def decimal_value(text: Column) -> Column:
     return finite(digits.try_cast("double"))
 
 
-def decimal_text_sql(name: str) -> str:
-    """SQL, for use in views, that gives a column's trimmed text if it is decimal, else null."""
-    return f"get(regexp_extract_all({name}, r'{DECIMAL_PATTERN}'), 0)"
-
-
-def finite_sql(expression: str) -> str:
-    """SQL, for use in views, that does what ``finite`` does."""
-    return f"nanvl({expression} + {expression} * 0, NULL)"
-
-
 def as_numbers(rows: DataFrame, names: Iterable[str]) -> dict[str, Column]:
     """Each named column as a finite double or null, whether it is stored as number or as text."""
     types = dict(rows.dtypes)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from holdfast.functions.numbers import decimal_text_sql, finite_sql
+from holdfast.functions.view_sql import cents, decimal_cents, decimal_value, finite
 
 # The mart columns that describe the customer, as opposed to keys and label.
 MART_FEATURES = (
@@ -28,8 +28,8 @@ SELECT
     customerid AS customer_id,
     CASE churn WHEN 'Yes' THEN 1 WHEN 'No' THEN 0 END AS churn,
     tenure AS tenure_months,
-    try_cast(monthlycharges AS DECIMAL(18, 2)) AS monthly_charges,
-    try_cast({decimal_text_sql("totalcharges")} AS DECIMAL(18, 2)) AS total_charges,
+    {cents("monthlycharges")} AS monthly_charges,
+    {decimal_cents("totalcharges")} AS total_charges,
     contract,
     paperlessbilling AS paperless_billing,
     paymentmethod AS payment_method,
@@ -81,8 +81,8 @@ SELECT
     {{keys}},
     customerid AS customer_id,
     tenure,
-    {finite_sql("monthlycharges")} AS monthly_charges,
-    {finite_sql(f"double({decimal_text_sql('totalcharges')})")} AS total_charges,
+    {finite("monthlycharges")} AS monthly_charges,
+    {decimal_value("totalcharges")} AS total_charges,
     if(churn IN ('Yes', '1', 'true', 'TRUE'), 1, 0) AS churn_flag,
     contract,
     paymentmethod AS payment_method,

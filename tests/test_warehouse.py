@@ -1,6 +1,7 @@
 """The published layers, and the tables that are kept up to date load by load."""
 
 from datetime import date, timedelta
+from decimal import Decimal
 
 from holdfast.plans import behaviour, warehouse
 from tests.comparison import assert_rows
@@ -24,6 +25,16 @@ def test_a_rebuild_replaces_the_layers_and_reports_failures_without_loss(spark,
     assert "1 rows have an amount that could not be converted" in caplog.text
 
 
+def test_amounts_are_rounded_from_their_digits_and_extremes_do_no_harm(spark, tmp_path):
+    cents = {"1.005": "1.01", "-0.005": "-0.01", "1e-99999999": "0", "0e99": "0", "1e16": None}
+    extract = [customer(key, totalcharges=text) for key, text in enumerate(cents)]
+    staged = warehouse.staging_customers(spark, write_tables(tmp_path, subscribers=extract))
+    assert_rows(
+        staged.select("cust_key", "total_charges", "cast_failed"),
+        [(key, text and Decimal(text), text is None) for key, text in enumerate(cents.values())],
+    )
+
+
 def test_an_old_or_repeated_export_never_replaces_a_newer_one(spark, tmp_path):
     extract, newest = [customer(1), customer(2)], customer(1, tenure=None)
     late = customer(1, tenure=11, exported_at=NOON - timedelta(days=30))
