@@ -10,10 +10,11 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 import holdfast
 from holdfast.errors import HoldfastError
+from holdfast.execution import session_builder
 from holdfast.plans import (
     behaviour,
     campaigns,
@@ -74,7 +75,7 @@ def _add_options(parser: argparse.ArgumentParser, name: str, default: Any) -> No
             _add_options(parser, f"{name}_{field}", value)
     elif type(default) in _OPTION_TYPES:
         flag, parse = "--" + name.replace("_", "-"), _OPTION_TYPES[type(default)]
-        parser.add_argument(flag, type=parse, default=default, help="default: %(default)s")
+        parser.add_argument(flag, type=parse, default=default, metavar="X", help="(%(default)s)")
 
 
 def _chosen(options: argparse.Namespace, name: str, default: Any) -> Any:
@@ -107,7 +108,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     job = jobs()[options.job]
     try:
         settings = {name: _chosen(options, name, value) for name, value in _settings(job).items()}
-        spark = SparkSession.builder.appName(f"holdfast {options.job}").getOrCreate()
+        spark = session_builder().appName(f"holdfast {options.job}").getOrCreate()
         result = job(spark, options.data_dir, **settings)
     except HoldfastError as error:
         log.error("%s", error)

@@ -28,6 +28,11 @@ FILE_SPLIT_BYTES = 128 * 1024 * 1024
 SESSION_DEFAULTS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 
+def session_builder() -> SparkSession.Builder:
+    """A builder for a session that builds plans quickly, by not tracing each column's origin."""
+    return SparkSession.builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
+
+
 def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     """Make those of the settings that the session has not made itself, and return their keys."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]

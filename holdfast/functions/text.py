@@ -18,7 +18,7 @@ CHURN_WORDS = ("yes", "true", "1")
 
 def column(name: str) -> Column:
     """Refer to a column by a name that may hold dots, spaces or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.expr("`" + name.replace("`", "``") + "`")
 
 
 def trimmed(text: Column) -> Column:

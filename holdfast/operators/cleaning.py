@@ -117,7 +117,7 @@ class CleaningRules:
         )
 
     def _fill(self, rows: DataFrame) -> DataFrame:
-        values = {name: blank_to_null(F.col(name)) for name in _present(TEXT_COLUMNS, rows)}
+        values = {name: blank_to_null(column(name)) for name in _present(TEXT_COLUMNS, rows)}
         values |= as_numbers(rows, _present(NUMERIC_COLUMNS, rows))
         for name, _, median, mode in self.gaps:
             if name in values:
@@ -143,8 +143,8 @@ class CleaningRules:
             lookup = self.vocabulary.where(F.col("column_name") == name).select(
                 F.col("category").alias(known), F.col("indicator_name").alias(indicator)
             )
-            rows = rows.join(broadcast_if_small(lookup), F.col(name) == F.col(known), "left")
-            is_unseen = F.col(name).isNotNull() & F.col(known).isNull()
+            rows = rows.join(broadcast_if_small(lookup), column(name) == F.col(known), "left")
+            is_unseen = column(name).isNotNull() & F.col(known).isNull()
             encodings.append(_Encoding(F.col(indicator), is_unseen))
         return rows, encodings
 
@@ -173,10 +173,10 @@ def _learn_numbers(extract: DataFrame) -> list[Gap]:
 
 def _learn_text(extract: DataFrame) -> tuple[list[Gap], DataFrame]:
     names = _present((*CATEGORY_COLUMNS, "churn"), extract)
-    texts = {name: blank_to_null(F.col(name)) for name in names}
-    counts = materialize(value_counts(drop_repeats(extract, *names), texts))
-
     value, n = F.col("value"), F.col("n")
+    as_written = value_counts(drop_repeats(extract, *names), {name: column(name) for name in names})
+    counts = materialize(as_written.withColumn("value", blank_to_null(value)))
+
     most_frequent = F.min(F.when(value.isNotNull(), F.struct(-n, value)))["value"]
     summaries = counts.groupBy("column_name").agg(_n_missing(), most_frequent.alias("mode_value"))
     gaps = [Gap(**row.asDict()) for row in summaries.collect()]
@@ -199,7 +199,7 @@ def _learn_text(extract: DataFrame) -> tuple[list[Gap], DataFrame]:
 
 
 def _encode_inline(name: str, categories: list[str]) -> _Encoding:
-    value = F.col(name)
+    value = column(name)
     indicator = F.when(value.isin(categories[1:]), F.concat(F.lit(f"{name}_"), value))
     return _Encoding(indicator, value.isNotNull() & ~value.isin(categories))
 
@@ -214,5 +214,5 @@ def _indicator_columns(categories: Mapping[str, list[str]], others: Sequence[str
             while label.lower() in taken:
                 label += "'"
             taken.add(label.lower())
-            flags.append((F.col(name) == value).cast("int").alias(label))
+            flags.append((column(name) == value).cast("int").alias(label))
     return flags

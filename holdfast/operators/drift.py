@@ -6,8 +6,9 @@ which stay distributed however many distinct values a feature has.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -74,9 +75,10 @@ def category_counts(rows: DataFrame, names: Sequence[str], by: Sequence[str] = (
     def as_text(name: str) -> Column:
         if isinstance(schema[name].dataType, NumericType):
             return (finite(column(name).cast("double")) + 0.0).cast("string")
-        return blank_to_null(column(name).cast("string"))
+        return column(name).cast("string")
 
-    return value_counts(rows, {name: as_text(name) for name in names}, by)
+    counts = value_counts(rows, {name: as_text(name) for name in names}, by)
+    return counts.withColumn("value", blank_to_null(F.col("value")))
 
 
 def side_by_side(
@@ -98,15 +100,20 @@ def side_by_side(
     return both.groupBy(*keys).agg(count("in_reference"), count("in_current"))
 
 
-def compare(
-    reference: DataFrame,
-    current: DataFrame,
-    counter: Callable[..., DataFrame],
-    names: Sequence[str],
-    periods: Periods | None = None,
+def paired_numbers(
+    reference: DataFrame, current: DataFrame, names: Sequence[str], periods: Periods | None = None
 ) -> DataFrame:
-    """``side_by_side`` for two tables, counted by ``number_counts`` or ``category_counts``."""
-    return side_by_side(counter(reference, names), counter(current, names, _by(periods)), periods)
+    """``side_by_side`` for numeric features of two tables."""
+    in_current = number_counts(current, names, _by(periods))
+    return side_by_side(number_counts(reference, names), in_current, periods)
+
+
+def paired_categories(
+    reference: DataFrame, current: DataFrame, names: Sequence[str], periods: Periods | None = None
+) -> DataFrame:
+    """``side_by_side`` for categorical features of two tables."""
+    in_current = category_counts(current, names, _by(periods))
+    return side_by_side(category_counts(reference, names), in_current, periods)
 
 
 def _by(periods: Periods | None) -> list[str]:
@@ -188,20 +195,16 @@ def feature_drift(
     reference: DataFrame, current: DataFrame, periods: Periods | None = None
 ) -> DataFrame:
     """The kind, distance and verdict of every feature that the two tables share."""
-    features = shared_features(reference, current)
+    numeric, categorical = shared_features(reference, current)
     by = _by(periods)
-    kinds = (
-        (features.numeric, number_counts, number_drift),
-        (features.categorical, category_counts, category_drift),
-    )
-    first, *others = (
-        measure(compare(reference, current, counter, names, periods), by).select(
-            *by, "feature", "kind", "n_reference", "n_current", "distance", "drifted"
-        )
-        for names, counter, measure in kinds
-        if names
-    )
-    return first.union(*others) if others else first
+    kinds = []
+    if numeric:
+        kinds.append(number_drift(paired_numbers(reference, current, numeric, periods), by))
+    if categorical:
+        paired = paired_categories(reference, current, categorical, periods)
+        kinds.append(category_drift(paired, by))
+    common = [*by, "feature", "kind", "n_reference", "n_current", "distance", "drifted"]
+    return reduce(DataFrame.union, (measures.select(common) for measures in kinds))
 
 
 def dataset_verdict(features: DataFrame, by: Sequence[str] = ()) -> DataFrame:

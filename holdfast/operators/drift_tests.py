@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from holdfast.execution import materialize
+from holdfast.execution import materialize, run_together
 from holdfast.operators import drift
 from holdfast.operators.reshape import local_frame
 
@@ -135,25 +135,28 @@ def _distributions(bars: DataFrame) -> DataFrame:
     )
 
 
-def report(reference: DataFrame, current: DataFrame) -> DataFrame:
-    """One row per shared feature: its test, score, threshold, verdict and both distributions."""
-    features = drift.shared_features(reference, current)
-    kinds = (
-        (features.numeric, drift.number_counts, drift.number_drift, _number_bars),
-        (features.categorical, drift.category_counts, drift.category_drift, _category_bars),
-    )
-    measures: list[Row] = []
-    charts: list[DataFrame] = []
-    for names, counter, measure, to_bars in kinds:
-        if names:
-            paired = materialize(drift.compare(reference, current, counter, names))
-            measures += measure(paired).collect()
-            charts.append(_distributions(to_bars(paired)))
-
+def _tested(measures: DataFrame, bars: DataFrame) -> DataFrame:
+    """Test each feature, of which ``measures`` holds one row, and attach its distributions."""
     outcomes = local_frame(
-        reference.sparkSession,
-        [(m.feature, m.kind, m.n_reference, m.n_current, *run_test(m)) for m in measures],
+        measures.sparkSession,
+        [(m.feature, m.kind, m.n_reference, m.n_current, *run_test(m)) for m in measures.collect()],
         "feature string, kind string, n_reference bigint, n_current bigint, test_name string, "
         "score double, threshold double, drifted boolean",
     )
-    return outcomes.join(reduce(DataFrame.union, charts), "feature", "left")
+    return outcomes.join(_distributions(bars), "feature", "left")
+
+
+def report(reference: DataFrame, current: DataFrame) -> DataFrame:
+    """One row per shared feature: its test, score, threshold, verdict and both distributions."""
+    numeric, categorical = drift.shared_features(reference, current)
+
+    def numbers() -> DataFrame:
+        paired = materialize(drift.paired_numbers(reference, current, numeric))
+        return _tested(drift.number_drift(paired), _number_bars(paired))
+
+    def categories() -> DataFrame:
+        paired = materialize(drift.paired_categories(reference, current, categorical))
+        return _tested(drift.category_drift(paired), _category_bars(paired))
+
+    parts = [part for part, names in ((numbers, numeric), (categories, categorical)) if names]
+    return reduce(DataFrame.union, run_together(reference.sparkSession, *parts))

@@ -40,6 +40,18 @@ def leading_values(explained: DataFrame, model: TreeModel, key: str, limit: int)
     return values.select(key, "feature", "feature_rank", "shap_value")
 
 
+def strongest_reasons(inputs: Column, model: TreeModel, limit: int) -> Column:
+    """The (feature, shap_value) pairs that move a record's score most; ties go by name."""
+    names = _names(model.features)
+
+    def sortable(value: Column, index: Column) -> Column:
+        reason = F.struct(F.get(names, index).alias("feature"), value.alias("shap_value"))
+        return F.struct((-F.abs(value)).alias("weakness"), reason.alias("reason"))
+
+    by_strength = F.sort_array(F.transform(model.contributions(inputs), sortable))
+    return F.slice(by_strength, 1, limit)["reason"]
+
+
 def with_reasons(rows: DataFrame, model: TreeModel, features: Sequence[str]) -> DataFrame:
     """Add margin, base value, one contribution per entry of ``features``, and the strongest one.
 

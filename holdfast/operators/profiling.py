@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import as_numbers
-from holdfast.functions.text import column
+from holdfast.functions.text import blank_to_null, column
 from holdfast.operators.quantiles import in_value_order, quantile
 from holdfast.operators.reshape import local_frame, stack, value_counts
 
@@ -183,11 +183,15 @@ def cardinalities(rows: DataFrame) -> DataFrame:
     )
 
 
-def rate_by_category(rows: DataFrame, categories: Mapping[str, Column], flag: str) -> DataFrame:
-    """Size and churn rate of every value of every category; ``flag`` is the 0/1 label column."""
+def rate_by_category(rows: DataFrame, names: Sequence[str], flag: str) -> DataFrame:
+    """Size and churn rate of each value of the named columns; ``flag`` is the 0/1 label.
+
+    Null and blank values form one group, whose category is the empty text.
+    """
+    category = F.coalesce(blank_to_null(F.col("value")), F.lit(""))
     return (
-        stack(rows, categories, keep=[flag])
-        .groupBy("column_name", F.col("value").alias("category"))
+        stack(rows, {name: column(name) for name in names}, keep=[flag])
+        .groupBy("column_name", category.alias("category"))
         .agg(F.count("*").alias("n_customers"), F.sum(flag).alias("n_churned"))
         .withColumn("churn_rate", F.col("n_churned") / F.col("n_customers"))
     )

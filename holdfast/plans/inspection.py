@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.columns import CATEGORY_COLUMNS, LABEL
-from holdfast.functions.text import blank_to_null, churn_flag
+from holdfast.functions.text import churn_flag
 from holdfast.operators import cleaning, correlation, profiling, sessions
 from holdfast.operators.features import NUMERIC_FEATURES
 from holdfast.sources.tables import read_table
@@ -54,8 +54,7 @@ def churn_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     extract = read_table(spark, data_dir, "subscribers", required=[*CATEGORY_COLUMNS, "churn"])
     labelled = extract.withColumn(LABEL, churn_flag(F.col("churn")))
     customers = cleaning.drop_repeats(labelled, LABEL, *CATEGORY_COLUMNS)
-    values = {name: F.coalesce(blank_to_null(F.col(name)), F.lit("")) for name in CATEGORY_COLUMNS}
-    return profiling.rate_by_category(customers, values, LABEL)
+    return profiling.rate_by_category(customers, CATEGORY_COLUMNS, LABEL)
 
 
 def describe_sessions_approx(spark: SparkSession, data_dir: str) -> DataFrame:

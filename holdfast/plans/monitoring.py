@@ -51,7 +51,7 @@ def drift_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the gap between extract and exports in each numeric feature's distribution."""
     reference, current = _extract_and_exports(spark, data_dir)
     names = drift.shared_features(reference, current).numeric
-    measures = drift.number_drift(drift.compare(reference, current, drift.number_counts, names))
+    measures = drift.number_drift(drift.paired_numbers(reference, current, names))
     distances = ("ks_statistic", "wasserstein", "normed_distance")
     return measures.select("feature", "n_reference", "n_current", *distances, "drifted")
 
@@ -60,7 +60,7 @@ def drift_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the gap between extract and exports in each categorical feature's mix."""
     reference, current = _extract_and_exports(spark, data_dir)
     names = drift.shared_features(reference, current).categorical
-    measures = drift.category_drift(drift.compare(reference, current, drift.category_counts, names))
+    measures = drift.category_drift(drift.paired_categories(reference, current, names))
     distances = ("n_new_values", "js_distance", "psi")
     return measures.select("feature", "n_reference", "n_current", *distances, "drifted")
 

@@ -104,3 +104,11 @@ def explain_values(
     explained = materialize(_explained_records(spark, data_dir, model))
     values = explanations.leading_values(explained, model, "record_id", limit)
     return Workspace(spark, output_dir).write("shapley_values", values)
+
+
+def explain_requests(spark: SparkSession, data_dir: str, limit: int = 3) -> DataFrame:
+    """Give each valid request's strongest reasons, for the agent who will make the contact."""
+    model = deployed_churn_model(spark, data_dir)
+    encoded = requests.encode(_accepted_requests(spark, data_dir), model.features)
+    reasons = explanations.strongest_reasons(F.col("features"), model, limit)
+    return encoded.select("request_id", "customer_id", reasons.alias("reasons"))

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import math
+import re
 from collections.abc import Mapping, Sequence
 from itertools import combinations
 from typing import Any
 
 import numpy as np
 
+from holdfast.operators.requests import FIELDS, NUMBER_FIELDS, OPTIONAL_FIELDS
+
 Nodes = Sequence[Mapping[str, Any]]
 
 
@@ -65,3 +69,35 @@ def ridge_logistic(inputs: np.ndarray, labels: np.ndarray, penalty: float) -> np
         curvature = (design.T * p * (1 - p)) @ design / len(labels) + ridge
         weights -= np.linalg.solve(curvature, gradient)
     return weights
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
+def _as_number(value: Any) -> float | None:
+    if isinstance(value, int | float):
+        return float(value)
+    decimal = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+    if isinstance(value, str) and re.fullmatch(decimal, value.strip()):
+        return float(value) if math.isfinite(float(value)) else None
+    return None
+
+
+def bad_fields(payload: str) -> list[str]:
+    """The request rules, applied with the standard library's JSON parser."""
+    try:
+        sent = json.loads(payload, parse_constant=_refuse)
+    except ValueError:
+        sent = None
+    if not isinstance(sent, dict):
+        return ["payload"]
+
+    def is_good(field: str) -> bool:
+        value = sent.get(field)
+        if field in NUMBER_FIELDS:
+            number = _as_number(value)
+            return number is not None and (field != "SeniorCitizen" or number.is_integer())
+        return isinstance(value, str) or (value is None and field in OPTIONAL_FIELDS)
+
+    return sorted(field for field in FIELDS if not is_good(field))

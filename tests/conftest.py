@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
+from holdfast.execution import session_builder
 from tests.odd_rows import ODD_ROWS
 from tests.samples import sample_dir, write_tables
 
@@ -18,7 +19,8 @@ from tests.samples import sample_dir, write_tables
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session whose time zone is far from UTC, on which no result may depend."""
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")

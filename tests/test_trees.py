@@ -94,6 +94,18 @@ def test_the_deployed_model_is_explained_exactly(spark, tmp_path):
     )
 
 
+def test_a_request_gets_its_strongest_reasons(spark, tmp_path):
+    forest = [random_tree(random.Random(seed), 3) for seed in range(4)]
+    text = payload(tenure=4, MonthlyCharges="12.5", TotalCharges=9, Partner="Yes")
+    sent = [request(1, text), request(1, text), request(2, None)]
+    data = write_tables(tmp_path, model_trees=stored(forest), score_requests=sent)
+
+    record = {"tenure": 4, "monthlycharges": 12.5, "totalcharges": 9, "partner": 1}
+    values = brute_force.shapley_values(forest, record)
+    strongest = sorted(values.items(), key=lambda reason: -abs(reason[1]))[:3]
+    assert_rows(serving.explain_requests(spark, data), [(1, "C-1", strongest)])
+
+
 def test_uplift_is_null_unless_both_of_its_models_exist(spark, tmp_path):
     models = stored([[leaf(0.0, 1)]]) + stored([[leaf(1.0, 1)]], "treated")
     data = write_tables(tmp_path, model_trees=models, feature_records=[{"record_id": 1}])
