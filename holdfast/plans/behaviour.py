@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from holdfast.sources.workspace import Workspace
 log = logging.getLogger(__name__)
 
 LAST_LOAD = "last_load_date"
+LOAD_MONTH = "load_month"
 
 
 def session_features(
@@ -32,22 +34,32 @@ def session_features_upsert(
 ) -> DataFrame:
     """Add each month's load of sessions to the stored features, skipping months already applied.
 
-    A month is applied once, so give the job only months whose sessions have all arrived. With the
-    sessions partitioned or sorted by ``load_date``, each load reads only its own files.
+    A month is applied once, so give the job only months whose sessions have all arrived. One scan
+    reduces all new months to totals; if the sessions are partitioned by ``load_date``, it doesn't
+    open the files of earlier months.
     """
-    telemetry = read_table(spark, data_dir, "telemetry_sessions")
-
-    def totals_of(rows: DataFrame) -> DataFrame:
-        return sessions.totals(rows, sessions.CUSTOMER, F.max("load_date").alias(LAST_LOAD))
+    workspace = Workspace(spark, output_dir)
+    table = MergedTable(spark, workspace.folder("session_totals"), _add_loads)
 
-    def add(parts: DataFrame) -> DataFrame:
-        return sessions.add_totals(parts, sessions.CUSTOMER, F.max(LAST_LOAD).alias(LAST_LOAD))
+    unapplied = read_table(spark, data_dir, "telemetry_sessions")
+    for month in map(date.fromisoformat, table.applied_loads):
+        unapplied = unapplied.where(~F.col("load_date").between(month, F.last_day(F.lit(month))))
+    totals = sessions.totals(
+        unapplied.withColumn(LOAD_MONTH, F.trunc("load_date", "month")),
+        [LOAD_MONTH, *sessions.CUSTOMER],
+        F.max("load_date").alias(LAST_LOAD),
+    )
+    pending = workspace.write("pending_loads", totals, partition_by=[LOAD_MONTH])
 
-    table = MergedTable(spark, Workspace(spark, output_dir).folder("session_totals"), add)
-    for (month,) in sorted(telemetry.select(F.trunc("load_date", "month")).distinct().collect()):
-        load = telemetry.where(F.col("load_date").between(month, F.last_day(F.lit(month))))
-        if table.merge(f"{month:%Y-%m}", totals_of(load), snapshot=True):
-            log.info("Applied the sessions loaded in %s", f"{month:%Y-%m}")
+    months = sorted(month for (month,) in pending.select(LOAD_MONTH).distinct().collect())
+    for month in months:
+        load = pending.where(F.col(LOAD_MONTH) == month).drop(LOAD_MONTH)
+        table.merge(month.isoformat(), load, snapshot=month == months[-1])
+        log.info("Applied the sessions loaded in the month of %s", month)
 
-    summed = table.read() if table.applied_loads else totals_of(telemetry)
+    summed = table.read() if table.applied_loads else pending
     return sessions.features_from_totals(summed, sessions.CUSTOMER, LAST_LOAD)
+
+
+def _add_loads(parts: DataFrame) -> DataFrame:
+    return sessions.add_totals(parts, sessions.CUSTOMER, F.max(LAST_LOAD).alias(LAST_LOAD))

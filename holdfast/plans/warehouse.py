@@ -108,8 +108,9 @@ def mart_upsert(
     never_exported = extract.withColumn("exported_at", F.lit(None).cast("timestamp"))
     table.merge("extract", marts.mart_rows(never_exported, "exported_at"))
     # Merging an export again is harmless, while skipping a time span could lose late exports.
-    for load in _time_spans(exports, "exported_at", loads):
-        table.merge(uuid.uuid4().hex, marts.mart_rows(load, "exported_at"), snapshot=True)
+    for number, span in enumerate(_time_spans(exports, "exported_at", loads), start=1):
+        load = marts.mart_rows(span, "exported_at")
+        table.merge(uuid.uuid4().hex, load, snapshot=number == loads)
     return table.read()
 
 

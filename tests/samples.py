@@ -40,7 +40,10 @@ def deliver(folder: Path, name: str, rows: list[Record]) -> str:
     """Add one more file to a table that is a folder, as a delivery to a stream does."""
     inbox = folder / f"{name}.parquet"
     inbox.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_table(name, rows), inbox / f"delivery-{len(list(inbox.iterdir()))}.parquet")
+    delivery = inbox / f"delivery-{len(list(inbox.iterdir()))}.parquet"
+    # A running stream ignores hidden files, and so never sees a half-written one.
+    pq.write_table(_table(name, rows), inbox / ".incoming")
+    (inbox / ".incoming").rename(delivery)
     return str(folder)
 
 

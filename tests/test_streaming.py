@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from holdfast.plans import sql, streams
 from holdfast.sources.workspace import Workspace
 from holdfast.steps.modelling import deployed_churn_model
+from holdfast.streaming.arrivals import stream_table
 from holdfast.streaming.drift import CategoryDrift
 from holdfast.streaming.requests import LatestRisk, Recommendations, RequestQuality
 from holdfast.streaming.sessions import SessionFeatures, WeeklySessionFeatures
@@ -92,6 +93,21 @@ def test_a_stop_between_storing_and_committing_loses_and_doubles_nothing(
     assert_matches_sql(result, sql.load(job.__name__), inputs)
 
 
+def test_a_running_stream_keeps_the_table_current_for_other_readers(spark, inputs, tmp_path):
+    output = Workspace(spark, tmp_path / "out")
+    data = deliver(inputs, "telemetry_sessions", [])
+    arrivals = stream_table(output, data, "telemetry_sessions")
+    query = SessionFeatures(output).start(arrivals, processingTime="0 seconds")
+    try:
+        for n_sessions in (1, 2):
+            deliver(inputs, "telemetry_sessions", [session(7)])
+            query.processAllAvailable()
+            stored = SessionFeatures(output).result()
+            assert_rows(stored.select("customer_id", "sess_count"), [(7, n_sessions)])
+    finally:
+        query.stop()
+
+
 def test_rejected_requests_are_kept_once(spark, inputs, tmp_path):
     table, *deliveries = REQUESTS
     for rows in deliveries:

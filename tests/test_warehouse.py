@@ -3,7 +3,10 @@
 from datetime import date, timedelta
 from decimal import Decimal
 
+import pytest
+
 from holdfast.plans import behaviour, warehouse
+from holdfast.sources.merged_table import MergedTable
 from tests.comparison import assert_rows
 from tests.samples import NOON, customer, session, write_tables
 
@@ -55,3 +58,22 @@ def test_a_later_run_needs_and_applies_only_the_new_months(spark, tmp_path):
         table.select("customer_id", "sess_count", "pages_mean", "last_load_date"),
         [(1, 4, 4.0, date(2025, 4, 1)), (2, 1, None, date(2025, 5, 9))],
     )
+
+
+def test_after_a_stop_the_first_unfinished_month_comes_next(spark, tmp_path, monkeypatch):
+    sessions = [session(1, load_date=date(2025, month, 15)) for month in (1, 2, 3)]
+    data, merge = write_tables(tmp_path, telemetry_sessions=sessions), MergedTable.merge
+    attempts = []
+
+    def merge_with_one_failure(table, load_id, rows, **options):
+        attempts.append(load_id[:7])
+        if len(attempts) == 2:
+            raise RuntimeError("power cut")
+        return merge(table, load_id, rows, **options)
+
+    monkeypatch.setattr(MergedTable, "merge", merge_with_one_failure)
+    with pytest.raises(RuntimeError, match="power cut"):
+        behaviour.session_features_upsert(spark, data, str(tmp_path / "out"))
+    table = behaviour.session_features_upsert(spark, data, str(tmp_path / "out"))
+    assert attempts == ["2025-01", "2025-02", "2025-02", "2025-03"]
+    assert_rows(table.select("customer_id", "sess_count"), [(1, 3)])
