@@ -17,7 +17,9 @@ def _names(features: Sequence[str]) -> Column:
 
 
 def _by_feature(explained: DataFrame, model: TreeModel, *keys: str) -> DataFrame:
-    exploded = explained.select(*keys, F.posexplode("contributions").alias("index", "shap_value"))
+    # For a plain posexplode Spark would compute the array a second time, to filter out empty ones.
+    values = F.posexplode_outer("contributions").alias("index", "shap_value")
+    exploded = explained.select(*keys, values).where(F.col("index").isNotNull())
     feature = F.get(_names(model.features), F.col("index"))
     return exploded.select(*keys, feature.alias("feature"), "shap_value")
 

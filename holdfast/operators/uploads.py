@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.columns import BILLING_COLUMNS, CATEGORY_COLUMNS, KEY, LABEL
+from holdfast.columns import BILLING_COLUMNS, CATEGORY_COLUMNS, KEY
 from holdfast.execution import with_costly_columns
 from holdfast.functions.csv_text import csv_fields, csv_lines, field_at
-from holdfast.functions.numbers import INTEGER_PATTERN, decimal_value, whole
-from holdfast.functions.text import churn_flag, normal_name
+from holdfast.functions.numbers import decimal_value, whole
+from holdfast.functions.text import normal_name
 from holdfast.operators.ordering import ranked
 
 # The headers that a customer file must have, spelled exactly like this.
@@ -26,9 +26,6 @@ LANDED_SCHEMA = ", ".join(
     ["file_id bigint", "record_no int", *(f"{name} string" for name in STANDARD_COLUMNS)]
 )
 
-# From the narrowest to the widest; a column takes the widest type among its fields.
-FIELD_TYPES = ("empty", "integer", "number", "text")
-
 LINES_PER_BLOCK = 1_000
 
 
@@ -44,17 +41,18 @@ def open_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _parsed_lines(opened: DataFrame, *per_file: Column | str) -> DataFrame:
+def parsed_lines(opened: DataFrame, *per_file: Column | str) -> DataFrame:
     """Rows (file_id, header, *per_file, record_no, fields, overlong); the header is record 0.
 
     Files are cut into blocks of lines that are dealt out, so that many tasks share a large file.
+    An empty file gives one row without a record number.
     """
     starts = F.sequence(F.lit(1), F.greatest(F.size("lines"), F.lit(1)), F.lit(LINES_PER_BLOCK))
     blocks = F.transform(starts, lambda start: F.slice("lines", start, LINES_PER_BLOCK))
     return (
         opened.select("file_id", "header", *per_file, F.posexplode(blocks).alias("block", "lines"))
         .repartition("file_id", "block")
-        .select("*", F.posexplode("lines").alias("offset", "line"))
+        .select("*", F.posexplode_outer("lines").alias("offset", "line"))
         .withColumn("record_no", F.col("block") * LINES_PER_BLOCK + F.col("offset"))
         .withColumn("fields", csv_fields(F.col("line")))
         .withColumn("overlong", F.size("fields") > F.size("header"))
@@ -62,11 +60,12 @@ def _parsed_lines(opened: DataFrame, *per_file: Column | str) -> DataFrame:
     )
 
 
-def _is_record() -> Column:
+def is_record() -> Column:
+    """Whether a row of ``parsed_lines`` is a record rather than the header."""
     return F.col("record_no") > 0
 
 
-def _index_in(names: Column | str, name: Column | str) -> Column:
+def index_in(names: Column | str, name: Column | str) -> Column:
     """The zero-based index of the first such name; -1 if there is none."""
     return (F.array_position(names, name) - 1).cast("int")
 
@@ -90,8 +89,8 @@ def file_verdicts(opened: DataFrame, strict: bool) -> DataFrame:
 def records(opened: DataFrame, strict: bool) -> DataFrame:
     """Every record of every accepted file, with all its fields and its landing ``status``."""
     accepted = opened.where("header_complete") if strict else opened
-    indexes = F.array(*(_index_in("header", header) for header in STANDARD_HEADERS))
-    lines = _parsed_lines(accepted, "header_complete", indexes.alias("indexes"))
+    indexes = F.array(*(index_in("header", header) for header in STANDARD_HEADERS))
+    lines = parsed_lines(accepted, "header_complete", indexes.alias("indexes"))
 
     overlong = F.col("overlong")
     problem = F.format_string("%d fields under %d headers", F.size("fields"), F.size("header"))
@@ -99,7 +98,7 @@ def records(opened: DataFrame, strict: bool) -> DataFrame:
         field_at(F.col("fields"), F.col("indexes")[number]).alias(name)
         for number, name in enumerate(STANDARD_COLUMNS)
     ]
-    return lines.where(_is_record()).select(
+    return lines.where(is_record()).select(
         "file_id",
         "record_no",
         *standard,
@@ -124,7 +123,7 @@ def as_extract(all_records: DataFrame) -> DataFrame:
     becomes one customer, numbered from 1 in order of first appearance.
     """
     names = ("customerid", *BILLING_COLUMNS, "seniorcitizen", *CATEGORY_COLUMNS, "churn")
-    fields = {name: field_at(F.col("fields"), _index_in("header", name)) for name in names}
+    fields = {name: field_at(F.col("fields"), index_in("header", name)) for name in names}
     numbers = {
         "tenure": whole(decimal_value(F.col("tenure"))).try_cast("int"),
         "monthlycharges": decimal_value(F.col("monthlycharges")),
@@ -140,138 +139,3 @@ def as_extract(all_records: DataFrame) -> DataFrame:
     )
     numbered = ranked(customers, [], [F.asc("first_seen")])
     return numbered.select(F.col("rank").alias(KEY), *names)
-
-
-def _cells(opened: DataFrame) -> DataFrame:
-    """One row per header field and line that is not overlong; the header line has no values."""
-    lines = _parsed_lines(opened)
-    names = F.posexplode(F.when(~F.col("overlong"), F.col("header"))).alias("index", "raw_name")
-    return lines.select("file_id", "record_no", "fields", names).select(
-        "file_id",
-        "record_no",
-        (F.col("index") + 1).alias("column_position"),
-        "raw_name",
-        F.when(_is_record(), field_at(F.col("fields"), F.col("index"))).alias("value"),
-    )
-
-
-def column_profiles(opened: DataFrame) -> DataFrame:
-    """Normal name, name clashes, inferred type and gaps of every column of every file."""
-    value = F.col("value")
-    field_type = (
-        F.when(value.isNull(), FIELD_TYPES.index("empty"))
-        .when(decimal_value(value).isNull(), FIELD_TYPES.index("text"))
-        .when(value.rlike(INTEGER_PATTERN), FIELD_TYPES.index("integer"))
-        .otherwise(FIELD_TYPES.index("number"))
-    )
-    profiles = (
-        _cells(opened)
-        .groupBy("file_id", "column_position", "raw_name")
-        .agg(
-            F.get(F.lit(list(FIELD_TYPES)), F.max(field_type)).alias("inferred_type"),
-            F.count_if(_is_record()).alias("n_records"),
-            F.count_if(_is_record() & value.isNull()).alias("n_missing"),
-        )
-        .withColumn("normal_name", normal_name(F.col("raw_name")))
-    )
-    namesakes = F.count("*").over(Window.partitionBy("file_id", "normal_name"))
-    return profiles.select(
-        "file_id",
-        "column_position",
-        "raw_name",
-        "normal_name",
-        (namesakes > 1).alias("name_clash"),
-        "inferred_type",
-        "n_records",
-        "n_missing",
-    )
-
-
-def raw_targets(opened: DataFrame) -> DataFrame:
-    """Each file's churn column by its headers as written, and the number of the rule that found it.
-
-    Rules 1 and 2 are the exact headers ``Churn`` and ``churn``. Rule 3 is the leftmost two-valued
-    column that mentions churn and yes, and rule 4 the leftmost that mentions churn. Records are
-    read only for files that the header alone doesn't settle.
-    """
-
-    def choice(rule: Column | int, position: Column | int, name: Column | str) -> Column:
-        parts = {"matched_rule": rule, "column_position": position, "target_column": name}
-        return F.struct(*(F.lit(part).alias(field) for field, part in parts.items()))
-
-    by_header = F.when(F.array_contains("header", "Churn"), choice(1, 0, "Churn")).when(
-        F.array_contains("header", "churn"), choice(2, 0, "churn")
-    )
-    lower_name = F.lower("raw_name")
-    rule = F.when(lower_name.contains("yes"), 3).otherwise(4)
-    by_values = (
-        _cells(opened.where(by_header.isNull()))
-        .where(lower_name.contains("churn"))
-        .groupBy("file_id", "column_position", "raw_name")
-        .agg(F.count_distinct("value").alias("n_distinct"))
-        .where(F.col("n_distinct") <= 2)
-        .groupBy("file_id")
-        .agg(F.min(choice(rule, F.col("column_position"), F.col("raw_name"))).alias("by_values"))
-    )
-    found = F.coalesce("by_header", "by_values")
-    return (
-        opened.select("file_id", by_header.alias("by_header"))
-        .join(by_values, "file_id", "left")
-        .select("file_id", *(found[name].alias(name) for name in ("target_column", "matched_rule")))
-    )
-
-
-def label_targets(opened: DataFrame) -> DataFrame:
-    """Each file's label column by normal name; null if it has none.
-
-    That is ``churn``, else ``churn_flag``, else the leftmost ``churn_*`` holding only 0 and 1.
-    """
-    named = opened.withColumn("header", F.transform("header", normal_name))
-    by_header = F.when(F.array_contains("header", "churn"), "churn").when(
-        F.array_contains("header", LABEL), LABEL
-    )
-    value = F.col("value")
-    columns = (
-        _cells(named.where(by_header.isNull()))
-        .where(F.col("raw_name").startswith("churn_"))
-        .groupBy("file_id", "raw_name", "column_position")
-        .agg((F.count(_zero_or_one(value)) == F.count(value)).alias("is_flag"))
-    )
-    by_values = (
-        columns.groupBy("file_id", "raw_name")
-        .agg(F.min(F.struct("column_position", "is_flag")).alias("leftmost"))
-        .where("leftmost.is_flag")
-        .groupBy("file_id")
-        .agg(F.min_by("raw_name", "leftmost.column_position").alias("by_values"))
-    )
-    return (
-        named.select("file_id", by_header.alias("by_header"))
-        .join(by_values, "file_id", "left")
-        .select("file_id", F.coalesce("by_header", "by_values").alias("target_column"))
-    )
-
-
-def labels(opened: DataFrame, targets: DataFrame) -> DataFrame:
-    """The 0/1 churn label of every record that lands, from its file's entry in ``targets``."""
-    named = opened.withColumn("header", F.transform("header", normal_name))
-    candidates = F.filter("header", lambda name: name.startswith("churn")).alias("candidates")
-
-    # Only the few fields that can be the label are carried into the join.
-    def field_named(name: Column) -> Column:
-        return field_at(F.col("fields"), _index_in("header", name))
-
-    narrow = (
-        _parsed_lines(named, candidates)
-        .where(_is_record() & ~F.col("overlong"))
-        .withColumn("values", F.transform("candidates", field_named))
-        .select("file_id", "record_no", "candidates", "values")
-    )
-    target = F.col("target_column")
-    value = F.get("values", _index_in("candidates", target))
-    flag = F.when(target == "churn", churn_flag(value)).otherwise(_zero_or_one(value))
-    return narrow.join(targets, "file_id").select("file_id", "record_no", target, flag.alias(LABEL))
-
-
-def _zero_or_one(text: Column) -> Column:
-    number = decimal_value(text)
-    return F.when(number == 1, 1).when(number == 0, 0)

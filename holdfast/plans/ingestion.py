@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.operators import uploads
+from holdfast.operators import upload_columns, uploads
 from holdfast.sources.tables import read_table, read_uploads
 from holdfast.sources.workspace import Workspace
 from holdfast.steps.intake import land_uploads
@@ -57,23 +57,23 @@ def extract_from_uploads(
 
 def extract_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every column of every upload, to spot odd layouts before they are landed."""
-    return uploads.column_profiles(_opened_files(spark, data_dir))
+    return upload_columns.column_profiles(_opened_files(spark, data_dir))
 
 
 def infer_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the churn column of each upload, as its header spells it."""
-    return uploads.raw_targets(_opened_files(spark, data_dir))
+    return upload_columns.raw_targets(_opened_files(spark, data_dir))
 
 
 def extract_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each uploaded record a 0/1 churn label, in whichever form its file holds it."""
     opened = _opened_files(spark, data_dir)
     workspace = Workspace(spark, output_dir)
-    targets = workspace.write("label_targets", uploads.label_targets(opened))
-    n_without = targets.where(F.col("target_column").isNull()).count()
+    targets = workspace.write("label_targets", upload_columns.label_targets(opened))
+    n_without = targets.where(F.col(upload_columns.TARGET).isNull()).count()
     if n_without:
         log.warning("%d files have no target; see %s", n_without, workspace.path("label_targets"))
-    return uploads.labels(opened, targets)
+    return upload_columns.labels(opened, targets)
 
 
 def csv_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -34,3 +34,8 @@ def test_a_payload_is_parsed_once_and_inside_the_jvm(plan_of):
     plan = plan_of(serving.encode_requests)
     assert plan.count("from_json(") == 1
     assert "EvalPython" not in plan
+
+
+@pytest.mark.parametrize("job", [serving.explain_ranking, serving.explain_requests])
+def test_shapley_values_are_computed_once(plan_of, job):
+    assert plan_of(job).count("tree_shapley(") == 1
