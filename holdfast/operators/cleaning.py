@@ -25,7 +25,7 @@ from holdfast.operators.reshape import local_frame, value_counts
 
 log = logging.getLogger(__name__)
 
-# Up to this many categories are written into the plan; a larger vocabulary is joined instead.
+# Up to this many categories are written into the plan; beyond, the largest columns are joined.
 MAX_INLINE_CATEGORIES = 2_000
 
 
@@ -94,18 +94,14 @@ class CleaningRules:
         """Blank out, convert and fill the columns, and encode the categories as ``indicators``.
 
         A category that was not learned sets no indicator and is counted in ``n_unseen``. With
-        ``wide``, every indicator also gets a 0/1 column, unless there are too many for that.
+        ``wide``, each indicator also gets a 0/1 column, unless its column has too many categories.
         """
         filled = self._fill(rows)
         names = [name for name in CATEGORY_COLUMNS if name in rows.columns]
-        if self._inline_categories is None:
-            log.warning("Over %d categories: indicators get no columns", MAX_INLINE_CATEGORIES)
-            filled, encodings = self._encode_by_join(filled, names)
-            flags = []
-        else:
-            categories = {name: self._inline_categories[name] for name in names}
-            encodings = [_encode_inline(name, values) for name, values in categories.items()]
-            flags = _indicator_columns(categories, rows.columns) if wide else []
+        inline = {name: found for name, found in self._inline_categories.items() if name in names}
+        filled, encodings = self._encode_by_join(filled, [n for n in names if n not in inline])
+        encodings += [_encode_inline(name, categories) for name, categories in inline.items()]
+        flags = _indicator_columns(inline, rows.columns) if wide else []
 
         found = F.array(*(F.coalesce(encoding.indicator, F.lit("")) for encoding in encodings))
         unseen = (F.when(encoding.is_unseen, 1).otherwise(0) for encoding in encodings)
@@ -125,13 +121,19 @@ class CleaningRules:
         return rows.withColumns(values)
 
     @cached_property
-    def _inline_categories(self) -> dict[str, list[str]] | None:
+    def _inline_categories(self) -> dict[str, list[str]]:
+        """The sorted categories of all columns if they fit, else of those within an even share."""
+        names = list(CATEGORY_COLUMNS)
         entries = self._categories.limit(MAX_INLINE_CATEGORIES + 1).collect()
         if len(entries) > MAX_INLINE_CATEGORIES:
-            return None
+            for name, size in self._categories.groupBy("column_name").count().collect():
+                if size > MAX_INLINE_CATEGORIES // len(CATEGORY_COLUMNS):
+                    log.warning("%s has %d categories, too many for a column each", name, size)
+                    names.remove(name)
+            entries = self._categories.where(F.col("column_name").isin(names)).collect()
         return {
             name: sorted(entry.category for entry in entries if entry.column_name == name)
-            for name in CATEGORY_COLUMNS
+            for name in names
         }
 
     def _encode_by_join(
