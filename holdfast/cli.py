@@ -8,6 +8,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -51,11 +52,11 @@ _JOB_MODULES = (
 _OPTION_TYPES = {int: int, float: float, str: str, type(None): str, date: date.fromisoformat}
 
 
-def jobs() -> dict[str, Job]:
-    """Every job by name."""
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Job]:
+    """Every job by name: the public functions of the modules."""
     return {
         name: member
-        for module in _JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
@@ -85,10 +86,10 @@ def _chosen(options: argparse.Namespace, name: str, default: Any) -> Any:
     return getattr(options, name, default)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: dict[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="holdfast", description=holdfast.__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job)
         summary = description.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -99,13 +100,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, offered: dict[str, Job] | None = None) -> int:
     """Run one job, then save its result or show the first rows. Returns the exit code."""
-    options = _parser().parse_args(arguments)
+    offered = offered or jobs()
+    options = _parser(offered).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(holdfast.__name__).setLevel(logging.INFO)
 
-    job = jobs()[options.job]
+    job = offered[options.job]
     try:
         settings = {name: _chosen(options, name, value) for name, value in _settings(job).items()}
         spark = session_builder().appName(f"holdfast {options.job}").getOrCreate()

@@ -11,6 +11,7 @@ from urllib.parse import unquote
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from holdfast.errors import ConfigurationError
 from holdfast.sources import files
@@ -18,6 +19,7 @@ from holdfast.sources import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+FIELD_BYTES = 8
 
 # Less compressed input than the first is not worth a task; at the second Spark splits files itself.
 MIN_BYTES_PER_TASK = 128 * 1024
@@ -75,15 +77,30 @@ def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataF
     return rows.select("*", F.inline_outer(F.array(values)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts the session cuts a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _size_in_bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, ArrayType | MapType | StructType):
+        value = F.to_json(value)
+    elif not isinstance(kind, StringType | BinaryType):
+        return F.lit(FIELD_BYTES)
+    return FIELD_BYTES + F.coalesce(F.octet_length(value).cast("long"), F.lit(0))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether ``rows`` are few and short enough to broadcast. The executors do the measuring."""
+    sizes = (_size_in_bytes(rows[n], field.dataType) for n, field in enumerate(rows.schema))
+    n_rows, n_bytes = rows.agg(F.count("*"), F.sum(sum(sizes))).first()
+    return n_rows <= MAX_BROADCAST_ROWS and (n_bytes or 0) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark ``rows`` for broadcast if they prove small; otherwise leave them to a shuffle join."""
-    # Arrow refuses a null struct whose fields are declared never to be null.
-    schema = rows.schema.toNullable()
-    nullable = rows.select(*(rows[n].cast(field.dataType) for n, field in enumerate(schema)))
-    head = nullable.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
-        return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(head, schema))
+    """Compute ``rows`` once; mark them for broadcast if small, or leave them to a shuffle join."""
+    stored = materialize(rows)
+    return F.broadcast(stored) if is_small(stored) else stored
 
 
 def spread(rows: DataFrame) -> DataFrame:

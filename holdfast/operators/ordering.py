@@ -58,6 +58,9 @@ def ranked(
     )
     if head is not None:
         numbered = numbered.where(head)
+    if sums or look_ahead:
+        # Hashing the slice number would put several slices in one task and none in others.
+        numbered = numbered.repartitionById(max(sliced.rdd.getNumPartitions(), 1), _SLICE)
 
     within = Window.partitionBy(_SLICE, *groups).orderBy(_POSITION)
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)

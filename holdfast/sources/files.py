@@ -1,4 +1,4 @@
-"""Questions about folders, asked through Hadoop so that they work on any store Spark can read."""
+"""Files and folders, reached through Hadoop so that any store that Spark can read will do."""
 
 from __future__ import annotations
 
@@ -50,3 +50,10 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything inside a folder."""
     file_system, location = _resolve(spark, path)
     return file_system.getContentSummary(location).getLength()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not taken yet."""
+    file_system, location = _resolve(spark, path)
+    if exists(spark, new_path) or not file_system.rename(location, _resolve(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
