@@ -1,4 +1,4 @@
-"""The roles that columns play in the customer tables."""
+"""The usual columns of the customer tables. Cleaning also takes any others, by their type."""
 
 KEY = "cust_key"
 MODEL = "model_name"
@@ -27,7 +27,6 @@ CATEGORY_COLUMNS = (
     "streamingtv",
     "streamingmovies",
 )
-TEXT_COLUMNS = ("customerid", *CATEGORY_COLUMNS, "churn", "churn_reason")
 
 
 def leaks_label(name: str) -> bool:

@@ -7,32 +7,39 @@ keep apart as columns, stay distinct.
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType, StringType, StructField
 
-from holdfast.columns import CATEGORY_COLUMNS, INDICATORS, KEY, NUMERIC_COLUMNS, TEXT_COLUMNS
-from holdfast.execution import broadcast_if_small, materialize, run_together
+from holdfast.columns import BILLING_COLUMNS, IDENTIFIERS, INDICATORS, KEY, leaks_label
+from holdfast.errors import SchemaError
+from holdfast.execution import materialize, run_together
 from holdfast.functions.numbers import as_numbers
 from holdfast.functions.text import blank_to_null, column
+from holdfast.operators.joins import look_up, unused_name
 from holdfast.operators.ordering import ranked
 from holdfast.operators.quantiles import in_value_order, quantile
 from holdfast.operators.reshape import local_frame, value_counts
 
-log = logging.getLogger(__name__)
-
 # Up to this many categories are written into the plan; beyond, the largest columns are joined.
+# The result is the same either way.
 MAX_INLINE_CATEGORIES = 2_000
 
+NUMERIC = "numeric"
+CATEGORY = "category"
+TARGET = "label"
+LEFT_OUT = "left out"
+
 
 class Gap(NamedTuple):
     """How many values a column lacks and what fills them."""
 
     column_name: str
+    role: str
     n_missing: int
     median_value: float | None = None
     mode_value: str | None = None
@@ -43,9 +50,30 @@ class _Encoding(NamedTuple):
     is_unseen: Column
 
 
+def _role(field: StructField) -> str:
+    name, kind = field.name, field.dataType
+    if name in IDENTIFIERS:
+        return LEFT_OUT
+    if name == "churn":
+        return TARGET
+    if name in BILLING_COLUMNS or isinstance(kind, NumericType | BooleanType):
+        return NUMERIC
+    return CATEGORY if isinstance(kind, StringType) and not leaks_label(name) else LEFT_OUT
+
+
+def roles(extract: DataFrame) -> dict[str, str]:
+    """How each column is cleaned. Identifiers, dates and text about the label are left alone."""
+    return {field.name: _role(field) for field in extract.schema}
+
+
+def columns_in_role(extract: DataFrame, *wanted: str) -> list[str]:
+    """The names of the columns that have one of the roles."""
+    return [name for name, role in roles(extract).items() if role in wanted]
+
+
 def drop_repeats(rows: DataFrame, *columns: str) -> DataFrame:
     """Each row once. If ``columns`` are named, only they and the key are shuffled and kept."""
-    return (rows.select(KEY, *columns) if columns else rows).distinct()
+    return (rows.select(KEY, *map(column, columns)) if columns else rows).distinct()
 
 
 class CleaningRules:
@@ -53,34 +81,29 @@ class CleaningRules:
 
     def __init__(self, gaps: Sequence[Gap], categories: DataFrame) -> None:
         self.gaps = list(gaps)
-        self._categories = categories.select("column_name", "category", "n_customers")
+        self.categories = categories
 
     @classmethod
     def learn(cls, extract: DataFrame) -> CleaningRules:
         """Find an extract's exact medians, modes and categories, counting repeated rows once."""
-        numeric_gaps, (text_gaps, categories) = run_together(
-            extract.sparkSession, lambda: _learn_numbers(extract), lambda: _learn_text(extract)
-        )
-        return cls([*numeric_gaps, *text_gaps], categories)
+        cleaned = columns_in_role(extract, NUMERIC, CATEGORY, TARGET)
+        return _learn(materialize(drop_repeats(extract, *cleaned)))
 
     @classmethod
-    def from_tables(cls, fill_values: DataFrame, vocabulary: DataFrame) -> CleaningRules:
-        """Rebuild the rules from stored copies of ``fill_values`` and ``vocabulary``."""
-        return cls([Gap(**row.asDict()) for row in fill_values.collect()], vocabulary)
+    def from_tables(cls, fill_values: DataFrame, categories: DataFrame) -> CleaningRules:
+        """Rebuild the rules from stored copies of ``fill_values`` and ``categories``."""
+        return cls([Gap(**row.asDict()) for row in fill_values.collect()], categories)
 
     @property
     def fill_values(self) -> DataFrame:
-        """One row per filled column, with its number of gaps and its median or mode."""
-        return local_frame(
-            self._categories.sparkSession,
-            self.gaps,
-            "column_name string, n_missing bigint, median_value double, mode_value string",
-        )
+        """One row per filled column, with its role, its number of gaps and its median or mode."""
+        schema = "role string, n_missing bigint, median_value double, mode_value string"
+        return local_frame(self.categories.sparkSession, self.gaps, f"column_name string, {schema}")
 
     @cached_property
     def vocabulary(self) -> DataFrame:
         """Each category's code in sorted order and its indicator; the first category has none."""
-        ordered = ranked(self._categories, ["column_name"], [F.asc("category")])
+        ordered = ranked(self.categories, ["column_name"], [F.asc("category")])
         indicator = F.when(F.col("rank") > 1, F.concat_ws("_", "column_name", "category"))
         return ordered.select(
             "column_name",
@@ -90,106 +113,126 @@ class CleaningRules:
             "n_customers",
         )
 
-    def apply(self, rows: DataFrame, wide: bool = False) -> DataFrame:
+    def columns(self, *wanted: str) -> list[str]:
+        """The columns that had one of the roles when the rules were learned."""
+        return [gap.column_name for gap in self.gaps if gap.role in wanted]
+
+    def apply(self, rows: DataFrame) -> DataFrame:
         """Blank out, convert and fill the columns, and encode the categories as ``indicators``.
 
-        A category that was not learned sets no indicator and is counted in ``n_unseen``. With
-        ``wide``, each indicator also gets a 0/1 column, unless its column has too many categories.
+        A category that was not learned sets no indicator and is counted in ``n_unseen``.
         """
-        filled = self._fill(rows)
-        names = [name for name in CATEGORY_COLUMNS if name in rows.columns]
+        names = _present(self.columns(CATEGORY), rows)
+        kept = [name for name in rows.columns if name not in names]
+        if taken := {INDICATORS, "n_unseen"}.intersection(kept):
+            raise SchemaError(f"Cleaning needs the column name {min(taken)} for its own result")
         inline = {name: found for name, found in self._inline_categories.items() if name in names}
-        filled, encodings = self._encode_by_join(filled, [n for n in names if n not in inline])
+        joined = [name for name in names if name not in inline]
+        filled, encodings = self._encode_by_join(self._fill(rows), joined)
         encodings += [_encode_inline(name, categories) for name, categories in inline.items()]
-        flags = _indicator_columns(inline, rows.columns) if wide else []
 
         found = F.array(*(F.coalesce(encoding.indicator, F.lit("")) for encoding in encodings))
-        unseen = (F.when(encoding.is_unseen, 1).otherwise(0) for encoding in encodings)
+        unseen = F.array(*(encoding.is_unseen for encoding in encodings)).cast("array<boolean>")
         return filled.select(
-            *(column(name) for name in rows.columns if name not in names),
+            *map(column, kept),
             F.sort_array(F.array_remove(found.cast("array<string>"), "")).alias(INDICATORS),
-            sum(unseen, F.lit(0)).alias("n_unseen"),
-            *flags,
+            F.size(F.array_remove(unseen, False)).alias("n_unseen"),
         )
 
     def _fill(self, rows: DataFrame) -> DataFrame:
-        values = {name: blank_to_null(column(name)) for name in _present(TEXT_COLUMNS, rows)}
-        values |= as_numbers(rows, _present(NUMERIC_COLUMNS, rows))
-        for name, _, median, mode in self.gaps:
+        texts = [name for name, kind in rows.dtypes if kind == "string"]
+        texts += _present(self.columns(CATEGORY, TARGET), rows)
+        values = {name: blank_to_null(column(name).cast("string")) for name in set(texts)}
+        values |= as_numbers(rows, _present(self.columns(NUMERIC), rows))
+        for name, role, _, median, mode in self.gaps:
             if name in values:
-                values[name] = F.coalesce(values[name], F.lit(mode if median is None else median))
+                values[name] = F.coalesce(values[name], F.lit(median if role == NUMERIC else mode))
         return rows.withColumns(values)
 
     @cached_property
     def _inline_categories(self) -> dict[str, list[str]]:
         """The sorted categories of all columns if they fit, else of those within an even share."""
-        names = list(CATEGORY_COLUMNS)
-        entries = self._categories.limit(MAX_INLINE_CATEGORIES + 1).collect()
+        found: dict[str, list[str]] = {name: [] for name in self.columns(CATEGORY)}
+        entries = self.categories.limit(MAX_INLINE_CATEGORIES + 1).collect()
         if len(entries) > MAX_INLINE_CATEGORIES:
-            for name, size in self._categories.groupBy("column_name").count().collect():
-                if size > MAX_INLINE_CATEGORIES // len(CATEGORY_COLUMNS):
-                    log.warning("%s has %d categories, too many for a column each", name, size)
-                    names.remove(name)
-            entries = self._categories.where(F.col("column_name").isin(names)).collect()
-        return {
-            name: sorted(entry.category for entry in entries if entry.column_name == name)
-            for name in names
-        }
+            even_share = MAX_INLINE_CATEGORIES // len(found)
+            for name, size in self.categories.groupBy("column_name").count().collect():
+                if size > even_share:
+                    del found[name]
+            entries = self.categories.where(F.col("column_name").isin(list(found))).collect()
+        for entry in sorted(entries):
+            found[entry.column_name].append(entry.category)
+        return found
 
     def _encode_by_join(
         self, rows: DataFrame, names: Sequence[str]
     ) -> tuple[DataFrame, list[_Encoding]]:
         encodings = []
-        for name in names:
-            known, indicator = f"_known_{name}", f"_indicator_{name}"
-            lookup = self.vocabulary.where(F.col("column_name") == name).select(
-                F.col("category").alias(known), F.col("indicator_name").alias(indicator)
+        for number, name in enumerate(names):
+            entry = unused_name(f"_entry_{number}", rows)
+            known = self.vocabulary.where(F.col("column_name") == name).select(
+                "category", F.struct("indicator_name").alias(entry)
             )
-            rows = rows.join(broadcast_if_small(lookup), column(name) == F.col(known), "left")
-            is_unseen = column(name).isNotNull() & F.col(known).isNull()
-            encodings.append(_Encoding(F.col(indicator), is_unseen))
+            rows = look_up(rows, known, {"category": column(name)})
+            is_unseen = column(name).isNotNull() & F.isnull(entry)
+            encodings.append(_Encoding(F.col(entry).indicator_name, is_unseen))
         return rows, encodings
 
 
-def clean(extract: DataFrame, wide: bool = False) -> tuple[DataFrame, CleaningRules]:
-    """The clean table of an extract, one row per customer, and the rules that made it."""
-    rules = CleaningRules.learn(extract)
-    return rules.apply(drop_repeats(extract), wide).drop("n_unseen"), rules
+def clean(extract: DataFrame) -> tuple[DataFrame, CleaningRules]:
+    """The clean table of an extract, one row per customer, and the rules that made it.
+
+    The extract is read and freed of repeats once; the rules are learned from that stored copy.
+    """
+    customers = materialize(drop_repeats(extract))
+    rules = _learn(customers)
+    return rules.apply(customers).drop("n_unseen"), rules
 
 
 def _present(names: Sequence[str], rows: DataFrame) -> list[str]:
-    return [name for name in names if name in rows.columns]
+    columns = set(rows.columns)
+    return [name for name in names if name in columns]
 
 
 def _n_missing() -> Column:
     return F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("n_missing")
 
 
-def _learn_numbers(extract: DataFrame) -> list[Gap]:
-    numbers = as_numbers(extract, _present(NUMERIC_COLUMNS, extract))
-    counts = value_counts(drop_repeats(extract, *numbers), numbers)
+def _learn(customers: DataFrame) -> CleaningRules:
+    numeric_gaps, (text_gaps, categories) = run_together(
+        customers.sparkSession, lambda: _learn_numbers(customers), lambda: _learn_text(customers)
+    )
+    return CleaningRules([*numeric_gaps, *text_gaps], categories)
+
+
+def _learn_numbers(customers: DataFrame) -> list[Gap]:
+    counts = value_counts(customers, as_numbers(customers, columns_in_role(customers, NUMERIC)))
     by_column = in_value_order(counts).groupBy("column_name")
     summaries = by_column.agg(_n_missing(), quantile(0.5).alias("median_value"))
-    return [Gap(**row.asDict()) for row in summaries.collect()]
+    return [Gap(role=NUMERIC, **row.asDict()) for row in summaries.collect()]
 
 
-def _learn_text(extract: DataFrame) -> tuple[list[Gap], DataFrame]:
-    names = _present((*CATEGORY_COLUMNS, "churn"), extract)
+def _learn_text(customers: DataFrame) -> tuple[list[Gap], DataFrame]:
+    spark, role_of = customers.sparkSession, roles(customers)
+    names = columns_in_role(customers, CATEGORY, TARGET)
+    if not names:
+        return [], local_frame(spark, [], "column_name string, category string, n_customers bigint")
     value, n = F.col("value"), F.col("n")
-    as_written = value_counts(drop_repeats(extract, *names), {name: column(name) for name in names})
+    as_written = value_counts(customers, {name: column(name).cast("string") for name in names})
     counts = materialize(as_written.withColumn("value", blank_to_null(value)))
 
     most_frequent = F.min(F.when(value.isNotNull(), F.struct(-n, value)))["value"]
     summaries = counts.groupBy("column_name").agg(_n_missing(), most_frequent.alias("mode_value"))
-    gaps = [Gap(**row.asDict()) for row in summaries.collect()]
+    gaps = [Gap(role=role_of[row.column_name], **row.asDict()) for row in summaries.collect()]
 
     modes = local_frame(
-        extract.sparkSession,
+        spark,
         [(gap.column_name, gap.mode_value, gap.n_missing) for gap in gaps],
         "column_name string, value string, n_filled bigint",
     )
+    is_category = F.col("column_name").isin(columns_in_role(customers, CATEGORY))
     categories = (
-        counts.where(value.isNotNull() & F.col("column_name").isin(*CATEGORY_COLUMNS))
+        counts.where(value.isNotNull() & is_category)
         .join(modes, ["column_name", "value"], "left")
         .select(
             "column_name",
@@ -204,17 +247,3 @@ def _encode_inline(name: str, categories: list[str]) -> _Encoding:
     value = column(name)
     indicator = F.when(value.isin(categories[1:]), F.concat(F.lit(f"{name}_"), value))
     return _Encoding(indicator, value.isNotNull() & ~value.isin(categories))
-
-
-def _indicator_columns(categories: Mapping[str, list[str]], others: Sequence[str]) -> list[Column]:
-    """A 0/1 column per indicator. A name that is taken, case aside, gets ``'`` appended."""
-    taken = {name.lower() for name in others}
-    flags = []
-    for name, values in categories.items():
-        for value in values[1:]:
-            label = f"{name}_{value}"
-            while label.lower() in taken:
-                label += "'"
-            taken.add(label.lower())
-            flags.append((column(name) == value).cast("int").alias(label))
-    return flags

@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-from itertools import combinations, combinations_with_replacement, starmap
+from collections.abc import Mapping, Sequence
+from itertools import combinations_with_replacement, starmap
 
-from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.columns import INDICATORS
-from holdfast.execution import materialize
+from holdfast.execution import materialize, shuffle_partitions
 from holdfast.functions.numbers import as_numbers
 from holdfast.functions.text import column
-from holdfast.operators.features import indicator_names, with_feature_vector
+from holdfast.operators.ordering import ranked
 from holdfast.operators.reshape import local_frame
 
 
@@ -49,34 +47,77 @@ def pairwise_correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def wide_correlations(clean: DataFrame, numeric: Sequence[str]) -> DataFrame:
-    """Correlate the ``numeric`` columns and all indicators of a clean table, each pair once."""
-    rows = materialize(clean.select(*numeric, INDICATORS).fillna(0.0))
-    names = [*numeric, *indicator_names(rows)]
-
-    matrix = None
-    first_rows = rows.take(2)
-    if len(first_rows) == 2:
-        # Measuring from one of its own values makes a constant column exactly 0, and keeps the
-        # sums of products small for a column that lies far from 0.
-        shifted = rows.withColumns({name: F.col(name) - first_rows[0][name] for name in numeric})
-        vectors = with_feature_vector(shifted, names, "values")
-        matrix = Correlation.corr(vectors, "values").first()[0].toArray()
-
-    def entry(i: int, j: int) -> float | None:
-        return None if matrix is None or math.isnan(matrix[i, j]) else float(matrix[i, j])
-
-    by_name = sorted(range(len(names)), key=names.__getitem__)
-    return local_frame(
-        clean.sparkSession,
-        ((names[i], names[j], entry(i, j)) for i, j in combinations(by_name, 2)),
-        "col_a string, col_b string, correlation double",
+    """Correlate the ``numeric`` columns and all indicators of a clean table, each pair once.
+
+    Only products that are not zero are summed, so the work per row doesn't grow with the number of
+    categories. The sums and the pairs stay distributed.
+    """
+    values = F.array(*(F.coalesce(column(name), F.lit(0.0)) for name in numeric))
+    rows = materialize(clean.select(values.cast("array<double>").alias("x"), INDICATORS))
+    numbers = [F.col("x")[position] for position in range(len(numeric))]
+    centres = (F.when(F.min(x) == F.max(x), F.min(x)).otherwise(F.avg(x)) for x in numbers)
+    n_rows, *means = rows.agg(F.count("*"), *centres).first()
+    # Measured from its mean, a column sums to 0, and a constant one is exactly 0 throughout.
+    centred = {name: x - (m or 0.0) for name, x, m in zip(numeric, numbers, means, strict=True)}
+    products = materialize(_product_sums(rows, centred))
+
+    # A 0/1 column's sum of squares is also its sum.
+    square = F.col("product")
+    total = F.when(F.col("col_a").isin(list(numeric)), 0.0).otherwise(square)
+    deviation = F.sqrt(square - total * F.try_divide(total, F.lit(n_rows)))
+    columns = products.where("col_a = col_b").select(
+        F.col("col_a").alias("name"), total.alias("total"), deviation.alias("deviation")
+    )
+    pairs = _pairs_of(columns).join(products, ["col_a", "col_b"], "left")
+    expected = F.col("a.total") * F.try_divide("b.total", F.lit(n_rows))
+    covariation = F.coalesce("product", F.lit(0.0)) - expected
+    pearson = F.try_divide(covariation, F.col("a.deviation") * F.col("b.deviation"))
+    return pairs.select("col_a", "col_b", pearson.alias("correlation"))
+
+
+def _product_sums(rows: DataFrame, numbers: Mapping[str, Column]) -> DataFrame:
+    """Rows (col_a, col_b, product), with ``col_a <= col_b``, for the columns that ever meet."""
+
+    def term(a: Column, b: Column, product: Column) -> Column:
+        in_order = F.least(a, b).alias("col_a"), F.greatest(a, b).alias("col_b")
+        return F.struct(*in_order, product.cast("double").alias("product"))
+
+    terms = "array<struct<col_a: string, col_b: string, product: double>>"
+    among_numbers = (
+        term(F.lit(a), F.lit(b), F.sum(numbers[a] * numbers[b]))
+        for a, b in combinations_with_replacement(numbers, 2)
     )
+    of_numbers = rows.agg(F.array(*among_numbers).cast(terms).alias("terms"))
+
+    # Customers with the same indicators are added up before their indicators are paired.
+    profiles = rows.groupBy(INDICATORS).agg(
+        F.count("*").alias("n"), F.array(*map(F.sum, numbers.values())).alias("sums")
+    )
+    own = F.col("own")
+    with_numbers = (term(own, F.lit(name), F.col("sums")[n]) for n, name in enumerate(numbers))
+    partners = F.filter(INDICATORS, lambda other: other >= own)
+    with_indicators = F.transform(partners, lambda other: term(own, other, F.col("n")))
+    of_indicators = profiles.withColumn("own", F.explode(INDICATORS)).select(
+        F.concat(F.array(*with_numbers).cast(terms), with_indicators).alias("terms")
+    )
+    every_term = of_numbers.union(of_indicators).select(F.inline_outer("terms")).dropna(how="all")
+    return every_term.groupBy("col_a", "col_b").agg(F.sum("product").alias("product"))
+
+
+def _pairs_of(columns: DataFrame) -> DataFrame:
+    """Each row of ``columns`` as ``a`` with each later one, by ``name``, as ``b``."""
+    ordered, row = ranked(columns, [], [F.asc("name")]), F.struct(*columns.columns)
+    later_ranks = F.explode(F.sequence(F.col("rank") + 1, "n_rows")).alias("rank")
+    dealt = ordered.repartition(shuffle_partitions(columns.sparkSession), "rank")
+    firsts = dealt.where("rank < n_rows").select(row.alias("a"), later_ranks)
+    pairs = firsts.join(ordered.select(row.alias("b"), "rank"), "rank")
+    return pairs.withColumns({"col_a": F.col("a.name"), "col_b": F.col("b.name")})
 
 
 def variances(clean: DataFrame, numeric: Sequence[str]) -> DataFrame:
     """The sample variance of the ``numeric`` columns and all indicators that have one."""
-    rows = materialize(clean.select(*numeric, INDICATORS))
-    n_rows, *of_numbers = rows.agg(F.count("*"), *map(F.var_samp, numeric)).first()
+    rows = materialize(clean.select(*map(column, numeric), INDICATORS))
+    n_rows, *of_numbers = rows.agg(F.count("*"), *map(F.var_samp, map(column, numeric))).first()
     numbers = local_frame(
         clean.sparkSession,
         zip(numeric, of_numbers, strict=True),

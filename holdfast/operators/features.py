@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -12,38 +11,27 @@ from pyspark.sql import functions as F
 from holdfast.columns import (
     BILLING_COLUMNS,
     CATEGORY_COLUMNS,
+    IDENTIFIERS,
     INDICATORS,
     KEY,
     LABEL,
-    NUMERIC_COLUMNS,
     leaks_label,
 )
-from holdfast.errors import SchemaError, TooLargeError
-from holdfast.execution import broadcast_if_small, run_together
+from holdfast.errors import SchemaError
+from holdfast.execution import run_together
 from holdfast.functions.numbers import as_numbers
-from holdfast.functions.text import churn_flag, column, folded, normal_column_name, normal_name
+from holdfast.functions.text import churn_flag, column, folded, normal_name
+from holdfast.operators.joins import look_up
 from holdfast.operators.ordering import ranked
 from holdfast.operators.profiling import two_valued_columns
 from holdfast.operators.quantiles import medians
+from holdfast.sources.schemas import normalise_columns
 
 AVERAGE_VALUE = "avg_monthly_value"
-NUMERIC_FEATURES = tuple(name for name in NUMERIC_COLUMNS if not leaks_label(name))
-
-# Models and correlation matrices hold something for every feature in each task.
-MAX_INDICATORS = 2_000
 
 _FLAGS = "_indicator_flags"
 
 
-def normalise_columns(rows: DataFrame) -> DataFrame:
-    """Rename all columns to their normal names, failing if two of them would then coincide."""
-    names = [normal_column_name(name) for name in rows.columns]
-    clashes = [name for name, count in Counter(names).items() if count > 1]
-    if clashes:
-        raise SchemaError(f"Several columns normalise to: {', '.join(clashes)}")
-    return rows.toDF(*names)
-
-
 def find_target(rows: DataFrame) -> str:
     """The label column: ``churn``, else ``churn_flag``, else the first 0/1 ``churn_*`` column."""
     for name in ("churn", LABEL):
@@ -75,9 +63,15 @@ def average_monthly_value() -> Column:
     return F.when(tenure > 0, F.col("totalcharges") / tenure).otherwise(F.col("monthlycharges"))
 
 
+def number_names(rows: DataFrame) -> list[str]:
+    """The numbers of a clean or feature table that models may read: no id, and no leak."""
+    numbers = (name for name, kind in rows.dtypes if kind == "double")
+    return [name for name in numbers if name not in IDENTIFIERS and not leaks_label(name)]
+
+
 def model_inputs(clean: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns of clean rows, then the numbers and indicators that models read."""
-    numbers = {name: F.col(name) for name in NUMERIC_FEATURES if name in clean.columns}
+    numbers = {name: column(name) for name in number_names(clean)}
     numbers[AVERAGE_VALUE] = average_monthly_value()
     indicators = F.sort_array(F.array_distinct(F.transform(INDICATORS, normal_name)))
     return clean.select(
@@ -99,32 +93,27 @@ def _distinct_indicators(rows: DataFrame) -> DataFrame:
 
 
 def indicator_names(rows: DataFrame) -> list[str]:
-    """The indicators that occur in the rows, in order; fails if a model could not hold them."""
-    names = _distinct_indicators(rows).limit(MAX_INDICATORS + 1).collect()
-    if len(names) > MAX_INDICATORS:
-        [(widest, _)] = Counter(name.partition("_")[0] for (name,) in names).most_common(1)
-        raise TooLargeError(
-            f"More than {MAX_INDICATORS} indicators; {widest} looks like free text or an identifier"
-        )
-    return sorted(name for (name,) in names)
-
-
-def _number_names(features: DataFrame) -> list[str]:
-    return [name for name in (*NUMERIC_FEATURES, AVERAGE_VALUE) if name in features.columns]
+    """The indicators that occur in the rows, in order. A model holds this list."""
+    return sorted(name for (name,) in _distinct_indicators(rows).collect())
 
 
 def feature_names(features: DataFrame) -> list[str]:
     """The model features of a feature table: its numbers, then its indicators."""
-    return [*_number_names(features), *indicator_names(features)]
+    return [*number_names(features), *indicator_names(features)]
 
 
 def count_features(features: DataFrame) -> int:
     """The number of model features, even if there are too many to list."""
-    return len(_number_names(features)) + _distinct_indicators(features).count()
+    return len(number_names(features)) + _distinct_indicators(features).count()
 
 
-def feature_values(rows: DataFrame, names: Sequence[str]) -> Column:
-    """The named features as an array: a column of that name, else an indicator, else 0."""
+def feature_values(
+    rows: DataFrame, names: Sequence[str], derived: Mapping[str, Column] | None = None
+) -> Column:
+    """The named features as an array: a column of that name, else an indicator, else 0.
+
+    Rows without indicators may have some of their absent features ``derived`` instead.
+    """
     columns = set(rows.columns)
 
     def value(name: str) -> Column:
@@ -132,22 +121,40 @@ def feature_values(rows: DataFrame, names: Sequence[str]) -> Column:
             return column(name).try_cast("double")
         if INDICATORS in columns:
             return F.array_contains(INDICATORS, name).cast("double")
-        return F.lit(0.0)
+        return (derived or {}).get(name, F.lit(0.0))
 
     return F.array(*map(value, names)).cast("array<double>")
 
 
+def derivable_features(records: DataFrame) -> dict[str, Column]:
+    """The training features that follow from an encoded record, which has 0/1 for yes or no."""
+    derived = {}
+    for name in set(CATEGORY_COLUMNS).intersection(records.columns):
+        is_yes = column(name).try_cast("double")
+        derived |= {f"{name}_yes": is_yes, f"{name}_no": 1 - is_yes}
+    if set(BILLING_COLUMNS).issubset(records.columns):
+        derived[AVERAGE_VALUE] = average_monthly_value()
+    return derived
+
+
 def with_feature_vector(rows: DataFrame, names: Sequence[str], output: str) -> DataFrame:
-    """Add an MLlib vector of the named features, which list the columns before the indicators."""
-    parts = [name for name in names if name in rows.columns]
-    indicators = list(names[len(parts) :])
-    if parts != list(names[: len(parts)]):
-        absent = next(name for name in names if name not in parts)
+    """Add an MLlib vector of the named features, which list the columns before the indicators.
+
+    The vector is sparse wherever that is shorter, so its size doesn't grow with the categories.
+    """
+    columns = set(rows.columns)
+    numbers = [name for name in names if name in columns]
+    indicators = list(names[len(numbers) :])
+    if numbers != list(names[: len(numbers)]):
+        absent = next(name for name in names if name not in columns)
         raise SchemaError(f"The rows lack the feature column {absent}")
+    # MLlib can't address a column whose name holds a dot.
+    plain = {f"_number_{position}": column(name) for position, name in enumerate(numbers)}
+    rows, parts = rows.withColumns(plain), list(plain)
     if indicators:
         encoder = CountVectorizerModel.from_vocabulary(indicators, INDICATORS, _FLAGS, binary=True)
         rows, parts = encoder.transform(rows), [*parts, _FLAGS]
-    return VectorAssembler(inputCols=parts, outputCol=output).transform(rows).drop(_FLAGS)
+    return VectorAssembler(inputCols=parts, outputCol=output).transform(rows).drop(*parts)
 
 
 def raw_feature_table(extract: DataFrame) -> DataFrame:
@@ -162,14 +169,14 @@ def raw_feature_table(extract: DataFrame) -> DataFrame:
         rows.sparkSession,
         lambda: medians(rows, numbers),
         lambda: two_valued_columns(rows, [n for n in CATEGORY_COLUMNS if n in rows.columns]),
-        lambda: broadcast_if_small(_ordinal_codes(rows, "contract", "contract_type")),
+        lambda: _ordinal_codes(rows, "contract", "contract_type"),
     )
 
     changes = {name: F.coalesce(number, F.lit(fill[name])) for name, number in numbers.items()}
     changes |= {name: F.when(folded(F.col(name)) == "yes", "1").otherwise("0") for name in binary}
     kept = [name for name in rows.columns if name != "customerid" and not leaks_label(name)]
     features = (
-        rows.join(codes, "contract", "left")
+        look_up(rows, codes, {"contract": F.col("contract")})
         .withColumns(changes)
         .select(
             *map(column, kept),

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,14 +35,12 @@ def staged_log_loss(boosted: Classifier, rows: DataFrame) -> list[float]:
     return [loss / _MLLIB_SCALE for loss in losses]
 
 
-def tree_table(
-    spark: SparkSession, saved_at: str, name: str, rename: Callable[[str], str] = str
-) -> DataFrame:
-    """A saved boosted model in the layout of ``model_trees``, its features passed by ``rename``.
+def tree_table(spark: SparkSession, saved_at: str, name: str) -> DataFrame:
+    """A saved boosted model in the layout of ``model_trees``.
 
     MLlib shows a model's nodes to Python only through its saved copy.
     """
-    features = [rename(feature) for feature in saved_features(spark, saved_at)]
+    features = saved_features(spark, saved_at)
     stages = f"{saved_at}/{MLLIB_FOLDER}/stages"
     folder = f"{stages}/{files.children(spark, stages)[-1]}"
     nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
@@ -84,9 +81,11 @@ def linear_attribution(logistic: Classifier, rows: DataFrame) -> DataFrame:
         F.posexplode(vector_to_array(STANDARDISED)).alias("index", "value")
     )
     coefficient = F.get(F.lit(regression.coefficients.toArray().tolist()), F.col("index"))
+    moments = zip(scaler.mean.tolist(), scaler.std.tolist(), strict=True)
+    centre = F.get(F.lit([mean / std if std else 0.0 for mean, std in moments]), F.col("index"))
     return (
         values.groupBy("index")
-        .agg(F.avg(F.abs("value")).alias("mean_abs_value"))
+        .agg(F.avg(F.abs(F.col("value") - centre)).alias("mean_abs_value"))
         .select(
             F.get(F.lit(list(logistic.features)), F.col("index")).alias("feature"),
             coefficient.alias("coefficient"),

@@ -7,10 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.columns import INDICATORS
 from holdfast.execution import spread, with_costly_columns
 from holdfast.functions.json_text import is_absent, json_string, readable_number, with_json_object
-from holdfast.functions.numbers import whole
-from holdfast.functions.text import snake_case
+from holdfast.functions.numbers import as_numbers, whole
+from holdfast.functions.text import column, snake_case
+from holdfast.operators import cleaning, features
+from holdfast.operators.cleaning import CleaningRules
 from holdfast.operators.reshape import local_frame
 from holdfast.operators.trees import TreeModel
 
@@ -91,63 +94,67 @@ def with_defaults(requests: DataFrame) -> DataFrame:
     return requests.fillna("No", subset=[field.lower() for field in OPTIONAL_FIELDS])
 
 
-def served_name(feature: str) -> str:
-    """The name under which requests produce a feature of the feature table."""
-    return {f"{field.lower()}_yes": field.lower() for field in YES_NO_FIELDS}.get(feature, feature)
+def model_inputs(
+    customers: DataFrame, rules: CleaningRules | None, keep: Sequence[str]
+) -> DataFrame:
+    """A struct ``kept`` of the ``keep`` columns, then the numbers and indicators for a model.
 
-
-def _numbers() -> dict[str, Column]:
-    """The values that every request produces, by feature name."""
-    values = {field.lower(): F.col(field.lower()) for field in NUMBER_FIELDS}
-    for field in YES_NO_FIELDS:
-        values[field.lower()] = (F.col(field.lower()) == "Yes").cast("double")
-    return values
+    With the ``rules`` of a model that was trained here, customers pass through the code that
+    prepared its training rows: they have had no offer, and what they lack is filled in. Models
+    from elsewhere get the fields as they are, with 0 for an unusable number.
+    """
+    customers = with_defaults(customers).withColumn("kept", F.struct(*keep))
+    if rules:
+        present = set(customers.columns)
+        learned = rules.columns(cleaning.NUMERIC, cleaning.CATEGORY)
+        fields = ((column(n) if n in present else F.lit(None)).alias(n) for n in learned)
+        untreated = customers.select("kept", *fields).withColumn("treatment", F.lit(0))
+        return features.model_inputs(rules.apply(untreated), keep=["kept"])
+
+    numbers = as_numbers(customers, map(str.lower, NUMBER_FIELDS))
+    for name in map(str.lower, YES_NO_FIELDS):
+        numbers[name] = (F.col(name) == "Yes").cast("double")
+    indicators = (
+        F.coalesce(snake_case(F.concat(F.lit(f"{name}_"), name)), F.lit(""))
+        for name in map(str.lower, (*CATEGORY_FIELDS, *OPTIONAL_FIELDS))
+    )
+    return customers.select(
+        "kept",
+        *(F.coalesce(number, F.lit(0.0)).alias(name) for name, number in numbers.items()),
+        F.array_remove(F.array(*indicators), "").alias(INDICATORS),
+    )
 
 
-def _with_indicator_names(requests: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Replace each category by the name of the indicator it sets, and list these columns."""
-    columns = [field.lower() for field in (*CATEGORY_FIELDS, *OPTIONAL_FIELDS)]
-    names = {name: snake_case(F.concat(F.lit(f"{name}_"), name)) for name in columns}
-    return with_defaults(requests).withColumns(names), columns
+def request_inputs(requests: DataFrame, rules: CleaningRules | None) -> DataFrame:
+    """``model_inputs`` of accepted requests, keeping their id, time and ``customer_id``."""
+    named = requests.withColumnRenamed("customerid", "customer_id")
+    return model_inputs(named, rules, ["request_id", "received_at", "customer_id"])
 
 
-def encode(requests: DataFrame, features: Sequence[str]) -> DataFrame:
+def encode(requests: DataFrame, model: TreeModel) -> DataFrame:
     """Turn accepted requests into one value per feature, 0 for one that they don't produce."""
-    named, category_columns = _with_indicator_names(requests)
-    numbers = _numbers()
-
-    def value(feature: str) -> Column:
-        field = feature.partition("_")[0]
-        if field in category_columns:
-            return (F.col(field) == feature).cast("double")
-        return numbers[feature] if feature in numbers else F.lit(0.0)
-
-    return named.select(
-        "request_id",
-        "received_at",
-        F.col("customerid").alias("customer_id"),
-        F.array(*map(value, features)).cast("array<double>").alias("features"),
-    )
+    inputs = request_inputs(requests, model.rules)
+    return inputs.select("kept.*", model.inputs(inputs).alias("features"))
 
 
 def score(requests: DataFrame, model: TreeModel) -> DataFrame:
     """The churn probability of each accepted request."""
     return (
-        encode(requests, model.features)
+        encode(requests, model)
         .withColumn("churn_probability", model.probability(F.col("features")))
         .withColumn("model_version", F.lit(MODEL_VERSION))
         .drop("features")
     )
 
 
-def coverage(requests: DataFrame, features: Sequence[str]) -> DataFrame:
+def coverage(requests: DataFrame, model: TreeModel) -> DataFrame:
     """For each name that accepted requests produce or the model uses, how many produce it."""
-    named, category_columns = _with_indicator_names(requests)
-    names = F.array(*map(F.lit, _numbers()), *category_columns)
-    produced = named.select(F.explode(names), F.lit(False), F.lit(1))
+    inputs = request_inputs(requests, model.rules)
+    names = F.concat(F.lit(features.number_names(inputs)), INDICATORS)
+    produced = inputs.select(F.explode(names), F.lit(False), F.lit(1))
     used = local_frame(
         requests.sparkSession,
-        [(feature, True, 0) for feature in features],
+        [(feature, True, 0) for feature in model.features],
         "feature string, in_model boolean, n_requests bigint",
     )
     return (

@@ -21,13 +21,15 @@ from holdfast.columns import MODEL
 from holdfast.errors import MissingInputError, TooLargeError
 from holdfast.functions.numbers import sigmoid
 from holdfast.operators import tree_kernels
-from holdfast.operators.features import feature_values
+from holdfast.operators.cleaning import CleaningRules
+from holdfast.operators.features import derivable_features, feature_values
 from holdfast.operators.tree_kernels import Node, Split, Tree
 
 # The kernels travel with each task, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(tree_kernels)
 
-# Every task holds the models whole. This is room for twenty models of 400 trees of depth 6.
+# The default is room for twenty models of 400 trees of depth 6.
+MAX_NODES_SETTING = "spark.holdfast.maxModelNodes"
 MAX_NODES = 1_000_000
 
 CHURN = "churn"
@@ -38,10 +40,14 @@ CONTROL = "control"
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A sum of trees. ``features`` are the names that its splits use, in code point order."""
+    """A sum of trees. ``features`` are the names that its splits use, in code point order.
+
+    A model that was trained here comes with the ``rules`` by which its training rows were cleaned.
+    """
 
     features: Sequence[str]
     trees: Sequence[Tree]
+    rules: CleaningRules | None = None
 
     @property
     def base_value(self) -> float:
@@ -50,7 +56,7 @@ class TreeModel:
 
     def inputs(self, rows: DataFrame) -> Column:
         """The model's features as an array, taken from ``rows`` by name; absent ones are 0."""
-        return feature_values(rows, self.features)
+        return feature_values(rows, self.features, derivable_features(rows) if self.rules else None)
 
     def margin(self, inputs: Column) -> Column:
         """The log odds for an array of feature values, in which null and NaN are missing."""
@@ -79,24 +85,33 @@ class TreeModel:
 
 
 def load_models(
-    model_trees: DataFrame, required: Sequence[str] = (), optional: Sequence[str] = ()
+    model_trees: DataFrame,
+    required: Sequence[str] = (),
+    optional: Sequence[str] = (),
+    rules: CleaningRules | None = None,
 ) -> dict[str, TreeModel]:
-    """Load models by name, failing if a ``required`` one has no trees."""
+    """Load models by name, failing if a ``required`` one has no trees.
+
+    Every task holds the models whole, so they may have no more nodes than the session's setting
+    ``spark.holdfast.maxModelNodes`` allows.
+    """
+    max_nodes = int(model_trees.sparkSession.conf.get(MAX_NODES_SETTING, str(MAX_NODES)))
     wanted = model_trees.where(F.col(MODEL).isin(*required, *optional))
     exploded = wanted.select(MODEL, "tree_id", F.posexplode("nodes").alias("position", "node"))
-    nodes = exploded.select(MODEL, "tree_id", "position", "node.*").limit(MAX_NODES + 1).toArrow()
-    if nodes.num_rows > MAX_NODES:
-        raise TooLargeError(f"The stored models have more than {MAX_NODES} nodes")
+    nodes = exploded.select(MODEL, "tree_id", "position", "node.*").limit(max_nodes + 1).toArrow()
+    if nodes.num_rows > max_nodes:
+        raise TooLargeError(f"The models have more than {max_nodes} nodes; see {MAX_NODES_SETTING}")
 
     in_order = sorted(nodes.to_pylist(), key=itemgetter(MODEL, "tree_id", "position"))
-    models = {name: _model(list(rows)) for name, rows in groupby(in_order, itemgetter(MODEL))}
+    by_model = groupby(in_order, itemgetter(MODEL))
+    models = {name: _model(list(rows), rules) for name, rows in by_model}
     absent = [name for name in required if name not in models]
     if absent:
         raise MissingInputError(f"No stored model named {', '.join(absent)}; train one first")
     return models
 
 
-def _model(nodes: list[dict[str, Any]]) -> TreeModel:
+def _model(nodes: list[dict[str, Any]], rules: CleaningRules | None) -> TreeModel:
     features = sorted({row["feature"] for row in nodes} - {None})
     index = {name: position for position, name in enumerate(features)}
 
@@ -107,4 +122,4 @@ def _model(nodes: list[dict[str, Any]]) -> TreeModel:
         return Node(split, row["left_child"], row["right_child"], row["leaf_value"], row["cover"])
 
     trees = [list(map(node, rows)) for _, rows in groupby(nodes, itemgetter("tree_id"))]
-    return TreeModel(features, trees)
+    return TreeModel(features, trees, rules)

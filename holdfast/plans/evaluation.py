@@ -119,7 +119,7 @@ def _stored_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     wanted = [trees.BASELINE, trees.CHURN]
     models = {}
     if has_table(spark, data_dir, "model_trees"):
-        models = trees.load_models(read_table(spark, data_dir, "model_trees"), optional=wanted)
+        models = modelling.deployed_models(spark, data_dir, optional=wanted)
     for name in wanted:
         if name not in models:
             log.warning("No stored model named %s; skipping it", name)

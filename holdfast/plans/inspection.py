@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.columns import CATEGORY_COLUMNS, LABEL
+from holdfast.columns import CATEGORY_COLUMNS, LABEL, leaks_label
 from holdfast.functions.text import churn_flag
 from holdfast.operators import cleaning, correlation, profiling, sessions
-from holdfast.operators.features import NUMERIC_FEATURES
+from holdfast.operators.features import number_names
 from holdfast.sources.tables import read_table
 from holdfast.steps.prepare import numeric_columns, read_extract
 
@@ -32,14 +32,14 @@ def corr_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corr_no_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the clean numbers and indicators, without anything that gives the label away."""
-    clean, _ = cleaning.clean(read_extract(spark, data_dir))
-    return correlation.wide_correlations(clean, _numeric_features(clean))
+    clean = _clean_without_leaks(spark, data_dir)
+    return correlation.wide_correlations(clean, number_names(clean))
 
 
 def top_variance_columns(spark: SparkSession, data_dir: str, limit: int = 60) -> DataFrame:
     """Choose the clean numbers and indicators that vary most, as many as fit on a chart."""
-    clean, _ = cleaning.clean(read_extract(spark, data_dir))
-    variances = correlation.variances(clean, _numeric_features(clean))
+    clean = _clean_without_leaks(spark, data_dir)
+    variances = correlation.variances(clean, number_names(clean))
     return variances.orderBy(F.desc("sample_variance"), "column_name").limit(limit)
 
 
@@ -68,5 +68,7 @@ def distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.cardinalities(read_table(spark, data_dir, "subscriber_snapshots"))
 
 
-def _numeric_features(clean: DataFrame) -> list[str]:
-    return [name for name in NUMERIC_FEATURES if name in clean.columns]
+def _clean_without_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    extract = read_extract(spark, data_dir)
+    clean, _ = cleaning.clean(extract.drop(*filter(leaks_label, extract.columns)))
+    return clean

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.columns import BILLING_COLUMNS, INDICATORS, KEY, LABEL, NUMERIC_COLUMNS
-from holdfast.functions.text import churn_flag
+from holdfast.functions.text import churn_flag, column
 from holdfast.operators import cleaning, features, sampling
 from holdfast.operators.cleaning import CleaningRules
 from holdfast.sources.tables import read_table
@@ -22,8 +22,9 @@ def clean_customers(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Inspect the raw extract, then store it without repeats or gaps, its categories encoded."""
     extract = prepare.read_extract(spark, data_dir)
     clean = prepare.inspect_and_clean(extract, Workspace(spark, output_dir))
-    layout = (KEY, "customerid", *NUMERIC_COLUMNS, "churn", "churn_reason", INDICATORS)
-    return clean.select(*(name for name in layout if name in clean.columns))
+    usual = (KEY, "customerid", *NUMERIC_COLUMNS, "churn", "churn_reason", INDICATORS)
+    in_order = dict.fromkeys([*usual, *clean.columns])
+    return clean.select(*(column(name) for name in in_order if name in clean.columns))
 
 
 def imputation_values(
@@ -31,7 +32,7 @@ def imputation_values(
 ) -> DataFrame:
     """Store the median or mode that fills each column's gaps, and count the gaps."""
     rules = _learn_rules(spark, data_dir)
-    return Workspace(spark, output_dir).write(prepare.FILL_VALUES, rules.fill_values)
+    return Workspace(spark, output_dir).write(prepare.FILL_VALUES, rules.fill_values.drop("role"))
 
 
 def category_codes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -46,9 +47,9 @@ def clean_new_extract(
     """Clean later exports by the stored rules of the training extract, learning nothing new."""
     keys = [KEY, "exported_at"]
     exports = read_table(spark, data_dir, "subscriber_snapshots", required=keys)
-    workspace = Workspace(spark, output_dir)
-    prepare.save_rules(_learn_rules(spark, data_dir), workspace)
-    clean = prepare.load_rules(workspace).apply(cleaning.drop_repeats(exports))
+    folder = Workspace(spark, output_dir).new_version("cleaning")
+    prepare.save_rules(_learn_rules(spark, data_dir), folder)
+    clean = prepare.load_rules(spark, folder).apply(cleaning.drop_repeats(exports))
     return clean.select(*keys, *BILLING_COLUMNS, "seniorcitizen", INDICATORS, "n_unseen")
 
 

@@ -83,10 +83,13 @@ def bootstrap_run(
     uplift_boosting: Boosting = UPLIFT_BOOSTING,
     campaign: Campaign = STANDARD_CAMPAIGN,
 ) -> DataFrame:
-    """Go from the raw extract to warehouse, models and evaluation, resuming after cleaning."""
+    """Go from the raw extract to warehouse, models and evaluation, resuming after cleaning.
+
+    A stored clean table is reused only if it was made from the same files as this run's extract.
+    """
     extract = prepare.read_extract(spark, data_dir)
     workspace = Workspace(spark, output_dir)
-    if workspace.is_complete(prepare.CLEAN_TABLE):
+    if prepare.is_cleaned(extract, workspace):
         log.info("Reusing the clean table at %s", workspace.path(prepare.CLEAN_TABLE))
     else:
         prepare.inspect_and_clean(extract, workspace)
@@ -104,13 +107,17 @@ def _train_all(
     workspace: Workspace, churn_boosting: Boosting, uplift_boosting: Boosting, campaign: Campaign
 ) -> DataFrame:
     """Build the feature table from the stored clean table, and train the three models at once."""
+    rules = prepare.load_rules(workspace.spark, workspace.path(prepare.CLEAN_TABLE))
     table = prepare.write_feature_table(workspace.read(prepare.CLEAN_TABLE), workspace)
     run_together(
         workspace.spark,
         lambda: modelling.train_churn(table, churn_boosting, campaign, workspace),
         lambda: modelling.train_uplift(table, uplift_boosting, workspace),
     )
-    modelling.export_trees(MODELS, workspace)
+    if rules:
+        modelling.export_trees(MODELS, rules, workspace)
+    else:
+        log.warning("The clean table has no cleaning rules, so its models can't be deployed")
     return table
 
 

@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.columns import KEY, leaks_label
 from holdfast.execution import materialize
-from holdfast.operators import decisions, explanations, requests, trees
+from holdfast.functions.numbers import sigmoid
+from holdfast.operators import decisions, explanations, profit, requests, trees
+from holdfast.operators.ordering import ranked
+from holdfast.operators.reshape import latest_per_key
 from holdfast.operators.trees import TreeModel
-from holdfast.settings import EXPECTED_VALUE_RULE, ContactRule
+from holdfast.settings import EXPECTED_VALUE_RULE, STANDARD_CAMPAIGN, Campaign, ContactRule
+from holdfast.sources.schemas import normalise_columns
 from holdfast.sources.tables import read_table
 from holdfast.sources.workspace import Workspace
 from holdfast.steps.intake import triage_requests
-from holdfast.steps.modelling import LEADING_FEATURES, deployed_churn_model, feature_records
+from holdfast.steps.modelling import (
+    LEADING_FEATURES,
+    deployed_churn_model,
+    deployed_models,
+    feature_records,
+)
+from holdfast.steps.prepare import read_extract
 
 
 def _accepted_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +42,14 @@ def _explained_records(spark: SparkSession, data_dir: str, model: TreeModel) ->
     return records.select("record_id", contributions.alias("contributions"))
 
 
+def _margin_and_uplift(rows: DataFrame, models: dict[str, TreeModel]) -> tuple[Column, Column]:
+    """The churn model's log odds, and the uplift, which is null unless both its models exist."""
+    margins = {name: model.margin(model.inputs(rows)) for name, model in models.items()}
+    unknown = F.lit(None).cast("double")
+    treated, control = (margins.get(name, unknown) for name in (trees.TREATED, trees.CONTROL))
+    return margins[trees.CHURN], (sigmoid(treated) - sigmoid(control)).alias("uplift")
+
+
 def validate_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -43,13 +62,13 @@ def validate_requests(
 def encode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each accepted request as the array of values that the deployed churn model sees."""
     model = deployed_churn_model(spark, data_dir)
-    return requests.encode(_accepted_requests(spark, data_dir), model.features).drop("received_at")
+    return requests.encode(_accepted_requests(spark, data_dir), model).drop("received_at")
 
 
 def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reveal model features that no request fills, and request values that the model ignores."""
     model = deployed_churn_model(spark, data_dir)
-    return requests.coverage(_accepted_requests(spark, data_dir), model.features)
+    return requests.coverage(_accepted_requests(spark, data_dir), model)
 
 
 def predict_risk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -75,16 +94,44 @@ def predict_with_uplift(
 ) -> DataFrame:
     """Store each encoded record's churn probability and, if both its models exist, its uplift."""
     records = feature_records(spark, data_dir)
-    stored = read_table(spark, data_dir, "model_trees")
-    models = trees.load_models(stored, [trees.CHURN], optional=[trees.TREATED, trees.CONTROL])
+    models = deployed_models(spark, data_dir, [trees.CHURN], [trees.TREATED, trees.CONTROL])
+    margin, effect = _margin_and_uplift(records, models)
+    scores = records.select("record_id", sigmoid(margin).alias("churn_prob"), effect)
+    return Workspace(spark, output_dir).write("record_scores", scores)
 
-    chance = {name: model.probability(model.inputs(records)) for name, model in models.items()}
-    unknown = F.lit(None).cast("double")
-    effect = chance.get(trees.TREATED, unknown) - chance.get(trees.CONTROL, unknown)
-    scores = records.select(
-        "record_id", chance[trees.CHURN].alias("churn_prob"), effect.alias("uplift")
+
+def score_customer_base(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    campaign: Campaign = STANDARD_CAMPAIGN,
+) -> DataFrame:
+    """Score every customer's newest record, and mark whom the campaign should contact."""
+    models = deployed_models(spark, data_dir, [trees.CHURN], [trees.TREATED, trees.CONTROL])
+    extract = read_extract(spark, data_dir)
+    exports = read_table(spark, data_dir, "subscriber_snapshots", required=[KEY, "exported_at"])
+    records = extract.unionByName(normalise_columns(exports), allowMissingColumns=True)
+    records = records.drop(*filter(leaks_label, records.columns))
+    current = latest_per_key(records, [KEY], ["exported_at"])
+
+    identity = [KEY, "customerid", "exported_at"]
+    inputs = requests.model_inputs(current, models[trees.CHURN].rules, identity)
+    margin, effect = _margin_and_uplift(inputs, models)
+    scored = materialize(inputs.select("kept.*", margin.alias("margin"), effect))
+
+    # Rounding lets equal risks tie, whatever the order in which their leaves were added up.
+    by_risk = ranked(scored, [], [F.round("margin", 9).desc(), F.asc(KEY)])
+    risk = sigmoid(F.col("margin"))
+    earning = campaign.value_per_risk * risk - campaign.contact_cost
+    customers = by_risk.select(
+        *identity,
+        risk.alias("churn_prob"),
+        "uplift",
+        F.col("rank").alias("risk_rank"),
+        earning.alias("expected_profit"),
+        ((earning > 0) & profit.within_budget(campaign.budget)).alias("contact"),
     )
-    return Workspace(spark, output_dir).write("record_scores", scores)
+    return Workspace(spark, output_dir).write("scored_customers", customers)
 
 
 def explain_ranking(spark: SparkSession, data_dir: str, limit: int = LEADING_FEATURES) -> DataFrame:
@@ -109,6 +156,6 @@ def explain_values(
 def explain_requests(spark: SparkSession, data_dir: str, limit: int = 3) -> DataFrame:
     """Give each valid request's strongest reasons, for the agent who will make the contact."""
     model = deployed_churn_model(spark, data_dir)
-    encoded = requests.encode(_accepted_requests(spark, data_dir), model.features)
+    encoded = requests.encode(_accepted_requests(spark, data_dir), model)
     reasons = explanations.strongest_reasons(F.col("features"), model, limit)
     return encoded.select("request_id", "customer_id", reasons.alias("reasons"))

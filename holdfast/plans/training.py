@@ -204,21 +204,19 @@ def train_and_serve(
     def train() -> Classifier:
         table = prepare.write_feature_table(clean, workspace)
         model = classifiers.fit_boosted(table, features.feature_names(table), boosting)
-        modelling.save_model(model, trees.CHURN, workspace)
+        modelling.save_model(model, trees.CHURN, workspace, rules)
         return model
 
-    original, validated, _ = run_together(
-        spark,
-        train,
-        lambda: intake.triage_requests(received, workspace),
-        lambda: prepare.save_rules(rules, workspace),
+    original, validated = run_together(
+        spark, train, lambda: intake.triage_requests(received, workspace)
     )
 
     loaded = modelling.load_model(trees.CHURN, workspace)
-    inputs = prepare.request_features(requests.accepted(validated), workspace)
+    stored_rules = prepare.load_rules(spark, workspace.path(modelling.model_folder(trees.CHURN)))
+    inputs = requests.request_inputs(requests.accepted(validated), stored_rules)
     after, before = "churn_probability", "probability_before_save"
     scored = original.score(loaded.score(inputs, after), before)
-    return scored.select("request_id", "customer_id", after, before)
+    return scored.select("kept.request_id", "kept.customer_id", after, before)
 
 
 def explain_trained_model(

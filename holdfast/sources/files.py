@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -57,3 +59,23 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
     file_system, location = _resolve(spark, path)
     if exists(spark, new_path) or not file_system.rename(location, _resolve(spark, new_path)[1]):
         raise OSError(f"Could not rename {path} to {new_path}")
+
+
+def fingerprint(table: DataFrame) -> str:
+    """A short name that changes whenever a file behind the table is added, removed or rewritten."""
+    paths, digest = [unquote(path) for path in table.inputFiles()], None
+    if paths:
+        listing = table.sparkSession.read.load(paths, format="binaryFile")
+        [digest] = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{(digest or 0) % 2**64:016x}"
+
+
+def record_source(spark: SparkSession, folder: str, source: str) -> None:
+    """Note in a table's folder the ``fingerprint`` of what it was made from."""
+    file_system, location = _resolve(spark, f"{folder}/_source-{source}")
+    file_system.createNewFile(location)
+
+
+def has_source(spark: SparkSession, folder: str, source: str) -> bool:
+    """Whether ``record_source`` noted this fingerprint in the folder."""
+    return exists(spark, f"{folder}/_source-{source}")

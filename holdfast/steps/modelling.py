@@ -18,16 +18,17 @@ from holdfast.operators import (
     features,
     model_insight,
     profit,
-    requests,
     sampling,
     trees,
     uplift,
 )
 from holdfast.operators.classifiers import Classifier
+from holdfast.operators.cleaning import CleaningRules
 from holdfast.operators.sampling import SPLIT
 from holdfast.settings import Boosting, Campaign
-from holdfast.sources.tables import read_table, require_columns
+from holdfast.sources.tables import read_table, require_columns, table_path
 from holdfast.sources.workspace import Workspace
+from holdfast.steps import prepare
 
 log = logging.getLogger(__name__)
 
@@ -50,9 +51,14 @@ def model_folder(name: str) -> str:
     return f"models/{name}"
 
 
-def save_model(model: Classifier, name: str, workspace: Workspace) -> None:
-    """Store a model under a name, in place of an earlier one."""
-    model.save(workspace.spark, workspace.new_version(model_folder(name)))
+def save_model(
+    model: Classifier, name: str, workspace: Workspace, rules: CleaningRules | None = None
+) -> None:
+    """Store a model under a name, in place of an earlier one, with its cleaning rules if given."""
+    path = workspace.new_version(model_folder(name))
+    if rules:
+        prepare.save_rules(rules, path)
+    model.save(workspace.spark, path)
 
 
 def load_model(name: str, workspace: Workspace) -> Classifier:
@@ -60,21 +66,30 @@ def load_model(name: str, workspace: Workspace) -> Classifier:
     return Classifier.load(workspace.spark, workspace.path(model_folder(name)))
 
 
-def export_trees(names: Sequence[str], workspace: Workspace) -> None:
-    """Store saved boosted models as a ``model_trees`` table, which the serving jobs can deploy."""
+def export_trees(names: Sequence[str], rules: CleaningRules, workspace: Workspace) -> None:
+    """Store saved boosted models as a ``model_trees`` table, which the serving jobs can deploy.
+
+    The cleaning rules go with the table, so that requests are prepared as the training rows were.
+    """
     tables = (
-        model_insight.tree_table(
-            workspace.spark, workspace.path(model_folder(name)), name, requests.served_name
-        )
+        model_insight.tree_table(workspace.spark, workspace.path(model_folder(name)), name)
         for name in names
     )
-    workspace.write(DEPLOYABLE_TREES, reduce(DataFrame.union, tables))
+    prepare.write_with_rules(DEPLOYABLE_TREES, reduce(DataFrame.union, tables), rules, workspace)
+
+
+def deployed_models(
+    spark: SparkSession, data_dir: str, required: Sequence[str] = (), optional: Sequence[str] = ()
+) -> dict[str, trees.TreeModel]:
+    """Models of the data folder's ``model_trees``, with the cleaning rules stored there, if any."""
+    stored = read_table(spark, data_dir, "model_trees")
+    rules = prepare.load_rules(spark, table_path(spark, data_dir, "model_trees"))
+    return trees.load_models(stored, required, optional, rules)
 
 
 def deployed_churn_model(spark: SparkSession, data_dir: str) -> trees.TreeModel:
     """The churn model that answers requests; fails if none is stored."""
-    stored = read_table(spark, data_dir, "model_trees")
-    return trees.load_models(stored, required=[trees.CHURN])[trees.CHURN]
+    return deployed_models(spark, data_dir, required=[trees.CHURN])[trees.CHURN]
 
 
 def feature_records(spark: SparkSession, data_dir: str) -> DataFrame:

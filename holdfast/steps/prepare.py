@@ -5,31 +5,41 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from holdfast.columns import BILLING_COLUMNS, KEY, LABEL, NUMERIC_COLUMNS
+from holdfast.columns import BILLING_COLUMNS, KEY, LABEL, leaks_label
 from holdfast.execution import run_together
-from holdfast.operators import cleaning, correlation, features, profiling, requests
+from holdfast.operators import cleaning, correlation, features, profiling
 from holdfast.operators.cleaning import CleaningRules
-from holdfast.sources.tables import read_table
+from holdfast.sources import files
+from holdfast.sources.schemas import normalise_columns
+from holdfast.sources.tables import read_table, require_columns
 from holdfast.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
 FILL_VALUES = "fill_values"
+CATEGORIES = "categories"
 VOCABULARY = "vocabulary"
 CLEAN_TABLE = "clean_customers"
 FEATURE_TABLE = "features"
 
+# Readers of a table skip a folder whose name begins with an underscore.
+_RULES = "_rules"
+
 
 def read_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw customer extract, checked for the columns without which no feature can be built."""
-    return read_table(spark, data_dir, "subscribers", required=(KEY, *BILLING_COLUMNS))
+    """The raw customer extract of a data folder, as ``checked_extract`` returns it."""
+    return checked_extract(read_table(spark, data_dir, "subscribers"))
+
+
+def checked_extract(rows: DataFrame) -> DataFrame:
+    """The rows under normal column names; fails without the columns that every feature needs."""
+    return require_columns(normalise_columns(rows), (KEY, *BILLING_COLUMNS), "subscribers")
 
 
 def numeric_columns(extract: DataFrame) -> list[str]:
     """The numeric columns that this extract has."""
-    return [name for name in NUMERIC_COLUMNS if name in extract.columns]
+    return cleaning.columns_in_role(extract, cleaning.NUMERIC)
 
 
 def inspect_extract(extract: DataFrame, workspace: Workspace) -> None:
@@ -45,35 +55,54 @@ def inspect_extract(extract: DataFrame, workspace: Workspace) -> None:
     )
 
 
-def save_rules(rules: CleaningRules, workspace: Workspace) -> None:
-    """Store fill values and vocabulary, so that later data can be cleaned the same way."""
+def save_rules(rules: CleaningRules, folder: str) -> None:
+    """Store the rules in the folder of a table or model, so that they go wherever it goes."""
     run_together(
-        workspace.spark,
-        lambda: workspace.write(FILL_VALUES, rules.fill_values),
-        lambda: workspace.write(VOCABULARY, rules.vocabulary),
+        rules.categories.sparkSession,
+        lambda: rules.fill_values.coalesce(1).write.parquet(f"{folder}/{_RULES}/{FILL_VALUES}"),
+        lambda: rules.categories.write.parquet(f"{folder}/{_RULES}/{CATEGORIES}"),
     )
 
 
-def load_rules(workspace: Workspace) -> CleaningRules:
-    """Load what ``save_rules`` stored."""
-    return CleaningRules.from_tables(workspace.read(FILL_VALUES), workspace.read(VOCABULARY))
+def load_rules(spark: SparkSession, folder: str) -> CleaningRules | None:
+    """Load what ``save_rules`` stored; None if the folder has no rules."""
+    if not (files.is_folder(spark, folder) and files.exists(spark, f"{folder}/{_RULES}")):
+        return None
+    tables = (spark.read.parquet(f"{folder}/{_RULES}/{name}") for name in (FILL_VALUES, CATEGORIES))
+    return CleaningRules.from_tables(*tables)
 
 
-def request_features(accepted: DataFrame, workspace: Workspace) -> DataFrame:
-    """Prepare accepted requests like training rows, by the stored rules and without an offer."""
-    customers = requests.with_defaults(accepted).withColumn("treatment", F.lit(0))
-    clean = load_rules(workspace).apply(customers.withColumnRenamed("customerid", "customer_id"))
-    return features.model_inputs(clean, keep=["request_id", "customer_id"])
+def write_with_rules(
+    name: str, rows: DataFrame, rules: CleaningRules, workspace: Workspace
+) -> DataFrame:
+    """Store a table together with its rules. Both replace earlier ones at the same moment."""
+    path = workspace.new_version(name)
+    save_rules(rules, path)
+    rows.write.mode("append").parquet(path)
+    return workspace.spark.read.schema(rows.schema).parquet(path)
 
 
 def write_clean_table(extract: DataFrame, workspace: Workspace) -> DataFrame:
-    """Clean an extract and store it with a 0/1 column per indicator beside the list of them."""
-    clean, _ = cleaning.clean(extract, wide=True)
-    stored = workspace.write(CLEAN_TABLE, clean)
+    """Clean an extract and store it, with its rules and a note of the files that it came from."""
+    for name, role in cleaning.roles(extract).items():
+        is_leak = leaks_label(name) and role != cleaning.TARGET
+        log.info("Column %r: %s", name, cleaning.LEFT_OUT if is_leak else role)
+    source, (clean, rules) = run_together(
+        workspace.spark, lambda: files.fingerprint(extract), lambda: cleaning.clean(extract)
+    )
+    stored = write_with_rules(CLEAN_TABLE, clean, rules, workspace)
+    files.record_source(workspace.spark, workspace.path(CLEAN_TABLE), source)
     log.info("The clean table has %d rows and %d columns", stored.count(), len(stored.columns))
     return stored
 
 
+def is_cleaned(extract: DataFrame, workspace: Workspace) -> bool:
+    """Whether the stored clean table is complete and was made from these very files."""
+    return workspace.is_complete(CLEAN_TABLE) and files.has_source(
+        workspace.spark, workspace.path(CLEAN_TABLE), files.fingerprint(extract)
+    )
+
+
 def inspect_and_clean(extract: DataFrame, workspace: Workspace) -> DataFrame:
     """Run ``inspect_extract`` and ``write_clean_table``, and return the clean table."""
     _, clean = run_together(

@@ -76,11 +76,10 @@ class LatestRisk(StreamJob):
         self._risks = self.table("risks", newest)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        accepted = requests.accepted(requests.validate(stream))
-        return requests.score(accepted, self._model).drop("model_version")
+        return requests.accepted(requests.validate(stream))
 
     def store(self, batch: DataFrame, batch_id: int) -> bool:
-        return self._risks.merge(batch_id, batch)
+        return self._risks.merge(batch_id, requests.score(batch, self._model).drop("model_version"))
 
     def result(self) -> DataFrame:
         return self._risks.read()
