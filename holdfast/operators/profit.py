@@ -26,9 +26,9 @@ def within_budget(budget: float) -> Column:
     return F.col("rank") <= whole_share_of(F.col("n_rows"), budget)
 
 
-def candidates(scores: DataFrame, budget: float) -> DataFrame:
+def candidates(scores: DataFrame, budget: float, keep: Sequence[str] = ()) -> DataFrame:
     """Each model's customers within the budget, with ``rank``, ``n_rows`` and ``running_score``."""
-    rows = scores.select(MODEL, KEY, "score")
+    rows = scores.select(MODEL, KEY, "score", *keep)
     return ranked(rows, [MODEL], riskiest_first(), sums=["score"], head=within_budget(budget))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from holdfast.columns import KEY, LABEL, MODEL
 from holdfast.errors import TrainingDataError
-from holdfast.execution import materialize, run_together
+from holdfast.execution import broadcast_if_small, materialize, run_together
 from holdfast.operators import (
     classifiers,
     cleaning,
@@ -17,6 +17,7 @@ from holdfast.operators import (
     features,
     marts,
     model_insight,
+    profit,
     requests,
     sampling,
     sessions,
@@ -187,6 +188,54 @@ def select_best_model(
     )
 
 
+def trained_models_profit(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    boosting: Boosting = CHURN_BOOSTING,
+    campaign: Campaign = STANDARD_CAMPAIGN,
+) -> DataFrame:
+    """Fit and store the baseline and the boosted model, and compare the stored ones by profit."""
+    workspace = Workspace(spark, output_dir)
+    table, mart = run_together(
+        spark,
+        lambda: _feature_table(workspace, data_dir),
+        lambda: materialize(_mart_customers(spark, data_dir)),
+    )
+
+    def fit_boosted() -> Classifier | None:
+        train = sampling.part(sampling.stratified_split(table, sampling.THREE_WAY), sampling.TRAIN)
+        if not classifiers.has_both_labels(train):
+            log.warning("No boosted model: both labels must occur in the training rows")
+            return None
+        return classifiers.fit_boosted(train, features.feature_names(table), boosting)
+
+    baseline, boosted = run_together(spark, lambda: _fit_baseline(mart), fit_boosted)
+    scores = local_frame(spark, [], f"{MODEL} string, {KEY} bigint, score double, y int")
+    for name, model, customers in (
+        ("baseline", baseline, mart.join(table.select(KEY, LABEL), KEY)),
+        ("boosted", boosted, table),
+    ):
+        if model:
+            modelling.save_model(model, name, workspace)
+            scored = modelling.load_model(name, workspace).score(customers, "churn_probability")
+            scores = scores.union(modelling.as_scores(scored, name))
+
+    ranking = profit.candidates(workspace.write("model_scores", scores), 1.0, keep=["y"])
+    affordable = profit.within_budget(campaign.budget)
+    best = modelling.write_profit_reports(ranking.where(affordable), campaign, workspace)
+    return ranking.join(broadcast_if_small(best.drop("n_rows")), MODEL, "left").select(
+        MODEL,
+        KEY,
+        F.col("y").alias(LABEL),
+        F.col("score").alias("churn_probability"),
+        F.col("rank").alias("risk_rank"),
+        F.when(affordable, profit.running_profit(campaign)).alias("profit"),
+        "max_profit",
+        "contact_rate_at_max",
+    )
+
+
 def train_and_serve(
     spark: SparkSession,
     data_dir: str,

@@ -72,7 +72,12 @@ class ContactRule:
 
 @dataclass(frozen=True)
 class Boosting:
-    """The size and sampling of a gradient-boosted tree classifier."""
+    """The size and sampling of a gradient-boosted tree classifier.
+
+    Boosting passes over its rows once per tree level, so it fits on at most ``max_rows`` of them,
+    drawn by key with the same share of each label. Scoring always covers everyone. The rows are
+    cut into tasks of ``rows_per_task`` whatever the cluster, so the same data gives the same model.
+    """
 
     trees: int
     depth: int
@@ -82,8 +87,12 @@ class Boosting:
     min_leaf_rows: int = 20
     bins: int = 64
     seed: int = SPLIT_SEED
+    max_rows: int = 2_000_000
+    rows_per_task: int = 50_000
 
     def __post_init__(self) -> None:
+        if min(self.max_rows, self.rows_per_task) < 1:
+            raise ConfigurationError("max_rows and rows_per_task must be positive")
         _check_share("row_share", self.row_share)
         _check_share("feature_share", self.feature_share)
 
