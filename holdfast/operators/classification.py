@@ -28,7 +28,8 @@ def usable_scores(logged: DataFrame, need_outcome: bool = False) -> DataFrame:
     usable = logged.where(F.col("score").between(0, 1))
     if need_outcome:
         usable = usable.where(F.col("y").isin(0, 1))
-    return usable.dropDuplicates([MODEL, KEY])
+    # Copies share their score. Naming it lets a later filter on the score run before the shuffle.
+    return usable.dropDuplicates([MODEL, KEY, "score"])
 
 
 def riskiest_first() -> list[Column]:
@@ -36,6 +37,48 @@ def riskiest_first() -> list[Column]:
     return [F.desc("score"), F.asc(KEY)]
 
 
+def score_levels(scores: DataFrame, outcomes: bool = False) -> DataFrame:
+    """Each model's distinct scores from the highest, with the ``size`` of each level.
+
+    Adds ``running_size`` and ``total_size``, and with ``outcomes`` the same for ``positives``.
+    Only the levels are sorted, not the customers.
+    """
+    counts = {"size": F.count("*")} | ({"positives": F.sum("y")} if outcomes else {})
+    levels = scores.groupBy(MODEL, "score").agg(*(n.alias(name) for name, n in counts.items()))
+    return ranked(materialize(levels), [MODEL], [F.desc("score")], sums=list(counts))
+
+
+def among_first(k: Column) -> Column:
+    """How many customers of a score level are among the model's ``k`` riskiest."""
+    before = F.col("running_size") - F.col("size")
+    return F.greatest(F.least(k - before, F.col("size")), F.lit(0))
+
+
+def within_share(share: float) -> Column:
+    """How many customers of a score level are among the model's riskiest ``share``."""
+    return among_first(whole_share_of(F.col("total_size"), share))
+
+
+def levels_with_top(scores: DataFrame, share: float) -> DataFrame:
+    """``score_levels`` with the ``top_size`` and ``top_positives`` within the riskiest share.
+
+    Keys break the tie in the one level that the cut divides, so only its customers are ranked.
+    """
+    size, top_size = F.col("size"), F.col("top_size")
+    levels = score_levels(scores, outcomes=True).withColumn("top_size", within_share(share))
+    levels = materialize(levels)
+    divided = levels.where(top_size.between(1, size - 1)).select(MODEL, "score", top_size)
+    divided = broadcast_if_small(divided)
+
+    level = [MODEL, "score"]
+    tied = scores.join(divided, level, "semi").join(divided, level)
+    in_cut = ranked(tied, [MODEL], [F.asc(KEY)], head=F.col("rank") <= top_size)
+    hits = broadcast_if_small(in_cut.groupBy(*level).agg(F.sum("y").alias("in_cut")))
+    undivided = F.when(top_size == size, F.col("positives")).otherwise(0)
+    with_hits = levels.join(hits, level, "left")
+    return with_hits.withColumn("top_positives", F.coalesce("in_cut", undivided))
+
+
 def _label_counts() -> list[Column]:
     return [F.sum("y").alias("positives"), F.sum(1 - F.col("y")).alias("negatives")]
 
@@ -85,36 +128,22 @@ def metric_names(top_share: float) -> dict[str, str]:
     return names
 
 
-def metrics(scores: DataFrame, top_share: float, groups: Sequence[str] = (MODEL,)) -> DataFrame:
+def metrics(scores: DataFrame, top_share: float) -> DataFrame:
     """Exact AUC, log loss, and precision, recall and F1 at 0.5 and among the riskiest share."""
-    in_top = F.col("rank") <= whole_share_of(F.col("n_rows"), top_share)
-    levels = (
-        ranked(scores.select(*groups, KEY, "score", "y"), groups, riskiest_first())
-        .groupBy(*groups, "score")
-        .agg(
-            *_label_counts(),
-            F.avg(F.col("n_rows") - F.col("rank")).alias("mean_rows_below"),
-            F.count_if(in_top).alias("top_rows"),
-            F.count_if(in_top & (F.col("y") == 1)).alias("top_positives"),
-        )
-    )
-    score, positives, negatives = F.col("score"), F.col("positives"), F.col("negatives")
-    n_rows, actual = F.sum(positives + negatives), F.sum(positives)
+    score, size, positives, negatives = map(F.col, ("score", "size", "positives", "negatives"))
+    levels = levels_with_top(scores, top_share).withColumn("negatives", size - positives)
+    n_rows, actual = F.sum(size), F.sum(positives)
 
-    # The rank-sum form of the AUC: all rows below each positive, less the positives among them.
-    wins = F.sum(positives * F.col("mean_rows_below")) - actual / 2 * (actual - 1)
     clipped = F.least(F.greatest(score, F.lit(LOG_LOSS_CLIP)), F.lit(1 - LOG_LOSS_CLIP))
     loss = -positives * F.log(clipped) - negatives * F.log(1 - clipped)
     flagged = (score >= 0.5).cast("int")
-    return levels.groupBy(*groups).agg(
+    return levels.groupBy(MODEL).agg(
         n_rows.alias("n_rows"),
-        F.try_divide(wins, _n_label_pairs()).alias("auc"),
+        _auc(F.col("running_positives")).alias("auc"),
         (F.sum(loss) / n_rows).alias("logloss"),
+        *_precision_recall_f1(F.sum(flagged * positives), F.sum(flagged * size), actual, "half"),
         *_precision_recall_f1(
-            F.sum(flagged * positives), F.sum(flagged * (positives + negatives)), actual, "half"
-        ),
-        *_precision_recall_f1(
-            F.sum("top_positives"), F.sum("top_rows"), actual, f"top{round(top_share * 100)}"
+            F.sum("top_positives"), F.sum("top_size"), actual, f"top{round(top_share * 100)}"
         ),
     )
 
@@ -126,9 +155,8 @@ def roc_curve(scores: DataFrame) -> DataFrame:
     points = ranked(levels, [MODEL], [F.desc("score")], sums=steps, look_ahead=steps)
 
     is_corner = (F.col("rank") == 1) | ~F.struct(*steps).eqNullSafe(F.col("next"))
-    corners = ranked(
-        points.where(is_corner).drop("rank", "n_rows", "next", *steps), [MODEL], [F.desc("score")]
-    )
+    unnumbered = points.where(is_corner).drop("rank", "n_rows", "next", *steps)
+    corners = ranked(unnumbered, [MODEL], [F.desc("score")], in_slices=True)
 
     def point(*values: Column | int | None) -> Column:
         names = ("point_no", "threshold", "true_positives", "false_positives")

@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 from holdfast.columns import KEY, MODEL
 from holdfast.execution import broadcast_if_small
-from holdfast.operators.classification import riskiest_first
-from holdfast.operators.ordering import ranked
-from holdfast.operators.profit import within_budget
+from holdfast.operators.classification import levels_with_top
 from holdfast.settings import Campaign, ContactRule
 
 # The rule's name in every recommendation; callers match on this text.
@@ -58,33 +56,31 @@ def threshold_decisions(scores: DataFrame, rule: ContactRule) -> DataFrame:
 
 def back_test(scores: DataFrame, rules: Mapping[str, ContactRule], campaign: Campaign) -> DataFrame:
     """Reach and expected profit of each named rule, and of spending the campaign's whole budget."""
-    risk = F.col("score")
-    policies = {
-        name: (should_contact(risk, rule), expected_profit(risk, rule))
-        for name, rule in rules.items()
-    }
-    policies[f"top_{round(campaign.budget * 100)}_pct"] = (
-        within_budget(campaign.budget),
-        campaign.value_per_risk * risk - campaign.contact_cost,
-    )
-    churned = F.col("y") == 1
-    outcomes = [
-        F.struct(
-            F.lit(name).alias("policy"),
-            F.count_if(contacted).alias("n_contacted"),
-            (F.count_if(contacted) / F.count("*")).alias("contact_rate"),
-            F.count_if(contacted & churned).alias("churners_reached"),
-            F.count_if(~contacted & churned).alias("churners_missed"),
-            F.sum(F.when(contacted, earning).otherwise(0.0)).alias("expected_profit"),
+    risk, size, positives = F.col("score"), F.col("size"), F.col("positives")
+
+    def outcome(policy: str, contacted: Column, reached: Column, earning: Column) -> Column:
+        return F.struct(
+            F.lit(policy).alias("policy"),
+            F.sum(contacted).alias("n_contacted"),
+            (F.sum(contacted) / F.sum(size)).alias("contact_rate"),
+            F.sum(reached).alias("churners_reached"),
+            F.sum(positives - reached).alias("churners_missed"),
+            F.sum(contacted * earning).alias("expected_profit"),
         )
-        for name, (contacted, earning) in policies.items()
-    ]
-    return (
-        ranked(scores, [MODEL], riskiest_first())
-        .groupBy(MODEL)
-        .agg(F.array(*outcomes).alias("outcomes"))
-        .select(MODEL, F.inline("outcomes"))
+
+    def by_rule(policy: str, rule: ContactRule) -> Column:
+        chosen = should_contact(risk, rule).cast("int")
+        return outcome(policy, chosen * size, chosen * positives, expected_profit(risk, rule))
+
+    whole_budget = outcome(
+        f"top_{round(campaign.budget * 100)}_pct",
+        F.col("top_size"),
+        F.col("top_positives"),
+        campaign.value_per_risk * risk - campaign.contact_cost,
     )
+    outcomes = F.array(*map(by_rule, rules, rules.values()), whole_budget).alias("outcomes")
+    by_model = levels_with_top(scores, campaign.budget).groupBy(MODEL).agg(outcomes)
+    return by_model.select(MODEL, F.inline("outcomes"))
 
 
 def budget_cutoffs(scores: DataFrame, budget: float, rank_error: float = 0.001) -> DataFrame:

@@ -27,6 +27,7 @@ def ranked(
     sums: Sequence[str] = (),
     look_ahead: Sequence[str] = (),
     head: Column | None = None,
+    in_slices: bool = False,
 ) -> DataFrame:
     """Add ``rank``, from 1 in the given order, and ``n_rows``, the size of the row's group.
 
@@ -38,13 +39,16 @@ def ranked(
             ``total_x``, its sum over the group. The columns must not be null.
         look_ahead: Add a struct ``next`` with these columns of the group's next row.
         head: A condition on ``rank`` and ``n_rows`` that keeps a leading part of each group.
+        in_slices: The rows are a filtered result of this function, with sums, for the same groups
+            and order. Their partitions are then the slices already, which spares the shuffle.
     """
     if not groups:
         as_one = rows.withColumn(_WHOLE_TABLE, F.lit(True))
-        return ranked(as_one, [_WHOLE_TABLE], order, sums, look_ahead, head).drop(_WHOLE_TABLE)
+        whole = ranked(as_one, [_WHOLE_TABLE], order, sums, look_ahead, head, in_slices)
+        return whole.drop(_WHOLE_TABLE)
 
     keys = [*groups, *order]
-    in_order = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    in_order = (rows if in_slices else rows.repartitionByRange(*keys)).sortWithinPartitions(*keys)
     # Range bounds come from a sample, so slices must be stored to be the same for both readers.
     sliced = materialize(
         in_order.withColumns(

@@ -3,6 +3,8 @@
 A contact earns ``margin * effect * score - contact_cost``. Scores fall along the ranking, so the
 profit curve is concave, and its first maximum is the last customer above the break-even risk. The
 optimum is found by that comparison rather than by searching rounded running sums.
+
+Curves and contact lists rank customers. Summaries need only the levels of equal score.
 """
 
 from __future__ import annotations
@@ -16,7 +18,12 @@ from pyspark.sql import functions as F
 
 from holdfast.columns import KEY, MODEL
 from holdfast.functions.numbers import ratio_or_zero, whole_share_of
-from holdfast.operators.classification import riskiest_first
+from holdfast.operators.classification import (
+    among_first,
+    riskiest_first,
+    score_levels,
+    within_share,
+)
 from holdfast.operators.ordering import ranked
 from holdfast.settings import Campaign
 
@@ -59,15 +66,27 @@ def contacts(ranking: DataFrame, campaign: Campaign) -> DataFrame:
     return chosen.withColumn("expected_profit", earning)
 
 
-def summary(ranking: DataFrame, campaign: Campaign) -> DataFrame:
-    """Size, profit and return on contact cost of each model's most profitable campaign."""
-    k, profit = F.count("*"), F.sum("expected_profit")
+def as_levels(ranking: DataFrame) -> DataFrame:
+    """The rows of ``candidates`` as score levels of one customer each."""
+    sizes = {"size": F.lit(1), "running_size": F.col("rank"), "total_size": F.col("n_rows")}
+    return ranking.withColumns(sizes)
+
+
+def summary(levels: DataFrame, campaign: Campaign) -> DataFrame:
+    """Size, profit and return on cost of each model's best campaign, from its ``score_levels``."""
+    affordable = within_share(campaign.budget)
+    contacted = F.when(F.col("score") > campaign.break_even_risk, affordable).otherwise(
+        F.least(affordable, among_first(F.lit(1)))
+    )
+    earning = campaign.value_per_risk * F.col("score") - campaign.contact_cost
+    k, profit, n_rows = F.sum(contacted), F.sum(contacted * earning), F.max("total_size")
     return (
-        contacts(ranking, campaign)
-        .groupBy(MODEL, "n_rows")
+        levels.where(contacted > 0)
+        .groupBy(MODEL)
         .agg(
+            n_rows.alias("n_rows"),
             k.alias("k_at_max"),
-            (k / F.col("n_rows")).alias("contact_rate_at_max"),
+            (k / n_rows).alias("contact_rate_at_max"),
             profit.alias("max_profit"),
             ratio_or_zero(profit, campaign.contact_cost * k).alias("roi_at_max"),
         )
@@ -77,20 +96,22 @@ def summary(ranking: DataFrame, campaign: Campaign) -> DataFrame:
 def scenarios(scores: DataFrame, campaigns: Sequence[Campaign]) -> DataFrame:
     """Each model's most profitable campaign under each of several sets of assumptions.
 
-    Customers whom all the scenarios treat alike are first summed into bands, so the number of
+    Score levels that all the scenarios judge alike are first summed into bands, so the number of
     scenarios multiplies a handful of bands and not the customers.
     """
     budgets = sorted({campaign.budget for campaign in campaigns})
     break_evens = sorted({campaign.break_even_risk for campaign in campaigns})
+    score, affordable = F.col("score"), [within_share(budget) for budget in budgets]
     bands = (
-        candidates(scores, budgets[-1])
-        .groupBy(
-            MODEL,
-            "n_rows",
-            F.array(*map(within_budget, budgets)).alias("affordable"),
-            F.array(*map(_is_contacted, break_evens)).alias("worthwhile"),
+        score_levels(scores)
+        .groupBy(MODEL, F.array(*(score > risk for risk in break_evens)).alias("worthwhile"))
+        .agg(
+            F.max("total_size").alias("n_rows"),
+            F.array(*map(F.sum, affordable)).alias("sizes"),
+            F.array(*(F.sum(size * score) for size in affordable)).alias("risks"),
+            F.sum(among_first(F.lit(1))).alias("holds_first"),
+            F.max(score).alias("top_score"),
         )
-        .agg(F.count("*").alias("size"), F.sum("score").alias("risk"))
     )
 
     cases = [
@@ -106,11 +127,15 @@ def scenarios(scores: DataFrame, campaigns: Sequence[Campaign]) -> DataFrame:
         "array<struct<margin: double, contact_cost: double, effect: double, budget: double, "
         "budget_no: int, risk_no: int>>",
     )
-    k = F.sum("size")
-    profit = F.col("margin") * F.col("effect") * F.sum("risk") - F.col("contact_cost") * k
+    worthwhile, size = F.expr("worthwhile[risk_no]"), F.expr("sizes[budget_no]")
+    first_only = F.least(size, "holds_first")
+    contacted = F.when(worthwhile, size).otherwise(first_only)
+    risk = F.when(worthwhile, F.expr("risks[budget_no]")).otherwise(F.col("top_score"))
+    k = F.sum(contacted)
+    profit = F.col("margin") * F.col("effect") * F.sum(risk) - F.col("contact_cost") * k
     return (
         bands.select("*", F.inline(every_case))
-        .where("affordable[budget_no] AND worthwhile[risk_no]")
+        .where(contacted > 0)
         .groupBy(MODEL, "margin", "contact_cost", "effect", "budget")
         .agg(
             k.alias("k_at_max"),
@@ -122,25 +147,18 @@ def scenarios(scores: DataFrame, campaigns: Sequence[Campaign]) -> DataFrame:
 
 def roi_by_budget(scores: DataFrame, campaign: Campaign, step_pct: int = 5) -> DataFrame:
     """Gain, cost and return of spending the whole budget, for budgets from 0% to 100%."""
-    first_pct = F.expr("(rank * 100 + n_rows - 1) DIV n_rows")
-    bands = (
-        ranked(scores.select(MODEL, KEY, "score"), [MODEL], riskiest_first())
-        .groupBy(MODEL, first_pct.alias("first_pct"))
-        .agg(F.count("*").alias("size"), F.sum("score").alias("risk"))
-    )
-
-    def affordable(amount: str) -> Column:
-        return F.sum(F.when(F.col("first_pct") <= F.col("budget_pct"), F.col(amount)).otherwise(0))
 
-    k = affordable("size")
-    gain, cost = campaign.value_per_risk * affordable("risk"), float(campaign.contact_cost) * k
-    return (
-        bands.withColumn("budget_pct", F.explode(F.sequence(*map(F.lit, (0, 100, step_pct)))))
-        .groupBy(MODEL, "budget_pct")
-        .agg(
+    def outcome(percent: int) -> Column:
+        contacted = among_first(F.expr(f"total_size * {percent} DIV 100"))
+        k = F.sum(contacted)
+        return F.struct(
+            F.lit(percent).alias("budget_pct"),
             k.alias("k"),
-            gain.alias("gain"),
-            cost.alias("contact_cost"),
-            ratio_or_zero(gain - cost, cost).alias("roi"),
+            (campaign.value_per_risk * F.sum(contacted * F.col("score"))).alias("gain"),
+            (float(campaign.contact_cost) * k).alias("contact_cost"),
         )
-    )
+
+    outcomes = F.array(*map(outcome, range(0, 101, step_pct))).alias("outcomes")
+    budgets = score_levels(scores).groupBy(MODEL).agg(outcomes).select(MODEL, F.inline("outcomes"))
+    cost = F.col("contact_cost")
+    return budgets.withColumn("roi", ratio_or_zero(F.col("gain") - cost, cost))

@@ -9,6 +9,7 @@ from holdfast.columns import LABEL
 from holdfast.functions.csv_text import field_at
 from holdfast.functions.numbers import INTEGER_PATTERN, decimal_value
 from holdfast.functions.text import churn_flag, normal_name
+from holdfast.operators.joins import look_up
 from holdfast.operators.uploads import index_in, is_record, parsed_lines
 
 TARGET = "target_column"
@@ -150,7 +151,8 @@ def labels(opened: DataFrame, targets: DataFrame) -> DataFrame:
     target = F.col(TARGET)
     value = F.get("values", index_in("candidates", target))
     flag = F.when(target == "churn", churn_flag(value)).otherwise(_zero_or_one(value))
-    return narrow.join(targets, "file_id").select("file_id", "record_no", target, flag.alias(LABEL))
+    with_target = look_up(narrow, targets, {"file_id": F.col("file_id")}, "inner")
+    return with_target.select("file_id", "record_no", target, flag.alias(LABEL))
 
 
 def _zero_or_one(text: Column) -> Column:

@@ -48,7 +48,7 @@ def profit_summary(
     spark: SparkSession, data_dir: str, campaign: Campaign = STANDARD_CAMPAIGN
 ) -> DataFrame:
     """Find the campaign size at which each model earns most, and the return on its cost."""
-    return profit.summary(profit.candidates(_scores(spark, data_dir), campaign.budget), campaign)
+    return profit.summary(classification.score_levels(_scores(spark, data_dir)), campaign)
 
 
 def roi_by_budget(

@@ -195,7 +195,7 @@ def train_uplift(table: DataFrame, boosting: Boosting, workspace: Workspace) ->
 def write_profit_reports(ranking: DataFrame, campaign: Campaign, workspace: Workspace) -> DataFrame:
     """Store the curves of ``profit.candidates`` and their summary as CSV; return the summary."""
     workspace.write(PROFIT_CURVES, profit.curve(ranking, campaign))
-    summary = materialize(profit.summary(ranking, campaign))
+    summary = materialize(profit.summary(profit.as_levels(ranking), campaign))
     workspace.write_csv("profit_summary", summary)
     return summary
 
