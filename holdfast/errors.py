@@ -13,6 +13,10 @@ class MissingInputError(HoldfastError, FileNotFoundError):
     """A table or model that the job needs does not exist."""
 
 
+class ChangedInputError(HoldfastError, ValueError):
+    """Input that an incremental job has already counted is no longer what it was."""
+
+
 class SchemaError(HoldfastError, ValueError):
     """A table lacks the columns that the job needs."""
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 from datetime import date
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ log = logging.getLogger(__name__)
 
 LAST_LOAD = "last_load_date"
 LOAD_MONTH = "load_month"
+OPEN_DAY = "open_day_totals"
 
 
 def session_features(
@@ -32,34 +35,60 @@ def session_features(
 def session_features_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Add each month's load of sessions to the stored features, skipping months already applied.
+    """Add each month's load of sessions to the stored features, skipping days already applied.
 
-    A month is applied once, so give the job only months whose sessions have all arrived. One scan
-    reduces all new months to totals; if the sessions are partitioned by ``load_date``, it doesn't
-    open the files of earlier months.
+    A load records its days, so a later run adds the rest of a month. The newest day may still be
+    arriving; its totals are stored apart and replaced until a later day appears. If the sessions
+    are partitioned by ``load_date``, the files of applied days are not opened.
     """
     workspace = Workspace(spark, output_dir)
     table = MergedTable(spark, workspace.folder("session_totals"), _add_loads)
+    applied = [day for load_id in table.applied_loads for day in _days_of(load_id)]
+    telemetry = read_table(spark, data_dir, "telemetry_sessions", required=["load_date"])
+    pending, closed_days = _pending_loads(telemetry, applied, workspace)
 
-    unapplied = read_table(spark, data_dir, "telemetry_sessions")
-    for month in map(date.fromisoformat, table.applied_loads):
-        unapplied = unapplied.where(~F.col("load_date").between(month, F.last_day(F.lit(month))))
-    totals = sessions.totals(
-        unapplied.withColumn(LOAD_MONTH, F.trunc("load_date", "month")),
-        [LOAD_MONTH, *sessions.CUSTOMER],
-        F.max("load_date").alias(LAST_LOAD),
-    )
-    pending = workspace.write("pending_loads", totals, partition_by=[LOAD_MONTH])
-
-    months = sorted(month for (month,) in pending.select(LOAD_MONTH).distinct().collect())
-    for month in months:
+    for month, days in groupby(closed_days, lambda day: day.replace(day=1)):
         load = pending.where(F.col(LOAD_MONTH) == month).drop(LOAD_MONTH)
-        table.merge(month.isoformat(), load, snapshot=month == months[-1])
+        table.merge(_load_id(month, days), load, snapshot=month == closed_days[-1].replace(day=1))
         log.info("Applied the sessions loaded in the month of %s", month)
 
-    summed = table.read() if table.applied_loads else pending
+    summed = workspace.write(OPEN_DAY, pending.where(F.isnull(LOAD_MONTH)).drop(LOAD_MONTH))
+    if table.applied_loads:
+        summed = _add_loads(summed.unionByName(table.read()))
     return sessions.features_from_totals(summed, sessions.CUSTOMER, LAST_LOAD)
 
 
+def _pending_loads(
+    telemetry: DataFrame, applied: list[date], workspace: Workspace
+) -> tuple[DataFrame, list[date]]:
+    """Totals of the unapplied days by month, the newest day having none; and the other days."""
+    arrived = telemetry.where(~F.col("load_date").isin(applied))
+    days = [day for (day,) in arrived.select("load_date").distinct().collect()]
+    held_over = None
+    if workspace.is_complete(OPEN_DAY):
+        held_over = workspace.read(OPEN_DAY).where(~F.col(LAST_LOAD).isin(applied + days))
+        days += [day for (day,) in held_over.select(LAST_LOAD).take(1)]
+
+    def with_month(rows: DataFrame, day: str) -> DataFrame:
+        is_closed = F.col(day) < max(days, default=date.min)
+        return rows.withColumn(LOAD_MONTH, F.when(is_closed, F.trunc(day, "month")))
+
+    by, last_load = [LOAD_MONTH, *sessions.CUSTOMER], F.max("load_date").alias(LAST_LOAD)
+    totals = sessions.totals(with_month(arrived, "load_date"), by, last_load)
+    if held_over is not None:
+        totals = totals.unionByName(with_month(held_over, LAST_LOAD))
+    return workspace.write("pending_loads", totals, partition_by=[LOAD_MONTH]), sorted(days)[:-1]
+
+
+def _load_id(month: date, days: Iterable[date]) -> str:
+    """The month and one bit for each of its days in the load."""
+    return f"{month:%Y-%m}-{sum(1 << day.day for day in days):08x}"
+
+
+def _days_of(load_id: str) -> list[date]:
+    year, month, bits = load_id.split("-")
+    return [date(int(year), int(month), day) for day in range(1, 32) if int(bits, 16) >> day & 1]
+
+
 def _add_loads(parts: DataFrame) -> DataFrame:
     return sessions.add_totals(parts, sessions.CUSTOMER, F.max(LAST_LOAD).alias(LAST_LOAD))

@@ -30,12 +30,12 @@ def session_features_stream(
 
 
 def session_weekly_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, horizon: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Update weekly session features, counting resent sessions once and late ones in their week."""
     workspace = Workspace(spark, output_dir)
     arrivals = stream_table(workspace, data_dir, "telemetry_sessions")
-    return WeeklySessionFeatures(workspace, horizon).catch_up(arrivals)
+    return WeeklySessionFeatures(workspace).catch_up(arrivals)
 
 
 def ingest_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -66,12 +66,12 @@ def latest_risk_stream(
 
 
 def request_quality_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, horizon: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Update the hourly counts of received, rejected and unreadable scoring requests."""
     workspace = Workspace(spark, output_dir)
     arrivals = stream_table(workspace, data_dir, "score_requests")
-    return RequestQuality(workspace, horizon).catch_up(arrivals)
+    return RequestQuality(workspace).catch_up(arrivals)
 
 
 def drift_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

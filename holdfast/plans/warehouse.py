@@ -7,7 +7,6 @@ The layers are published in the session's catalog, in the schemas ``<prefix>_raw
 from __future__ import annotations
 
 import logging
-import uuid
 from collections.abc import Iterator
 from functools import partial
 
@@ -18,6 +17,7 @@ from holdfast.columns import KEY
 from holdfast.execution import run_together
 from holdfast.operators import marts, quality, sessions
 from holdfast.operators.reshape import latest_per_key
+from holdfast.sources import files
 from holdfast.sources.catalog import Warehouse
 from holdfast.sources.merged_table import MergedTable
 from holdfast.sources.tables import read_table, table_path
@@ -99,19 +99,27 @@ def mart_with_sessions(
 def mart_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 3
 ) -> DataFrame:
-    """Merge later exports into a stored mart, load by load, so that each customer's newest wins."""
+    """Merge later exports into a stored mart, load by load, so that each customer's newest wins.
+
+    Loads are named after their files, so a rerun merges only an input that has changed. Among rows
+    of the same time, as all rows of extracts are, the one merged last wins.
+    """
     extract = read_table(spark, data_dir, "subscribers")
     exports = read_table(spark, data_dir, "subscriber_snapshots")
-    newest = partial(latest_per_key, keys=[KEY], order=["exported_at"])
+    newest = partial(latest_per_key, keys=[KEY], order=["exported_at", "load_no"])
     table = MergedTable(spark, Workspace(spark, output_dir).folder("current_mart"), newest)
 
+    def merge(load_id: str, rows: DataFrame, snapshot: bool = False) -> None:
+        load = marts.mart_rows(rows, "exported_at")
+        table.merge(load_id, load.withColumn("load_no", F.lit(len(table.applied_loads))), snapshot)
+
     never_exported = extract.withColumn("exported_at", F.lit(None).cast("timestamp"))
-    table.merge("extract", marts.mart_rows(never_exported, "exported_at"))
+    merge(f"extract-{files.fingerprint(extract)}", never_exported)
+    source = files.fingerprint(exports)
     # Merging an export again is harmless, while skipping a time span could lose late exports.
     for number, span in enumerate(_time_spans(exports, "exported_at", loads), start=1):
-        load = marts.mart_rows(span, "exported_at")
-        table.merge(uuid.uuid4().hex, load, snapshot=number == loads)
-    return table.read()
+        merge(f"exports-{source}-{number}of{loads}", span, snapshot=number == loads)
+    return table.read().drop("load_no")
 
 
 def _time_spans(rows: DataFrame, time: str, count: int) -> Iterator[DataFrame]:

@@ -38,6 +38,12 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return current_version(spark, path) or path
 
 
+def is_csv(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a CSV file or a folder of them."""
+    by_name = path.endswith((".csv", ".csv.gz"))
+    return by_name or bool(files.children(spark, path, "*.{csv,csv.gz}"))
+
+
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether the data folder holds the table."""
     return files.exists(spark, table_path(spark, data_dir, name))

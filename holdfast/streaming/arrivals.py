@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from holdfast.errors import ChangedInputError
 from holdfast.sources import files
-from holdfast.sources.tables import read_table, table_path
+from holdfast.sources.tables import is_csv, read_table, table_path
 from holdfast.sources.workspace import Workspace
 
 MIN_BATCHES = 3
@@ -18,18 +19,32 @@ def stream_table(workspace: Workspace, data_dir: str, name: str) -> DataFrame:
     """Stream an input table, by its schema, in several batches of whole files.
 
     A folder of files is followed in place, so a later run picks up the files added since. A table
-    that is one single file is first dealt into several, once, inside the workspace.
+    that is one single file is dealt into several inside the workspace, and if it has grown by a
+    later run, so are its new rows.
     """
     table = read_table(workspace.spark, data_dir, name)
     folder = table_path(workspace.spark, data_dir, name)
-    n_files = len(table.inputFiles())
-
-    if not files.is_folder(workspace.spark, folder):
-        inbox, n_files = f"inbox/{name}", MIN_BATCHES * table.rdd.getNumPartitions()
-        if not workspace.is_complete(inbox):
-            workspace.write(inbox, table.repartition(n_files))
-        folder = workspace.path(inbox)
+    if is_csv(workspace.spark, folder) or not files.is_folder(workspace.spark, folder):
+        folder = _fill_inbox(workspace, f"inbox/{name}", table)
 
+    n_files = len(workspace.spark.read.schema(table.schema).parquet(folder).inputFiles())
     per_batch = min(max(n_files // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
     reader = workspace.spark.readStream.schema(table.schema)
     return reader.option("maxFilesPerTrigger", per_batch).parquet(folder)
+
+
+def _fill_inbox(workspace: Workspace, inbox: str, table: DataFrame) -> str:
+    """Add to the inbox the rows of the table that it lacks, and return its folder."""
+    source = files.fingerprint(table)
+    if not workspace.is_complete(inbox):
+        workspace.write(inbox, table.repartition(MIN_BATCHES * table.rdd.getNumPartitions()))
+    elif not files.has_source(workspace.spark, workspace.path(inbox), source):
+        delivered = workspace.read(inbox)
+        if delivered.exceptAll(table).take(1):
+            raise ChangedInputError(
+                f"Rows of {inbox} were streamed and have since left the input. "
+                "Deliver new rows as new files in a folder, or start anew in another output folder"
+            )
+        workspace.append(inbox, table.exceptAll(delivered))
+    files.record_source(workspace.spark, workspace.path(inbox), source)
+    return workspace.path(inbox)

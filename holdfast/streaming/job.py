@@ -95,8 +95,3 @@ def first_arrivals(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
         .where("_is_new")
         .drop("_is_new")
     )
-
-
-def forget_after(stream: DataFrame, event_time: str, horizon: str | None) -> DataFrame:
-    """Bound state at the price of ignoring rows later than ``horizon``; None keeps every row."""
-    return stream.withWatermark(event_time, horizon) if horizon else stream

@@ -14,7 +14,7 @@ from holdfast.operators.reshape import latest_per_key
 from holdfast.operators.trees import TreeModel
 from holdfast.settings import EXPECTED_VALUE_RULE, ContactRule
 from holdfast.sources.workspace import Workspace
-from holdfast.streaming.job import StreamJob, first_arrivals, forget_after
+from holdfast.streaming.job import StreamJob, first_arrivals
 
 
 def _once_per_request(rows: DataFrame) -> DataFrame:
@@ -88,16 +88,14 @@ class LatestRisk(StreamJob):
 class RequestQuality(StreamJob):
     """Requests, rejections and unreadable payloads per hour, counting a redelivery once.
 
-    Without a ``horizon``, such as "14 days", every request id is remembered, and a late request
-    corrects its hour however old that is.
+    Every request id is remembered, and a late request corrects its hour however old that is.
     """
 
     name = "request_quality_stream"
     _COUNTS = ("n_requests", "n_rejected", "n_unreadable")
 
-    def __init__(self, workspace: Workspace, horizon: str | None = None) -> None:
+    def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
-        self._horizon = horizon
         self._hours = self.table("hours", self._add_up)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -107,7 +105,7 @@ class RequestQuality(StreamJob):
             (~F.col("accepted")).cast("long").alias("n_rejected"),
             F.array_contains("bad_fields", requests.UNREADABLE).cast("long").alias("n_unreadable"),
         )
-        return first_arrivals(forget_after(outcomes, "received_at", self._horizon), identity)
+        return first_arrivals(outcomes, identity)
 
     def store(self, batch: DataFrame, batch_id: int) -> bool:
         counted = batch.withColumns(

@@ -9,51 +9,43 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.periods import week_start
 from holdfast.operators import sessions
-from holdfast.operators.reshape import latest_per_key
 from holdfast.sources.workspace import Workspace
-from holdfast.streaming.job import StreamJob, first_arrivals, forget_after
+from holdfast.streaming.job import StreamJob, first_arrivals
 
 CUSTOMER_WEEK = (*sessions.CUSTOMER, "week_start")
 
 
 class SessionFeatures(StreamJob):
-    """All-time features per customer. Each batch stores only the customers that it changed."""
+    """All-time features per customer. Each batch adds its totals, so there is no stream state."""
 
     name = "session_stream"
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
-        newest = partial(latest_per_key, keys=sessions.CUSTOMER, order=["batch_id"])
-        self._features = self.table("features", newest)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return sessions.features(stream)
+        self._totals = self.table("totals", sessions.add_totals)
 
     def store(self, batch: DataFrame, batch_id: int) -> bool:
-        changed = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        return self._features.merge(batch_id, changed)
+        return self._totals.merge(batch_id, sessions.totals(batch))
 
     def result(self) -> DataFrame:
-        return self._features.read().drop("batch_id")
+        return sessions.features_from_totals(self._totals.read())
 
 
 class WeeklySessionFeatures(StreamJob):
     """Features per customer and week, in which a resent session counts once.
 
-    Without a ``horizon``, such as "35 days", every session is remembered, and a late one corrects
-    its week however old that is.
+    Every session is remembered, and a late one corrects its week however old that is.
     """
 
     name = "weekly_session_stream"
 
-    def __init__(self, workspace: Workspace, horizon: str | None = None) -> None:
+    def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
-        self._horizon = horizon
         self._totals = self.table("totals", partial(sessions.add_totals, by=CUSTOMER_WEEK))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         dated = stream.drop("load_date").dropna(subset=["customer_id", "session_ts"])
-        return first_arrivals(forget_after(dated, "session_ts", self._horizon), dated.columns)
+        return first_arrivals(dated, dated.columns)
 
     def store(self, batch: DataFrame, batch_id: int) -> bool:
         by_week = batch.withColumn("week_start", week_start(F.col("session_ts")))
