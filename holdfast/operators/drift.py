@@ -13,15 +13,16 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, NumericType
+from pyspark.sql.types import BooleanType, FractionalType, NumericType
 
-from holdfast.columns import BILLING_COLUMNS, IDENTIFIERS
+from holdfast.columns import BILLING_COLUMNS, IDENTIFIERS, INDICATORS
 from holdfast.errors import SchemaError
 from holdfast.execution import materialize
 from holdfast.functions.numbers import as_numbers, finite
 from holdfast.functions.text import blank_to_null, column
+from holdfast.operators.joins import look_up
 from holdfast.operators.ordering import ranked
-from holdfast.operators.reshape import value_counts
+from holdfast.operators.reshape import local_frame, value_counts
 
 NUMERIC = "numeric"
 CATEGORICAL = "categorical"
@@ -34,6 +35,9 @@ DRIFTED_SHARE_LIMIT = 0.5
 MIN_DEVIATION = 0.001
 ABSENT_SHARE = 0.0001
 
+_OUTCOME = ("feature", "kind", "n_reference", "n_current", "distance", "drifted")
+_NOTHING_SHARED = "The reference data and the current data have no feature in common"
+
 
 class Features(NamedTuple):
     """The columns to compare, by kind."""
@@ -54,7 +58,7 @@ def shared_features(reference: DataFrame, current: DataFrame) -> Features:
     candidates = set(current.columns) - set(IDENTIFIERS)
     shared = [field for field in reference.schema if field.name in candidates]
     if not shared:
-        raise SchemaError("The reference data and the current data have no feature in common")
+        raise SchemaError(_NOTHING_SHARED)
     numeric = [
         field.name
         for field in shared
@@ -129,11 +133,15 @@ def _share_measures() -> list[Column]:
     def towards_mixture(share: Column) -> Column:
         return F.when(share == 0, 0.0).otherwise(share * F.log(2 * share / (p + q)))
 
+    def against_pooled(count: Column, share: Column) -> Column:
+        pooled = (in_reference + in_current) / (n_reference + n_current)
+        return F.when(count == 0, 0.0).otherwise(count * F.log(share / pooled))
+
     def floored(share: Column) -> Column:
         return F.when(share == 0, ABSENT_SHARE).otherwise(share)
 
     divergence = F.sum(towards_mixture(p) + towards_mixture(q)) / 2
-    pearson = F.try_divide(F.pow(p - q, 2) * n_reference * n_current, in_reference + in_current)
+    surprise = against_pooled(in_reference, p) + against_pooled(in_current, q)
     return [
         F.sum(in_reference).alias("n_reference"),
         F.sum(in_current).alias("n_current"),
@@ -141,15 +149,13 @@ def _share_measures() -> list[Column]:
         F.count_if((in_reference == 0) & (in_current > 0)).alias("n_new_values"),
         F.sqrt(F.abs(divergence)).alias("js_distance"),
         F.sum((floored(q) - floored(p)) * F.log(floored(q) / floored(p))).alias("psi"),
-        F.sum(pearson).alias("chi_square"),
+        (2 * F.sum(surprise)).alias("g_statistic"),
     ]
 
 
-def _with_verdict(measures: DataFrame, kind: str, distance: str) -> DataFrame:
-    drifted = F.coalesce(F.col(distance) >= DISTANCE_LIMIT, F.lit(False))
-    return measures.withColumns(
-        {"kind": F.lit(kind), "distance": F.col(distance), "drifted": drifted}
-    )
+def _with_verdict(measures: DataFrame, kind: Column | str, distance: Column) -> DataFrame:
+    drifted = F.coalesce(distance >= DISTANCE_LIMIT, F.lit(False))
+    return measures.withColumns({"kind": F.lit(kind), "distance": distance, "drifted": drifted})
 
 
 def category_drift(paired: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -159,7 +165,7 @@ def category_drift(paired: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         *(F.sum(side).alias(f"total_{side}") for side in ("in_reference", "in_current"))
     )
     measures = paired.join(totals, groups).groupBy(*groups).agg(*_share_measures())
-    return _with_verdict(measures, CATEGORICAL, "js_distance")
+    return _with_verdict(measures, CATEGORICAL, F.col("js_distance"))
 
 
 def number_drift(paired: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -184,11 +190,12 @@ def number_drift(paired: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     deviation = F.sqrt(F.try_divide(squares, F.sum("in_reference")))
     measures = ordered.groupBy(*groups).agg(
         *_share_measures(),
+        (F.count_if(~value.isin(0, 1)) == 0).alias("is_flag"),
         F.max(gap).alias("ks_statistic"),
         wasserstein.alias("wasserstein"),
         (wasserstein / F.greatest(deviation, F.lit(MIN_DEVIATION))).alias("normed_distance"),
     )
-    return _with_verdict(measures, NUMERIC, "normed_distance")
+    return _with_verdict(measures, NUMERIC, F.col("normed_distance"))
 
 
 def feature_drift(
@@ -203,8 +210,56 @@ def feature_drift(
     if categorical:
         paired = paired_categories(reference, current, categorical, periods)
         kinds.append(category_drift(paired, by))
-    common = [*by, "feature", "kind", "n_reference", "n_current", "distance", "drifted"]
-    return reduce(DataFrame.union, (measures.select(common) for measures in kinds))
+    return reduce(DataFrame.union, (measures.select(*by, *_OUTCOME) for measures in kinds))
+
+
+def encoded_drift(reference: DataFrame, current: DataFrame) -> DataFrame:
+    """``feature_drift`` for feature tables, in which each indicator counts as a 0/1 column.
+
+    A feature is categorical if it is text, or if all its values on both sides are 0 or 1.
+    """
+    shared = set(reference.columns) & set(current.columns) - {INDICATORS}
+    texts = sorted(shared - (_number_columns(reference) & _number_columns(current)))
+    sides = [
+        materialize(_encoded_counts(own.drop(*texts), other))
+        for own, other in ((reference, current), (current, reference))
+    ]
+    names = materialize(sides[0].select("column_name").intersect(sides[1].select("column_name")))
+    if not texts and names.isEmpty():
+        raise SchemaError(_NOTHING_SHARED)
+
+    by_name = {"column_name": F.col("column_name")}
+    measures = number_drift(side_by_side(*(look_up(s, names, by_name, "inner") for s in sides)))
+    is_flag = F.col("is_flag")
+    kind = F.when(is_flag, CATEGORICAL).otherwise(NUMERIC)
+    distance = F.when(is_flag, F.col("js_distance")).otherwise(F.col("normed_distance"))
+    kinds = [_with_verdict(measures, kind, distance)]
+    if texts:
+        kinds.append(category_drift(paired_categories(reference, current, texts)))
+    return reduce(DataFrame.union, (measures.select(*_OUTCOME) for measures in kinds))
+
+
+def _number_columns(rows: DataFrame) -> set[str]:
+    return {
+        field.name
+        for field in rows.schema
+        if field.name in BILLING_COLUMNS or isinstance(field.dataType, NumericType | BooleanType)
+    }
+
+
+def _encoded_counts(rows: DataFrame, other: DataFrame) -> DataFrame:
+    """Value counts of the indicators, and of the numbers that the other table might share."""
+    names = _number_columns(rows)
+    if INDICATORS not in other.columns:
+        names &= set(other.columns)
+    counts = local_frame(rows.sparkSession, [], "column_name string, value double, n bigint")
+    if names:
+        counts = number_counts(rows, sorted(names))
+    if INDICATORS not in rows.columns:
+        return counts
+    ones = rows.select(F.explode(INDICATORS).alias("name")).groupBy("name").count()
+    by_value = F.create_map(F.lit(1.0), "count", F.lit(0.0), rows.count() - F.col("count"))
+    return counts.union(ones.select("name", F.explode(by_value)))
 
 
 def dataset_verdict(features: DataFrame, by: Sequence[str] = ()) -> DataFrame:

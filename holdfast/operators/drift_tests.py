@@ -1,7 +1,7 @@
 """The full drift report: a test that suits each feature, and the distributions to plot.
 
-On a large sample a significance test flags differences too small to matter, so there a distance
-decides. On a small sample a distance is mostly noise, so there a p-value decides.
+On a large sample a significance test flags differences too small to matter, and on a small one a
+distance is mostly noise. So both are reported at every size, and drift takes both.
 """
 
 from __future__ import annotations
@@ -16,24 +16,19 @@ from pyspark.sql import functions as F
 from holdfast.execution import materialize, run_together
 from holdfast.operators import drift
 from holdfast.operators.reshape import local_frame
+from holdfast.settings import STANDARD_DRIFT_TEST, DriftTest
 
-MAX_SMALL_SAMPLE = 1_000
-SIGNIFICANCE = 0.05
-
-# A numeric feature with no more distinct values than this is tested like a category.
-MAX_DISCRETE_VALUES = 5
-
-HISTOGRAM_BINS = 10
-CHARTED_CATEGORIES = 20
 OTHER_CATEGORIES = "(all others)"
 
 
 class Outcome(NamedTuple):
-    """The result of one feature's test. ``score`` is a distance or a p-value, by the test."""
+    """The result of one feature's test. ``score`` is its p-value."""
 
-    test_name: str | None
+    test_name: str
     score: float | None
-    threshold: float | None
+    threshold: float
+    distance: float | None
+    min_distance: float
     drifted: bool
 
 
@@ -60,43 +55,38 @@ def chi_square_p_value(statistic: float, freedom: int) -> float:
     return min(1.0, series + (math.erfc(math.sqrt(half)) if freedom % 2 else 0.0))
 
 
-def run_test(measures: Row) -> Outcome:
-    """Choose and apply the test for one feature, from its row of drift measures."""
-    if not (measures.n_reference and measures.n_current):
-        return Outcome(None, None, None, False)
-    continuous = measures.kind == drift.NUMERIC and measures.n_distinct > MAX_DISCRETE_VALUES
-
-    if measures.n_reference > MAX_SMALL_SAMPLE:
-        name = "wasserstein" if continuous else "jensen_shannon"
-        distance = measures.normed_distance if continuous else measures.js_distance
-        return Outcome(name, distance, drift.DISTANCE_LIMIT, distance >= drift.DISTANCE_LIMIT)
+def run_test(measures: Row, test: DriftTest) -> Outcome:
+    """Test one feature by its kind, from its row of drift measures.
 
-    if continuous:
-        name = "kolmogorov_smirnov"
-        p_value = ks_p_value(measures.ks_statistic, measures.n_reference, measures.n_current)
-    else:
-        # With two values the chi-square statistic is the square of the two-proportion z.
-        name = "chi_square" if measures.n_distinct > 2 else "two_proportion_z"
-        p_value = chi_square_p_value(measures.chi_square, measures.n_distinct - 1)
-    return Outcome(name, p_value, SIGNIFICANCE, p_value < SIGNIFICANCE)
+    Categories get the likelihood-ratio test; Pearson's would take a single rare value for drift.
+    """
+    is_numeric, p_value, drifted = measures.kind == drift.NUMERIC, None, False
+    if measures.n_reference and measures.n_current:
+        if is_numeric:
+            p_value = ks_p_value(measures.ks_statistic, measures.n_reference, measures.n_current)
+        else:
+            p_value = chi_square_p_value(measures.g_statistic, measures.n_distinct - 1)
+        drifted = p_value < test.significance and measures.distance >= test.min_distance
+    name = "kolmogorov_smirnov" if is_numeric else "likelihood_ratio"
+    return Outcome(name, p_value, test.significance, measures.distance, test.min_distance, drifted)
 
 
-def _number_bars(paired: DataFrame) -> DataFrame:
+def _number_bars(paired: DataFrame, n_bins: int) -> DataFrame:
     """Put each value into one of equally wide bins that span both sides."""
     values = paired.where(F.col("value").isNotNull())
     ranges = values.groupBy("feature").agg(
         F.min("value").alias("low"),
-        ((F.max("value") - F.min("value")) / HISTOGRAM_BINS).alias("width"),
+        ((F.max("value") - F.min("value")) / n_bins).alias("width"),
     )
     offset = F.coalesce(F.try_divide(F.col("value") - F.col("low"), "width"), F.lit(0.0))
-    place = F.least(F.floor(offset), F.lit(HISTOGRAM_BINS - 1))
+    place = F.least(F.floor(offset), F.lit(n_bins - 1))
     edges = (F.col("low") + (place + side) * F.col("width") for side in (0, 1))
     return values.join(ranges, "feature").withColumns(
         {"place": place, "bin": F.format_string("%.2f to %.2f", *edges)}
     )
 
 
-def _category_bars(paired: DataFrame) -> DataFrame:
+def _category_bars(paired: DataFrame, n_bars: int) -> DataFrame:
     """Give the most frequent values a bar each, and all other values one bar together."""
     values = paired.where(F.col("value").isNotNull())
     by_frequency = Window.partitionBy("feature").orderBy(
@@ -105,11 +95,9 @@ def _category_bars(paired: DataFrame) -> DataFrame:
     # Spark applies a limit on a row number before the shuffle, so no feature meets in one task.
     charted = values.select("feature", "value", F.row_number().over(by_frequency).alias("place"))
     place = F.col("place")
-    return values.join(
-        charted.where(place <= CHARTED_CATEGORIES), ["feature", "value"], "left"
-    ).withColumns(
+    return values.join(charted.where(place <= n_bars), ["feature", "value"], "left").withColumns(
         {
-            "place": F.coalesce(place, F.lit(CHARTED_CATEGORIES + 1)),
+            "place": F.coalesce(place, F.lit(n_bars + 1)),
             "bin": F.when(place.isNull(), OTHER_CATEGORIES).otherwise(F.col("value")),
         }
     )
@@ -135,28 +123,32 @@ def _distributions(bars: DataFrame) -> DataFrame:
     )
 
 
-def _tested(measures: DataFrame, bars: DataFrame) -> DataFrame:
+def _tested(measures: DataFrame, bars: DataFrame, test: DriftTest) -> DataFrame:
     """Test each feature, of which ``measures`` holds one row, and attach its distributions."""
+    rows = measures.collect()
     outcomes = local_frame(
         measures.sparkSession,
-        [(m.feature, m.kind, m.n_reference, m.n_current, *run_test(m)) for m in measures.collect()],
+        [(m.feature, m.kind, m.n_reference, m.n_current, *run_test(m, test)) for m in rows],
         "feature string, kind string, n_reference bigint, n_current bigint, test_name string, "
-        "score double, threshold double, drifted boolean",
+        "score double, threshold double, distance double, min_distance double, drifted boolean",
     )
     return outcomes.join(_distributions(bars), "feature", "left")
 
 
-def report(reference: DataFrame, current: DataFrame) -> DataFrame:
-    """One row per shared feature: its test, score, threshold, verdict and both distributions."""
+def report(
+    reference: DataFrame, current: DataFrame, test: DriftTest = STANDARD_DRIFT_TEST
+) -> DataFrame:
+    """One row per shared feature: its test, p-value, distance, verdict and both distributions."""
     numeric, categorical = drift.shared_features(reference, current)
 
     def numbers() -> DataFrame:
         paired = materialize(drift.paired_numbers(reference, current, numeric))
-        return _tested(drift.number_drift(paired), _number_bars(paired))
+        return _tested(drift.number_drift(paired), _number_bars(paired, test.histogram_bins), test)
 
     def categories() -> DataFrame:
         paired = materialize(drift.paired_categories(reference, current, categorical))
-        return _tested(drift.category_drift(paired), _category_bars(paired))
+        bars = _category_bars(paired, test.charted_categories)
+        return _tested(drift.category_drift(paired), bars, test)
 
     parts = [part for part, names in ((numbers, numeric), (categories, categorical)) if names]
     return reduce(DataFrame.union, run_together(reference.sparkSession, *parts))

@@ -81,10 +81,12 @@ def model_inputs(clean: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
-def feature_table(clean: DataFrame, target: str | None = None) -> DataFrame:
-    """Key, model inputs and label of each clean row. Nothing that leaks the label is kept."""
+def feature_table(
+    clean: DataFrame, target: str | None = None, keys: Sequence[str] = (KEY,)
+) -> DataFrame:
+    """Keys, model inputs and label of each clean row. Nothing that leaks the label is kept."""
     labelled = clean.withColumn(LABEL, label_from(target or find_target(clean)))
-    inputs = model_inputs(labelled, keep=[KEY, LABEL])
+    inputs = model_inputs(labelled, keep=[*keys, LABEL])
     return inputs.select(*(name for name in inputs.columns if name != LABEL), LABEL)
 
 

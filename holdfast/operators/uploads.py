@@ -1,16 +1,23 @@
-"""Customer CSV files that branches upload, one row per file, each read by its own header."""
+"""Customer CSV files that branches upload, each read by its own header.
+
+A row holds a whole file, or one part of a large one. Every part begins with the file's header, and
+``skipped`` is the number of records in the parts before it.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.columns import BILLING_COLUMNS, CATEGORY_COLUMNS, KEY
-from holdfast.execution import with_costly_columns
+from holdfast.columns import BILLING_COLUMNS, CATEGORY_COLUMNS, IDENTIFIERS, KEY, leaks_label
+from holdfast.execution import materialize, with_costly_columns
 from holdfast.functions.csv_text import csv_fields, csv_lines, field_at
 from holdfast.functions.numbers import decimal_value, whole
-from holdfast.functions.text import normal_name
+from holdfast.functions.text import blank_to_null, normal_name
+from holdfast.operators.joins import look_up
 from holdfast.operators.ordering import ranked
+from holdfast.operators.reshape import latest_per_key
+from holdfast.sources.schemas import infer_numbers
 
 # The headers that a customer file must have, spelled exactly like this.
 REQUIRED_HEADERS = ("customerID", "tenure", "MonthlyCharges", "TotalCharges", "Churn")
@@ -29,8 +36,25 @@ LANDED_SCHEMA = ", ".join(
 LINES_PER_BLOCK = 1_000
 
 
+def from_lines(lines: DataFrame) -> DataFrame:
+    """Uploads in parts of bounded size, from the rows of ``csv_files.read_lines``."""
+    numbered = ranked(lines, ["file"], [F.asc("place")])
+    headers = numbered.where("rank = 1").select("file", F.col("value").alias("header"))
+    part = F.floor(F.greatest(F.col("rank") - 2, F.lit(0)) / LINES_PER_BLOCK)
+    in_order = F.sort_array(F.collect_list(F.when(F.col("rank") > 1, F.struct("rank", "value"))))
+    parts = numbered.groupBy("file", part.alias("part")).agg(in_order["value"].alias("records"))
+    return look_up(parts, materialize(headers), {"file": F.col("file")}).select(
+        "file.file_name",
+        F.col("file.file_modification_time").alias("uploaded_at"),
+        F.concat_ws("\n", "header", "records").alias("csv_text"),
+        (F.col("part") * LINES_PER_BLOCK).cast("int").alias("skipped"),
+    )
+
+
 def open_files(files: DataFrame) -> DataFrame:
     """Add each file's ``lines``, its ``header`` and the required headers that it lacks."""
+    if "skipped" not in files.columns:
+        files = files.withColumn("skipped", F.lit(0))
     split = with_costly_columns(files, {"lines": csv_lines(F.col("csv_text"))})
     header = F.coalesce(csv_fields(F.get("lines", 0)), F.array())
     missing = F.array_except(F.lit(list(REQUIRED_HEADERS)), "header")
@@ -49,14 +73,17 @@ def parsed_lines(opened: DataFrame, *per_file: Column | str) -> DataFrame:
     """
     starts = F.sequence(F.lit(1), F.greatest(F.size("lines"), F.lit(1)), F.lit(LINES_PER_BLOCK))
     blocks = F.transform(starts, lambda start: F.slice("lines", start, LINES_PER_BLOCK))
+    skipped, line_no = F.col("skipped"), F.col("block") * LINES_PER_BLOCK + F.col("offset")
+    numbered_blocks = F.posexplode(blocks).alias("block", "lines")
     return (
-        opened.select("file_id", "header", *per_file, F.posexplode(blocks).alias("block", "lines"))
-        .repartition("file_id", "block")
+        opened.select("file_id", "header", *per_file, skipped, numbered_blocks)
+        .repartition("file_id", skipped, "block")
         .select("*", F.posexplode_outer("lines").alias("offset", "line"))
-        .withColumn("record_no", F.col("block") * LINES_PER_BLOCK + F.col("offset"))
+        .where((skipped == 0) | (line_no > 0))
+        .withColumn("record_no", skipped + line_no)
         .withColumn("fields", csv_fields(F.col("line")))
         .withColumn("overlong", F.size("fields") > F.size("header"))
-        .drop("lines", "block", "offset", "line")
+        .drop("lines", "skipped", "block", "offset", "line")
     )
 
 
@@ -71,7 +98,7 @@ def index_in(names: Column | str, name: Column | str) -> Column:
 
 
 def file_verdicts(opened: DataFrame, strict: bool) -> DataFrame:
-    """Whether each file is accepted. A refused file keeps its text, to be repaired and resent."""
+    """Whether each file or part is accepted. A refused one keeps its text, to be repaired."""
     complete = F.col("header_complete")
     accepted = complete | F.lit(not strict)
     problem = F.concat(F.lit("missing required columns: "), F.array_join("missing_columns", ", "))
@@ -79,6 +106,7 @@ def file_verdicts(opened: DataFrame, strict: bool) -> DataFrame:
         "file_id",
         "file_name",
         "uploaded_at",
+        "skipped",
         accepted.alias("accepted"),
         "missing_columns",
         F.when(~complete, problem).alias("reason"),
@@ -116,26 +144,43 @@ def landed(all_records: DataFrame, *extra: str) -> DataFrame:
     return kept.select("file_id", "record_no", *STANDARD_COLUMNS, *extra)
 
 
-def as_extract(all_records: DataFrame) -> DataFrame:
-    """The ``records`` that landed as a raw customer extract, ready to be cleaned.
+def newest_records(opened: DataFrame) -> DataFrame:
+    """For each ``customerid``, the ``header`` and ``fields`` of its last record that would land.
 
-    Headers count by their normal names. Uploads carry no account number, so each distinct record
-    becomes one customer, numbered from 1 in order of first appearance.
+    The last is that of the latest upload, then of the highest file id, then of the last line.
+    ``cust_key`` is a hash of the id, so no later upload changes it. A record with a blank id can't
+    be told from any other customer and is left out. Headers are given by their normal names.
     """
-    names = ("customerid", *BILLING_COLUMNS, "seniorcitizen", *CATEGORY_COLUMNS, "churn")
-    fields = {name: field_at(F.col("fields"), index_in("header", name)) for name in names}
+    named = opened.where("header_complete").withColumn("header", F.transform("header", normal_name))
+    customer = blank_to_null(field_at(F.col("fields"), index_in("header", "customerid")))
+    lines = parsed_lines(named, "uploaded_at").where(is_record() & ~F.col("overlong"))
+    identified = lines.withColumn("customerid", customer).dropna(subset="customerid")
+    newest = latest_per_key(identified, ["customerid"], ["uploaded_at", "file_id", "record_no"])
+    key = F.conv(F.substring(F.md5("customerid"), 1, 16), 16, -10).cast("long")
+    return newest.select(key.alias(KEY), "customerid", "header", "fields")
+
+
+def _field(name: str) -> Column:
+    return field_at(F.col("fields"), index_in("header", name))
+
+
+def as_extract(newest: DataFrame) -> DataFrame:
+    """``newest_records`` with the usual columns and types of a raw customer extract."""
+    names = (*BILLING_COLUMNS, "seniorcitizen", *CATEGORY_COLUMNS, "churn")
     numbers = {
         "tenure": whole(decimal_value(F.col("tenure"))).try_cast("int"),
         "monthlycharges": decimal_value(F.col("monthlycharges")),
         "seniorcitizen": whole(decimal_value(F.col("seniorcitizen"))).try_cast("int"),
     }
-    customers = (
-        all_records.where(F.col("status") == LANDED)
-        .withColumn("header", F.transform("header", normal_name))
-        .withColumns(fields)
-        .withColumns(numbers)
-        .groupBy(*names)
-        .agg(F.min(F.struct("file_id", "record_no")).alias("first_seen"))
-    )
-    numbered = ranked(customers, [], [F.asc("first_seen")])
-    return numbered.select(F.col("rank").alias(KEY), *names)
+    as_text = newest.select(*IDENTIFIERS, *(_field(name).alias(name) for name in names))
+    return as_text.withColumns(numbers)
+
+
+def with_all_columns(newest: DataFrame) -> DataFrame:
+    """``newest_records`` as an extract with a column for each header, typed by what it holds."""
+    newest = materialize(newest)
+    headers = newest.select("header").distinct().select(F.explode("header")).distinct().collect()
+    names = sorted({name for (name,) in headers}.union(BILLING_COLUMNS, ["churn"]) - {*IDENTIFIERS})
+    as_text = newest.select(*IDENTIFIERS, *(_field(name).alias(name) for name in names))
+    features = [name for name in names if not leaks_label(name)]
+    return infer_numbers(materialize(as_text), features, BILLING_COLUMNS)

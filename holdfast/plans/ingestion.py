@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.operators import upload_columns, uploads
-from holdfast.sources.tables import read_table, read_uploads
+from holdfast.sources.tables import read_table
 from holdfast.sources.workspace import Workspace
-from holdfast.steps.intake import land_uploads
+from holdfast.steps.intake import land_uploads, read_uploads
 
 log = logging.getLogger(__name__)
 
@@ -49,9 +49,10 @@ def extract_from_uploads(
 ) -> DataFrame:
     """Turn the accepted uploads into a customer extract that can be cleaned and trained on.
 
+    Each customer id is one customer, with its newest record and a key that never changes.
     The folder ``extract`` inside ``output_dir`` can then serve as the other jobs' ``data_dir``.
     """
-    extract = uploads.as_extract(uploads.records(_opened_files(spark, data_dir), strict=True))
+    extract = uploads.as_extract(uploads.newest_records(_opened_files(spark, data_dir)))
     return Workspace(spark, output_dir).write("extract/subscribers.parquet", extract)
 
 

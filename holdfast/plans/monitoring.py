@@ -4,19 +4,27 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.columns import IDENTIFIERS, INDICATORS
 from holdfast.execution import materialize, run_together
 from holdfast.functions.periods import month_start, utc_date, week_start
-from holdfast.operators import drift, drift_tests, requests
+from holdfast.operators import cleaning, drift, drift_tests, requests
+from holdfast.operators.features import feature_table
 from holdfast.operators.reshape import local_frame
-from holdfast.sources.tables import read_table
+from holdfast.settings import STANDARD_DRIFT_TEST, DriftTest
+from holdfast.sources.tables import read_location, read_table
 from holdfast.sources.workspace import Workspace
+from holdfast.steps.prepare import read_extract
 
 FIRST_MONITORED_DAY = date(2025, 2, 1)
 
 
+def _read(spark: SparkSession, path: str | None, data_dir: str, usual_table: str) -> DataFrame:
+    return read_location(spark, path) if path else read_table(spark, data_dir, usual_table)
+
+
 def _extract_and_exports(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return (
         read_table(spark, data_dir, "subscribers"),
@@ -24,24 +32,60 @@ def _extract_and_exports(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     )
 
 
-def drift_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Say whether the exports have drifted from the extract, and store each feature's distance."""
-    reference, current = _extract_and_exports(spark, data_dir)
+def _row_counts(reference: DataFrame, current: DataFrame) -> list[Column]:
+    return [
+        F.lit(reference.count()).cast("long").alias("reference_rows"),
+        F.lit(current.count()).cast("long").alias("current_rows"),
+    ]
+
+
+def drift_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    reference_path: str | None = None,
+    current_path: str | None = None,
+) -> DataFrame:
+    """Say whether the exports have drifted from the extract, and store each feature's distance.
+
+    The two paths, of Parquet or CSV, put any other data sets in their places.
+    """
+    reference = _read(spark, reference_path, data_dir, "subscribers").drop(*IDENTIFIERS)
+    current = _read(spark, current_path, data_dir, "subscriber_snapshots")
+    is_encoded = INDICATORS in reference.columns + current.columns
+    compare = drift.encoded_drift if is_encoded else drift.feature_drift
     workspace = Workspace(spark, output_dir)
-    features, n_reference, n_current = run_together(
+    features, sizes = run_together(
         spark,
-        lambda: workspace.write("drift_by_feature", drift.feature_drift(reference, current)),
-        reference.count,
-        current.count,
-    )
-    summary = drift.dataset_verdict(features).select(
-        F.lit(n_reference).cast("long").alias("reference_rows"),
-        F.lit(n_current).cast("long").alias("current_rows"),
-        "*",
+        lambda: workspace.write("drift_by_feature", compare(reference, current)),
+        lambda: _row_counts(reference, current),
     )
+    summary = drift.dataset_verdict(features).select(*sizes, "*")
     return workspace.write_json("drift_summary", summary)
 
 
+def drift_feature_tables(
+    spark: SparkSession,
+    data_dir: str,
+    reference_path: str | None = None,
+    current_path: str | None = None,
+) -> DataFrame:
+    """Compare two feature tables on every column or indicator that they share.
+
+    Without paths, of Parquet or CSV, these are the training features and the records to be scored.
+    """
+    current = _read(spark, current_path, data_dir, "feature_records")
+    if reference_path:
+        reference = read_location(spark, reference_path)
+    else:
+        clean, _ = cleaning.clean(read_extract(spark, data_dir))
+        reference = materialize(feature_table(clean))
+    features = materialize(drift.encoded_drift(reference, current))
+    verdict = drift.dataset_verdict(features).first()
+    overall = (F.lit(verdict[name]).alias(name) for name in ("share_drifted", "dataset_drift"))
+    return features.select("*", *_row_counts(reference, current), *overall)
+
+
 def drift_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the distance and verdict of every feature that extract and exports share."""
     return drift.feature_drift(*_extract_and_exports(spark, data_dir))
@@ -73,10 +117,13 @@ def drift_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drift_test_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    test: DriftTest = STANDARD_DRIFT_TEST,
 ) -> DataFrame:
     """Store a fitting statistical test for each feature, with the histograms behind it."""
-    report = drift_tests.report(*_extract_and_exports(spark, data_dir))
+    report = drift_tests.report(*_extract_and_exports(spark, data_dir), test)
     return Workspace(spark, output_dir).write_json("drift_tests", report)
 
 

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.columns import BILLING_COLUMNS, INDICATORS, KEY, LABEL, NUMERIC_COLUMNS
+from holdfast.columns import BILLING_COLUMNS, IDENTIFIERS, INDICATORS, KEY, LABEL, NUMERIC_COLUMNS
+from holdfast.execution import materialize
 from holdfast.functions.text import churn_flag, column
-from holdfast.operators import cleaning, features, sampling
+from holdfast.operators import cleaning, features, sampling, sessions, uploads
 from holdfast.operators.cleaning import CleaningRules
-from holdfast.sources.tables import read_table
+from holdfast.sources.tables import read_csv_table, read_table
 from holdfast.sources.workspace import Workspace
-from holdfast.steps import prepare
+from holdfast.steps import intake, prepare
+
+log = logging.getLogger(__name__)
 
 
 def _learn_rules(spark: SparkSession, data_dir: str) -> CleaningRules:
@@ -60,6 +65,49 @@ def feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return prepare.write_feature_table(stored_clean, workspace)
 
 
+def features_from_uploads(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Clean the uploaded customers and build features from whatever columns their files have.
+
+    The stored feature table has a column for each number. The result lists them as names and
+    values instead, so that its layout doesn't depend on the uploads.
+    """
+    workspace = Workspace(spark, output_dir)
+    newest = uploads.newest_records(uploads.open_files(intake.read_uploads(spark, data_dir)))
+    clean = prepare.write_clean_table(uploads.with_all_columns(newest), workspace)
+    table = prepare.write_feature_table(clean, workspace, keys=IDENTIFIERS)
+    names = sorted(features.number_names(table))
+    values = F.array(*map(column, names)).alias("number_values")
+    return table.select("customerid", F.lit(names).alias("number_names"), values, INDICATORS, LABEL)
+
+
+def features_from_csv(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    customers_path: str | None = None,
+    sessions_path: str | None = None,
+) -> DataFrame:
+    """Build billing and session features from CSV files, and store them as CSV.
+
+    Each path is a file or a folder; the defaults are ``subscribers.csv`` and
+    ``telemetry_sessions.csv`` in the data folder. Indicators are written as a JSON list.
+    """
+    customers_path = customers_path or f"{data_dir}/subscribers.csv"
+    sessions_path = sessions_path or f"{data_dir}/telemetry_sessions.csv"
+    extract = prepare.checked_extract(read_csv_table(spark, customers_path, "subscribers"))
+    needed = [*sessions.CUSTOMER, "session_ts", *sessions.MEASURES]
+    telemetry = read_csv_table(spark, sessions_path, "telemetry_sessions", needed)
+
+    clean, _ = cleaning.clean(extract)
+    table = materialize(sessions.attach_features(features.feature_table(clean), telemetry))
+    as_text = table.withColumn(INDICATORS, F.to_json(INDICATORS))
+    Workspace(spark, output_dir).write_csv("features_csv", as_text)
+    log.info("Wrote features for %d customers", table.count())
+    return table
+
+
 def raw_feature_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

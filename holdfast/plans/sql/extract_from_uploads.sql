@@ -1,32 +1,24 @@
 WITH ${uploads},
-named AS (
-    SELECT file_id, record_no, normal_name, first(field ORDER BY column_position) AS field
-    FROM cells SEMI JOIN (FROM files WHERE len(missing_columns) = 0) USING (file_id)
-    WHERE record_no IS NOT NULL
-    GROUP BY ALL
-),
+${newest_uploads},
 typed AS (
     SELECT
         *,
+        ('0x' || left(md5(customerid), 16))::UBIGINT::HUGEINT AS digest,
         try_cast(regexp_extract(tenure, ${decimal_text}, 1) AS DOUBLE) AS months,
         try_cast(regexp_extract(monthlycharges, ${decimal_text}, 1) AS DOUBLE) AS charge,
         try_cast(regexp_extract(seniorcitizen, ${decimal_text}, 1) AS DOUBLE) AS senior
-    FROM named
+    FROM newest
     PIVOT (max(field) FOR normal_name IN (
-        customerid, tenure, monthlycharges, totalcharges, seniorcitizen, churn, ${category_columns}
+        tenure, monthlycharges, totalcharges, seniorcitizen, churn, ${category_columns}
     ))
-),
-customers AS (
-    SELECT
-        min([file_id, record_no]) AS first_seen,
-        customerid,
-        if(months % 1 = 0, try_cast(months AS INT), NULL) AS tenure,
-        if(isfinite(charge), charge, NULL) AS monthlycharges,
-        totalcharges,
-        if(senior % 1 = 0, try_cast(senior AS INT), NULL) AS seniorcitizen,
-        ${category_columns},
-        churn
-    FROM typed
-    GROUP BY ALL
 )
-SELECT row_number() OVER (ORDER BY first_seen) AS cust_key, * EXCLUDE first_seen FROM customers
+SELECT
+    (digest - ((digest >> 63) << 64))::BIGINT AS cust_key,
+    customerid,
+    if(months % 1 = 0, try_cast(months AS INT), NULL) AS tenure,
+    if(isfinite(charge), charge, NULL) AS monthlycharges,
+    totalcharges,
+    if(senior % 1 = 0, try_cast(senior AS INT), NULL) AS seniorcitizen,
+    ${category_columns},
+    churn
+FROM typed

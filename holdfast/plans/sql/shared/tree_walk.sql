@@ -25,7 +25,7 @@ walk AS (
     WHERE tree_nodes.feature IS NOT NULL
 ),
 probabilities AS (
-    SELECT id, model_name, 1 / (1 + exp(-sum(leaf_value))) AS probability
+    SELECT id, model_name, sum(leaf_value) AS margin, 1 / (1 + exp(-margin)) AS probability
     FROM walk JOIN tree_nodes USING (tree_id, place) JOIN used_trees USING (tree_id)
     GROUP BY id, model_name
 )

@@ -20,7 +20,7 @@ from holdfast.operators.reshape import latest_per_key
 from holdfast.sources import files
 from holdfast.sources.catalog import Warehouse
 from holdfast.sources.merged_table import MergedTable
-from holdfast.sources.tables import read_table, table_path
+from holdfast.sources.tables import is_csv, read_table, table_path
 from holdfast.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -29,9 +29,12 @@ DEFAULT_PREFIX = "holdfast"
 
 
 def _publish_staging(warehouse: Warehouse, data_dir: str, name: str, model: str) -> str:
-    schema = read_table(warehouse.spark, data_dir, "subscribers").schema
+    extract = read_table(warehouse.spark, data_dir, "subscribers")
     path = table_path(warehouse.spark, data_dir, "subscribers")
-    source = warehouse.register("raw", "subscribers", path, schema)
+    if is_csv(warehouse.spark, path):
+        source = warehouse.publish_table("raw", "subscribers", extract)
+    else:
+        source = warehouse.register("raw", "subscribers", path, extract.schema)
     return warehouse.publish_view("staging", name, marts.query(model, source))
 
 

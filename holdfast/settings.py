@@ -97,7 +97,25 @@ class Boosting:
         _check_share("feature_share", self.feature_share)
 
 
+@dataclass(frozen=True)
+class DriftTest:
+    """A feature has drifted if its p-value is below ``significance`` and it moved far enough.
+
+    The other two settings shape only the plotted distributions: the bins of a number, and how many
+    of the most frequent categories get a bar of their own. The tests use every value.
+    """
+
+    significance: float = 0.05
+    min_distance: float = 0.1
+    histogram_bins: int = 10
+    charted_categories: int = 20
+
+    def __post_init__(self) -> None:
+        _check_share("significance", self.significance)
+
+
 STANDARD_CAMPAIGN = Campaign()
+STANDARD_DRIFT_TEST = DriftTest()
 
 EXPECTED_VALUE_RULE = ContactRule()
 RISK_THRESHOLD_RULE = ContactRule(customer_value=120.0, contact_cost=20.0, min_risk=0.35)

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import csv
+from functools import partial, reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from holdfast.errors import MissingInputError
+
 # Spark's defaults trim values, escape quotes with a backslash and rewrite line breaks in fields.
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -22,10 +28,40 @@ MAX_RECORDS_PER_FILE = 500_000
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files, each with a header."""
     writer = rows.write.options(**_DIALECT, quoteAll=True, maxRecordsPerFile=MAX_RECORDS_PER_FILE)
-    writer.csv(path)
+    writer.csv(path, lineSep="\n")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read CSV files by a declared schema. Empty fields are null; a mismatch fails the read."""
     reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.schema(schema).csv(path)
+    return reader.schema(schema).csv(path, lineSep="\n")
+
+
+def read_lines(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
+    """The non-empty lines of files as ``value``, with their ``file`` and a ``place`` to sort by."""
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
+    file = F.struct(*(f"_metadata.file_{part}" for part in ("path", "name", "modification_time")))
+    lines = spark.read.text(path, pathGlobFilter=pattern).where(F.col("value") != "")
+    return lines.select("value", file.alias("file"), place.alias("place"))
+
+
+def read_by_header(spark: SparkSession, path: str) -> DataFrame:
+    """Read a CSV file or folder with one record per line, as text columns named by the headers.
+
+    Large files are split among tasks. Files may differ in their columns, the order of these and
+    their line endings. Empty and absent fields are null; of equal headers the leftmost counts.
+    """
+    lines = read_lines(spark, path).where("place.file_block_start = 0")
+    headers = lines.groupBy("file.file_path").agg(F.min_by("value", "place.line").alias("header"))
+    layouts = headers.groupBy("header").agg(F.collect_list("file_path")).collect()
+    if not layouts:
+        raise MissingInputError(f"No CSV file with a header at {path}")
+
+    def read(header: str, paths: list[str]) -> DataFrame:
+        [names] = csv.reader([header])
+        schema = ", ".join(f"field_{position} string" for position in range(len(names)))
+        rows = spark.read.options(**_DIALECT).schema(schema).csv(sorted(map(unquote, paths)))
+        return rows.select(*(rows[names.index(name)].alias(name) for name in dict.fromkeys(names)))
+
+    parts = (read(*layout) for layout in sorted(layouts))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)

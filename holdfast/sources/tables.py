@@ -1,15 +1,18 @@
-"""The input tables: one Parquet file or folder ``<name>.parquet`` each, inside a data folder."""
+"""The input tables: a file or folder ``<name>.parquet`` or ``<name>.csv`` each, in a data folder."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType, TimestampType
 
+from holdfast.columns import CATEGORY_COLUMNS, INDICATORS, NUMERIC_COLUMNS
 from holdfast.errors import MissingInputError, SchemaError
 from holdfast.execution import SESSION_DEFAULTS, apply_defaults
-from holdfast.sources import files
+from holdfast.sources import csv_files, files
+from holdfast.sources.schemas import infer_numbers, normalise_columns
 from holdfast.sources.workspace import current_version
 
 # Logs that systems write have a fixed layout. Customer extracts and feature records are not
@@ -31,10 +34,25 @@ DECLARED_SCHEMAS = {
     ),
 }
 
+# In CSV files of customers, the usual columns keep their types whatever they happen to hold.
+_CUSTOMER_TEXTS = ("customerid", "totalcharges", "churn", "churn_reason", *CATEGORY_COLUMNS)
+_CUSTOMER_TYPES = ", ".join(
+    ["cust_key bigint", "exported_at timestamp", *(f"{name} string" for name in _CUSTOMER_TEXTS)]
+)
+_CSV_TYPES = DECLARED_SCHEMAS | {
+    "subscribers": _CUSTOMER_TYPES,
+    "subscriber_snapshots": _CUSTOMER_TYPES,
+    "feature_records": "record_id bigint",
+}
+_CSV_SYNONYMS = {"telemetry_sessions": {"timestamp": "session_ts"}}
+_ENDS_IN_ZONE = r":.*(Z|UTC|[+-][0-9:]+)\s*$"
+
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where a table lies in a data folder; for the output of another job, its current version."""
-    path = f"{data_dir}/{name}.parquet"
+    path, as_csv = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
+    if not files.exists(spark, path) and files.exists(spark, as_csv):
+        path = as_csv
     return current_version(spark, path) or path
 
 
@@ -52,29 +70,59 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 def read_table(
     spark: SparkSession, data_dir: str, name: str, required: Iterable[str] = ()
 ) -> DataFrame:
-    """Read an input table, failing clearly if it is absent or lacks a ``required`` column.
+    """Read an input table, failing clearly if it is absent or lacks a ``required`` column."""
+    path = _existing(spark, table_path(spark, data_dir, name), f"Input table {name}")
+    if is_csv(spark, path):
+        return read_csv_table(spark, path, name, required)
+    reader = spark.read.schema(DECLARED_SCHEMAS[name]) if name in DECLARED_SCHEMAS else spark.read
+    return require_columns(reader.parquet(path), required, name)
+
+
+def read_csv_table(
+    spark: SparkSession, path: str, name: str, required: Iterable[str] = ()
+) -> DataFrame:
+    """Read CSV files as the input table ``name``, finding columns by their normalised headers.
 
-    Every job begins here, so this is also where the session gets its ``SESSION_DEFAULTS``.
+    Known columns get their usual types, with null for what doesn't fit, and a time without a zone
+    is UTC. Any other column is numeric if all its fields are.
     """
+    fields = csv_files.read_by_header(spark, _existing(spark, path, f"Input table {name}"))
+    rows = normalise_columns(fields).withColumnsRenamed(_CSV_SYNONYMS.get(name, {}))
+    require_columns(rows, required, name)
+    known = {
+        field.name: _parsed(F.col(field.name), field.dataType)
+        for field in StructType.fromDDL(_CSV_TYPES.get(name, "struct<>"))
+        if field.name in rows.columns
+    }
+    others = [column for column in rows.columns if column not in known]
+    return infer_numbers(rows, others, NUMERIC_COLUMNS).withColumns(known)
+
+
+def read_location(spark: SparkSession, path: str) -> DataFrame:
+    """Read any Parquet or CSV data set, or a job's output, under the column names that it has."""
+    path = _existing(spark, path, "Data set")
+    if not is_csv(spark, path):
+        return spark.read.parquet(path)
+    rows = csv_files.read_by_header(spark, path)
+    rows = infer_numbers(rows, [name for name in rows.columns if name != INDICATORS])
+    if INDICATORS in rows.columns:
+        rows = rows.withColumn(INDICATORS, F.from_json(INDICATORS, "array<string>"))
+    return rows
+
+
+def _existing(spark: SparkSession, path: str, what: str) -> str:
+    """The path to read. Every job begins here, so the session gets its ``SESSION_DEFAULTS``."""
     apply_defaults(spark, SESSION_DEFAULTS)
-    path = table_path(spark, data_dir, name)
     if not files.exists(spark, path):
-        raise MissingInputError(f"Input table {name} not found at {path}")
-    reader = spark.read.schema(DECLARED_SCHEMAS[name]) if name in DECLARED_SCHEMAS else spark.read
-    return require_columns(reader.parquet(path), required, name)
+        raise MissingInputError(f"{what} not found at {path}")
+    return current_version(spark, path) or path
 
 
-def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table ``extract_files``; without it, the same rows made from ``uploads/*.csv``."""
-    folder = f"{data_dir}/uploads"
-    if has_table(spark, data_dir, "extract_files") or not files.exists(spark, folder):
-        return read_table(spark, data_dir, "extract_files")
-    return spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv").select(
-        F.xxhash64("_metadata.file_name").alias("file_id"),
-        "_metadata.file_name",
-        F.col("_metadata.file_modification_time").alias("uploaded_at"),
-        F.col("value").alias("csv_text"),
-    )
+def _parsed(text: Column, kind: DataType) -> Column:
+    if isinstance(kind, TimestampType):
+        in_utc = F.concat(text.try_cast("timestamp_ntz").cast("string"), F.lit("Z"))
+        text = F.when(text.rlike(_ENDS_IN_ZONE), text).otherwise(in_utc)
+    return text.try_cast(kind)
 
 
 def require_columns(rows: DataFrame, required: Iterable[str], table: str) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.execution import run_together
 from holdfast.operators import requests, uploads
+from holdfast.sources import csv_files, files
+from holdfast.sources.tables import has_table, read_table
 from holdfast.sources.workspace import Workspace
 
 UPLOAD_FILES = "upload_files"
@@ -13,6 +16,15 @@ UPLOAD_RECORDS = "upload_records"
 REQUESTS = "requests"
 
 
+def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``extract_files``; without it, the files ``uploads/*.csv``, of any size."""
+    folder = f"{data_dir}/uploads"
+    if has_table(spark, data_dir, "extract_files") or not files.exists(spark, folder):
+        return read_table(spark, data_dir, "extract_files")
+    parts = uploads.from_lines(csv_files.read_lines(spark, folder, "*.csv"))
+    return parts.withColumn("file_id", F.xxhash64("file_name"))
+
+
 def land_uploads(
     uploaded: DataFrame, workspace: Workspace, strict: bool
 ) -> tuple[DataFrame, DataFrame]:
@@ -27,7 +39,7 @@ def land_uploads(
         lambda: workspace.write(UPLOAD_FILES, verdicts, ["accepted"]),
         lambda: workspace.write(UPLOAD_RECORDS, records, ["status"]),
     )
-    return stored_verdicts, stored_records
+    return stored_verdicts.where("skipped = 0"), stored_records
 
 
 def triage_requests(received: DataFrame, workspace: Workspace) -> DataFrame:

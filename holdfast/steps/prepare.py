@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -113,9 +114,11 @@ def inspect_and_clean(extract: DataFrame, workspace: Workspace) -> DataFrame:
     return clean
 
 
-def write_feature_table(clean: DataFrame, workspace: Workspace) -> DataFrame:
+def write_feature_table(
+    clean: DataFrame, workspace: Workspace, keys: Sequence[str] = (KEY,)
+) -> DataFrame:
     """Build and store the feature table, and report its label balance and width."""
-    stored = workspace.write(FEATURE_TABLE, features.feature_table(clean))
+    stored = workspace.write(FEATURE_TABLE, features.feature_table(clean, keys=keys))
     balance, n_features = run_together(
         workspace.spark,
         lambda: dict(stored.groupBy(LABEL).count().collect()),
