@@ -111,7 +111,7 @@ def find_anchors(text: str, shape: Syncmers) -> np.ndarray:
     for first in range(0, len(text) - shape.k + 1, CHARS_AT_ONCE):
         stretch = text[first : first + CHARS_AT_ONCE + shape.k - 1].encode("utf-32-le")
         inner = _scramble(_widen(np.frombuffer(stretch, "<u4"), 1, shape.s, _chain))
-        least = _widen(inner, shape.s, shape.k, np.minimum)
+        least = _widen(inner, 1, shape.k - shape.s + 1, np.minimum)
         at_an_edge = np.minimum(inner[: len(least)], inner[-len(least) :]) == least
         chosen = at_an_edge.nonzero()[0]
         starts.append(chosen + first)
@@ -134,7 +134,7 @@ def _chain(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _widen(values: np.ndarray, width: int, target: int, combine: Callable) -> np.ndarray:
-    """From a value for every run of ``width`` code points, one for every run of ``target``."""
+    """From a value for every run of ``width`` positions, one for every run of ``target``."""
     while width < target:
         step = min(width, target - width)
         values, width = combine(values[:-step], values[step:]), width + step
@@ -150,7 +150,7 @@ def _positions(anchors: np.ndarray) -> np.ndarray:
 
 
 class _Index:
-    """A text's anchors, sorted by a unique key made of the hash and the number of its occurrence."""
+    """A text's anchors, sorted by a unique key: the hash and the number of its occurrence."""
 
     def __init__(self, anchors: np.ndarray) -> None:
         entries = anchors["hash"].astype(np.int64) << 32 | _positions(anchors)
