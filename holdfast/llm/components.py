@@ -58,7 +58,7 @@ def _finish(batches: Batches) -> Batches:
 
 
 def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    """Merge the sets at the positions ``a`` and ``b``; ``roots`` holds each set's first position."""
+    """Merge the sets at positions ``a`` and ``b``; ``roots`` holds each set's first position."""
     while (apart := roots[a] != roots[b]).any():
         a, b = roots[a[apart]], roots[b[apart]]
         np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))

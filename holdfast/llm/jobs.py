@@ -80,7 +80,7 @@ def nearest_vectors(
 ) -> DataFrame:
     """Find the highest inner products of the embeddings whose id ``query_every`` divides."""
     embeddings = read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"])
-    vectors = embeddings.select("vec_id", vector_search.quantize("embedding", scale).alias("vector"))
+    vectors = embeddings.withColumn("vector", vector_search.quantize("embedding", scale))
     return vector_search.top_k(vectors.where(F.col("vec_id") % query_every == 0), vectors, search)
 
 

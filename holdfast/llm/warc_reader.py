@@ -69,7 +69,8 @@ def with_originals(records: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     It is null for other records and where the original is absent. ``records`` should be stored.
     """
-    referred = records.where("record_type = 'revisit'").select(F.col("refers_to").alias("record_id"))
+    revisits = records.where(F.col("record_type") == "revisit")
+    referred = revisits.select(F.col("refers_to").alias("record_id"))
     originals = records.join(referred.distinct(), "record_id").dropDuplicates(["record_id"])
     originals = originals.select("record_id", F.struct(*columns).alias("original"))
     wanted = F.when(F.col("record_type") == "revisit", F.col("refers_to"))
@@ -77,11 +78,11 @@ def with_originals(records: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Each file's bytes in order, cut where a record may begin. A file is never split over tasks."""
+    """Each file's bytes in order, cut where a record may begin. No file is split over tasks."""
     # Spark's text source passes bytes through unchanged, and inflates a file as it reads.
     packed = spark.read.text(folder, lineSep=MAGIC.decode(), pathGlobFilter="*.warc.gz")
     plain = spark.read.load(folder, format="binaryFile", pathGlobFilter="*.warc")
-    packed = packed.select(F.col("_metadata.file_path").alias("path"), F.col("value").cast("binary"))
+    packed = packed.select("_metadata.file_path", F.col("value").cast("binary"))
     return packed.union(plain.select("path", "content"))
 
 
