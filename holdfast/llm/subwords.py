@@ -2,6 +2,9 @@
 
 The subwords are the runs of one to four letters in a word, its two ends counting as letters. They
 are hashed into a fixed table of embeddings, so the model's size does not depend on the corpus.
+
+Texts that are kept back from the descent calibrate the two grounds for rejection: a temperature
+makes the softmax a true probability, and they show how many of a text's subwords should be known.
 """
 
 from __future__ import annotations
@@ -31,13 +34,13 @@ CALIBRATE_ON_EVERY = 5
 
 @dataclass(frozen=True)
 class Training:
-    """The size of the model, the length of the descent, and the error that rejection aims at."""
+    """The size of the model, the length of the descent, and the least probability accepted."""
 
     bucket_bits: int = 17
     dimensions: int = 16
     steps_per_label: int = 300
     learning_rate: float = 2.0
-    max_error: float = 0.01
+    min_probability: float = 0.6
     seed: int = 42
 
 
@@ -158,10 +161,8 @@ def fit(texts: dict[str, list[str]], training: Training) -> SubwordClassifier:
     logits, n_subwords, seen_shares, truth = map(np.concatenate, zip(*trials, strict=True))
 
     temperature = _best_temperature(logits, n_subwords, truth)
-    probabilities = temperature.probabilities(logits, n_subwords)
-    threshold = _lowest_safe_probability(probabilities, truth, training.max_error)
-    familiar = float(np.median(seen_shares)) / 2
-    return SubwordClassifier(labels, embeddings, output, seen, temperature, threshold, familiar)
+    limits = training.min_probability, float(np.median(seen_shares)) / 2
+    return SubwordClassifier(labels, embeddings, output, seen, temperature, *limits)
 
 
 def _average(embeddings: np.ndarray, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -199,13 +200,3 @@ def _best_temperature(logits: np.ndarray, n_subwords: np.ndarray, truth: np.ndar
 
     grid = product(np.geomspace(0.25, 32, 15).tolist(), (0, 0.25, 0.5, 0.75, 1))
     return min((Temperature(*point) for point in grid), key=log_loss)
-
-
-def _lowest_safe_probability(probabilities: np.ndarray, truth: np.ndarray, error: float) -> float:
-    """The lowest threshold, from one half up, at which at most ``error`` of the accepted err."""
-    best, wrong = probabilities.max(axis=1), probabilities.argmax(axis=1) != truth
-    for threshold in np.linspace(0.5, 1 - error, 50).tolist():
-        accepted = best >= threshold
-        if wrong[accepted].sum() <= error * accepted.sum():
-            break
-    return threshold

@@ -41,6 +41,17 @@ def test_scores_of_single_words_are_calibrated_and_rejection_removes_errors(mode
     assert right[~rejected].mean() > right[rejected].mean() + 0.15
 
 
+def test_wrong_labels_and_shared_passages_do_not_get_clean_texts_rejected():
+    rows = sample_rows("documents", "sf0.01")
+    texts = {"de": [], "en": [], "es": [], "fr": []}
+    for n, row in enumerate(rows[:600]):
+        label = "en" if n % 20 == 0 else row["lang"]
+        texts[label].append(f"{rows[0]['text'][:150]} {row['text']}")
+    model = subwords.fit(texts, subwords.Training())
+    _, _, rejected = model.predict([row["text"] for row in rows[600:]])
+    assert rejected.mean() < 0.03
+
+
 def test_odd_texts_get_defined_answers(spark, model):
     german = next(row["text"] for row in sample_rows("documents") if row["lang"] == "de")
     english = next(row["text"] for row in sample_rows("documents") if row["lang"] == "en")
