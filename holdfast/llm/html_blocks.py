@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
@@ -41,6 +41,9 @@ NEVER_FURNITURE = _names("body h1 h2 h3 h4 h5 h6 html main")
 # A class such as "has-sidebar" or "tag-social" says something about content, not what it is.
 DESCRIBING_PREFIXES = _names("category has is no tag with without")
 CONTENT_WORDS = _names("article content entry post story")
+# A form or <div> that looks like furniture, yet holds a top heading, most of the page's words and
+# at least this many, is the page's wrapper.
+MIN_WRAPPED_WORDS = 50
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -62,7 +65,8 @@ class Block:
     """Text between two block-level tags.
 
     ``gap`` holds the tags since the previous text, each with whether it belongs to furniture.
-    ``article`` numbers the outermost ``<article>`` around the block from 1, and is 0 without one.
+    ``article`` numbers the outermost ``<article>`` around the block from 1, and is 0 without one;
+    ``furniture`` does the same for furniture.
     """
 
     gap: list[tuple[str, bool]]
@@ -70,14 +74,19 @@ class Block:
     text: str
     n_words: int
     mostly_links: bool
-    furniture: bool
+    furniture: int
     article: int
     in_main: bool
 
+    @property
+    def is_top_heading(self) -> bool:
+        """Whether the block follows an ``h1`` tag."""
+        return bool(self.gap) and self.gap[-1][0] == "h1"
+
 
 class _Element(NamedTuple):
     name: str = ""
-    furniture: bool = False
+    furniture: int = 0
     article: int = 0
     in_main: bool = False
     in_link: bool = False
@@ -86,17 +95,15 @@ class _Element(NamedTuple):
 
 def read_blocks(html: str) -> list[Block]:
     """The page's blocks that hold text, with references decoded and white space made single."""
-    reader, parts = _Reader(), _MARKUP.split(html.removeprefix("﻿"))
-    reader.add_text(parts[0])
-    for closing, name, attributes, text in zip(*(parts[n::5] for n in range(2, 6)), strict=True):
-        if closing:
-            reader.close(name.lower())
-        elif name:
-            reader.open(name.lower(), attributes)
-        if text:
-            reader.add_text(text)
-    reader.end_block()
-    return reader.blocks
+    reader, parts = _Reader(), _MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}"))
+    blocks, words = reader.read(parts), Counter()
+    for block in blocks:
+        words[block.furniture] += block.n_words
+    for suspect in {block.furniture for block in blocks if block.is_top_heading}:
+        is_large = words[suspect] > max(words.total() / 2, MIN_WRAPPED_WORDS)
+        if is_large and reader.furniture_names[suspect] in ("div", "form"):
+            return _Reader(wrapper=suspect).read(parts)
+    return blocks
 
 
 @lru_cache(maxsize=1_024)
@@ -129,7 +136,9 @@ def _names_furniture(label: str, in_content: bool) -> bool:
 class _Reader:
     """Follows the open elements, closing those that the page leaves open as a browser would."""
 
-    def __init__(self) -> None:
+    def __init__(self, wrapper: int = 0) -> None:
+        self.wrapper = wrapper
+        self.furniture_names = [""]
         self.blocks: list[Block] = []
         self.stack = [_Element()]
         self.n_open: dict[str, int] = defaultdict(int)
@@ -140,6 +149,18 @@ class _Reader:
         self.texts: list[str] = []
         self.link_chars = 0
 
+    def read(self, parts: list[str]) -> list[Block]:
+        self.add_text(parts[0])
+        for slash, name, attributes, text in zip(*(parts[n::5] for n in range(2, 6)), strict=True):
+            if slash:
+                self.close(name.lower())
+            elif name:
+                self.open(name.lower(), attributes)
+            if text:
+                self.add_text(text)
+        self.end_block()
+        return self.blocks
+
     def open(self, name: str, attributes: str) -> None:
         if name in BLOCKS:
             self.close("p")
@@ -148,9 +169,14 @@ class _Reader:
         parent = self.stack[-1]
         kind = _declared_kind(name, attributes, parent.in_main or parent.article > 0)
         self.n_articles += kind == "article"
+        furniture = 0 if kind == "main" else parent.furniture
+        if kind == "furniture" and not furniture:
+            number = len(self.furniture_names)
+            self.furniture_names.append(name)
+            furniture = 0 if number == self.wrapper else number
         element = _Element(
             name,
-            kind == "furniture" or (parent.furniture and kind != "main"),
+            furniture,
             parent.article or (self.n_articles if kind == "article" else 0),
             parent.in_main or kind == "main",
             parent.in_link or name == "a",
@@ -175,7 +201,7 @@ class _Reader:
         if element.name in BLOCKS:
             self.end_block()
             name = "div" if element.name in CONTAINERS else element.name
-            self.gap.append((name, element.furniture))
+            self.gap.append((name, element.furniture > 0))
         elif element.furniture == self.holder.furniture:
             self.inline_tags.append(element.name)
             if element.name == "br":
@@ -188,7 +214,7 @@ class _Reader:
         if self.holder.furniture and not element.furniture:
             self.end_block()
         if "&" in text:
-            text = unescape(_OVERLONG_REFERENCE.sub("�", text))
+            text = unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
         self.texts.append(text)
         self.link_chars += len(text.strip()) if element.in_link else 0
 

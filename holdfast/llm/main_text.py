@@ -142,7 +142,7 @@ def _chief_article(blocks: Sequence[Block]) -> int | None:
     words: Counter[int] = Counter()
     for block in blocks:
         words[block.article] += block.n_words
-    headed = {block.article for block in blocks if ("h1", False) in block.gap[-1:]}
+    headed = {block.article for block in blocks if block.is_top_heading}
     enough = MIN_ARTICLE_SHARE * words.total()
     articles = [n for n in words if n and (n in headed or words[n] >= enough)]
     return max(articles, key=words.get, default=None)

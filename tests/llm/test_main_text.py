@@ -70,6 +70,7 @@ def test_learned_weights_find_the_article_on_held_out_pages_without_any_label(we
         (CLUTTERED, f"Café &amp; bar {STORY} Inline link 1 < 2 One Two End."),
         (f"<div>Words outside it.</div><main><p>{STORY}</p></main><p>More outside.", STORY),
         (f"<form><main><p>{STORY}</main></form>", STORY),
+        (f"<div class=sidebar-left><h1>A</h1>{prose(60, 1)}<nav>Menu</nav>", f"A {prose(60, 1)}"),
         (f"<article><p>{STORY}<script>never closed", STORY),
         (f"<article><p>{STORY}</p><a href='cut off", STORY),
         ("<nav>Only a menu</nav>", ""),

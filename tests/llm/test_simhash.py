@@ -66,7 +66,8 @@ def test_some_table_misses_any_four_bits(n_rows, n_tables):
 
 def test_the_job_groups_the_sample_as_all_pairs_would(spark, tmp_path):
     long_text = prose(40_000, 1)
-    odd = [None, "", " \n", "ONE", "one\t", "É a", "é a", "a b c", long_text, long_text + " x"]
+    odd = [None, "", " \n", "ONE", "one\t", "É a", "é a", "a\u00a0b c"]
+    odd += [long_text, long_text + " x"]
     rows = sample_rows("documents") + [{"doc_id": -n, "text": t} for n, t in enumerate(odd, 1)]
     own = {row["doc_id"]: plain_fingerprint(row["text"]) for row in rows}
     groups = plain_groups(own.values(), near(set(own.values()), 4))
