@@ -15,6 +15,7 @@ from holdfast.columns import (
     INDICATORS,
     KEY,
     LABEL,
+    NUMERIC_COLUMNS,
     leaks_label,
 )
 from holdfast.errors import SchemaError
@@ -64,9 +65,14 @@ def average_monthly_value() -> Column:
 
 
 def number_names(rows: DataFrame) -> list[str]:
-    """The numbers of a clean or feature table that models may read: no id, and no leak."""
-    numbers = (name for name, kind in rows.dtypes if kind == "double")
-    return [name for name in numbers if name not in IDENTIFIERS and not leaks_label(name)]
+    """The numbers of a clean or feature table that models may read: no id, and no leak.
+
+    The usual ones come first and the others by name, whatever the order of the table's columns.
+    """
+    numbers = {name for name, kind in rows.dtypes if kind == "double"} - {*IDENTIFIERS}
+    others = sorted(numbers - {*NUMERIC_COLUMNS, AVERAGE_VALUE})
+    in_order = (*NUMERIC_COLUMNS, *others, AVERAGE_VALUE)
+    return [name for name in in_order if name in numbers and not leaks_label(name)]
 
 
 def model_inputs(clean: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -87,7 +93,7 @@ def feature_table(
     """Keys, model inputs and label of each clean row. Nothing that leaks the label is kept."""
     labelled = clean.withColumn(LABEL, label_from(target or find_target(clean)))
     inputs = model_inputs(labelled, keep=[*keys, LABEL])
-    return inputs.select(*(name for name in inputs.columns if name != LABEL), LABEL)
+    return inputs.select(*(column(name) for name in inputs.columns if name != LABEL), LABEL)
 
 
 def _distinct_indicators(rows: DataFrame) -> DataFrame:

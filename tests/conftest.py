@@ -42,6 +42,14 @@ def many_partitions(spark: SparkSession) -> Iterator[None]:
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.fixture
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Make Spark divide even a small file among several tasks."""
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 @pytest.fixture(scope="session")
 def data_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """The smallest sample tables with the odd rows added."""

@@ -1,14 +1,20 @@
 """Drift measures and statistical tests on cases with known answers."""
 
 import math
+from dataclasses import replace
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from holdfast.errors import SchemaError
+from holdfast.errors import MissingInputError, SchemaError
 from holdfast.operators import drift, drift_tests
 from holdfast.operators.reshape import local_frame
 from holdfast.plans import monitoring, sql
-from tests.comparison import assert_matches_sql, assert_rows
+from holdfast.settings import STANDARD_DRIFT_TEST
+from holdfast.sources.tables import read_table
+from tests.comparison import assert_matches_sql, assert_rows, run_sql
+from tests.samples import sample_dir
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -53,29 +59,91 @@ def test_kolmogorov_tail_at_the_five_percent_point():
     assert drift_tests.ks_p_value(0.0, n, n) == 1
 
 
-def test_small_samples_get_significance_tests(spark):
+def test_each_kind_of_feature_gets_its_significance_test(spark):
     reference = table(spark, [(float(n), f"plan {n % 25}", int(n < 50), None) for n in range(100)])
     current = table(spark, [(n + 50.0, f"plan {n % 25}", int(n < 60), None) for n in range(100)])
     report = {row.feature: row for row in drift_tests.report(reference, current).collect()}
 
     assert {name: (row.test_name, row.drifted) for name, row in report.items()} == {
         "amount": ("kolmogorov_smirnov", True),
-        "plan": ("chi_square", False),
-        "flag": ("two_proportion_z", False),
-        "void": (None, False),
+        "plan": ("likelihood_ratio", False),
+        "flag": ("likelihood_ratio", False),
+        "void": ("kolmogorov_smirnov", False),
     }
-    z = 0.1 / math.sqrt(0.55 * 0.45 * 2 / 100)
-    assert report["flag"].score == pytest.approx(math.erfc(z / math.sqrt(2)))
+    cells = [(50, 55), (50, 45), (60, 55), (40, 45)]
+    half_g = sum(seen * math.log(seen / expected) for seen, expected in cells)
+    assert report["flag"].score == pytest.approx(math.erfc(math.sqrt(half_g)))
+    assert report["void"].score is None
     assert tuple(report["amount"].distribution[0]) == ("0.00 to 14.90", 0.15, 0.0)
     assert tuple(report["plan"].distribution[-1]) == (drift_tests.OTHER_CATEGORIES, 0.2, 0.2)
 
 
-def test_large_samples_get_distances_and_whole_distributions(spark, data_dir, monkeypatch):
-    monkeypatch.setattr(drift_tests, "MAX_SMALL_SAMPLE", 100)
+def test_the_method_is_the_same_at_every_size_and_drift_must_also_be_large(spark):
+    def tested(n_rows, test=STANDARD_DRIFT_TEST):
+        reference = spark.range(n_rows).select((F.col("id") / n_rows).alias("amount"))
+        shifted = reference.withColumn("amount", F.col("amount") + 0.02)
+        return drift_tests.report(reference, shifted, test).first()
+
+    below, above, large = tested(999), tested(1_001), tested(20_000)
+    assert below.test_name == above.test_name == large.test_name
+    assert above.score == pytest.approx(below.score, abs=0.02)
+    assert large.score < 0.05 and not large.drifted
+    assert tested(20_000, replace(STANDARD_DRIFT_TEST, min_distance=0.05)).drifted
+
+
+def test_a_small_sample_of_the_reference_has_not_drifted(spark):
+    reference = read_table(spark, sample_dir("sf0.01"), "subscribers").drop("churn_reason")
+    report = drift_tests.report(reference, reference.orderBy(F.xxhash64("cust_key")).limit(30))
+    verdicts = [row.drifted for row in report.collect()]
+    assert len(verdicts) == 22 and sum(verdicts) <= 2
+
+
+def test_feature_tables_are_compared_on_shared_columns_and_indicators(spark, data_dir):
+    reference = run_sql(sql.load("feature_table"), data_dir).to_pandas()
+    current = run_sql("FROM feature_records", data_dir).to_pandas()
+    for name in set().union(*reference.indicators):
+        reference[name] = [float(name in own) for own in reference.indicators]
+
+    expected = []
+    for name in set(reference.columns) & set(current.columns):
+        a, b = (np.sort(side[name][np.isfinite(side[name])]) for side in (reference, current))
+        grid = np.union1d(a, b)
+        p, q = (np.searchsorted(side, grid, "right") / len(side) for side in (a, b))
+        if set(grid) <= {0, 1}:
+            p, q = np.diff(p, prepend=0), np.diff(q, prepend=0)
+            terms = [s[s > 0] @ np.log(2 * s[s > 0] / (p + q)[s > 0]) for s in (p, q)]
+            kind, distance = "categorical", math.sqrt(sum(terms) / 2)
+        else:
+            kind, distance = "numeric", abs(p - q)[:-1] @ np.diff(grid) / max(a.std(), 0.001)
+        expected.append((name, kind, len(a), len(b), distance, distance >= 0.1))
+    share = np.mean([row[-1] for row in expected])
+    overall = len(reference), len(current), share, share >= 0.5
+    assert_rows(monitoring.drift_feature_tables(spark, data_dir), [r + overall for r in expected])
+
+
+def test_any_two_locations_can_be_compared(spark, tmp_path):
+    rows = [(n, float(n), ["plan_b"] * (n % 2), "x") for n in range(4)]
+    schema = "cust_key bigint, tenure double, indicators array<string>, note string"
+    paths = {"reference_path": str(tmp_path / "old"), "current_path": str(tmp_path / "new.csv")}
+    local_frame(spark, rows, schema).write.parquet(paths["reference_path"])
+    with pytest.raises(MissingInputError, match="new.csv"):
+        monitoring.drift_feature_tables(spark, "unused", **paths)
+
+    (tmp_path / "new.csv").write_text("other\n1\n")
+    with pytest.raises(SchemaError, match="no feature in common"):
+        monitoring.drift_feature_tables(spark, "unused", **paths)
+
+    lines = [f'{n + 9},x,{n},"[""plan_b"",""plan_c""]"\n' for n in range(4)]
+    (tmp_path / "new.csv").write_text("cust_key,note,tenure,indicators\n" + "".join(lines))
+    report = monitoring.drift_report(spark, "unused", **paths)
+    assert_rows(report, [(4, 4, 3, 1, 1 / 3, False, ["plan_b"])])
+
+
+def test_the_report_has_exact_distances_and_whole_distributions(spark, data_dir):
     report = monitoring.drift_test_report(spark, data_dir)
-    distances = report.withColumnRenamed("score", "distance")
-    plain = distances.drop("test_name", "threshold", "distribution")
-    assert_matches_sql(plain, sql.load("drift_by_feature"), data_dir)
+    plain = report.select("feature", "kind", "n_reference", "n_current", "distance")
+    distances = f"SELECT * EXCLUDE drifted FROM ({sql.load('drift_by_feature')})"
+    assert_matches_sql(plain, distances, data_dir)
     for row in report.collect():
         assert sum(bar.reference_share for bar in row.distribution) == pytest.approx(1)
         assert sum(bar.current_share for bar in row.distribution) == pytest.approx(1)

@@ -1,12 +1,15 @@
 """What ingestion and request validation store, beyond the rows that they return."""
 
+from datetime import timedelta
+
 from pyspark.sql import functions as F
 
-from holdfast.plans import ingestion, preparation, serving
+from holdfast.operators import uploads
+from holdfast.plans import ingestion, preparation, serving, sql
 from holdfast.sources.workspace import Workspace
 from holdfast.steps import intake
-from tests.comparison import assert_rows
-from tests.samples import HEADER, payload, request, upload, write_tables
+from tests.comparison import assert_matches_sql, assert_rows
+from tests.samples import HEADER, NOON, payload, request, upload, write_tables
 
 UPLOADS = [
     upload(1, f"{HEADER},Note\nA,1,20,20,No,hello\nB,2\nC,3,20,60,No,one,too many\n"),
@@ -50,11 +53,49 @@ def test_a_folder_of_csv_files_leads_to_a_feature_table(spark, tmp_path):
     ingestion.extract_from_uploads(spark, str(tmp_path), str(tmp_path / "out"))
     table = preparation.feature_table(spark, str(tmp_path / "out" / "extract"))
     assert_rows(
-        table.select("cust_key", "totalcharges", "avg_monthly_value", "indicators", "churn_flag"),
-        [(1, 40.0, 20.0, ["contract_two_year"], 1), (2, 40.0, 30.0, [], 0)],
+        table.select("totalcharges", "avg_monthly_value", "indicators", "churn_flag"),
+        [(40.0, 20.0, ["contract_two_year"], 1), (40.0, 30.0, [], 0)],
     )
 
 
+def test_a_large_file_is_landed_in_parts_as_if_it_were_whole(spark, tmp_path, small_splits):
+    n_records = 2 * uploads.LINES_PER_BLOCK + 1
+    lines = [f"C{n},{n},20,40,No\r\n\r\n" for n in range(1, n_records + 1)]
+    (tmp_path / "uploads").mkdir()
+    (tmp_path / "uploads" / "all.csv").write_text(f"\ufeff{HEADER}\n" + "".join(lines), newline="")
+    assert intake.read_uploads(spark, str(tmp_path)).count() == 3
+
+    output = Workspace(spark, tmp_path / "out")
+    report = ingestion.ingest_strict(spark, str(tmp_path), output.root)
+    assert_rows(report.drop("file_id"), [(True, [], n_records, 0)])
+    landed = output.read(intake.UPLOAD_RECORDS).select("record_no", "customerid")
+    assert_rows(landed, [(n, f"C{n}") for n in range(1, n_records + 1)])
+
+
+def test_a_customer_keeps_one_key_and_the_newest_upload_wins(spark, tmp_path):
+    january = upload(7, f"{HEADER}\nB,1,20,20,No\nC,1,20,20,No\n ,9,20,20,No\n")
+    february = upload(3, f"{HEADER}\nA,1,20,20,No\nB,2,20,40,No\nB,3,20,60,Yes\n")
+    february["uploaded_at"] = NOON + timedelta(days=30)
+    before, after = (
+        ingestion.extract_from_uploads(spark, write_tables(tmp_path, extract_files=files))
+        for files in ([january], [january, february])
+    )
+    assert_rows(after.select("customerid", "tenure"), [("A", 1), ("B", 3), ("C", 1)])
+    keys = [set(extract["customerid", "cust_key"].collect()) for extract in (before, after)]
+    assert keys[0] < keys[1]
+
+
+def test_uploads_bring_features_under_any_header(spark, tmp_path):
+    files = [
+        upload(1, f"{HEADER},Data.GB,`x`,,value\nA,1,20,n/a,Yes,1.5,b,,1\nB,2,,40,No, ,a,,x\n"),
+        upload(2, f"{HEADER}, data.gb ,Data.GB,Churn Why,indicators\nC,0,9,9,,4,z,moved,yes\n"),
+    ]
+    data = write_tables(tmp_path, extract_files=files)
+    table = preparation.features_from_uploads(spark, data)
+    assert_matches_sql(table, sql.load("features_from_uploads"), data)
+    assert {"", "data.gb"} < set(table.first().number_names)
+
+
 def test_requests_are_stored_typed_or_with_what_is_wrong(spark, tmp_path):
     wrong, not_json = payload(tenure="twelve", gender=None), payload().replace("80.5", "NaN")
     sent = [request(1, payload(tenure="12")), request(2, wrong), request(3, not_json)] * 2

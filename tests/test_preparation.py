@@ -1,23 +1,29 @@
 """Cleaning, target detection and feature tables on hand-made extracts."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.errors import SchemaError, TooLargeError
-from holdfast.operators import cleaning, correlation, features, profiling
+from holdfast import execution
+from holdfast.errors import SchemaError
+from holdfast.operators import classifiers, cleaning, correlation, features, profiling
 from holdfast.operators.reshape import local_frame
 from holdfast.plans import inspection, preparation
+from holdfast.settings import Boosting
+from holdfast.sources.schemas import normalise_columns
 from holdfast.sources.workspace import Workspace
 from holdfast.steps import prepare
 from tests.comparison import assert_rows
 from tests.samples import customer, write_tables
 
 NARROW = "cust_key bigint, tenure int, totalcharges string, contract string, gender string"
+STUMP = Boosting(trees=1, depth=1, learning_rate=1.0, min_leaf_rows=1)
 
 
 @pytest.mark.parametrize("inline_limit", [cleaning.MAX_INLINE_CATEGORIES, 1])
 def test_rules_fill_and_encode_new_rows_inline_or_by_join(spark, monkeypatch, inline_limit):
     monkeypatch.setattr(cleaning, "MAX_INLINE_CATEGORIES", inline_limit)
+    monkeypatch.setattr(execution, "MAX_BROADCAST_ROWS", inline_limit)
     training = [(1, 1, None, "c", None)] * 5 + [(2, 4, "n/a", "b", " "), (3, None, None, "a", "")]
     training += [(4, None, None, "b", None), (5, None, None, "c", None)]
     rules = cleaning.CleaningRules.learn(local_frame(spark, training, NARROW))
@@ -29,16 +35,19 @@ def test_rules_fill_and_encode_new_rows_inline_or_by_join(spark, monkeypatch, in
     )
 
 
-def test_the_stored_clean_table_has_a_column_for_every_indicator(spark, tmp_path):
+def test_the_stored_clean_table_has_every_indicator_and_its_rules(spark, tmp_path):
     contracts = ["Monthly", "Two year", "two year", "v2.1"]
     extract = [customer(key, contract=contract) for key, contract in enumerate(contracts)]
     output = Workspace(spark, tmp_path / "out")
     preparation.clean_customers(spark, write_tables(tmp_path, subscribers=extract), output.root)
 
-    stored = output.read(prepare.CLEAN_TABLE)
-    assert stored.columns[-3:] == ["contract_Two year", "contract_two year'", "contract_v2.1"]
-    flags = [(row.cust_key, *row[-3:]) for row in stored.collect()]
-    assert_rows(flags, [(0, 0, 0, 0), (1, 1, 0, 0), (2, 0, 1, 0), (3, 0, 0, 1)])
+    assert_rows(
+        output.read(prepare.CLEAN_TABLE).select("cust_key", "indicators"),
+        [(0, []), (1, ["contract_Two year"]), (2, ["contract_two year"]), (3, ["contract_v2.1"])],
+    )
+    categories = prepare.load_rules(spark, output.path(prepare.CLEAN_TABLE)).categories
+    of_contract = categories.where("column_name = 'contract'")
+    assert_rows(of_contract, [("contract", contract, 1) for contract in contracts])
     for report in ("columns", "summary", "correlations"):
         assert output.is_complete(f"inspection/{report}")
 
@@ -75,14 +84,55 @@ def test_an_extract_without_a_target_warns_in_reports_and_stops_features(spark,
 def test_column_names_that_would_coincide_are_refused(spark):
     rows = local_frame(spark, [], "`Monthly Charges` int, monthly_charges int")
     with pytest.raises(SchemaError, match="monthly_charges"):
-        features.normalise_columns(rows)
+        normalise_columns(rows)
+
+
+def test_thousands_of_categories_are_stored_correlated_and_modelled(spark, tmp_path):
+    n = cleaning.MAX_INLINE_CATEGORIES + 100
+    rows = [(key, key % 7, f"m{min(key, n - 1):04}", str(key >= n)) for key in range(n + 50)]
+    extract = local_frame(spark, rows, "cust_key bigint, tenure int, method string, churn string")
+    extract = extract.withColumns({"monthlycharges": F.lit(1.0), "totalcharges": F.lit("1")})
+    clean = prepare.write_clean_table(extract, Workspace(spark, tmp_path))
+    assert features.indicator_names(clean) == [f"method_m{key:04}" for key in range(1, n)]
+
+    pairs = correlation.wide_correlations(clean, ["tenure"])
+    rare = F.when((F.col("col_a") < F.col("col_b")) & (F.col("col_b") == "method_m0002"), pairs[2])
+    assert_rows(pairs.agg(F.count("*"), F.max(rare)), [(n * (n - 1) // 2, -1 / (len(rows) - 1))])
 
+    table = features.feature_table(clean)
+    model = classifiers.fit_boosted(table, features.feature_names(table), STUMP)
+    assert model.score(table, "p").where("p > 0.5").count() == 51
 
-def test_an_identifier_among_the_categories_is_named(spark):
-    indicator = F.concat(F.lit("gender_"), F.col("id").cast("string"))
-    rows = spark.range(features.MAX_INDICATORS + 1).select(F.array(indicator).alias("indicators"))
-    with pytest.raises(TooLargeError, match="gender looks like"):
-        features.indicator_names(rows)
+
+def test_columns_are_found_by_normal_name_and_cleaned_by_type(spark, tmp_path):
+    schema = (
+        "cust_key bigint, Tenure int, MonthlyCharges double, TotalCharges string, Churn string, "
+        "`Sales Region` string, `Data.GB` int, `Churn Score` int"
+    )
+    rows = [(n, 2, 9.0, "18", "Yes", "South", 70 + n, 99) for n in range(3)]
+    rows += [(3, 2, 9.0, "18", "No", "North", 1, 0), (4, 2, 9.0, "18", "No", " ", 2, 0)]
+    rows += [(5, 2, 9.0, "18", "Yes", "North", None, 99)]
+    local_frame(spark, rows, schema).write.parquet(str(tmp_path / "subscribers.parquet"))
+    table = preparation.feature_table(spark, str(tmp_path))
+
+    names = features.feature_names(table)
+    assert names[3:] == ["data.gb", "avg_monthly_value", "sales_region_south"]
+    assert_rows(
+        table.where("cust_key > 3").select("cust_key", "`data.gb`", "indicators"),
+        [(4, 2.0, ["sales_region_south"]), (5, 70.0, [])],
+    )
+    scored = classifiers.fit_boosted(table, names, STUMP).score(table, "p").collect()
+    assert all((row.p > 0.5) == row.churn_flag for row in scored)
+
+
+def test_wide_correlations_equal_those_of_the_dense_matrix(spark):
+    values = np.random.default_rng(1).random((40, 5))
+    values[:, 2:] = values[:, 2:] < values[:, :1]
+    rows = [(x, y, [n for n, f in zip("cde", flags) if f]) for x, y, *flags in values.tolist()]
+    table = local_frame(spark, rows, "a double, b double, indicators array<string>")
+    dense = np.corrcoef(values.T)
+    expected = [("abcde"[i], "abcde"[j], dense[i, j]) for j in range(5) for i in range(j)]
+    assert_rows(correlation.wide_correlations(table, ["a", "b"]), expected)
 
 
 def test_constant_and_empty_columns_have_no_correlation(spark):

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from holdfast.plans import campaigns, inspection, monitoring, serving
+from holdfast.plans import campaigns, evaluation, inspection, monitoring, preparation, serving
 from tests.samples import sample_dir
 
 
@@ -17,6 +17,45 @@ def plan_of(spark, capsys):
     return explain
 
 
+@pytest.fixture
+def all_plans_of(spark, plan_of, monkeypatch):
+    """The plans of every intermediate result that a job stores, and of what it returns."""
+    frame = type(spark.range(0))
+    checkpoint = frame.checkpoint
+
+    def explain_and_checkpoint(rows):
+        rows.explain("formatted")
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", explain_and_checkpoint)
+    return plan_of
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        campaigns.profit_summary,
+        campaigns.profit_scenarios,
+        campaigns.roi_by_budget,
+        campaigns.policy_comparison,
+        evaluation.classifier_metrics,
+        evaluation.roc_curve,
+    ],
+)
+def test_summaries_sort_score_levels_once_and_not_customers(all_plans_of, job):
+    [by_score] = re.findall(r"rangepartitioning\(.*score#.*REPARTITION", all_plans_of(job))
+    assert "cust_key" not in by_score
+
+
+def test_running_totals_give_each_slice_its_own_partition(all_plans_of, many_partitions):
+    plans = all_plans_of(campaigns.profit_summary)
+    assert "direct_shuffle_partition_id(_slice" in plans
+
+
+def test_cleaning_reads_the_extract_once(all_plans_of):
+    assert all_plans_of(preparation.feature_table).count("subscribers.parquet") == 1
+
+
 def test_failed_scores_are_filtered_in_the_scan(plan_of):
     plan = plan_of(campaigns.recommend_threshold)
     assert "GreaterThanOrEqual(score,0.0)" in plan

@@ -7,12 +7,13 @@ import numpy as np
 import pytest
 
 from holdfast.errors import MissingInputError
+from holdfast.operators.requests import FIELDS
 from holdfast.plans import preparation, runs, serving
 from holdfast.settings import Boosting
 from holdfast.sources.workspace import Workspace
 from holdfast.steps import modelling, prepare
 from tests.comparison import assert_rows
-from tests.samples import NOON, customer, write_tables
+from tests.samples import NOON, customer, payload, request, write_tables
 
 TINY = Boosting(trees=2, depth=2, learning_rate=0.3, min_leaf_rows=1)
 
@@ -61,19 +62,45 @@ def test_retraining_logs_each_run_and_leaves_deployable_models(spark, tmp_path):
     )
 
 
-@pytest.mark.parametrize("clean_table_is_complete", [True, False])
-def test_bootstrap_resumes_and_survives_a_failed_warehouse(
-    spark, tmp_path, caplog, clean_table_is_complete
-):
+def test_requests_are_scored_as_the_retrained_model_scores_its_own_rows(spark, tmp_path):
+    extract = [
+        customer(
+            key,
+            tenure=1 + key % 11,
+            totalcharges=str((1 + key % 11) * (50 + key % 2)),
+            paperlessbilling=["No", "Yes", "NO"][key % 3],
+            churn=str(key % 2 == 1 and key % 3 == 0),
+        )
+        for key in range(120)
+    ]
+    output = Workspace(spark, tmp_path / "out")
+    data = write_tables(tmp_path / "data", without=("treatment",), subscribers=extract)
+    runs.retrain_and_log(spark, data, output.root, TINY, TINY)
+
+    sent = [request(c["cust_key"], payload(**{f: c[f.lower()] for f in FIELDS})) for c in extract]
+    deployment = write_tables(Path(output.folder("deployable")), score_requests=sent)
+    used = modelling.deployed_churn_model(spark, deployment).features
+    assert {"avg_monthly_value", "paperlessbilling_no"} <= set(used)
+    assert_rows(
+        serving.predict_risk(spark, deployment).select("request_id", "churn_probability"),
+        output.read("churn_scores").select("cust_key", "churn_probability").collect(),
+    )
+
+
+@pytest.mark.parametrize("clean_table", ["complete", "half written", "of an older extract"])
+def test_bootstrap_resumes_and_survives_a_failed_warehouse(spark, tmp_path, caplog, clean_table):
     caplog.set_level(logging.INFO, "holdfast")
-    data = write_tables(tmp_path, without=("techsupport", "treatment"), subscribers=EXTRACT)
+    is_stale, absent = clean_table == "of an older extract", ("techsupport", "treatment")
+    data = write_tables(tmp_path, absent, subscribers=EXTRACT[:40] if is_stale else EXTRACT)
     output = tmp_path / "out"
     preparation.clean_customers(spark, data, str(output))
-    if not clean_table_is_complete:
+    if is_stale:
+        write_tables(tmp_path, absent, subscribers=EXTRACT)
+    if clean_table == "half written":
         Path(Workspace(spark, output).path(prepare.CLEAN_TABLE), "_SUCCESS").unlink()
 
     rows = runs.bootstrap_run(spark, data, str(output), TINY, TINY).toPandas()
-    assert ("Reusing the clean table" in caplog.text) == clean_table_is_complete
+    assert ("Reusing the clean table" in caplog.text) == (clean_table == "complete")
     assert "The warehouse build failed" in caplog.text
 
     by_risk = rows.sort_values(["churn_probability", "cust_key"], ascending=[False, True])

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from holdfast.errors import ChangedInputError
 from holdfast.plans import sql, streams
 from holdfast.sources.workspace import Workspace
 from holdfast.steps.modelling import deployed_churn_model
@@ -118,11 +119,13 @@ def test_rejected_requests_are_kept_once(spark, inputs, tmp_path):
     assert_rows(rejected.drop("received_at"), [(2, "{", ["payload"])])
 
 
-def test_a_horizon_gives_up_very_late_sessions_only(spark, inputs, tmp_path):
-    table, *deliveries = SESSIONS
-    for rows in deliveries:
-        data = deliver(inputs, table, rows)
-        weeks = streams.session_weekly_stream(spark, data, str(tmp_path / "out"), "35 days")
-    monday = date(2025, 3, 31)
-    counts = weeks.select("customer_id", "week_start", "sess_count")
-    assert_rows(counts, [(1, monday, 2), (2, monday, 1)])
+def test_a_single_file_may_grow_between_runs_but_not_lose_rows(spark, tmp_path):
+    output, first = str(tmp_path / "out"), [session(1), session(2)]
+    for rows, counts in ((first, [1, 1]), ([*first, session(1), session(3)], [2, 1, 1])):
+        data = write_tables(tmp_path / "data", telemetry_sessions=rows)
+        table = streams.session_features_stream(spark, data, output)
+        assert_rows(table.select("customer_id", "sess_count"), enumerate(counts, start=1))
+
+    write_tables(tmp_path / "data", telemetry_sessions=first)
+    with pytest.raises(ChangedInputError, match="have since left the input"):
+        streams.session_features_stream(spark, data, output)

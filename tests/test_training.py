@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 
 from holdfast.errors import MissingInputError, SchemaError, TrainingDataError
+from holdfast.operators import classifiers
 from holdfast.operators.classifiers import RIDGE_PENALTY
 from holdfast.operators.marts import MART_FEATURES
 from holdfast.operators.reshape import local_frame
@@ -105,6 +106,44 @@ def test_importances_are_ordered_shares_and_repeatable(spark, data_dir):
     assert_rows(second, first.collect())
 
 
+def test_a_bounded_fit_keeps_the_label_shares_and_ignores_layout_and_cores(spark, monkeypatch):
+    draw = np.random.default_rng(1)
+    rows = [(key, draw.random(), int(key % 4 == 0)) for key in range(2_000)]
+    table = local_frame(spark, rows, "cust_key bigint, tenure double, churn_flag int")
+    examples = classifiers._examples(table, ["tenure"], "churn_flag", 100, max_rows=400)
+    assert_rows(examples.groupBy("label").count(), [(0.0, 300), (1.0, 100)])
+    assert examples.rdd.getNumPartitions() == 4
+
+    settings, scores = replace(SMALL, trees=2, max_rows=400, rows_per_task=100), []
+    for cores in (2, 8):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        model = classifiers.fit_boosted(table.repartition(cores), ["tenure"], settings)
+        scores.append(model.score(table, "p").collect())
+    assert len(scores[0]) == len(rows)
+    assert_rows(*scores)
+
+
+def test_trained_models_are_compared_by_their_best_campaigns(spark, data_dir, tmp_path):
+    output = Workspace(spark, tmp_path)
+    rows = training.trained_models_profit(spark, data_dir, output.root, TINY).toPandas()
+    assert set(rows.model_name) == {"baseline", "boosted"}
+    for name, own in rows.groupby("model_name"):
+        own = own.sort_values(["churn_probability", "cust_key"], ascending=[False, True])
+        n = rows.cust_key.nunique()
+        curve = (20 * own.churn_probability - 5).cumsum().to_numpy()[: n * 3 // 10]
+        assert list(own.risk_rank) == list(range(1, n + 1))
+        assert own.profit.dropna().to_numpy() == pytest.approx(curve)
+        assert np.allclose(own.max_profit, curve.max())
+        assert np.allclose(own.contact_rate_at_max, (curve.argmax() + 1) / n)
+        assert output.is_complete(modelling.model_folder(name))
+    assert output.is_complete("profit_summary") and output.is_complete("profit_curves")
+
+
+def test_no_model_is_compared_if_nobody_has_left(spark, tmp_path):
+    data = write_tables(tmp_path, subscribers=[customer(key) for key in range(5)])
+    assert training.trained_models_profit(spark, data).isEmpty()
+
+
 def test_the_baseline_reaches_the_exact_optimum(spark, data_dir):
     mart = run_sql(sql.load("warehouse_build"), data_dir).to_pandas().drop_duplicates("cust_key")
     inputs, known = mart[list(MART_FEATURES)].astype(float).fillna(0), mart.churn.notna()

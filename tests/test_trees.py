@@ -118,7 +118,8 @@ def test_serving_without_a_churn_model_fails_clearly(spark, tmp_path):
         serving.predict_risk(spark, data)
 
 
-def test_a_model_too_large_for_a_task_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(trees, "MAX_NODES", 100)
-    with pytest.raises(TooLargeError):
-        trees.load_models(read_table(spark, sample_dir(), "model_trees"), ["churn"])
+def test_a_model_beyond_the_sessions_limit_is_refused(spark):
+    strict = spark.newSession()
+    strict.conf.set(trees.MAX_NODES_SETTING, 100)
+    with pytest.raises(TooLargeError, match=trees.MAX_NODES_SETTING):
+        trees.load_models(read_table(strict, sample_dir(), "model_trees"), ["churn"])

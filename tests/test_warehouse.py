@@ -47,6 +47,30 @@ def test_an_old_or_repeated_export_never_replaces_a_newer_one(spark, tmp_path):
         assert_rows(mart.select("cust_key", "tenure_months"), [(1, None), (2, 10), (3, 1)])
 
 
+def test_a_changed_extract_is_merged_and_unchanged_input_is_not(spark, tmp_path):
+    output = tmp_path / "out"
+    data = write_tables(tmp_path, subscriber_snapshots=[customer(1, tenure=5)])
+    for tenure, keys in ((10, [1, 2]), (11, [1, 2, 3])):
+        write_tables(tmp_path, subscribers=[customer(key, tenure=tenure) for key in keys])
+        mart = warehouse.mart_upsert(spark, data, str(output))
+    assert_rows(mart.select("cust_key", "tenure_months"), [(1, 5), (2, 11), (3, 11)])
+
+    stored = set(output.rglob("*"))
+    warehouse.mart_upsert(spark, data, str(output))
+    assert set(output.rglob("*")) == stored
+
+
+def test_runs_in_the_middle_of_a_day_or_month_lose_no_session(spark, tmp_path):
+    output = tmp_path / "out"
+    runs = [([14, 15], 2), ([14, 15, 15], 3), ([14, 15, 15, 15, 20], 5), ([25], 6), ([25], 6)]
+    for days, total in runs:
+        sessions = [session(1, load_date=date(2025, 3, day)) for day in days]
+        data = write_tables(tmp_path, telemetry_sessions=sessions)
+        table = behaviour.session_features_upsert(spark, data, str(output))
+        assert_rows(table.select("sess_count"), [(total,)])
+    assert len(list((output / "session_totals").iterdir())) == 3
+
+
 def test_a_later_run_needs_and_applies_only_the_new_months(spark, tmp_path):
     march = [session(1, pages_viewed=2, load_date=date(2025, 3, 31))] * 3
     april = [session(1, pages_viewed=10, load_date=date(2025, 4, 1))]
@@ -61,7 +85,7 @@ def test_a_later_run_needs_and_applies_only_the_new_months(spark, tmp_path):
 
 
 def test_after_a_stop_the_first_unfinished_month_comes_next(spark, tmp_path, monkeypatch):
-    sessions = [session(1, load_date=date(2025, month, 15)) for month in (1, 2, 3)]
+    sessions = [session(1, load_date=date(2025, month, 15)) for month in (1, 2, 3, 4)]
     data, merge = write_tables(tmp_path, telemetry_sessions=sessions), MergedTable.merge
     attempts = []
 
@@ -76,4 +100,4 @@ def test_after_a_stop_the_first_unfinished_month_comes_next(spark, tmp_path, mon
         behaviour.session_features_upsert(spark, data, str(tmp_path / "out"))
     table = behaviour.session_features_upsert(spark, data, str(tmp_path / "out"))
     assert attempts == ["2025-01", "2025-02", "2025-02", "2025-03"]
-    assert_rows(table.select("customer_id", "sess_count"), [(1, 3)])
+    assert_rows(table.select("customer_id", "sess_count"), [(1, 4)])
