@@ -26,6 +26,11 @@ REMEMBERED_WORDS = 400_000
 LONGEST_REMEMBERED_WORD = 32
 TEXTS_PER_CALL = 256
 
+# Latin letters, which normalisation only lower-cases, and the punctuation marks after them.
+_PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!#$%&)*,.:;?]*)$"
+# Stands between words that are tokenized in one call.
+_SEPARATOR = " \x01 "
+
 
 def vocabulary_path(file: str) -> str:
     """An absolute path as it is; any other is taken to be inside the folder ``TOKENIZER_DIR``."""
@@ -40,16 +45,17 @@ def vocabulary_path(file: str) -> str:
 class Vocabulary:
     """A ``tokenizers`` file that every executor can read, and the id that ends a document.
 
-    Set ``drops_white_space`` only if a text's ids are those of its words in a row. Each distinct
-    word is then tokenized once, which gives the same ids several times faster.
+    Set ``by_word`` only for a tokenizer that lower-cases text, drops white space and cuts between
+    letters and punctuation. Each distinct word is then tokenized once, which gives the same ids
+    several times faster.
     """
 
     file: str
     end_id: int
-    drops_white_space: bool = False
+    by_word: bool = False
 
 
-WORD_BPE = Vocabulary("word_bpe_49k.json", end_id=2, drops_white_space=True)
+WORD_BPE = Vocabulary("word_bpe_49k.json", end_id=2, by_word=True)
 
 
 class _Encoder:
@@ -70,18 +76,33 @@ class _Encoder:
             return pa.array(self._tokenize(texts.to_pylist()), pa.binary())
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = pa.array(self._recall(distinct), pa.binary()).take(coded.indices)
+        ids = self._spell(coded.dictionary).take(coded.indices)
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
 
-    def _recall(self, words: list[str]) -> list[bytes]:
+    def _spell(self, words: pa.Array) -> pa.Array:
+        letters, marks = pc.extract_regex(words, _PLAIN_WORD).flatten()
+        stems, endings = pc.coalesce(pc.utf8_lower(letters), words), marks.fill_null("")
+        return pc.binary_join_element_wise(self._recall(stems), self._recall(endings), b"")
+
+    def _recall(self, parts: pa.Array) -> pa.Array:
+        coded = parts.dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         found = list(map(self.known.get, words))
-        new = {position: words[position] for position, ids in enumerate(found) if ids is None}
-        for (position, word), ids in zip(new.items(), self._tokenize(new.values()), strict=True):
-            found[position] = ids
-            if len(self.known) < REMEMBERED_WORDS and len(word) <= LONGEST_REMEMBERED_WORD:
-                self.known[word] = ids
-        return found
+        new = [position for position, ids in enumerate(found) if ids is None]
+        for first in range(0, len(new), TEXTS_PER_CALL):
+            positions = new[first : first + TEXTS_PER_CALL]
+            some = [words[position] for position in positions]
+            for position, word, ids in zip(positions, some, self._together(some), strict=True):
+                found[position] = ids
+                if len(self.known) < REMEMBERED_WORDS and len(word) <= LONGEST_REMEMBERED_WORD:
+                    self.known[word] = ids
+        return pa.array(found, pa.binary()).take(coded.indices)
+
+    def _together(self, words: list[str]) -> Iterable[bytes]:
+        """Tokenize words as one text, or one by one if they hold the separator themselves."""
+        joined, separator = self._tokenize([_SEPARATOR.join(words), _SEPARATOR])
+        parts = joined.split(separator) if separator else []
+        return parts if len(parts) == len(words) else self._tokenize(words)
 
     def _tokenize(self, texts: Iterable[str]) -> Iterator[bytes]:
         remaining = iter(texts)
@@ -100,7 +121,7 @@ def token_count(text: Column | str, vocabulary: Vocabulary = WORD_BPE) -> Column
     path = vocabulary_path(vocabulary.file)
 
     def count(texts: pa.Array) -> pa.Array:
-        ids = _encoder(path, vocabulary.drops_white_space).encode(texts)
+        ids = _encoder(path, vocabulary.by_word).encode(texts)
         return pc.add(pc.divide(pc.binary_length(ids).cast(pa.int64()), ID_BYTES), 1)
 
     return per_batch(count, "long", text_of(text))
@@ -112,7 +133,7 @@ def token_runs(text: Column | str, run_length: int, vocabulary: Vocabulary = WOR
     end = struct.pack("<I", vocabulary.end_id)
 
     def cut(texts: pa.Array) -> pa.Array:
-        encoded = _encoder(path, vocabulary.drops_white_space).encode(texts)
+        encoded = _encoder(path, vocabulary.by_word).encode(texts)
         documents = (ids + end for ids in encoded.to_pylist())
         runs = [[ids[at : at + step] for at in range(0, len(ids), step)] for ids in documents]
         return pa.array(runs, pa.list_(pa.binary()))

@@ -5,6 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -18,9 +19,10 @@ AWKWARD_TEXTS = [
     None,
     "",
     " \t\n\v\f\r ",
-    "It's  DON'T 'll x y\x1cz 1234.5 ΟΔΟΣ İ é ́ J̌ 😀 日本語\x00",
+    "It's  DON'T 'll\u00a0x y\x1cz 1234.5 ΟΔΟΣ İ e\u0301 \u0301 J\u030c 😀 日本語\x00",
     "before<|endoftext|>after <|ENDOFTEXT|>",
     "x" * 3_000,
+    "Ärger, STRAßE!? Þÿ.) it's. end.'s a×b ",
 ]
 
 
@@ -50,6 +52,13 @@ def test_ids_and_counts_are_the_tokenizers_own(spark, vocabulary):
         assert count == len(plain_ids(text, vocabulary))
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.text("aZÉßÿ s't.,!$<|1\n\x01\u0301\u00a0İΣ") | st.text())
+def test_tokenizing_by_word_changes_no_id(text):
+    encoder = tokens._encoder(tokens.vocabulary_path(tokens.WORD_BPE.file), True)
+    assert unpack(encoder.encode(pa.array([text]))[0].as_py()) == plain_ids(text)[:-1]
+
+
 @settings(max_examples=60, deadline=None, database=None)
 @given(st.dictionaries(st.integers(1, 100), st.integers(1, 10**10), max_size=12))
 def test_a_plan_holds_exactly_the_pieces_asked_for(histogram):
