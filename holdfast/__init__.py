@@ -1,3 +1,3 @@
 """Holdfast: customer churn and retention analytics on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -81,8 +81,8 @@ def _add_options(parser: argparse.ArgumentParser, name: str, default: Any) -> No
 
 def _chosen(options: argparse.Namespace, name: str, default: Any) -> Any:
     if dataclasses.is_dataclass(default):
-        fields = dataclasses.asdict(default)
-        return type(default)(**{field: getattr(options, f"{name}_{field}") for field in fields})
+        fields = dataclasses.asdict(default).items()
+        return type(default)(**{key: _chosen(options, f"{name}_{key}", old) for key, old in fields})
     return getattr(options, name, default)
 
 

@@ -42,7 +42,7 @@ def session_features_upsert(
     are partitioned by ``load_date``, the files of applied days are not opened.
     """
     workspace = Workspace(spark, output_dir)
-    table = MergedTable(spark, workspace.folder("session_totals"), _add_loads)
+    table = MergedTable(spark, workspace.folder("session_loads"), _add_loads)
     applied = [day for load_id in table.applied_loads for day in _days_of(load_id)]
     telemetry = read_table(spark, data_dir, "telemetry_sessions", required=["load_date"])
     pending, closed_days = _pending_loads(telemetry, applied, workspace)

@@ -1,4 +1,4 @@
-"""The input tables: a file or folder ``<name>.parquet`` or ``<name>.csv`` each, in a data folder."""
+"""Input tables in a data folder: each a file or folder ``<name>.parquet`` or ``<name>.csv``."""
 
 from __future__ import annotations
 
@@ -58,8 +58,9 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
 
 def is_csv(spark: SparkSession, path: str) -> bool:
     """Whether a path is a CSV file or a folder of them."""
-    by_name = path.endswith((".csv", ".csv.gz"))
-    return by_name or bool(files.children(spark, path, "*.{csv,csv.gz}"))
+    if path.endswith((".parquet", ".csv", ".csv.gz")):
+        return not path.endswith(".parquet")
+    return bool(files.children(spark, path, "*.{csv,csv.gz}"))
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:

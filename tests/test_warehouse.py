@@ -68,7 +68,7 @@ def test_runs_in_the_middle_of_a_day_or_month_lose_no_session(spark, tmp_path):
         data = write_tables(tmp_path, telemetry_sessions=sessions)
         table = behaviour.session_features_upsert(spark, data, str(output))
         assert_rows(table.select("sess_count"), [(total,)])
-    assert len(list((output / "session_totals").iterdir())) == 3
+    assert len(list((output / "session_loads").iterdir())) == 3
 
 
 def test_a_later_run_needs_and_applies_only_the_new_months(spark, tmp_path):
