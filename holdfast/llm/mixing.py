@@ -31,19 +31,19 @@ class Recipe:
         weights: For each level of the tree from the top, its column and the weights of its values
             among their siblings. A key such as ``books/de`` applies under those ancestors only.
         other_weight: The weight of values that are not listed, null among them.
-        total_tokens: The size of the mixture; without it, ``corpus_share`` of the corpus.
+        total_tokens: The size of the mixture; if 0, ``corpus_share`` of the corpus.
         max_epochs: How often a leaf's documents may be read before the leaf counts as short.
     """
 
     weights: Mapping[str, Mapping[str, float]]
     other_weight: float = 1.0
-    total_tokens: int | None = None
+    total_tokens: int = 0
     corpus_share: float = 1.0
     max_epochs: float = 1.0
     seed: int = 42
 
     def __post_init__(self) -> None:
-        amounts = [self.other_weight, self.total_tokens or 0, self.corpus_share, self.max_epochs]
+        amounts = [self.other_weight, self.total_tokens, self.corpus_share, self.max_epochs]
         amounts += [weight for level in self.weights.values() for weight in level.values()]
         if not self.weights or min(amounts) < 0:
             raise ConfigurationError("A recipe needs at least one level and no negative amount")
@@ -95,8 +95,8 @@ def leaf_budgets(supplies: DataFrame, recipe: Recipe) -> DataFrame:
     leaves = supplies.withColumn("capacity", F.floor(F.col("supply") * recipe.max_epochs))
     leaves = leaves.where(wanted & (F.col("capacity") > 0))
 
-    share = F.floor(F.sum("supply") * recipe.corpus_share)
-    nodes = supplies.agg(F.coalesce(F.lit(recipe.total_tokens), share).alias("budget"))
+    total = F.lit(recipe.total_tokens or F.floor(F.sum("supply") * recipe.corpus_share))
+    nodes = supplies.agg(total.cast("long").alias("budget"))
     nodes = nodes.withColumn("path", F.array().cast("array<string>"))
     for depth in depths:
         parents = nodes.select(F.col("path").alias("parent"), F.col("budget").alias("available"))

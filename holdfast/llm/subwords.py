@@ -39,6 +39,7 @@ class Training:
     bucket_bits: int = 17
     dimensions: int = 16
     steps_per_label: int = 300
+    max_steps: int = 60_000
     learning_rate: float = 2.0
     min_probability: float = 0.6
     seed: int = 42
@@ -173,7 +174,7 @@ def _average(embeddings: np.ndarray, buckets: np.ndarray) -> tuple[np.ndarray, n
 
 def _descend(examples: _Passages, n_labels: int, training: Training) -> tuple[np.ndarray, ...]:
     """Stochastic gradient descent on the cross entropy, with a rate that falls to zero."""
-    width, steps = training.dimensions, training.steps_per_label * n_labels
+    width, steps = training.dimensions, min(training.steps_per_label * n_labels, training.max_steps)
     # Embeddings start at zero, so that a subword never met is evidence for nothing.
     embeddings = np.zeros((1 << training.bucket_bits, width), np.float32)
     output = examples.random.normal(0, width**-0.5, (width, n_labels)).astype(np.float32)

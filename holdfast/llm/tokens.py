@@ -30,6 +30,7 @@ TEXTS_PER_CALL = 256
 _PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!#$%&)*,.:;?]*)$"
 # Stands between words that are tokenized in one call.
 _SEPARATOR = " \x01 "
+_TRIAL_TEXT = "Two  WORDS, then\nÉtude No. 12?!"
 
 
 def vocabulary_path(file: str) -> str:
@@ -47,7 +48,7 @@ class Vocabulary:
 
     Set ``by_word`` only for a tokenizer that lower-cases text, drops white space and cuts between
     letters and punctuation. Each distinct word is then tokenized once, which gives the same ids
-    several times faster.
+    several times faster. The setting is ignored if a trial text shows that it would not.
     """
 
     file: str
@@ -67,13 +68,18 @@ class _Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.by_word = by_word
         self.known: dict[str, bytes] = {}
+        trial = pa.array([_TRIAL_TEXT])
+        self.by_word = by_word and self._encode_words(trial) == self._encode_whole(trial)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
-        if not self.by_word:
-            return pa.array(self._tokenize(texts.to_pylist()), pa.binary())
+        return self._encode_words(texts) if self.by_word else self._encode_whole(texts)
+
+    def _encode_whole(self, texts: pa.Array) -> pa.Array:
+        return pa.array(self._tokenize(texts.to_pylist()), pa.binary())
+
+    def _encode_words(self, texts: pa.Array) -> pa.Array:
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
         ids = self._spell(coded.dictionary).take(coded.indices)

@@ -24,6 +24,7 @@ def prepare_workers(spark: SparkSession) -> None:
     """Bound the session's batches, and send it this package so executors needn't install it."""
     apply_defaults(spark, BATCH_DEFAULTS)
     package = Path(holdfast.__file__).parent
+    # Spark serves the archive to the executors itself, from the folder that it keeps for this.
     archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{package.name}.zip")
     if archive.exists() or not package.is_dir():
         return

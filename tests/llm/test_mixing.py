@@ -6,11 +6,13 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from holdfast import cli
 from holdfast.errors import ConfigurationError
-from holdfast.llm import mixing
+from holdfast.llm import jobs, mixing
 from holdfast.llm.mixing import Recipe
 from holdfast.operators.reshape import local_frame
 from tests.llm.corpus import with_clashes
+from tests.samples import sample_dir
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, size int"
 EVEN = Recipe({"lang": {}, "source": {}}, total_tokens=900, max_epochs=2.5)
@@ -90,6 +92,19 @@ def test_repeated_rows_null_ids_and_missing_counts_are_kept_in_a_full_epoch(spar
     }
 
 
+def test_the_command_draws_the_standard_weights_from_the_sample(spark, tmp_path):
+    saved = str(tmp_path / "mixture")
+    options = ["--recipe-total-tokens", "600000", "--save-as", saved]
+    assert cli.main(["mix_sources", sample_dir("sf0.01"), *options], cli.jobs([jobs])) == 0
+
+    leaves = spark.read.parquet(saved).groupBy("domain", "lang", "source", "leaf_budget")
+    by_domain = Counter()
+    for leaf in leaves.agg(F.sum("n_tokens").alias("taken"), F.max("n_tokens")).collect():
+        assert leaf.leaf_budget <= leaf.taken < leaf.leaf_budget + leaf[-1]
+        by_domain[leaf.domain] += leaf.leaf_budget
+    assert by_domain == {"web": 300_000, "books": 180_000, "papers": 120_000}
+
+
 def test_an_empty_corpus_gives_an_empty_mixture(spark):
     assert mixture(spark, [], EVEN) == []
 

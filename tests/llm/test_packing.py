@@ -41,7 +41,7 @@ def sequence_sizes(pieces):
 
 
 @pytest.mark.parametrize(
-    "vocabulary", [tokens.WORD_BPE, tokens.Vocabulary("byte_bpe_50k.json", end_id=50256)]
+    "vocabulary", [tokens.WORD_BPE, tokens.Vocabulary("byte_bpe_50k.json", 50256, by_word=True)]
 )
 def test_ids_and_counts_are_the_tokenizers_own(spark, vocabulary):
     found = documents(spark, list(enumerate(AWKWARD_TEXTS * 2))).select(
@@ -56,6 +56,7 @@ def test_ids_and_counts_are_the_tokenizers_own(spark, vocabulary):
 @given(st.text("aZÉßÿ s't.,!$<|1\n\x01\u0301\u00a0İΣ") | st.text())
 def test_tokenizing_by_word_changes_no_id(text):
     encoder = tokens._encoder(tokens.vocabulary_path(tokens.WORD_BPE.file), True)
+    assert encoder.by_word
     assert unpack(encoder.encode(pa.array([text]))[0].as_py()) == plain_ids(text)[:-1]
 
 

@@ -17,7 +17,7 @@ from tests.samples import write_tables
 
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
 BLOCK = HTTP_HEAD + b"5;note=1\r\nHello\r\nB\r\n, archive!\n\r\n0\r\nTrailer: x\r\n\r\n"
-LOOKALIKE = "x\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nContent-Length: 0\r\n\r\n\r\n\r\n0\r\n\r\n\0é"
+LOOKALIKE = "\r\n\r\nWARC/1.1\r\nWARC-Type: request\r\nContent-Length: 0\r\n\r\n\r\n\r\n0\r\n\r\n\0é"
 
 
 def pages(spark, rows):
