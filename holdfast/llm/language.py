@@ -60,9 +60,11 @@ def fit_identifier(
 def _draw_tickets(usable: DataFrame, sample: SampleBound) -> list[int]:
     entries = materialize(usable.select("ticket", "lang", F.length(TEXT).alias("size")).distinct())
     entries = look_up(entries, entries.groupBy("lang").count(), {"lang": F.col("lang")})
-    place_in_language = F.abs(F.col("ticket").cast("double")) * F.col("count")
+    place_in_language = F.abs(F.col("ticket") / 2.0**63) * F.col("count")
+    # Without this filter every task would offer a full sample of its own.
+    contenders = entries.where(place_in_language <= 2 * sample.texts)
     tickets, room = [], sample.chars
-    for entry in entries.orderBy(place_in_language, "ticket").take(sample.texts):
+    for entry in contenders.orderBy(place_in_language, "ticket").take(sample.texts):
         if entry.size <= room:
             tickets.append(entry.ticket)
             room -= entry.size

@@ -73,7 +73,8 @@ def top_k(queries: DataFrame, collection: DataFrame, search: Search = STANDARD_S
     (n_queries, query_width), (n_vectors, width) = _shape(queries), _shape(vectors)
     width = max(width, query_width)
 
-    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(search.rotation_rows).toArrow()
+    spacing = n_vectors // search.rotation_rows + 1
+    sample = vectors.where(F.col("rank") % spacing == 0).select("vector").toArrow()
     rotation = inner_products.fit_rotation(inner_products.to_matrix(sample["vector"], width))
 
     most_rows = max(search.block_components // width, 1)
