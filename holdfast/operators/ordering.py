@@ -55,16 +55,19 @@ def ranked(
             {_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
         )
     )
-    context = broadcast_if_small(_slice_context(sliced, groups, sums, look_ahead))
-    same_slice = [F.col(name).eqNullSafe(F.col(f"_of{name}")) for name in (_SLICE, *groups)]
-    numbered = sliced.join(context, same_slice).withColumn(
-        "rank", F.col(_POSITION) + F.col("_rank_shift")
-    )
+    n_slices = sliced.rdd.getNumPartitions()
+    if n_slices > 1:
+        context = broadcast_if_small(_slice_context(sliced, groups, sums, look_ahead))
+        same_slice = [F.col(name).eqNullSafe(F.col(f"_of{name}")) for name in (_SLICE, *groups)]
+        placed = sliced.join(context, same_slice)
+    else:
+        placed = sliced.coalesce(1).withColumns(_lone_slice_context(groups, sums))
+    numbered = placed.withColumn("rank", F.col(_POSITION) + F.col("_rank_shift"))
     if head is not None:
         numbered = numbered.where(head)
-    if sums or look_ahead:
+    if n_slices > 1 and (sums or look_ahead):
         # Hashing the slice number would put several slices in one task and none in others.
-        numbered = numbered.repartitionById(max(sliced.rdd.getNumPartitions(), 1), _SLICE)
+        numbered = numbered.repartitionById(n_slices, _SLICE)
 
     within = Window.partitionBy(_SLICE, *groups).orderBy(_POSITION)
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -105,6 +108,18 @@ def _slice_context(
     return sliced.groupBy(_SLICE, *groups).agg(*summaries).select(*context)
 
 
+def _lone_slice_context(groups: Sequence[str], sums: Sequence[str]) -> dict[str, Column]:
+    """``_slice_context`` for rows so few that Spark made one slice of them, which needs no join."""
+    whole = Window.partitionBy(_SLICE, *groups)
+    return {
+        "_rank_shift": 1 - F.min(_POSITION).over(whole),
+        "n_rows": F.count("*").over(whole),
+        **{f"_before_{name}": F.lit(0) for name in sums},
+        **{f"total_{name}": F.sum(name).over(whole) for name in sums},
+        "_after_slice": F.lit(None),
+    }
+
+
 def top_features(weights: DataFrame, weight: str, limit: int) -> DataFrame:
     """The ``limit`` rows of greatest ``weight`` with their ``feature_rank``; ties go by name."""
     top = weights.orderBy(F.desc(weight), "feature").limit(limit)

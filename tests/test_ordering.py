@@ -48,6 +48,13 @@ def test_ranking_equals_a_single_sort(spark, monkeypatch, broadcast_limit):
     assert_rows(rank(spark, skewed_rows()), expected_ranking(skewed_rows()))
 
 
+def test_a_lone_slice_is_ranked_alike(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    ranking = rank(spark, skewed_rows())
+    assert ranking.rdd.getNumPartitions() == 1
+    assert_rows(ranking, expected_ranking(skewed_rows()))
+
+
 def test_the_head_of_a_ranking_keeps_the_totals_of_the_whole(spark):
     head = rank(spark, skewed_rows(), head=F.col("rank") <= 100).drop("next")
     assert_rows(head, [row[:-1] for row in expected_ranking(skewed_rows()) if row[4] <= 100])
