@@ -45,8 +45,7 @@ def mix_sources(
     """List the documents of a mixture with target weights, once for each epoch that reads them."""
     docs = spread(_documents(spark, data_dir, "lang", "source"))
     docs = docs.withColumn("domain", policies.domain_of("source"))
-    mixture = mixing.mix(docs, tokens.token_count(TEXT, vocabulary), recipe)
-    return mixture.select(DOC_ID, "epoch", "domain", "lang", "source", "n_tokens", "leaf_budget")
+    return mixing.reading_list(docs, tokens.token_count(TEXT, vocabulary), recipe)
 
 
 def pack_documents(

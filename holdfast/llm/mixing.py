@@ -60,29 +60,51 @@ def mix(docs: DataFrame, tokens: Column, recipe: Recipe) -> DataFrame:
     ``tokens`` counts as 0. Rows with the same leaf, id and text are drawn together, each with its
     own tokens. Ties in the seeded order go by id. An empty table gives an empty mixture.
     """
-    identity = {
-        "path": F.array(*(F.col(level).cast("string") for level in recipe.weights)),
-        DOC_ID: F.col(DOC_ID),
-        "content": F.xxhash64(TEXT),
-    }
+    identity, reads = _identity(recipe), unused_name("_reads", docs)
+    drawn = _draw(docs, tokens, recipe).drop("copies").withColumnRenamed("reads", reads)
+    chosen = look_up(docs, materialize(drawn), identity, "inner")
+    return chosen.withColumn("epoch", _count_to(reads)).drop(reads)
+
+
+def reading_list(docs: DataFrame, tokens: Column, recipe: Recipe) -> DataFrame:
+    """The rows of ``mix`` with only ``doc_id``, the tree's levels and the added columns.
+
+    Since no text is returned, the documents are read once and nothing is joined back to them.
+    """
+    levels = (F.col("path")[depth].alias(level) for depth, level in enumerate(recipe.weights))
+    rows = _draw(docs, tokens, recipe).withColumn("copy", _count_to("copies"))
+    epoch = _count_to("reads").alias("epoch")
+    return rows.select(DOC_ID, epoch, *levels, "n_tokens", "leaf_budget")
+
+
+def _count_to(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+
+def _identity(recipe: Recipe) -> dict[str, Column]:
+    path = F.array(*(F.col(level).cast("string") for level in recipe.weights))
+    return {"path": path, DOC_ID: F.col(DOC_ID), "content": F.xxhash64(TEXT)}
+
+
+def _draw(docs: DataFrame, tokens: Column, recipe: Recipe) -> DataFrame:
+    """Each chosen document's identity, its number of ``copies`` and of ``reads``, and its sizes."""
+    identity = _identity(recipe)
     counted = docs.select(
         *(value.alias(name) for name, value in identity.items()),
         F.greatest(tokens.cast("long"), F.lit(0)).alias("tokens"),
     )
     documents = materialize(
         counted.groupBy(*identity).agg(
-            F.sum("tokens").alias("tokens"), F.max("tokens").alias("n_tokens")
+            F.count("*").alias("copies"),
+            F.sum("tokens").alias("tokens"),
+            F.max("tokens").alias("n_tokens"),
         )
     )
     supplies = documents.groupBy("path").agg(F.sum("tokens").alias("supply"))
     budgets = materialize(leaf_budgets(materialize(supplies), recipe).where("budget > 0"))
-
-    reads = unused_name("_reads", docs)
-    drawn = _count_reads(documents, budgets, recipe.seed).select(
-        *identity, "n_tokens", F.col("budget").alias("leaf_budget"), F.col("reads").alias(reads)
-    )
-    chosen = look_up(docs, materialize(drawn.where(F.col(reads) > 0)), identity, "inner")
-    return chosen.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col(reads) - 1))).drop(reads)
+    drawn = _count_reads(documents, budgets, recipe.seed).where("reads > 0")
+    budget = F.col("budget").alias("leaf_budget")
+    return drawn.select(*identity, "copies", "reads", "n_tokens", budget)
 
 
 def leaf_budgets(supplies: DataFrame, recipe: Recipe) -> DataFrame:
@@ -95,18 +117,18 @@ def leaf_budgets(supplies: DataFrame, recipe: Recipe) -> DataFrame:
     leaves = supplies.withColumn("capacity", F.floor(F.col("supply") * recipe.max_epochs))
     leaves = leaves.where(wanted & (F.col("capacity") > 0))
 
-    total = F.lit(recipe.total_tokens or F.floor(F.sum("supply") * recipe.corpus_share))
-    nodes = supplies.agg(total.cast("long").alias("budget"))
-    nodes = nodes.withColumn("path", F.array().cast("array<string>"))
-    for depth in depths:
+    [supply] = supplies.agg(F.sum("supply")).first()
+    total = recipe.total_tokens or int((supply or 0) * recipe.corpus_share)
+
+    def children(depth: int) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("supply", "capacity"))
+        place = {"parent": F.slice("path", 1, depth - 1), "weight": _weight(recipe, depth)}
+        return leaves.groupBy(F.slice("path", 1, depth).alias("path")).agg(*sums).withColumns(place)
+
+    nodes = _divide_among_siblings(children(1).withColumn("available", F.lit(total).cast("long")))
+    for depth in depths[1:]:
         parents = nodes.select(F.col("path").alias("parent"), F.col("budget").alias("available"))
-        children = leaves.groupBy(F.slice("path", 1, depth).alias("path")).agg(
-            F.sum("supply").alias("supply"), F.sum("capacity").alias("capacity")
-        )
-        children = children.withColumns(
-            {"parent": F.slice("path", 1, depth - 1), "weight": _weight(recipe, depth)}
-        )
-        nodes = _divide_among_siblings(children.join(parents, "parent"))
+        nodes = _divide_among_siblings(children(depth).join(parents, "parent"))
     return nodes
 
 

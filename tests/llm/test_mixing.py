@@ -82,9 +82,11 @@ def test_leaves_read_whole_epochs_and_then_a_seeded_prefix(spark, many_partition
     assert english(mixture(spark, rows, replace(EVEN, seed=7))) != english(drawn)
 
 
-def test_repeated_rows_null_ids_and_missing_counts_are_kept_in_a_full_epoch(spark):
+@pytest.mark.parametrize("operator", [mixing.mix, mixing.reading_list])
+def test_repeated_rows_null_ids_and_missing_counts_are_kept_in_a_full_epoch(spark, operator):
     rows = [(1, "a", "en", "s", 5)] * 2 + [(None, "b", "en", "s", 5), (2, "", "en", "s", None)]
-    drawn = mixture(spark, rows, Recipe({"source": {}}))
+    docs = with_clashes(local_frame(spark, rows, SCHEMA))
+    drawn = operator(docs, F.col("size"), Recipe({"source": {}})).collect()
     assert Counter((row.doc_id, row.n_tokens) for row in drawn) == {
         (1, 5): 2,
         (None, 5): 1,
