@@ -62,7 +62,8 @@ def within_share(share: float) -> Column:
 def levels_with_top(scores: DataFrame, share: float) -> DataFrame:
     """``score_levels`` with the ``top_size`` and ``top_positives`` within the riskiest share.
 
-    Keys break the tie in the one level that the cut divides, so only its customers are ranked.
+    Keys break the tie in the one level that the cut divides, so only its customers are ranked. Its
+    ``top_positives`` come in a second row whose other counts are 0, ready to be summed by model.
     """
     size, top_size = F.col("size"), F.col("top_size")
     levels = score_levels(scores, outcomes=True).withColumn("top_size", within_share(share))
@@ -73,10 +74,9 @@ def levels_with_top(scores: DataFrame, share: float) -> DataFrame:
     level = [MODEL, "score"]
     tied = scores.join(divided, level, "semi").join(divided, level)
     in_cut = ranked(tied, [MODEL], [F.asc(KEY)], head=F.col("rank") <= top_size)
-    hits = broadcast_if_small(in_cut.groupBy(*level).agg(F.sum("y").alias("in_cut")))
-    undivided = F.when(top_size == size, F.col("positives")).otherwise(0)
-    with_hits = levels.join(hits, level, "left")
-    return with_hits.withColumn("top_positives", F.coalesce("in_cut", undivided))
+    hits = in_cut.groupBy(*level).agg(F.sum("y").alias("top_positives"))
+    undivided = levels.withColumn("top_positives", F.when(top_size == size, F.col("positives")))
+    return undivided.unionByName(hits, allowMissingColumns=True).fillna(0)
 
 
 def _label_counts() -> list[Column]:
