@@ -297,13 +297,9 @@ def churn_with_sessions(
     telemetry = read_table(spark, data_dir, "telemetry_sessions")
     customers = materialize(sessions.attach_features(labelled, telemetry).fillna(0))
     split = sampling.stratified_split(customers, sampling.THREE_WAY, label="churn")
-
-    def fit(*names: str) -> Classifier:
-        train = sampling.part(split, sampling.TRAIN)
-        return classifiers.fit_boosted(train, names, boosting, label="churn")
-
-    billing, combined = run_together(
-        spark, lambda: fit(*MART_FEATURES), lambda: fit(*MART_FEATURES, *sessions.SESSION_FEATURES)
+    feature_sets = MART_FEATURES, (*MART_FEATURES, *sessions.SESSION_FEATURES)
+    billing, combined = classifiers.fit_boosted_variants(
+        sampling.part(split, sampling.TRAIN), feature_sets, boosting, label="churn"
     )
     scored = combined.score(billing.score(split, "p_billing"), "p_combined")
     return scored.select(KEY, sampling.SPLIT, "churn", "p_billing", "p_combined")

@@ -110,7 +110,8 @@ def test_a_bounded_fit_keeps_the_label_shares_and_ignores_layout_and_cores(spark
     draw = np.random.default_rng(1)
     rows = [(key, draw.random(), int(key % 4 == 0)) for key in range(2_000)]
     table = local_frame(spark, rows, "cust_key bigint, tenure double, churn_flag int")
-    examples = classifiers._examples(table, ["tenure"], "churn_flag", 100, max_rows=400)
+    arranged = classifiers._arranged(table, "churn_flag", 100, max_rows=400)
+    examples = classifiers._examples(arranged, ["tenure"], "churn_flag")
     assert_rows(examples.groupBy("label").count(), [(0.0, 300), (1.0, 100)])
     assert examples.rdd.getNumPartitions() == 4
 
@@ -122,6 +123,12 @@ def test_a_bounded_fit_keeps_the_label_shares_and_ignores_layout_and_cores(spark
     assert len(scores[0]) == len(rows)
     assert_rows(*scores)
 
+    variant, wider = classifiers.fit_boosted_variants(
+        table.withColumn("extra", table.tenure * 2), [["tenure"], ["tenure", "extra"]], settings
+    )
+    assert_rows(variant.score(table, "p"), scores[0])
+    assert wider.features == ["tenure", "extra"]
+
 
 def test_trained_models_are_compared_by_their_best_campaigns(spark, data_dir, tmp_path):
     output = Workspace(spark, tmp_path)
