@@ -33,6 +33,7 @@ INLINE_KINDS = frozenset(["a", "b", "br", "code", "em", "i", "img", "input", "la
 LEAST_CHANCE = 0.001
 # What is assumed of a kind of token until pages show otherwise.
 PRIOR_CHANCE = {INSIDE: 1 - LEAST_CHANCE, OUTSIDE: LEAST_CHANCE, UNMARKED: 0.5}
+PRIOR_CHANCE_BY_LINKS = 0.1
 # An <article> with no top heading and less of the page's words than this is taken for a teaser.
 MIN_ARTICLE_SHARE = 0.2
 
@@ -44,6 +45,12 @@ class Kind(NamedTuple):
     zone: str
     by_links: bool
 
+    @property
+    def prior(self) -> float:
+        """The assumed chance of being content. Unless a page says otherwise, links rarely are."""
+        doubtful = self.by_links and self.zone == UNMARKED
+        return PRIOR_CHANCE_BY_LINKS if doubtful else PRIOR_CHANCE[self.zone]
+
 
 @dataclass(frozen=True)
 class TokenWeights:
@@ -52,8 +59,8 @@ class TokenWeights:
     learned: Mapping[Kind, float]
 
     def of(self, kind: Kind) -> float:
-        """The learned score, or the one that the zone's prior gives."""
-        return self.learned.get(kind) or _score(kind, PRIOR_CHANCE[kind.zone])
+        """The learned score, or the one that the kind's prior gives."""
+        return self.learned.get(kind) or _score(kind, kind.prior)
 
 
 def _score(kind: Kind, chance: float) -> float:
@@ -88,7 +95,7 @@ def fit_weights(pages: DataFrame) -> TokenWeights:
     for token, zone, by_links, content, other in kinds:
         rates = content / (all_content[zone] or 1), other / (all_other[zone] or 1)
         seen, kind = content + other, Kind(token, zone, by_links)
-        chance = (seen * rates[0] / sum(rates) + PRIOR_CHANCE[zone]) / (seen + 1)
+        chance = (seen * rates[0] / sum(rates) + kind.prior) / (seen + 1)
         learned[kind] = _score(kind, chance)
     return TokenWeights(learned)
 

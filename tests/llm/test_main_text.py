@@ -64,6 +64,12 @@ def test_learned_weights_find_the_article_on_held_out_pages_without_any_label(we
     assert accuracy(weights) == 1 > accuracy(main_text.TokenWeights({}))
 
 
+def test_wordy_links_are_left_out_even_if_no_page_is_labelled():
+    links = "".join(f"<p><a href='/{n}'>{prose(12, n)}</a></p>" for n in range(8))
+    html = f"<div>{links}</div><div><p>{STORY}</p></div><div>{links}</div>"
+    assert main_text.extract_text(html, main_text.TokenWeights({})) == STORY
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
