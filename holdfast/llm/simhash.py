@@ -3,8 +3,11 @@
 Copies collapse first, so only distinct fingerprints are compared. These are cut into bands. Two
 fingerprints within the radius agree in all bands but ``radius``, so they meet in a bucket of at
 least one table that is keyed by that many bands (Manku et al., 2007). Buckets are searched by
-bit-sliced comparison, and a task emits only enough links to keep its groups connected. Crowded
-buckets are split over tasks; no pair is left out.
+bit-sliced comparison, and a task emits only enough links to keep its groups connected.
+
+A crowded bucket is split into parts, which are first searched one by one. If near copies crowd it,
+that connects most of them, and only the remaining fingerprints are compared with the whole bucket.
+No pair is left out unless it is known to be connected.
 """
 
 from __future__ import annotations
@@ -33,6 +36,8 @@ SHINGLES_AT_ONCE = 32_768
 MAX_TABLES = 128
 USUAL_BUCKET = 256
 
+_BUCKET = ("table", "key")
+
 
 @dataclass(frozen=True)
 class SimHash:
@@ -123,16 +128,20 @@ def spanning_links(rows: DataFrame, settings: SimHash = STANDARD_SIMHASH) -> Dat
     """Links ``a``, ``b`` that connect the values of ``fingerprint`` as all near pairs would."""
     distinct = materialize(rows.select("fingerprint").distinct())
     masks = table_masks(distinct.count(), settings.radius)
-    cells = _cells(distinct, masks, settings.part_rows)
-
-    def search(batches: Batches) -> Batches:
-        for tables, cell_ids, fingerprints in _whole_cells(batches):
-            for table in np.unique(tables):
-                own = tables == table
-                yield _link(cell_ids[own], fingerprints[own], masks[table], settings.radius)
-
-    in_order = cells.repartition("cell").sortWithinPartitions("table", "cell", "fingerprint")
-    return per_partition(in_order, search, "a long, b long").distinct()
+    entries = _entries(distinct, masks)
+    parts = F.ceil(F.count("*") / settings.part_rows).alias("parts")
+    crowded = materialize(entries.groupBy(*_BUCKET).agg(parts).where("parts > 1"))
+    if crowded.isEmpty():
+        return _search(_cells(entries), masks, settings.radius).distinct()
+
+    entries = look_up(entries, crowded, _same_bucket())
+    crowd = materialize(entries.where(F.isnotnull("parts")))
+    within_parts = _search(_cells(crowd, _part("parts")), masks, settings.radius)
+    roots = connected_components(within_parts.distinct())
+    remaining = _cells_across_parts(crowd, roots, settings.part_rows)
+    cells = _cells(entries.where(F.isnull("parts"))).union(remaining)
+    known = roots.where("node != root").select("root", "node")
+    return _search(cells, masks, settings.radius).union(known).distinct()
 
 
 def table_masks(n_fingerprints: int, radius: int) -> list[int]:
@@ -149,23 +158,63 @@ def table_masks(n_fingerprints: int, radius: int) -> list[int]:
     return masks
 
 
-def _cells(distinct: DataFrame, masks: Sequence[int], part_rows: int) -> DataFrame:
-    """Each fingerprint in each cell that compares it: a bucket, or two parts of a crowded one."""
+def _entries(distinct: DataFrame, masks: Sequence[int]) -> DataFrame:
+    """Each fingerprint with its ``key`` in each ``table``."""
     own = F.col("fingerprint")
     signed_masks = np.array(masks, np.uint64).view(np.int64).tolist()
     keys = F.array(*(own.bitwiseAND(mask) for mask in signed_masks))
-    entries = distinct.select(own, F.posexplode(keys).alias("table", "key"))
+    return distinct.select(own, F.posexplode(keys).alias(*_BUCKET))
+
+
+def _same_bucket() -> dict[str, Column]:
+    return {name: F.col(name) for name in _BUCKET}
+
+
+def _part(n_parts: str) -> Column:
+    """A fingerprint's part. Every table deals anew, so that other fingerprints meet in each."""
+    return F.pmod(F.xxhash64("table", "fingerprint"), F.col(n_parts))
 
-    sizes = entries.groupBy("table", "key").agg(F.ceil(F.count("*") / part_rows).alias("parts"))
-    crowded = materialize(sizes.where("parts > 1"))
-    entries = look_up(entries, crowded, {"table": F.col("table"), "key": F.col("key")})
 
+def _cells(entries: DataFrame, *parts: Column) -> DataFrame:
+    """The entries with the ``cell`` in which they are compared: a bucket, or parts of one."""
+    cell = F.xxhash64(*_BUCKET, *parts).alias("cell")
+    return entries.select(F.col("table").cast("long"), cell, "fingerprint")
+
+
+def _cells_across_parts(crowd: DataFrame, roots: DataFrame, part_rows: int) -> DataFrame:
+    """Cells in which all pairs of a bucket meet, but for those within its largest known group."""
+    own, size, loose_parts = F.col("fingerprint"), F.col("count"), F.col("loose_parts")
+    members = look_up(crowd, roots, {"node": own}).withColumn("root", F.coalesce("root", own))
+    members = materialize(members)
+    groups = members.groupBy(*_BUCKET, "root").count()
+    buckets = groups.groupBy(*_BUCKET).agg(
+        F.max_by("root", size).alias("core"),
+        F.ceil(F.max(size) / part_rows).alias("core_parts"),
+        F.ceil((F.sum(size) - F.max(size)) / part_rows).alias("loose_parts"),
+    )
+    members = look_up(members, materialize(buckets.where(loose_parts > 0)), _same_bucket(), "inner")
+
+    # Loose parts are numbered first. They meet every other part, and core parts meet only them.
+    in_core = F.col("root") == F.col("core")
+    part = F.when(in_core, loose_parts + _part("core_parts")).otherwise(_part("loose_parts"))
+    n_partners = loose_parts + F.when(in_core, 0).otherwise(F.col("core_parts"))
     # The cell of two parts also compares within each, so no part needs a cell of its own.
-    part = F.pmod(F.xxhash64(own), F.col("parts"))
-    others = F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), part)
-    entries = entries.withColumn("other", F.explode_outer(others))
-    cell = F.xxhash64("table", "key", F.least(part, "other"), F.greatest(part, "other"))
-    return entries.select(F.col("table").cast("long"), cell.alias("cell"), own)
+    partners = F.array_remove(F.sequence(F.lit(0), n_partners - 1), part)
+    paired = members.withColumn("partner", F.explode(partners))
+    return _cells(paired, F.least(part, "partner"), F.greatest(part, "partner"))
+
+
+def _search(cells: DataFrame, masks: Sequence[int], radius: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect the near fingerprints of each cell."""
+
+    def search(batches: Batches) -> Batches:
+        for tables, cell_ids, fingerprints in _whole_cells(batches):
+            for table in np.unique(tables):
+                own = tables == table
+                yield _link(cell_ids[own], fingerprints[own], masks[table], radius)
+
+    in_order = cells.repartition("cell").sortWithinPartitions("table", "cell", "fingerprint")
+    return per_partition(in_order, search, "a long, b long")
 
 
 def _whole_cells(batches: Batches) -> Iterator[np.ndarray]:

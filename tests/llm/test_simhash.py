@@ -88,6 +88,33 @@ def test_crowded_buckets_are_split_without_losing_a_link(spark, many_partitions)
     assert plain_groups(values, links) == plain_groups(values, near(values, 4))
 
 
+def test_a_bucket_crowded_by_strangers_keeps_its_few_links(spark, monkeypatch):
+    monkeypatch.setattr(execution, "MAX_BROADCAST_ROWS", 0)
+    key_bits = np.uint64(simhash.table_masks(400, 4)[0])
+    strangers = np.random.default_rng(5).integers(2**64, size=300, dtype=np.uint64) & ~key_bits
+    # Differing in every other band, these pairs share no bucket but the crowded one.
+    values = set(np.append(strangers, strangers[:50] ^ np.uint64(0b11110)).view(np.int64).tolist())
+    rows = local_frame(spark, [(value,) for value in values], "fingerprint bigint")
+    links = simhash.spanning_links(rows, SimHash(part_rows=40)).collect()
+    assert len(links) == 50 and set(map(frozenset, links)) == set(map(frozenset, near(values, 4)))
+
+
+def test_the_work_on_a_crowd_of_near_copies_does_not_grow_with_its_pairs(spark, monkeypatch):
+    compared, search = [], simhash._search
+
+    def counting_search(cells, *settings):
+        compared.append(cells.count())
+        return search(cells, *settings)
+
+    monkeypatch.setattr(simhash, "_search", counting_search)
+    values = set(clustered(8_000, 1, 3).view(np.int64).tolist())
+    rows = local_frame(spark, [(value,) for value in values], "fingerprint bigint")
+    links = simhash.spanning_links(rows, SimHash(part_rows=64))
+    roots = dict(components.connected_components(links).collect())
+    assert set(roots) == values and len(set(roots.values())) == 1
+    assert sum(compared) < 2 * len(values) * len(simhash.table_masks(len(values), 4))
+
+
 def test_contraction_finds_chains_and_stars(spark):
     links = [(n, n + 1) for n in range(150)] + [(500, n) for n in range(400, 500)]
     links += [(-1, -1), (900, 901), (901, 900)]
