@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from holdfast.execution import materialize, with_costly_columns
@@ -41,7 +42,8 @@ def fit_identifier(
     """Learn from ``text`` and ``lang`` of a bounded sample; None if no row has label and letter.
 
     The sample depends only on the rows' content, counts copies once, and gives a rare language the
-    same room as a frequent one. A text that no longer fits into the bound is passed over.
+    same room as a frequent one. A text that no longer fits into its language's share of the
+    characters gets what the other languages leave, or is passed over.
     """
     usable = labelled.select("lang", text_of(TEXT).alias(TEXT))
     usable = usable.where(F.col("lang").isNotNull() & F.col(TEXT).rlike(r"\p{L}"))
@@ -63,8 +65,24 @@ def _draw_tickets(usable: DataFrame, sample: SampleBound) -> list[int]:
     place_in_language = F.abs(F.col("ticket") / 2.0**63) * F.col("count")
     # Without this filter every task would offer a full sample of its own.
     contenders = entries.where(place_in_language <= 2 * sample.texts)
-    tickets, room = [], sample.chars
-    for entry in contenders.orderBy(place_in_language, "ticket").take(sample.texts):
+    drawn = contenders.orderBy(place_in_language, "ticket").take(sample.texts)
+    return _fitting_tickets(drawn, sample.chars)
+
+
+def _fitting_tickets(drawn: Sequence[Row], room: int) -> list[int]:
+    """Fill each language's share first, so that long texts in one can't crowd out another."""
+    share = room // max(len({entry.lang for entry in drawn}), 1)
+    used, within_share, beyond_share = Counter(), [], []
+    for entry in drawn:
+        if used[entry.lang] + entry.size <= share:
+            used[entry.lang] += entry.size
+            within_share.append(entry)
+        else:
+            beyond_share.append(entry)
+
+    tickets = []
+    # A language whose texts all exceed its share has the first claim on what is left.
+    for entry in within_share + sorted(beyond_share, key=lambda entry: used[entry.lang] > 0):
         if entry.size <= room:
             tickets.append(entry.ticket)
             room -= entry.size

@@ -82,6 +82,16 @@ def test_the_sample_keeps_its_bounds_and_has_room_for_a_rare_language(spark, mon
     assert texts["eu"] == ["rare text!"] and len(texts["en"]) == 9
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_long_texts_of_one_language_do_not_crowd_out_the_others(spark, monkeypatch, seed):
+    monkeypatch.setattr(subwords, "fit", lambda texts, _: texts)
+    rows = [("en", f"{n:03}".ljust(100, "x")) for n in range(30)] + [("en", "short")]
+    rows += [("de", "kurzer Text"), ("fr", "texte court")]
+    labelled, bound = local_frame(spark, rows, SCHEMA), language.SampleBound(texts=50, chars=100)
+    texts = language.fit_identifier(labelled, bound, subwords.Training(seed=seed))
+    assert texts == {"de": ["kurzer Text"], "en": ["short"], "fr": ["texte court"]}
+
+
 def test_without_labels_everything_is_undetermined(spark):
     assert language.fit_identifier(local_frame(spark, [], SCHEMA)) is None
     assert language.identify(documents(spark, [(1, "text")]), None).first().lang_pred == "und"
