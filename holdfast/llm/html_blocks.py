@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
 
@@ -22,6 +24,10 @@ BLOCKS = CONTAINERS | _names(
     h1 h2 h3 h4 h5 h6 head hgroup hr html legend li menu ol p pre summary table tbody td tfoot
     th thead tr ul"""
 )
+HEADINGS = _names("h1 h2 h3 h4 h5 h6")
+HEADING_END = "/h"
+# Elements that may hold a whole story. Headers and sections are only ever parts of one.
+AREAS = _names("article div form main td")
 VOID = _names("area base br col embed hr img input link meta param source track wbr")
 CLOSED_BY_NEXT = _names("dd dt li td th tr")
 
@@ -40,7 +46,9 @@ FURNITURE_WORDS = _names(
 NEVER_FURNITURE = _names("body h1 h2 h3 h4 h5 h6 html main")
 # A class such as "has-sidebar" or "tag-social" says something about content, not what it is.
 DESCRIBING_PREFIXES = _names("category has is no tag with without")
-CONTENT_WORDS = _names("article content entry post story")
+# An element with such a name is one area, however it is divided inside.
+STORY_WORDS = _names("article entry post story")
+CONTENT_WORDS = STORY_WORDS | {"content"}
 # A form or <div> that looks like furniture, yet holds a top heading, most of the page's words and
 # at least this many, is the page's wrapper.
 MIN_WRAPPED_WORDS = 50
@@ -66,7 +74,8 @@ class Block:
 
     ``gap`` holds the tags since the previous text, each with whether it belongs to furniture.
     ``article`` numbers the outermost ``<article>`` around the block from 1, and is 0 without one;
-    ``furniture`` does the same for furniture.
+    ``furniture`` does the same for furniture. ``shared_areas`` counts the areas that hold both this
+    block and the one before, and ``by_headline`` marks the area that the headline belongs to.
     """
 
     gap: list[tuple[str, bool]]
@@ -77,11 +86,19 @@ class Block:
     furniture: int
     article: int
     in_main: bool
+    element: str
+    shared_areas: int
+    by_headline: bool = False
 
     @property
     def is_top_heading(self) -> bool:
-        """Whether the block follows an ``h1`` tag."""
-        return bool(self.gap) and self.gap[-1][0] == "h1"
+        """Whether the block is the text of an ``h1``."""
+        return self.element == "h1"
+
+    @property
+    def is_prose(self) -> bool:
+        """Whether the block is running text: no heading, list of links or furniture."""
+        return not (self.furniture or self.mostly_links or self.element in HEADINGS)
 
 
 class _Element(NamedTuple):
@@ -91,6 +108,8 @@ class _Element(NamedTuple):
     in_main: bool = False
     in_link: bool = False
     block_name: str = ""
+    n_areas: int = 0
+    in_story: bool = False
 
 
 def read_blocks(html: str) -> list[Block]:
@@ -102,33 +121,69 @@ def read_blocks(html: str) -> list[Block]:
     for suspect in {block.furniture for block in blocks if block.is_top_heading}:
         is_large = words[suspect] > max(words.total() / 2, MIN_WRAPPED_WORDS)
         if is_large and reader.furniture_names[suspect] in ("div", "form"):
-            return _Reader(wrapper=suspect).read(parts)
+            blocks = _Reader(wrapper=suspect).read(parts)
+            break
+    for block in _headline_area(blocks):
+        block.by_headline = True
     return blocks
 
 
+def _headline_area(blocks: list[Block]) -> list[Block]:
+    """The smallest area with the headline and most of the prose; none if that is the whole page.
+
+    The headline is the last ``h1`` before the middle of the prose. Where that gives no area, as
+    when it names the site, the ``h2`` headings together take its place.
+    """
+    prose = [0, *accumulate(block.n_words * block.is_prose for block in blocks)]
+    shared = [-1, *(block.shared_areas for block in blocks[1:]), -1]
+    half = prose[-1] / 2
+
+    def positions(element: str, among: list[Block]) -> list[int]:
+        return [n for n, one in enumerate(among) if one.element == element and not one.furniture]
+
+    def area_around(headings: list[int]) -> list[Block]:
+        if not (headings and half):
+            return []
+        start, end = headings[0], headings[0] + 1
+        while prose[end] - prose[start] <= half or end <= headings[-1]:
+            depth = max(shared[start], shared[end])
+            while shared[start] >= depth:
+                start -= 1
+            while shared[end] >= depth:
+                end += 1
+        return blocks[start:end] if end - start < len(blocks) else []
+
+    last_h1 = positions("h1", blocks[: bisect_right(prose, half)])[-1:]
+    return area_around(last_h1) or area_around(positions("h2", blocks))
+
+
 @lru_cache(maxsize=1_024)
 def _declared_kind(name: str, attributes: str, in_content: bool) -> str | None:
-    """``main``, ``furniture`` or ``article`` if the start tag says so."""
+    """``main``, ``furniture``, ``article`` or ``story`` if the start tag says so."""
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
     if name == "main" or values.get("role") == "main":
         return "main"
-    if name not in NEVER_FURNITURE:
-        labels = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
-        if (
-            name in FURNITURE_ELEMENTS
-            or (name == "header" and not in_content)
-            or "hidden" in values
-            or _INVISIBLE.search(values.get("style", ""))
-            or any(_names_furniture(label, in_content) for label in labels)
-        ):
-            return "furniture"
-    return "article" if name == "article" or values.get("role") == "article" else None
-
-
-def _names_furniture(label: str, in_content: bool) -> bool:
+    labels = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
+    names = list(map(_naming_words, labels))
+    if name not in NEVER_FURNITURE and (
+        name in FURNITURE_ELEMENTS
+        or (name == "header" and not in_content)
+        or "hidden" in values
+        or _INVISIBLE.search(values.get("style", ""))
+        or any(_names_furniture(words, in_content) for words in names)
+    ):
+        return "furniture"
+    if name == "article" or values.get("role") == "article":
+        return "article"
+    return "story" if name in AREAS and not all(map(STORY_WORDS.isdisjoint, names)) else None
+
+
+def _naming_words(label: str) -> list[str]:
     words = [word.lower() for word in _NAME_PART.findall(label)]
-    if not words or words[0] in DESCRIBING_PREFIXES:
-        return False
+    return words if words and words[0] not in DESCRIBING_PREFIXES else []
+
+
+def _names_furniture(words: list[str], in_content: bool) -> bool:
     page_header = "header" in words and not in_content and CONTENT_WORDS.isdisjoint(words)
     return page_header or not FURNITURE_WORDS.isdisjoint(words)
 
@@ -148,6 +203,7 @@ class _Reader:
         self.inline_tags: list[str] = []
         self.texts: list[str] = []
         self.link_chars = 0
+        self.shared_areas = 0
 
     def read(self, parts: list[str]) -> list[Block]:
         self.add_text(parts[0])
@@ -181,6 +237,8 @@ class _Reader:
             parent.in_main or kind == "main",
             parent.in_link or name == "a",
             name if name in BLOCKS else parent.block_name,
+            parent.n_areas + (name in AREAS and not parent.in_story),
+            parent.in_story or kind == "story",
         )
         if name not in VOID and not attributes.endswith((" /", '"/', "'/")) and attributes != "/":
             self.stack.append(element)
@@ -193,14 +251,15 @@ class _Reader:
         while self.n_open[name]:
             element = self.stack.pop()
             self.n_open[element.name] -= 1
-            self._add_tag(element)
+            self._add_tag(element, closing=True)
             if element.name == name:
                 break
 
-    def _add_tag(self, element: _Element) -> None:
+    def _add_tag(self, element: _Element, closing: bool = False) -> None:
         if element.name in BLOCKS:
             self.end_block()
             name = "div" if element.name in CONTAINERS else element.name
+            name = HEADING_END if closing and name in HEADINGS else name
             self.gap.append((name, element.furniture > 0))
         elif element.furniture == self.holder.furniture:
             self.inline_tags.append(element.name)
@@ -222,7 +281,9 @@ class _Reader:
         if words := "".join(self.texts).split():
             text, holder = " ".join(words), self.holder
             content = text, len(words), 2 * self.link_chars > len(text)
-            place = holder.furniture, holder.article, holder.in_main
-            self.blocks.append(Block(self.gap, self.inline_tags, *content, *place))
-            self.gap = []
+            place = holder.furniture, holder.article, holder.in_main, holder.block_name
+            block = Block(self.gap, self.inline_tags, *content, *place, self.shared_areas)
+            self.blocks.append(block)
+            self.gap, self.shared_areas = [], holder.n_areas
         self.holder, self.inline_tags, self.texts, self.link_chars = self.stack[-1], [], [], 0
+        self.shared_areas = min(self.shared_areas, self.holder.n_areas)

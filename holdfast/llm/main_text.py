@@ -5,8 +5,9 @@ highest sum. If ``p`` is the chance that a token of some kind is content, a word
 ``-log(1 - p)`` and a tag ``log(p)``. The chances are counted on labelled pages: those on which the
 publisher, or an annotator, has put the content into an ``<article>``.
 
-A token's kind includes its zone. Each labelled page is counted once with its zones ``inside`` and
-``outside`` the article, and once with all labels hidden, for pages that have none.
+A token's kind includes its zone, and which zones a page has depends on how much it gives away. Each
+labelled page is therefore counted in three views: ``inside`` and ``outside`` the article; with that
+label hidden, in the area of the ``headline`` and ``elsewhere``; and wholly ``unmarked``.
 """
 
 from __future__ import annotations
@@ -27,12 +28,20 @@ from holdfast.llm.html_blocks import Block, read_blocks
 from holdfast.llm.workers import Batches, per_batch, per_partition
 
 INSIDE, OUTSIDE, UNMARKED = "inside", "outside", "unmarked"
+HEADLINE, ELSEWHERE = "headline", "elsewhere"
+VIEW_OF = {INSIDE: 0, OUTSIDE: 0, HEADLINE: 1, ELSEWHERE: 1, UNMARKED: 2}
 WORD = "#word"
 # Other inline elements count as one kind, which bounds the number of weights.
 INLINE_KINDS = frozenset(["a", "b", "br", "code", "em", "i", "img", "input", "label", "strong"])
 LEAST_CHANCE = 0.001
 # What is assumed of a kind of token until pages show otherwise.
-PRIOR_CHANCE = {INSIDE: 1 - LEAST_CHANCE, OUTSIDE: LEAST_CHANCE, UNMARKED: 0.5}
+PRIOR_CHANCE = {
+    INSIDE: 1 - LEAST_CHANCE,
+    HEADLINE: 0.9,
+    UNMARKED: 0.5,
+    ELSEWHERE: 0.1,
+    OUTSIDE: LEAST_CHANCE,
+}
 PRIOR_CHANCE_BY_LINKS = 0.1
 # An <article> with no top heading and less of the page's words than this is taken for a teaser.
 MIN_ARTICLE_SHARE = 0.2
@@ -48,7 +57,7 @@ class Kind(NamedTuple):
     @property
     def prior(self) -> float:
         """The assumed chance of being content. Unless a page says otherwise, links rarely are."""
-        doubtful = self.by_links and self.zone == UNMARKED
+        doubtful = self.by_links and self.zone in (HEADLINE, UNMARKED)
         return PRIOR_CHANCE_BY_LINKS if doubtful else PRIOR_CHANCE[self.zone]
 
 
@@ -89,11 +98,12 @@ def fit_weights(pages: DataFrame) -> TokenWeights:
 
     all_content, all_other = Counter(), Counter()
     for _, zone, _, content, other in kinds:
-        all_content[zone] += content
-        all_other[zone] += other
+        all_content[VIEW_OF[zone]] += content
+        all_other[VIEW_OF[zone]] += other
     learned = {}
     for token, zone, by_links, content, other in kinds:
-        rates = content / (all_content[zone] or 1), other / (all_other[zone] or 1)
+        view = VIEW_OF[zone]
+        rates = content / (all_content[view] or 1), other / (all_other[view] or 1)
         seen, kind = content + other, Kind(token, zone, by_links)
         chance = (seen * rates[0] / sum(rates) + kind.prior) / (seen + 1)
         learned[kind] = _score(kind, chance)
@@ -158,8 +168,20 @@ def _chief_article(blocks: Sequence[Block]) -> int | None:
 def _zones(blocks: Sequence[Block]) -> list[str]:
     if chief := _chief_article(blocks):
         return [INSIDE if block.article == chief else OUTSIDE for block in blocks]
-    has_main = any(block.in_main for block in blocks)
-    return [UNMARKED if block.in_main == has_main else OUTSIDE for block in blocks]
+    if any(block.in_main for block in blocks):
+        return list(map(_zone_by_main, blocks))
+    return _zones_by_headline(blocks) or [UNMARKED] * len(blocks)
+
+
+def _zone_by_main(block: Block) -> str:
+    if not block.in_main:
+        return OUTSIDE
+    return HEADLINE if block.by_headline else UNMARKED
+
+
+def _zones_by_headline(blocks: Sequence[Block]) -> list[str] | None:
+    zones = [HEADLINE if block.by_headline else ELSEWHERE for block in blocks]
+    return zones if HEADLINE in zones else None
 
 
 def _token_runs(blocks: Sequence[Block], zones: Sequence[str]) -> Iterator[list[tuple[Kind, int]]]:
@@ -180,7 +202,10 @@ def _count_tokens(page: Sequence[Block], totals: Counter[tuple[Kind, bool]]) ->
     tidied = _without_furniture(page)
     if not (chief := _chief_article(tidied)):
         return
-    for blocks, zones in ((tidied, _zones(tidied)), (page, [UNMARKED] * len(page))):
+    views = [(tidied, _zones(tidied)), (page, [UNMARKED] * len(page))]
+    if by_headline := _zones_by_headline(tidied):
+        views.append((tidied, by_headline))
+    for blocks, zones in views:
         runs, after_content = _token_runs(blocks, zones), False
         for position, block in enumerate(blocks):
             content = block.article == chief and not block.furniture

@@ -25,6 +25,7 @@ CLUTTERED = f"""<!DOCTYPE html><html><head><title>Site <b></title><style>p{{}}</
 <p hidden>Secret</p><p>End<span class="share">Share</span>.</p><footer>Tags</footer>
 <section id="comments"><article><p>{prose(200, 1)}</p></article></section></ARTICLE>
 <article><p>A teaser for another story.</p></article></main><aside>{prose(200, 2)}</aside>"""
+FRAGMENTS = "< > </ <p <li <nav <main <!-- <script = ' \" &# x / <h1> </h1> <div> </div>".split()
 
 
 def page(seed, labelled=True):
@@ -57,11 +58,38 @@ def test_words_score_above_zero_and_tags_below(weights):
 
 
 def test_learned_weights_find_the_article_on_held_out_pages_without_any_label(weights):
-    def accuracy(scores):
-        pages = [page(seed, labelled=False) for seed in range(100, 200)]
+    def accuracy(pages, scores):
         return sum(main_text.extract_text(html, scores) == text for html, text in pages) / 100
 
-    assert accuracy(weights) == 1 > accuracy(main_text.TokenWeights({}))
+    pages = [page(seed, labelled=False) for seed in range(100, 200)]
+    assert accuracy(pages, weights) == 1
+    headless = [(html.replace("h1>", "p>"), text) for html, text in pages]
+    assert accuracy(headless, weights) == 1 > accuracy(headless, main_text.TokenWeights({}))
+
+
+@pytest.mark.parametrize(
+    "story",
+    [
+        "<div><h1>Title</h1><div><p>{}</p><p>The end.</p></div></div>",
+        "<div><h2>Title</h2><div>{}</div><div>The end.</div></div>",
+        "<main><section><h1>Title</h1>{}</section><section>The end.</section></main>",
+        "<div class=post><div><h1>Title</h1>{}</div><p class=ad>Buy<div>The end.</div></div>",
+        "<table><tr><td><a href=/>Home</a><td><h1>Title</h1><p>{}<p>The end.<td>Aside</table>",
+    ],
+)
+def test_the_headline_shows_where_an_unlabelled_story_begins_and_ends(weights, story):
+    body = prose(80, 1)
+    html = f"<div><h1>Site</h1>{prose(20, 2)}</div>{story.format(body)}<div>{prose(30, 3)}</div>"
+    assert main_text.extract_text(html, weights) == f"Title {body} The end."
+
+
+def test_labelled_pages_can_teach_that_stories_go_on_beyond_the_headlines_area(spark, weights):
+    story = f"<div><h1>Title</h1>{prose(60, 1)}</div><div>{prose(40, 2)}</div>"
+    labelled = local_frame(spark, [(f"<article>{story}</article>",)] * 20, "html string")
+    first_part = f"Title {prose(60, 1)}"
+    assert main_text.extract_text(story, weights) == first_part
+    taught = main_text.fit_weights(labelled)
+    assert main_text.extract_text(story, taught) == f"{first_part} {prose(40, 2)}"
 
 
 def test_wordy_links_are_left_out_even_if_no_page_is_labelled():
@@ -96,7 +124,7 @@ def test_the_scan_finds_the_highest_sum(scores):
 
 
 @settings(max_examples=200, deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > </ <p <li <nav <main <!-- <script = ' \" &# x /".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_single_spaced_text(weights, parts):
     text = main_text.extract_text("".join(parts), weights)
     assert text == " ".join(text.split())
