@@ -4,10 +4,13 @@ The block is read by descending length. Two Cauchy-Schwarz bounds spare most exa
 al., 2017): a query is finished once its length times the next vector's length is below its k-th
 score, and a pair is dropped if its partial sum over the leading rotated coordinates, plus the
 product of the two residual lengths, is below that score. Scores themselves are exact integers.
+
+No bound can tell copies of a vector apart, so those that would lose every tie are set aside first.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from typing import NamedTuple
 
 import numpy as np
@@ -71,6 +74,7 @@ def best_products(
     queries: Vectors, floors: np.ndarray, block: Vectors, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each query's ``k`` best ids and scores that reach its floor; ``NO_SCORE`` marks a gap."""
+    block = _possible_winners(block, k)
     block = block.take(np.lexsort((block.ids, -block.lengths)))
     ids = np.zeros((len(floors), k), np.int64)
     scores = np.full((len(floors), k), NO_SCORE)
@@ -80,6 +84,18 @@ def best_products(
     return ids, scores
 
 
+def _possible_winners(block: Vectors, k: int) -> Vectors:
+    """Of equal vectors those with the ``k + 1`` smallest ids, one of which may be the query's."""
+    winners: dict[bytes, set[int]] = defaultdict(set)
+    rows = []
+    for row in np.argsort(block.ids):
+        ids = winners[block.values[row].tobytes()]
+        if len(ids) <= k:
+            ids.add(block.ids[row])
+            rows.append(row)
+    return block.take(np.array(rows, np.intp))
+
+
 def _scan(
     queries: Vectors, floors: np.ndarray, block: Vectors, ids: np.ndarray, scores: np.ndarray
 ) -> None:

@@ -59,7 +59,8 @@ def test_an_empty_collection_gives_no_hit(spark, queries):
     assert vector_search.top_k(table(spark, queries), table(spark, [])).isEmpty()
 
 
-def test_the_bounds_spare_nearly_all_exact_products(monkeypatch):
+@pytest.mark.parametrize("with_copies", [False, True])
+def test_the_bounds_spare_nearly_all_exact_products(monkeypatch, with_copies):
     computed, exact_products = [], inner_products._exact_products
 
     def counting(left, rows, right, columns):
@@ -68,6 +69,8 @@ def test_the_bounds_spare_nearly_all_exact_products(monkeypatch):
 
     monkeypatch.setattr(inner_products, "_exact_products", counting)
     values = uneven_vectors(20_000, 16)
+    if with_copies:
+        values[::3] = values[np.abs(values).sum(axis=1).argmax()]
     block = inner_products.rotate(np.arange(20_000), values, inner_products.fit_rotation(values))
     floors = np.full(50, inner_products.NO_SCORE)
     ids, _ = inner_products.best_products(block.take(slice(50)), floors, block, 5)
