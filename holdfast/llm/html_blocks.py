@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
-from itertools import accumulate
+from itertools import accumulate, groupby
 from typing import NamedTuple
 
 
@@ -52,6 +52,9 @@ CONTENT_WORDS = STORY_WORDS | {"content"}
 # A form or <div> that looks like furniture, yet holds a top heading, most of the page's words and
 # at least this many, is the page's wrapper.
 MIN_WRAPPED_WORDS = 50
+# So many list items in a row that are nothing but a link make a menu, even inside an article.
+MIN_MENU_ITEMS = 3
+UNDECLARED_MENU = -1
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -82,7 +85,7 @@ class Block:
     inline_tags: list[str]
     text: str
     n_words: int
-    mostly_links: bool
+    link_share: float
     furniture: int
     article: int
     in_main: bool
@@ -90,6 +93,11 @@ class Block:
     shared_areas: int
     by_headline: bool = False
 
+    @property
+    def mostly_links(self) -> bool:
+        """Whether more than half of the characters are those of links."""
+        return self.link_share > 0.5
+
     @property
     def is_top_heading(self) -> bool:
         """Whether the block is the text of an ``h1``."""
@@ -123,11 +131,21 @@ def read_blocks(html: str) -> list[Block]:
         if is_large and reader.furniture_names[suspect] in ("div", "form"):
             blocks = _Reader(wrapper=suspect).read(parts)
             break
+    for block in _menus_in_articles(blocks):
+        block.furniture = UNDECLARED_MENU
     for block in _headline_area(blocks):
         block.by_headline = True
     return blocks
 
 
+def _menus_in_articles(blocks: list[Block]) -> list[Block]:
+    def is_item(block: Block) -> bool:
+        return block.article > 0 and block.element == "li" and block.link_share >= 1
+
+    lists = (list(run) for are_items, run in groupby(blocks, is_item) if are_items)
+    return [item for items in lists if len(items) >= MIN_MENU_ITEMS for item in items]
+
+
 def _headline_area(blocks: list[Block]) -> list[Block]:
     """The smallest area with the headline and most of the prose; none if that is the whole page.
 
@@ -280,7 +298,7 @@ class _Reader:
     def end_block(self) -> None:
         if words := "".join(self.texts).split():
             text, holder = " ".join(words), self.holder
-            content = text, len(words), 2 * self.link_chars > len(text)
+            content = text, len(words), self.link_chars / len(text)
             place = holder.furniture, holder.article, holder.in_main, holder.block_name
             block = Block(self.gap, self.inline_tags, *content, *place, self.shared_areas)
             self.blocks.append(block)

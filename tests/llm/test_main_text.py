@@ -107,6 +107,8 @@ def test_wordy_links_are_left_out_even_if_no_page_is_labelled():
         (f"<div class=sidebar-left><h1>A</h1>{prose(60, 1)}<nav>Menu</nav>", f"A {prose(60, 1)}"),
         (f"<article><p>{STORY}<script>never closed", STORY),
         (f"<article><p>{STORY}</p><a href='cut off", STORY),
+        (f"<article><h1>A</h1><ul>{'<li><a href=/>Go</a>' * 3}</ul>{STORY}", f"A {STORY}"),
+        (f"<article>{STORY}<ul>{'<li>A <a href=/>source</a>' * 3}</ul>", STORY + " A source" * 3),
         ("<nav>Only a menu</nav>", ""),
         ("plain\ttext", "plain text"),
     ],
