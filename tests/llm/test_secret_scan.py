@@ -42,7 +42,7 @@ def plain_spans(text):
         ("hex", re.compile("([0-9a-f]+)"), 24),
     ]
     return sorted(
-        (match.start(1), order, kind, match.end(1))
+        (match.start(), order, kind, match.end())
         for order, (kind, pattern, least) in enumerate(kinds)
         for match in pattern.finditer(text or "")
         if len(match[1]) >= least
@@ -63,6 +63,19 @@ def test_the_job_lists_what_the_patterns_find_and_leaves_prose_alone(spark, tmp_
     assert not any(row.n_random for row in found if row.doc_id is not None)
 
 
+def test_an_assignment_is_reported_from_its_name_but_only_its_value_is_redacted(spark):
+    docs = documents(spark, [(1, f"😀 token = '{HEX}'"), (2, f"{HEX}api_key: abcdef")])
+    listed = dict(docs.select("doc_id", secret_scan.secret_spans("text")).collect())
+    assert listed == {
+        1: [("assign", 2, 43), ("hex", 11, 43)],
+        2: [("hex", 0, 33), ("assign", 32, 47)],
+    }
+    assert_rows(
+        secret_scan.redact(docs).select("doc_id", "text"),
+        [(1, "😀 token = '[REDACTED]'"), (2, "[REDACTED]pi_key: [REDACTED]")],
+    )
+
+
 def test_random_strings_are_exposed_but_digests_and_identifiers_are_not(spark):
     draw, alphabet = random.Random(1), string.ascii_letters + string.digits
     keys = ["".join(draw.choices(alphabet, k=draw.randint(20, 60))) for _ in range(300)]
