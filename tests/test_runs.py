@@ -1,6 +1,7 @@
 """Whole runs: what they log, and how they go on after a stop."""
 
 import logging
+import threading
 from pathlib import Path
 
 import numpy as np
@@ -111,6 +112,23 @@ def test_bootstrap_resumes_and_survives_a_failed_warehouse(spark, tmp_path, capl
     assert list(by_uplift.qini) == list(-(by_uplift.treatment != by_uplift.churn_flag).cumsum())
 
 
+def test_bootstrap_trains_while_the_warehouse_is_built(spark, tmp_path, monkeypatch):
+    both_begun = threading.Barrier(2, timeout=30)
+
+    def once_both_have_begun(step):
+        def run(*args):
+            both_begun.wait()
+            return step(*args)
+
+        return run
+
+    for module, name in ((runs.warehouse, "warehouse_build"), (runs, "_train_all")):
+        monkeypatch.setattr(module, name, once_both_have_begun(getattr(module, name)))
+    data, output = write_tables(tmp_path, subscribers=EXTRACT), Workspace(spark, tmp_path / "out")
+    assert runs.bootstrap_run(spark, data, output.root, TINY, TINY).count() == len(EXTRACT)
+    assert all(map(output.is_complete, ("warehouse_tests", "profit_summary", "uplift_summary")))
+
+
 def test_bootstrap_needs_the_raw_extract(spark, tmp_path):
     with pytest.raises(MissingInputError, match="subscribers not found"):
         runs.bootstrap_run(spark, str(tmp_path))
