@@ -5,8 +5,8 @@ import pytest
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
 
-from holdfast.errors import SchemaError
-from holdfast.operators import classifiers
+from holdfast.errors import SchemaError, TrainingDataError
+from holdfast.operators import classifiers, model_insight
 from holdfast.operators.reshape import local_frame
 from holdfast.plans import training
 from holdfast.settings import Boosting
@@ -75,3 +75,17 @@ def test_rows_without_a_feature_column_are_refused(table, model, absent):
 
 def test_the_uplift_models_score_everyone_in_batches(spark, extract, batches_only):
     assert training.train_uplift_models(spark, extract, None, TINY).dropna().count() == N_CUSTOMERS
+
+
+def test_staged_losses_equal_those_of_mllib_over_uneven_tasks(table, model):
+    rows = table.union(table.where("cust_key < 7").withColumn("churn_flag", 1 - table.churn_flag))
+    examples = model.with_vector(rows).withColumn("label", rows.churn_flag.cast("double"))
+    doubled = model.stages.stages[-1].evaluateEachIteration(examples)
+    expected = [loss / 2 for loss in doubled]
+    assert model_insight.staged_log_loss(model, rows) == pytest.approx(expected, abs=1e-12)
+    with pytest.raises(TrainingDataError, match="no rows"):
+        model_insight.staged_log_loss(model, table.where("cust_key < 0"))
+
+
+def test_the_loss_curve_is_measured_in_batches(spark, extract, batches_only):
+    assert training.boosting_loss_curve(spark, extract, None, TINY).count() == TINY.trees
