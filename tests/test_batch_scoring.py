@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from holdfast.errors import SchemaError, TrainingDataError
 from holdfast.operators import classifiers, model_insight
 from holdfast.operators.reshape import local_frame
-from holdfast.plans import training
+from holdfast.plans import runs, training
 from holdfast.settings import Boosting
 from tests.samples import customer, write_tables
 
@@ -89,3 +89,8 @@ def test_staged_losses_equal_those_of_mllib_over_uneven_tasks(table, model):
 
 def test_the_loss_curve_is_measured_in_batches(spark, extract, batches_only):
     assert training.boosting_loss_curve(spark, extract, None, TINY).count() == TINY.trees
+
+
+def test_retraining_scores_with_all_three_models_in_batches(spark, extract, batches_only):
+    logged = runs.retrain_and_log(spark, extract, None, TINY, TINY).dropna().collect()
+    assert [row.n_customers for row in logged] == [N_CUSTOMERS] * 8
