@@ -94,3 +94,7 @@ def test_the_loss_curve_is_measured_in_batches(spark, extract, batches_only):
 def test_retraining_scores_with_all_three_models_in_batches(spark, extract, batches_only):
     logged = runs.retrain_and_log(spark, extract, None, TINY, TINY).dropna().collect()
     assert [row.n_customers for row in logged] == [N_CUSTOMERS] * 8
+
+
+def test_the_churn_model_scores_everyone_in_batches(spark, extract, batches_only):
+    assert training.train_churn_model(spark, extract, None, TINY).dropna().count() == N_CUSTOMERS
