@@ -98,3 +98,8 @@ def test_retraining_scores_with_all_three_models_in_batches(spark, extract, batc
 
 def test_the_churn_model_scores_everyone_in_batches(spark, extract, batches_only):
     assert training.train_churn_model(spark, extract, None, TINY).dropna().count() == N_CUSTOMERS
+
+
+def test_the_loaded_model_scores_in_batches_for_its_profit(spark, extract, batches_only):
+    rows = training.trained_models_profit(spark, extract, None, TINY)
+    assert rows.where("model_name = 'boosted' and churn_probability > 0").count() == N_CUSTOMERS
