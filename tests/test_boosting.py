@@ -8,7 +8,7 @@ from pyspark.ml.classification import GBTClassifier
 
 from holdfast.operators import boosting, classifiers, model_insight
 from holdfast.operators.reshape import local_frame
-from holdfast.plans import runs
+from holdfast.plans import runs, training
 from holdfast.settings import Boosting
 from tests.comparison import assert_rows
 from tests.samples import customer, write_tables
@@ -87,3 +87,9 @@ def test_a_fit_leaves_nothing_cached(spark, table, batches_only):
 def test_retraining_fits_all_three_models_in_batches(spark, extract, batches_only):
     logged = runs.retrain_and_log(spark, extract, None, TINY, TINY).dropna().collect()
     assert [row.n_customers for row in logged] == [N_CUSTOMERS] * 8
+
+
+def test_the_profit_comparison_loads_a_model_fitted_in_batches(spark, extract, batches_only):
+    rows = training.trained_models_profit(spark, extract, None, TINY)
+    boosted = rows.where("model_name = 'boosted' and churn_probability > 0")
+    assert_rows(boosted.select("risk_rank"), [(n + 1,) for n in range(N_CUSTOMERS)])

@@ -1,6 +1,7 @@
 """Splits, samples and treatment draws: exact sizes, repeatable, and unrelated to the keys."""
 
 import math
+from itertools import groupby
 
 import numpy as np
 import pytest
@@ -40,6 +41,27 @@ def test_the_split_ignores_layout_and_repeats_but_not_the_seed(spark):
     assert set(reseeded) != set(split)
 
 
+@pytest.mark.parametrize("held_out", [sampling.THREE_WAY, {"none": 0.0, "a": 0.5, "b": 0.5}])
+def test_the_split_follows_the_lots_without_sorting_them_all(spark, monkeypatch, held_out):
+    def refuse(*_):
+        raise AssertionError("All keys were sorted")
+
+    customers = spark.range(20_003).selectExpr(
+        "nullif(id, 9) AS cust_key",
+        "CASE WHEN id = 0 THEN 2 WHEN id > 3 THEN int(id % 4 = 0) END AS churn_flag",
+    )
+    in_order = customers.orderBy("churn_flag", F.xxhash64(F.lit("split:42"), "cust_key")).collect()
+    expected = []
+    for _, stratum in groupby(in_order, lambda row: row.churn_flag):
+        rows, names = list(stratum), []
+        for name, share in held_out.items():
+            names += [name] * math.floor(share * len(rows) + 0.5)
+        expected += [(*row, name) for row, name in zip(rows, names + ["train"] * len(rows))]
+
+    monkeypatch.setattr(type(customers), "repartitionByRange", refuse)
+    assert_rows(sampling.stratified_split(customers.union(customers), held_out), expected * 2)
+
+
 def test_treatment_is_near_its_share_and_independent_of_the_split(spark):
     treated = preparation.assign_treatment(spark, sample_dir("sf0.01"))
     unlabelled = treated.withColumn("churn_flag", F.lit(0))
