@@ -93,3 +93,9 @@ def test_the_profit_comparison_loads_a_model_fitted_in_batches(spark, extract, b
     rows = training.trained_models_profit(spark, extract, None, TINY)
     boosted = rows.where("model_name = 'boosted' and churn_probability > 0")
     assert_rows(boosted.select("risk_rank"), [(n + 1,) for n in range(N_CUSTOMERS)])
+
+
+def test_the_churn_model_is_fitted_in_batches(spark, extract, batches_only):
+    rows = training.train_churn_model(spark, extract, None, TINY).dropna().toPandas()
+    risks = rows.groupby("churn_flag").churn_probability.mean()
+    assert sorted(rows.cust_key) == list(range(N_CUSTOMERS)) and risks[1] > risks[0]
