@@ -99,3 +99,14 @@ def test_the_churn_model_is_fitted_in_batches(spark, extract, batches_only):
     rows = training.train_churn_model(spark, extract, None, TINY).dropna().toPandas()
     risks = rows.groupby("churn_flag").churn_probability.mean()
     assert sorted(rows.cust_key) == list(range(N_CUSTOMERS)) and risks[1] > risks[0]
+
+
+def test_importances_of_a_batched_fit_equal_those_of_mllib(spark, table, batches_only):
+    models = fit_both_ways(table, replace(SAMPLED, trees=3))
+    found, expected = (model_insight.importances(spark, model, len(NAMES)) for model in models)
+    assert_rows(found, expected.collect())
+
+
+def test_the_listed_importances_come_from_a_batched_fit(spark, extract, batches_only):
+    rows = training.feature_importance(spark, extract, None, TINY).collect()
+    assert sum(row.importance for row in rows) == pytest.approx(1)
