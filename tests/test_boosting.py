@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import GBTClassifier
 
 from holdfast.operators import boosting, classifiers, model_insight
@@ -77,6 +78,34 @@ def test_the_saved_trees_equal_those_of_mllib(
     assert_rows(nodes[0], nodes[1].collect())
 
 
+@pytest.fixture
+def passes(monkeypatch):
+    counted, reduce = [], RDD.reduce
+
+    def count_and_reduce(blocks, add):
+        counted.append(blocks.id())
+        return reduce(blocks, add)
+
+    monkeypatch.setattr(RDD, "reduce", count_and_reduce)
+    return counted
+
+
+def test_drafts_save_half_the_passes_over_the_rows(table, batches_only, passes):
+    settings = replace(SAMPLED, trees=12, learning_rate=0.01)
+    classifiers.fit_boosted(table, NAMES, settings)
+    assert settings.trees <= len(passes) <= settings.trees * settings.depth / 2
+
+
+def test_drafts_change_no_score(table, batches_only, passes, monkeypatch):
+    settings = replace(SAMPLED, trees=5, learning_rate=1.0)
+    drafted = classifiers.fit_boosted(table, NAMES, settings)
+    passes.clear()
+    monkeypatch.setattr(boosting, "DRAFTED_TREES", 0)
+    by_level = classifiers.fit_boosted(table, NAMES, settings)
+    assert len(passes) == settings.trees * settings.depth
+    assert_rows(drafted.score(table, "p"), by_level.score(table, "p").collect())
+
+
 def test_a_fit_leaves_nothing_cached(spark, table, batches_only):
     cached = spark.sparkContext._jsc.getPersistentRDDs
     before = set(cached())
