@@ -65,3 +65,19 @@ def test_fields_are_read_as_the_standard_library_wrote_them(spark):
     written = io.StringIO()
     csv.writer(written).writerows(records)
     assert evaluate(spark, csv_text.csv_fields, written.getvalue().splitlines()) == records
+
+
+def test_names_in_an_array_are_normalised_like_single_ones(spark):
+    # Made-up names with the separators, padding and letters that a joined text could get wrong.
+    names = ["Plan_Two Year", "A|B", "|", " a", "b ", "a  b", "a\nB", "c\n", "\u00a0Σ", "", None]
+    arrays = [None, [], *([a] for a in names), *([a, b] for a in names for b in names)]
+    rows = local_frame(spark, [(array,) for array in arrays], "names array<string>")
+    found = rows.select(text.normal_names(F.col("names"))).collect()
+    assert found == rows.select(F.transform("names", text.normal_name)).collect()
+
+
+def test_plain_names_are_not_normalised_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(text, "normal_name", lambda name: F.raise_error(name).cast("string"))
+    rows = local_frame(spark, [(["Plan_Two Year", "Pays_By (Card)"],)], "names array<string>")
+    [(found,)] = rows.select(text.normal_names(F.col("names"))).collect()
+    assert found == ["plan_two_year", "pays_by_(card)"]

@@ -35,6 +35,17 @@ def test_rules_fill_and_encode_new_rows_inline_or_by_join(spark, monkeypatch, in
     )
 
 
+@pytest.mark.parametrize("n", [cleaning.MAX_MAPPED_CATEGORIES, cleaning.MAX_MAPPED_CATEGORIES + 1])
+def test_indicator_names_are_built_per_row_only_for_many_categories(spark, capsys, n):
+    rows = [(key, 1, "1", f"c{key:03}", None) for key in range(n + 1)]
+    rules = cleaning.CleaningRules.learn(local_frame(spark, rows[:n], NARROW))
+    clean = rules.apply(execution.materialize(local_frame(spark, rows, NARROW)))
+    expected = [(key, [f"contract_c{key:03}"] * (0 < key < n), key // n) for key in range(n + 1)]
+    assert_rows(clean.select("cust_key", "indicators", "n_unseen"), expected)
+    clean.explain("formatted")
+    assert ("concat(" in capsys.readouterr().out) == (n > cleaning.MAX_MAPPED_CATEGORIES)
+
+
 def test_the_stored_clean_table_has_every_indicator_and_its_rules(spark, tmp_path):
     contracts = ["Monthly", "Two year", "two year", "v2.1"]
     extract = [customer(key, contract=contract) for key, contract in enumerate(contracts)]
