@@ -27,22 +27,31 @@ def _sum(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
-def totals(sessions: DataFrame, by: Sequence[str] = CUSTOMER, *extra: Column) -> DataFrame:
-    """Additive totals per ``by`` group, plus ``extra`` aggregates. Works on streams too."""
-    return (
-        sessions.where(F.col("customer_id").isNotNull())
-        .groupBy(*by)
-        .agg(
-            F.count("session_ts").alias("sess_count"),
-            _sum("pages_viewed").alias("pages_sum"),
-            F.count("pages_viewed").alias("pages_count"),
-            _sum(finite(F.col("session_minutes"))).alias("minutes_sum"),
-            _sum("payment_failure").alias("pay_fail_sum"),
-            _sum("support_ticket").alias("support_sum"),
-            _sum("add_on_click").alias("add_on_sum"),
-            *extra,
-        )
-    )
+def totals(
+    sessions: DataFrame, by: Sequence[str] = CUSTOMER, *extra: Column, defer: bool = False
+) -> DataFrame:
+    """Additive totals per ``by`` group, plus ``extra`` aggregates. Works on streams too.
+
+    ``defer`` spares the shuffle if ``add_totals`` follows anyway: each session then keeps a row
+    with its share of the totals, and ``extra`` are plain columns.
+    """
+    known = sessions.where(F.col("customer_id").isNotNull())
+    shares = {
+        "sess_count": F.col("session_ts").isNotNull().cast("long"),
+        "pages_sum": F.col("pages_viewed"),
+        "pages_count": F.col("pages_viewed").isNotNull().cast("long"),
+        "minutes_sum": finite(F.col("session_minutes")),
+        "pay_fail_sum": F.col("payment_failure"),
+        "support_sum": F.col("support_ticket"),
+        "add_on_sum": F.col("add_on_click"),
+    }
+    if defer:
+        # A long zero widens whole numbers to the type of their sum.
+        zero = F.lit(0).cast("long")
+        filled = (F.coalesce(share, zero).alias(name) for name, share in shares.items())
+        return known.select(*by, *filled, *extra)
+    sums = (_sum(share).alias(name) for name, share in shares.items())
+    return known.groupBy(*by).agg(*sums, *extra)
 
 
 def add_totals(parts: DataFrame, by: Sequence[str] = CUSTOMER, *extra: Column) -> DataFrame:

@@ -14,9 +14,14 @@ from holdfast.sources import files
 SNAPSHOT = "snapshot"
 CHANGES = "changes"
 
+# Deferred loads gather to this many folders before a snapshot, like the deltas of a state store.
+MIN_DEFERRED_PARTS = 10
+
 
 class _Part(NamedTuple):
     path: str
+    kind: str
+    load_id: str
     size: int
 
 
@@ -30,14 +35,23 @@ class MergedTable:
     ``combine`` reduces rows to one per key and must be associative, such as a sum or "the newest
     wins". A new snapshot is written only when the changes have outgrown the old one, which keeps
     the average cost of a load in proportion to the load. There may be one writer at a time.
+
+    ``defer`` suits loads that ``combine`` would hardly shrink. They are stored as they come,
+    without a shuffle, and several are combined at once, by a snapshot or a read. They must have
+    the columns and types that ``combine`` returns.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame]
+        self,
+        spark: SparkSession,
+        path: str,
+        combine: Callable[[DataFrame], DataFrame],
+        defer: bool = False,
     ) -> None:
         self._spark = spark
         self._path = path
         self._combine = combine
+        self._defer = defer
         self._schema: StructType | None = None
 
         names = files.children(spark, path)
@@ -57,33 +71,43 @@ class MergedTable:
         """
         if str(load_id) in self.applied_loads:
             return False
-        snapshot = snapshot or self._changes_outweigh_snapshot()
+        may_wait = self._defer and len(self._parts) < MIN_DEFERRED_PARTS
+        snapshot = snapshot or (self._changes_outweigh_snapshot() and not may_wait)
         if snapshot and self._parts:
             rows = rows.unionByName(self._stored_rows())
-
-        name = f"{self._next_number:08d}-{SNAPSHOT if snapshot else CHANGES}-{load_id}"
-        self._next_number += 1
-        combined = self._combine(rows)
-        combined.write.parquet(f"{self._path}/{name}")
-        self._schema = combined.schema
-        self._parts = [*([] if snapshot else self._parts), self._part(name)]
-        self.applied_loads.add(str(load_id))
+        if snapshot or not self._defer:
+            rows = self._combine(rows)
+        self._write(SNAPSHOT if snapshot else CHANGES, str(load_id), rows)
         return True
 
+    def settle(self) -> None:
+        """Write a snapshot if the changes have outgrown the old one, however few they are."""
+        if self._parts and self._changes_outweigh_snapshot():
+            self._write(SNAPSHOT, self._parts[-1].load_id, self.read())
+
     def read(self) -> DataFrame:
         """The table as of the last complete load: one row per key."""
         if not self._parts:
             raise MissingInputError(f"Nothing has been loaded into {self._path}")
         rows = self._stored_rows()
-        return rows if len(self._parts) == 1 else self._combine(rows)
+        return rows if self._parts[-1].kind == SNAPSHOT else self._combine(rows)
+
+    def _write(self, kind: str, load_id: str, rows: DataFrame) -> None:
+        name = f"{self._next_number:08d}-{kind}-{load_id}"
+        self._next_number += 1
+        rows.write.parquet(f"{self._path}/{name}")
+        self._schema = rows.schema
+        self._parts = [*([] if kind == SNAPSHOT else self._parts), self._part(name)]
+        self.applied_loads.add(load_id)
 
     def _part(self, name: str) -> _Part:
         path = f"{self._path}/{name}"
-        return _Part(path, files.size_in_bytes(self._spark, path))
+        _, kind, load_id = name.split("-", 2)
+        return _Part(path, kind, load_id, files.size_in_bytes(self._spark, path))
 
     def _changes_outweigh_snapshot(self) -> bool:
-        sizes = [part.size for part in self._parts]
-        return not sizes or sum(sizes[1:]) >= sizes[0]
+        changes = sum(part.size for part in self._parts if part.kind == CHANGES)
+        return changes >= sum(part.size for part in self._parts if part.kind == SNAPSHOT)
 
     def _stored_rows(self) -> DataFrame:
         reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read

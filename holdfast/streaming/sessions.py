@@ -34,14 +34,17 @@ class SessionFeatures(StreamJob):
 class WeeklySessionFeatures(StreamJob):
     """Features per customer and week, in which a resent session counts once.
 
-    Every session is remembered, and a late one corrects its week however old that is.
+    Every session is remembered, and a late one corrects its week however old that is. Finding the
+    resent ones scatters a customer's week over all tasks, so adding up takes another shuffle of
+    nearly every session. That is left to the table, which does it for several batches at once.
     """
 
     name = "weekly_session_stream"
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
-        self._totals = self.table("totals", partial(sessions.add_totals, by=CUSTOMER_WEEK))
+        add_up = partial(sessions.add_totals, by=CUSTOMER_WEEK)
+        self._totals = self.table("totals", add_up, defer=True)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         dated = stream.drop("load_date").dropna(subset=["customer_id", "session_ts"])
@@ -49,7 +52,10 @@ class WeeklySessionFeatures(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> bool:
         by_week = batch.withColumn("week_start", week_start(F.col("session_ts")))
-        return self._totals.merge(batch_id, sessions.totals(by_week, CUSTOMER_WEEK))
+        return self._totals.merge(batch_id, sessions.totals(by_week, CUSTOMER_WEEK, defer=True))
+
+    def finish(self) -> None:
+        self._totals.settle()
 
     def result(self) -> DataFrame:
         return sessions.features_from_totals(self._totals.read(), CUSTOMER_WEEK)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from holdfast import execution
 from holdfast.errors import ConfigurationError, MissingInputError, SchemaError
 from holdfast.operators.reshape import local_frame
-from holdfast.sources.merged_table import MergedTable
+from holdfast.sources.merged_table import MIN_DEFERRED_PARTS, MergedTable
 from holdfast.sources.tables import read_table
 from holdfast.sources.workspace import Workspace
 from tests.comparison import assert_rows
@@ -21,11 +21,11 @@ def amounts(spark, *rows):
     return local_frame(spark, rows, "key string, amount bigint")
 
 
-def open_totals(spark, folder):
+def open_totals(spark, folder, defer=False):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("amount").alias("amount"))
 
-    return MergedTable(spark, str(folder), add_up)
+    return MergedTable(spark, str(folder), add_up, defer)
 
 
 def test_an_absent_table_or_column_is_named(spark, tmp_path):
@@ -105,6 +105,33 @@ def test_a_load_that_stopped_halfway_is_invisible_and_can_be_repeated(spark, tmp
     assert_rows(table.read(), [("a", 11)])
 
 
+def test_deferred_loads_are_read_combined_and_share_a_snapshot(spark, tmp_path):
+    for load in range(MIN_DEFERRED_PARTS + 2):
+        rows = amounts(spark, ("a", 1), ("a", 1), (None, 1))
+        assert open_totals(spark, tmp_path, defer=True).merge(load, rows)
+        assert not open_totals(spark, tmp_path, defer=True).merge(0, rows)
+        assert_rows(open_totals(spark, tmp_path).read(), [("a", 2 * load + 2), (None, load + 1)])
+
+    kinds = [path.name.split("-")[1] for path in sorted(tmp_path.iterdir())]
+    assert kinds == [*["changes"] * MIN_DEFERRED_PARTS, "snapshot", "changes"]
+
+
+def test_settling_rewrites_only_an_outgrown_table_and_survives_a_stop(spark, tmp_path):
+    rows = [(f"key {n}", n) for n in range(5000)]
+    table = open_totals(spark, tmp_path, defer=True)
+    table.settle()
+    table.merge("large", amounts(spark, *rows))
+    table.settle()
+    next(tmp_path.glob("*-snapshot-*/_SUCCESS")).unlink()
+
+    table = open_totals(spark, tmp_path, defer=True)
+    table.settle()
+    table.merge("small", amounts(spark, ("key 0", 7)))
+    table.settle()
+    assert len(list(tmp_path.glob("*-snapshot-*/_SUCCESS"))) == 1
+    assert_rows(open_totals(spark, tmp_path).read(), [("key 0", 7), *rows[1:]])
+
+
 def test_reading_before_any_load_fails_clearly(spark, tmp_path):
     with pytest.raises(MissingInputError, match="Nothing has been loaded"):
         open_totals(spark, tmp_path).read()

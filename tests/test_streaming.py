@@ -1,13 +1,16 @@
 """Streams that are stopped at the worst moment, restarted, and sent late and repeated rows."""
 
+import math
 from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from holdfast.errors import ChangedInputError
+from holdfast.operators.sessions import MEASURES
 from holdfast.plans import sql, streams
 from holdfast.sources.workspace import Workspace
 from holdfast.steps.modelling import deployed_churn_model
@@ -64,6 +67,18 @@ def inputs(tmp_path):
     return Path(write_tables(tmp_path / "data", model_trees=models, subscribers=[customer(1)]))
 
 
+@pytest.fixture
+def explained_writes(monkeypatch):
+    """Print the plan of everything that is stored as Parquet."""
+    parquet = DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        writer._df.explain()
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+
+
 @pytest.mark.parametrize(
     ("job", "stream", "deliveries"),
     [
@@ -109,6 +124,34 @@ def test_a_running_stream_keeps_the_table_current_for_other_readers(spark, input
         query.stop()
 
 
+def test_a_catch_up_stores_whole_weeks_after_one_shuffle_of_the_totals(
+    spark, inputs, tmp_path, explained_writes, capsys
+):
+    for pages in range(4):
+        deliver(inputs, "telemetry_sessions", [session(key, pages_viewed=pages) for key in (1, 2)])
+    streams.session_weekly_stream(spark, str(inputs), str(tmp_path / "out")).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+    stored = spark.read.parquet(str(max(tmp_path.glob("out/*/totals/*"))))
+    assert_rows(stored.select("customer_id", "sess_count", "pages_sum"), [(1, 4, 6), (2, 4, 6)])
+
+
+def test_weeks_stay_right_through_empty_odd_late_and_resent_deliveries(spark, inputs, tmp_path):
+    odd = [
+        session(None),
+        session(1, session_ts=None),
+        session(2, **dict.fromkeys(MEASURES)),
+        session(3, session_minutes=math.nan, pages_viewed=2**31 - 1),
+        session(3, session_minutes=math.inf, pages_viewed=2**31 - 1),
+        session(4, session_ts=LONG_AGO),
+    ]
+    late = [session(2), session(4, session_ts=LONG_AGO, pages_viewed=None)]
+    for rows in ([], odd * 2, odd + late):
+        data = deliver(inputs, "telemetry_sessions", rows)
+        weeks = streams.session_weekly_stream(spark, data, str(tmp_path / "out"))
+        assert_matches_sql(weeks, sql.load("session_weekly_stream"), inputs)
+
+
 def test_rejected_requests_are_kept_once(spark, inputs, tmp_path):
     table, *deliveries = REQUESTS
     for rows in deliveries:
