Validate each batch of recommend_stream once

Symptom: recommend_stream spent four fifths of its executor CPU parsing and validating JSON.
Evidence: Each batch had two validation stages, which read 447,998 rows for 256,000 requests. The writers of decisions and of rejected requests started together on an empty cache, and each filled it on its own executor.
Fix: Fill the batch's cache before the two writers start.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 527 -> 466 s, shuffle 0.25 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.31 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 2076 -> 1355 s, shuffle 1.29 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 7.19 -> 7.84 GB, longest task 42 -> 34 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 533 -> 441 s, shuffle 0.26 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.31 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -44,6 +44,8 @@ class Recommendations(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> bool:
         batch.persist()
         try:
+            # Fill the cache first, or both writers validate the batch, on different executors.
+            batch.count()
             scored = requests.score(requests.accepted(batch), self._model)
             advice = decisions.recommendations(scored, self._rule)
             were_new = run_together(

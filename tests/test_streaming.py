@@ -1,6 +1,7 @@
 """Streams that are stopped at the worst moment, restarted, and sent late and repeated rows."""
 
 import math
+import re
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrameWriter
 from holdfast.errors import ChangedInputError
 from holdfast.operators.sessions import MEASURES
 from holdfast.plans import sql, streams
+from holdfast.sources.merged_table import MergedTable
 from holdfast.sources.workspace import Workspace
 from holdfast.steps.modelling import deployed_churn_model
 from holdfast.streaming.arrivals import stream_table
@@ -152,6 +154,20 @@ def test_weeks_stay_right_through_empty_odd_late_and_resent_deliveries(spark, in
         assert_matches_sql(weeks, sql.load("session_weekly_stream"), inputs)
 
 
+def test_both_request_tables_are_written_from_a_filled_cache(spark, inputs, monkeypatch, capsys):
+    merge = MergedTable.merge
+
+    def explain_and_merge(table, load_id, rows):
+        rows.explain("cost")
+        return merge(table, load_id, rows)
+
+    monkeypatch.setattr(MergedTable, "merge", explain_and_merge)
+    table, first, _ = REQUESTS
+    streams.recommend_stream(spark, deliver(inputs, table, first))
+    # Spark knows how many rows a cache has only once it is filled.
+    assert re.findall(r"InMemoryRelation.*rowCount=(\d+)", capsys.readouterr().out) == ["2", "2"]
+
+
 def test_rejected_requests_are_kept_once(spark, inputs, tmp_path):
     table, *deliveries = REQUESTS
     for rows in deliveries:
