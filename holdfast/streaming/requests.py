Shuffle the decisions of recommend_stream once

Symptom: The shuffle of recommend_stream grew faster than its input, because stored decisions were shuffled again as batches arrived.
Evidence: A decision was sorted and shuffled in its own batch, in a snapshot, and on reading if a batch followed the snapshot. That made 8 shuffles, 16 sorts and 22.3 MB for 256,000 requests.
Fix: Add each batch's decisions and rejected requests to their tables without a shuffle. Redeliveries are dropped on reading, or by a snapshot after ten or more batches.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 527 -> 466 s, shuffle 0.25 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.31 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 2076 -> 1355 s, shuffle 1.29 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 7.19 -> 7.84 GB, longest task 42 -> 34 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 533 -> 441 s, shuffle 0.26 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.31 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -25,6 +25,7 @@ class Recommendations(StreamJob):
     """A decision for every valid request; the others are kept aside with their bad fields.
 
     Both tables are keyed by request, so a redelivery is absorbed without any streaming state.
+    That takes a shuffle across batches in any case, so a batch is stored without one of its own.
     """
 
     name = "recommendation_stream"
@@ -35,8 +36,8 @@ class Recommendations(StreamJob):
         super().__init__(workspace)
         self._model = model
         self._rule = rule
-        self._decisions = self.table("decisions", _once_per_request)
-        self._rejected = self.table("rejected", _once_per_request)
+        self._decisions = self.table("decisions", _once_per_request, defer=True)
+        self._rejected = self.table("rejected", _once_per_request, defer=True)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return requests.validate(stream)

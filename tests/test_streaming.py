@@ -168,6 +168,25 @@ def test_both_request_tables_are_written_from_a_filled_cache(spark, inputs, monk
     assert re.findall(r"InMemoryRelation.*rowCount=(\d+)", capsys.readouterr().out) == ["2", "2"]
 
 
+def test_a_catch_up_shuffles_its_decisions_once(spark, inputs, explained_writes, capsys):
+    for key in range(4):
+        deliver(inputs, "score_requests", [request(key, payload())])
+    streams.recommend_stream(spark, str(inputs)).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
+def test_copies_of_a_request_count_once_within_a_batch_and_across_runs(spark, inputs, tmp_path):
+    output = Workspace(spark, tmp_path / "out")
+    model = deployed_churn_model(spark, str(inputs))
+    sent = [request(1, payload()), request(2, None), request(3, "")]
+    for rows in (sent * 2, [], [*sent, request(4, payload(tenure=60), LONG_AGO)]):
+        data = deliver(inputs, "score_requests", rows)
+        advice = streams.recommend_stream(spark, data, output.root)
+        assert_matches_sql(advice, sql.load("recommend_stream"), inputs)
+        rejected = Recommendations(output, model).rejected()
+        assert_rows(rejected.select("request_id", "payload"), [(2, None), (3, "")])
+
+
 def test_rejected_requests_are_kept_once(spark, inputs, tmp_path):
     table, *deliveries = REQUESTS
     for rows in deliveries:
